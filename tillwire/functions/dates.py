@@ -24,3 +24,8 @@ def period_number(date: Column | str, freq: str) -> Column:
 def parse_date(text: Column) -> Column:
     """The date if the text is exactly a real ``yyyy-MM-dd`` in years 1 to 9999, else null."""
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def quarter_number(date: str) -> Column:
+    """Consecutive calendar quarters get consecutive numbers."""
+    return F.year(date) * 4 + F.quarter(date)

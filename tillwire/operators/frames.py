@@ -1,6 +1,6 @@
 """Helpers that control when and how often Spark computes something."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -39,3 +39,23 @@ def task_count(spark: SparkSession) -> int:
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(spark.sparkContext.defaultParallelism, configured)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    row_id: str,
+    max_broadcast_rows: int = 500_000,
+    salts: int = 64,
+) -> DataFrame:
+    """Inner-join rows with hot keys, even streaming ones, to a stored table with one row per key.
+
+    A lookup that counts as small is broadcast. A larger one is repeated ``salts`` times, and
+    each key's rows are dealt among the repeats by ``row_id``.
+    """
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(on))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(salts)))
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    return dealt.join(repeated, [*on, "_salt"]).drop("_salt")

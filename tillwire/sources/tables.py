@@ -41,17 +41,21 @@ def read_table(spark: SparkSession, data: Inputs, name: str, warn: bool = False)
     return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
-def read_texts(spark: SparkSession, data: Inputs, name: str, warn: bool = False) -> DataFrame:
-    """Read a table whose rows cost far more to process than to read.
+def spread(rows: DataFrame) -> DataFrame:
+    """Use all cores on rows that cost far more to process than to read.
 
-    An input that fits into one wave of tasks often lies in a single row group, so it is spread
-    over all cores. A larger one is left as it is scanned.
+    An input that fits into one wave of tasks often lies in a single row group, so it is dealt out
+    by its first column, the id. A larger one is left as it is scanned.
     """
-    table = read_table(spark, data, name, warn)
-    cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() > cores:
-        return table
-    return table.repartition(cores, table.columns[0])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, rows.columns[0])
+
+
+def read_texts(spark: SparkSession, data: Inputs, name: str, warn: bool = False) -> DataFrame:
+    """Read a table whose texts are about to be worked on."""
+    return spread(read_table(spark, data, name, warn))
 
 
 def read_stream(
