@@ -125,3 +125,30 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     for got, wanted in zip(actual, expected):
         assert _alike(got, wanted), f"{got!r:.600} is not {wanted!r:.600}"
     assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
+
+
+def modellable(
+    folder: str, keys: Sequence[str], min_days: int = 1, holdout: int = 14, keep_zero_days: bool = False
+) -> dict[tuple, tuple[list[tuple], list[tuple]]]:
+    """The training and held-out days of the series that can be modelled."""
+    splits = {}
+    for key, days in daily_series(folder, "sales_history", keys).items():
+        days = [each for each in days if keep_zero_days or each[1] != 0]
+        n_train = len(days) - holdout
+        if n_train >= min_days and all(sales > -1 for _, sales, _ in days[:n_train]):
+            splits[key] = days[:n_train], days[n_train:]
+    return splits
+
+
+def sales_of(days: Sequence[tuple]) -> list[float]:
+    return [sales for _, sales, _ in days]
+
+
+def assert_near_quantile(estimate: float | None, values: Sequence[float], q: float) -> None:
+    """The estimate is an observed value whose rank is off by 1% at most."""
+    if not values:
+        assert estimate is None
+        return
+    assert estimate in values
+    assert sum(value < estimate for value in values) <= (q + 0.01) * len(values) + 1
+    assert sum(value <= estimate for value in values) >= (q - 0.01) * len(values) - 1

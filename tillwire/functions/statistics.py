@@ -1,11 +1,16 @@
-"""Critical values of the tests that the jobs report."""
+"""Statistical tests as SQL over a series that one row holds as an array, and critical values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NO_VARIANCE = 1e-12
+
 # The normal quantile that leaves 2.5% in each tail.
 NORMAL_95 = 1.959963984540054
 
+# The 5% critical value of the KPSS level test (Kwiatkowski, Phillips, Schmidt and Shin 1992).
+KPSS_CRITICAL_5 = 0.463
+
 # Dickey-Fuller critical values with a constant, by level in percent, as polynomials in 1/N
 # (MacKinnon 2010).
 DICKEY_FULLER_SURFACES = {
@@ -23,3 +28,60 @@ def dickey_fuller_critical_values(n_obs: str) -> list[Column]:
         ).alias(f"critical_{level}")
         for level, surface in DICKEY_FULLER_SURFACES.items()
     ]
+
+
+def _where(result: str, **definitions: str) -> str:
+    """SQL for ``result`` with named values, each computed once and visible to the later ones."""
+    for name, value in reversed(definitions.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
+def _sum(values: str, term: str = "v") -> str:
+    return f"aggregate({values}, 0D, (so_far, v) -> so_far + {term})"
+
+
+def differences(values: str, lag: int) -> str:
+    """Each value minus the one ``lag`` places before it."""
+    return _where(f"transform(slice(a, {lag + 1}, size(a)), (v, i) -> v - a[i])", a=values)
+
+
+def seasonal_strength(values: str, phases: str, period: int) -> str:
+    """The share of the detrended values' variance that their phases in the season explain.
+
+    The trend is the centred mean of one season, wherever that is complete.
+    """
+    middle = period // 2
+    trend = _sum(f"slice(a, i + 1, {period})") + f" / {period}"
+    return _where(
+        f"IF(total >= size(z) * {NO_VARIANCE}, seasonal / total, 0D)",
+        a=values,
+        phase=phases,
+        z=f"transform(sequence(0, size(a) - {period}), i -> a[i + {middle}] - {trend})",
+        by_phase=f"transform(array_distinct(phase), p -> filter(z, (v, i) -> phase[i + {middle}] = p))",
+        level=f"pow({_sum('z')}, 2) / size(z)",
+        total=_sum("z", "v * v") + " - level",
+        seasonal=_sum("by_phase", f"pow({_sum('v')}, 2) / greatest(size(v), 1)") + " - level",
+    )
+
+
+def is_level_stationary(values: str) -> str:
+    """Whether the values are constant or pass the KPSS level test at 5%.
+
+    With partial sums S of the centred values, the Bartlett-weighted variance over ``span - 1``
+    lags equals ``2 * sum(S[i] * (S[i] - S[i - span])) / (n * span)``, so one pass covers all lags.
+    """
+    return _where(
+        f"""{_sum("e", "v * v")} / size(e) < {NO_VARIANCE}
+            OR span * sums.squares <= {KPSS_CRITICAL_5} * 2 * size(e) * sums.products""",
+        a=values,
+        mean=_sum("a") + " / size(a)",
+        e="transform(a, v -> v - mean)",
+        span="int(4 * pow(size(e) / 100, 0.25)) + 1",
+        sums="""aggregate(
+            sequence(0, size(e) - 1), (0D AS s, 0D AS earlier, 0D AS squares, 0D AS products),
+            (last, i) -> (last.s + e[i] AS s,
+                          last.earlier + coalesce(get(e, i - span), 0D) AS earlier,
+                          last.squares + last.s * last.s AS squares,
+                          last.products + last.s * (last.s - last.earlier) AS products))""",
+    )

@@ -14,6 +14,9 @@ import numpy as np
 BOUND = 0.99
 VARIANCE_FLOOR = 1e-20
 
+# Damping over one turn of the FFT. Any more would amplify rounding errors by more than it gains.
+_WRAP_AROUND = 1e-9
+
 
 class Orders(NamedTuple):
     """The numbers of AR, MA, seasonal AR and seasonal MA coefficients."""
@@ -100,8 +103,8 @@ class Regression:
     def __init__(self, target: np.ndarray, regressors: list[np.ndarray], period: int):
         self.columns = np.vstack([target, *regressors])
         self.n, self.n_effects, self.period = len(target), len(regressors), period
-        size = max(256, 1 << (2 * self.n - 1).bit_length())
-        decay = 1e-11 ** (1 / size)
+        size = min(base << int(1.15 * self.n / base).bit_length() for base in (128, 160, 192))
+        decay = _WRAP_AROUND ** (1 / size)
         self._undamp = decay ** -np.arange(self.n)
         self._spectra = np.fft.rfft(self.columns / self._undamp, size)
         self._backshift = decay * np.exp(-2j * np.pi * np.fft.rfftfreq(size))
@@ -142,7 +145,7 @@ class Regression:
         residuals = target - effects @ regressors
         return make_fit(Orders(0, 0, 0, 0), effects, residuals @ residuals, self.n)
 
-    def fit(self, orders: Orders, start: np.ndarray, tolerance: float = 1e-5) -> Fit | None:
+    def fit(self, orders: Orders, start: np.ndarray, tolerance: float = 1e-4) -> Fit | None:
         """The fit reached from ``start``; None if the series is too short or the fit breaks down."""
         if not self.supports(orders):
             return None

@@ -16,7 +16,7 @@ from tillwire.kernels.arma import Orders
 from tillwire.operators.per_series import apply_kernel, packed
 from tillwire.operators.scaling import scaler_aggregates
 from tillwire.operators.series import WEEK, Keys, summarise_training, training_days
-from tillwire.operators.stationarity import choose_differencing
+from tillwire.operators.stationarity import pack_training, with_differencing
 
 _ORDERS = "p int, q int, sp int, sq int"
 _STATE = "feedback array<double>, carry array<double>"
@@ -67,19 +67,12 @@ class ModelSpec:
 
 
 def _series_to_fit(split: DataFrame, keys: Keys, spec: ModelSpec) -> DataFrame:
-    """One row per usable series: its days, scalers and differencing (none if too short to test)."""
-    series = summarise_training(
-        training_days(split, spec.min_days),
-        keys,
-        packed("y", "x"),
-        *scaler_aggregates("y", spec.scale_sales),
-        *scaler_aggregates("x", spec.scale_promotions),
-    )
+    """One row per usable series, with its days, scalers and differencing."""
+    scalers = scaler_aggregates("y", spec.scale_sales) + scaler_aggregates("x", spec.scale_promotions)
+    series = pack_training(split, keys, spec.min_days, spec.period, spec.freq, *scalers)
     if spec.differences:
         return series.withColumns(dict(zip(("d", "sd"), map(F.lit, spec.differences))))
-    tested = choose_differencing(split, keys, spec.period, spec.freq).drop("strength")
-    # Both sides already lie together by series, so a merge join moves nothing.
-    return series.join(tested.hint("merge"), list(keys), "left").fillna({"d": 0, "sd": 0})
+    return with_differencing(series, spec.period)
 
 
 def fit(split: DataFrame, keys: Keys, spec: ModelSpec) -> DataFrame:

@@ -49,7 +49,7 @@ class TextEncoding:
 class TextClassifier:
     """The ``state`` of the ``features`` seen in training, with the scores of every epoch so far.
 
-    ``fingerprint`` identifies the examples and settings from which it was learned.
+    A checkpoint's ``fingerprint`` identifies the examples and settings that it was learned from.
     """
 
     encoding: TextEncoding

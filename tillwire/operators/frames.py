@@ -1,8 +1,11 @@
 """Helpers that control when and how often Spark computes something."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +13,22 @@ from pyspark.sql import functions as F
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several actions. Its lineage stays, so lost blocks are recomputed."""
-    df.persist()
-    try:
+    if df.is_cached:
         yield df
+        return
+    try:
+        yield df.persist()
     finally:
         df.unpersist()
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent actions side by side, so that each one's tasks fill the others' idle cores."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [each.result() for each in running]
+
+
 def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

@@ -34,8 +34,7 @@ def fit_or_reuse(
     ).select(*identity)
 
     def fitted(series: DataFrame) -> DataFrame:
-        days = split.join(series.hint("merge"), list(keys), "left_semi")
-        return arima.fit(days, keys, spec).drop("candidates").join(series.hint("merge"), list(keys))
+        return arima.fit(split.join(series, list(keys)), identity, spec).drop("candidates")
 
     missing = wanted
     if storage.exists(spark, path):

@@ -43,6 +43,12 @@ def apply_kernel(
         with np.errstate(all="ignore"):
             return pa.array(list(map(attempt, *map(_values, columns))), arrow_type)
 
-    # Spark never copies a call that is marked nondeterministic, so each series is fitted once.
-    result = series_kernel.asNondeterministic()(*map(F.expr, arguments))
-    return series.withColumn("_result", result).selectExpr("* EXCEPT (days, _result)", "_result.*")
+    # Neither a generator's output nor a call that is marked nondeterministic is ever copied or
+    # moved by Spark, so the arguments are computed once and each series is fitted once.
+    names = [f"_argument_{index}" for index in range(len(arguments))]
+    fields = ", ".join(f"{argument} AS {name}" for argument, name in zip(arguments, names))
+    return (
+        series.selectExpr("*", f"inline(array(struct({fields})))")
+        .withColumn("_result", series_kernel.asNondeterministic()(*names))
+        .selectExpr(f"* EXCEPT (days, {', '.join(names)}, _result)", "_result.*")
+    )

@@ -5,23 +5,19 @@ from pyspark.sql import functions as F
 
 from tillwire.functions.dates import period_number
 from tillwire.functions.numeric import denoised
-from tillwire.functions.statistics import dickey_fuller_critical_values
+from tillwire.functions.statistics import (
+    dickey_fuller_critical_values,
+    differences,
+    is_level_stationary,
+    seasonal_strength,
+)
 from tillwire.kernels import unit_root
 from tillwire.operators.per_series import apply_kernel, packed
-from tillwire.operators.series import (
-    WEEK,
-    Keys,
-    in_date_order,
-    summarise_training,
-    training_days,
-    whole_series,
-)
+from tillwire.operators.series import WEEK, Keys, in_date_order, summarise_training, training_days
 
 MIN_TEST_DAYS = 20
 MIN_SEASONS = 4
 STRONG_SEASON = 0.64
-KPSS_CRITICAL_5 = 0.463
-NO_VARIANCE = 1e-12
 
 
 def dickey_fuller(split: DataFrame, keys: Keys) -> DataFrame:
@@ -69,84 +65,35 @@ def augmented_dickey_fuller(split: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-def seasonal_strength(training: DataFrame, keys: Keys, period: int, freq: str) -> DataFrame:
-    """The share of detrended log sales' variance that the calendar season explains."""
-    before, after = period // 2, (period - 1) // 2
-    trend = F.avg("y").over(in_date_order(keys).rowsBetween(-before, after))
-    complete = F.expr(f"t > {before} AND t <= n_train - {after}")
-    between = "sum(n * mean * mean) - try_divide(pow(sum(n * mean), 2), sum(n))"
-    return (
-        training.withColumn("z", F.when(complete, F.col("y") - trend))
-        .groupBy(*keys, F.pmod(period_number("date", freq), F.lit(period)))
-        .agg(F.expr("count(z) AS n"), F.expr("avg(z) AS mean"), F.expr("var_pop(z) AS spread"))
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"{between} AS seasonal"),
-            F.expr(f"{between} + sum(n * spread) AS total"),
-            F.expr("sum(n) AS n"),
-        )
-        .selectExpr(*keys, f"IF(total >= n * {NO_VARIANCE}, seasonal / total, 0D) AS strength")
-    )
+def pack_training(
+    split: DataFrame, keys: Keys, min_days: int, period: int, freq: str, *aggregates: str
+) -> DataFrame:
+    """One row per usable series, whose ``days`` hold ``y``, ``x`` and the calendar ``phase``."""
+    phase = F.pmod(period_number("date", freq), F.lit(period))
+    training = training_days(split, min_days).withColumn("phase", phase)
+    return summarise_training(training, keys, packed("y", "x", "phase"), *aggregates)
 
 
-def level_stationary(values: DataFrame, keys: Keys) -> DataFrame:
-    """Whether each series of ``value`` is ``stable``: constant, or passing the KPSS level test.
+def with_differencing(series: DataFrame, period: int) -> DataFrame:
+    """Add to packed series their seasonal ``strength`` and numbers of differences, ``sd`` and ``d``.
 
-    With partial sums S of the centred values, the Bartlett-weighted variance over ``span - 1``
-    lags equals ``2 * sum(S[i] * (S[i] - S[i - span])) / (n * span)``. The test thus needs a
-    single lag, and partitioning by ``i % span`` lets its length differ between series.
+    A strong season is differenced away first. Then ``d`` is the fewest day-to-day differences
+    that leave the series stationary, and 2 if neither 0 nor 1 does. A series of under four seasons
+    cannot be tested and is not differenced.
     """
-    ordered, series = in_date_order(keys), whole_series(keys)
-    sums = values.withColumns(
-        {
-            "i": F.row_number().over(ordered),
-            "running": F.sum("value").over(ordered),
-            "mean": F.avg("value").over(series),
-            "n": F.count("*").over(series),
-        }
-    ).selectExpr("*", "running - i * mean AS s", "floor(4 * pow(n / 100, 0.25)) + 1 AS span")
-    earlier = F.lag("s", 1, 0.0).over(in_date_order([*keys, F.expr("i % span")]))
-    statistic = "try_divide(max(span) * sum(s * s), 2 * count(*) * sum(s * (s - earlier)))"
-    stable = f"var_pop(value) < {NO_VARIANCE} OR {statistic} <= {KPSS_CRITICAL_5} AS stable"
-    return sums.withColumn("earlier", earlier).groupBy(*keys).agg(F.expr(stable))
+    too_short = f"n_train < {MIN_SEASONS * period}"
+    strength = f"IF({too_short}, 0D, {seasonal_strength('days.y', 'days.phase', period)})"
+    deseasoned = f"IF(sd = 1, {differences('days.y', period)}, days.y)"
+    d = f"""CASE WHEN {too_short} THEN 0
+                 WHEN {is_level_stationary(deseasoned)} THEN 0
+                 WHEN {is_level_stationary(differences(deseasoned, 1))} THEN 1 ELSE 2 END AS d"""
+    seasons = series.selectExpr("*", f"{strength} AS strength")
+    return seasons.selectExpr("*", f"int(strength > {STRONG_SEASON}) AS sd").selectExpr("*", d)
 
 
 def choose_differencing(
     split: DataFrame, keys: Keys, period: int = WEEK, freq: str = "D"
 ) -> DataFrame:
-    """Each series' seasonal ``strength`` and its numbers of differences, ``sd`` and ``d``.
-
-    A strong season is differenced away first. Then ``d`` is the fewest day-to-day differences
-    that leave the series stable, and 2 if neither 0 nor 1 does. Series with under four seasons of
-    training days, or with sales of -1 or less, are left out.
-    """
-    ordered = in_date_order(keys)
-    training = (
-        training_days(split, MIN_SEASONS * period)
-        .withColumns(
-            {
-                "lowest": F.min("sales").over(whole_series(keys)),
-                "day_before": F.lag("y").over(ordered),
-                "season_before": F.lag("y", period).over(ordered),
-                "both_before": F.lag("y", period + 1).over(ordered),
-            }
-        )
-        .where("lowest > -1")
-    )
-    seasons = seasonal_strength(training, keys, period, freq).selectExpr(
-        "*", f"int(strength > {STRONG_SEASON}) AS sd"
-    )
-    described = [*keys, "strength", "sd"]
-    differenced = training.join(seasons, list(keys)).selectExpr(
-        *described,
-        "date",
-        """posexplode(IF(sd = 0, array(y, y - day_before),
-                      array(y - season_before, y - season_before - (day_before - both_before))))
-           AS (d, value)""",
-    )
-    return (
-        level_stationary(differenced.where("value IS NOT NULL"), [*described, "d"])
-        .groupBy(*described)
-        .agg(F.expr("min(IF(stable, d, 2)) AS d"))
-        .withColumn("strength", denoised("strength"))
-    )
+    """``strength``, ``sd`` and ``d`` of every usable series that is long enough to be tested."""
+    series = pack_training(split, keys, MIN_SEASONS * period, period, freq)
+    return with_differencing(series, period).select(*keys, denoised("strength"), "sd", "d")

@@ -22,7 +22,7 @@ from tillwire.functions.draws import SEED, draw
 from tillwire.functions.labels import LABELS
 from tillwire.kernels import softmax
 from tillwire.kernels.softmax import Optimiser
-from tillwire.operators import classifier, epochs, evaluation
+from tillwire.operators import classifier, epochs
 from tillwire.operators.classes import balanced_weights
 from tillwire.operators.classifier import STATE_COLUMNS, TextClassifier, TextEncoding
 from tillwire.operators.epochs import StoppingRule
@@ -80,15 +80,26 @@ def _learn_epoch(
 
 
 def _epoch_scores(examples: DataFrame, model: Broadcast, loss: Column) -> dict:
+    """Mean loss, accuracy and F1 on the training rows and, prefixed ``val_``, on validation."""
     scored = examples.withColumn("logits", classifier.logits(model, F.col("bag")))
-    matrices = evaluation.confusion(evaluation.with_prediction(scored), ["split"], loss)
-    figures = ("loss", "accuracy", "f1_macro AS f1", "f1_weighted")
-    rows = evaluation.with_scores(matrices).selectExpr("split", *figures).collect()
-    return {
-        ("val_" if row.split == "validation" else "") + name: row[name]
-        for row in sorted(rows)
-        for name in ("loss", "accuracy", "f1", "f1_weighted")
-    }
+    cells = scored.groupBy("split", "label", labels.predicted_label()).agg(F.count("*"), loss).collect()
+    scores = {}
+    for split, prefix in (("train", ""), ("validation", "val_")):
+        counts, losses = np.zeros((2, len(LABELS), len(LABELS)))
+        for _, label, prediction, n, total in (cell for cell in cells if cell.split == split):
+            counts[label, prediction], losses[label, prediction] = n, total
+        if not counts.any():
+            continue
+        support, mentions = counts.sum(axis=1), counts.sum(axis=0) + counts.sum(axis=1)
+        f1 = 2 * counts.diagonal() / np.maximum(mentions, 1)
+        figures = {
+            "loss": round(losses.sum() / counts.sum(), 10),
+            "accuracy": counts.trace() / counts.sum(),
+            "f1": f1[mentions > 0].mean(),
+            "f1_weighted": np.average(f1, weights=support),
+        }
+        scores.update({prefix + name: float(value) for name, value in figures.items()})
+    return scores
 
 
 def epochs_since_best(history: Sequence[dict], rule: StoppingRule) -> int:
@@ -97,6 +108,13 @@ def epochs_since_best(history: Sequence[dict], rule: StoppingRule) -> int:
     return len(merits) - 1 - merits.index(max(merits)) if merits else 0
 
 
+def _fingerprint(shards: DataFrame, settings: TrainingSettings) -> str:
+    """Everything that decides what an epoch learns. When training stops is not part of it."""
+    (checksum,) = shards.selectExpr("bit_xor(xxhash64(*))").collect()[0]
+    recipe = (settings.encoding, settings.optimiser, settings.weight_classes, settings.seed)
+    return f"{checksum} {recipe}"
+
+
 def _newest_checkpoint(checkpoints: Workspace, blank: TextClassifier) -> TextClassifier:
     saved = (TextClassifier.load(checkpoints.spark, checkpoints.path(s)) for s in CHECKPOINT_SLOTS)
     usable = [model for model in saved if model and model.fingerprint == blank.fingerprint]
@@ -112,7 +130,7 @@ def _run_epochs(
 ) -> TextClassifier:
     spark, rule, optimiser = shards.sparkSession, settings.stopping, settings.optimiser
     row_loss = labels.focal_loss(labels.cross_entropy(), optimiser.focal_alpha, optimiser.focal_gamma)
-    loss = F.round(F.avg(row_loss), 10).alias("loss")
+    loss = F.sum(row_loss)
     training = shards.where("split = 'train'").drop("split")
     best, shared = model, model.broadcast(spark)
     for epoch in range(len(model.history) + 1, settings.max_epochs + 1):
@@ -147,27 +165,23 @@ def train(
     """
     if checkpoints and settings.keep_best:
         raise ValueError("Two checkpoints cannot be relied on to hold the best epoch")
+    counts = dict(examples.where("split = 'train'").groupBy("label").count().collect())
+    weights = balanced_weights(counts) if settings.weight_classes else {}
+    class_weights = np.array([weights.get(label, 1.0) for label in LABELS])
+
+    n_shards = _shard_count(sum(counts.values()))
+    lot = draw(settings.seed, "shard", *ids)
     encoded = examples.where("split IN ('train', 'validation')").select(
-        draw(settings.seed, "shard", *ids).alias("lot"),
+        F.pmod(lot, F.lit(n_shards)).cast("int").alias("shard"),
+        lot.alias("lot"),
         "label",
         "split",
         settings.encoding.bag(text).alias("bag"),
     )
-    with cached(encoded):
-        checksum, *counts = encoded.selectExpr(
-            "bit_xor(xxhash64(*))",
-            *(f"count_if(split = 'train' AND label = {label})" for label in LABELS),
-        ).collect()[0]
-        weights = balanced_weights(dict(enumerate(counts))) if settings.weight_classes else {}
-        class_weights = np.array([weights.get(label, 1.0) for label in LABELS])
-
-        recipe = (settings.encoding, settings.optimiser, settings.weight_classes, settings.seed)
-        model = TextClassifier(settings.encoding, fingerprint=f"{checksum} {counts} {recipe}")
+    n_tasks = min(n_shards, 4 * task_count(examples.sparkSession))
+    with cached(encoded.repartitionById(n_tasks, "shard")) as shards:
+        model = TextClassifier(settings.encoding)
         if checkpoints:
-            model = _newest_checkpoint(checkpoints, model)
-
-        n_shards = _shard_count(sum(counts))
-        n_tasks = min(n_shards, 4 * task_count(examples.sparkSession))
-        sharded = encoded.selectExpr("*", f"int(pmod(lot, {n_shards})) AS shard")
-        with cached(sharded.repartitionById(n_tasks, "shard")) as shards:
-            return _run_epochs(shards, model, class_weights, settings, checkpoints)
+            blank = replace(model, fingerprint=_fingerprint(shards, settings))
+            model = _newest_checkpoint(checkpoints, blank)
+        return _run_epochs(shards, model, class_weights, settings, checkpoints)

@@ -32,8 +32,10 @@ def prediction(promotions: str = "onpromo") -> str:
 
 def _weekly_changes(split: DataFrame, keys: Keys, min_days: int) -> DataFrame:
     ordered = in_date_order(keys)
-    changes = {f"d{name}": F.col(name) - F.lag(name, WEEK).over(ordered) for name in "yx"}
-    return training_days(split, min_days).withColumns(changes)
+    earlier = {f"old_{name}": F.lag(name, WEEK).over(ordered) for name in ("sales", "onpromo")}
+    return training_days(split.withColumns(earlier), min_days).selectExpr(
+        "*", "y - log1p(old_sales) AS dy", "x - old_onpromo AS dx"
+    )
 
 
 def _last_week(name: str) -> str:

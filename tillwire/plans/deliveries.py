@@ -1,15 +1,16 @@
 """Jobs that check, load, merge and hand over CSV files."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwire.operators.frames import cached
+from tillwire.operators.frames import cached, concurrently
 from tillwire.sources import deliveries
 from tillwire.sources.keyed_table import KeyedTable
-from tillwire.sources.schemas import TABLES
 from tillwire.sources.tables import Inputs, read_table, read_texts
 from tillwire.sources.workspace import Workspace
 
@@ -35,6 +36,21 @@ def _keep_by_file(
     return table.read()
 
 
+@contextmanager
+def _parsed(out: Workspace, records: DataFrame) -> Iterator[DataFrame]:
+    """Parse once for all the tables that follow, and report the counts as ``records.json``."""
+    with cached(records):
+        out.report("records", dict(sorted(records.groupBy("status").count().collect())))
+        yield records
+
+
+def _load(out: Workspace, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add records to the named tables, and return all that those now hold."""
+    writes = (partial(_keep_by_file, out, name, rows) for name, rows in tables.items())
+    combine = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(combine, concurrently(out.spark, *writes)).drop("fields")
+
+
 def profile_input_files(spark: SparkSession, data: Inputs) -> DataFrame:
     """Check every delivered file before loading: its records, columns and missing columns."""
     files = read_table(spark, data, "sales_files").unionByName(_news_files(spark, data))
@@ -51,20 +67,13 @@ def ingest_sales_files(
     """
     out = Workspace(spark, output_dir, "ingest_sales_files")
     origin = (*_RECORD_KEY, "kind", "status")
-    with cached(deliveries.sales_records(read_table(spark, data, "sales_files"))) as records:
-        history, horizon = (
-            _keep_by_file(
-                out,
-                kind,
-                records.where(f"status = 'ok' AND kind = '{kind}'").select(
-                    *origin, *TABLES[f"sales_{kind}"]
-                ),
-            )
-            for kind in ("history", "horizon")
-        )
-        rejected = records.where("status != 'ok'").select(*origin, "fields")
-        quarantine = _keep_by_file(out, "quarantine", rejected).drop("fields")
-    return history.unionByName(horizon, True).unionByName(quarantine, True)
+    with _parsed(out, deliveries.sales_records(read_table(spark, data, "sales_files"))) as records:
+        tables = {
+            kind: records.where(f"status = 'ok' AND kind = '{kind}'").select(*origin, *columns)
+            for kind, columns in deliveries.SALES_HEADERS.items()
+        }
+        tables["quarantine"] = records.where("status != 'ok'").select(*origin, "fields")
+        return _load(out, tables)
 
 
 def ingest_news_files(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
@@ -78,21 +87,19 @@ def ingest_news_files(spark: SparkSession, data: Inputs, output_dir: str | None
     lacking = deliveries.with_header(files).select(F.explode("missing_columns").alias("column"))
     for column, n_files in sorted(lacking.groupBy("column").count().collect()):
         log.warning("%d news files lack the column %s; it is read as null", n_files, column)
-    with cached(deliveries.news_records(files)) as records:
-        articles = _keep_by_file(out, "articles", records.where("status = 'ok'").drop("fields"))
+    with _parsed(out, deliveries.news_records(files)) as records:
+        articles = records.where("status = 'ok'").drop("fields")
         rejected = records.where("status != 'ok'").select(*_RECORD_KEY, "status", "fields")
-        quarantine = _keep_by_file(out, "quarantine", rejected).drop("fields")
-    return articles.unionByName(quarantine, allowMissingColumns=True)
+        return _load(out, {"articles": articles, "quarantine": rejected})
 
 
-def _latest_per_id(history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One row per id, the last delivered record beating all others, with the ``action`` taken."""
-    values = F.struct(*(name for name in deliveries.SALES_COLUMNS if name != "id"))
-    action = """CASE count(file_id) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted'
-                     ELSE 'updated' END AS action"""
+def _latest_per_id(versions: DataFrame) -> DataFrame:
+    """One row per id: its last delivered version, if it has one, and the ``action`` that led there."""
+    values = F.struct(*(name for name in versions.columns if name not in ("id", "action")))
+    action = """CASE WHEN count(file_id) = 0 THEN 'kept'
+                     WHEN bool_and(action = 'inserted') THEN 'inserted' ELSE 'updated' END AS action"""
     return (
-        history.unionByName(delivered, allowMissingColumns=True)
-        .groupBy("id")
+        versions.groupBy("id")
         .agg(F.max_by(values, F.struct(*_RECORD_KEY)).alias("latest"), F.expr(action))
         .select("id", "latest.*", "action")
     )
@@ -102,25 +109,32 @@ def merge_sales_files(spark: SparkSession, data: Inputs, output_dir: str | None
     """Upsert late and corrected records from history deliveries into a copy of the history.
 
     Keeps ``history`` (Parquet, one row per id) between runs on the same folder, and rewrites only
-    its id ranges with delivered or new rows. Files that lack a column go to ``rejected_files``
-    and unfit records to ``quarantine``. Repeating or restarting the merge leaves the same table.
+    its id ranges with delivered or new rows. Rows remember their file and record, so files can be
+    merged in any order and any number of times. Files that lack a column go to ``rejected_files``
+    and unfit records to ``quarantine``.
     """
     out = Workspace(spark, output_dir, "merge_sales_files")
-    history = read_table(spark, data, "sales_history")
+    history = read_table(spark, data, "sales_history").withColumn("action", F.lit("kept"))
     files = deliveries.with_header(read_table(spark, data, "sales_files").where("kind = 'history'"))
     incomplete = files.where("size(missing_columns) > 0").drop("kind", "header")
-    _keep_by_file(out, "rejected_files", incomplete, keys=["file_id"])
-
-    schema = history.withColumn("action", F.lit("kept")).schema
-    cluster = F.expr(f"id div {IDS_PER_PARTITION}")
-    table = KeyedTable(spark, out.path("history"), schema, ["id"], cluster)
-    with cached(deliveries.sales_records(files.where("size(missing_columns) = 0"))) as records:
+    with _parsed(out, deliveries.sales_records(files.where("size(missing_columns) = 0"))) as records:
         rejected = records.where("status != 'ok'").select(*_RECORD_KEY, "status", "fields")
-        _keep_by_file(out, "quarantine", rejected)
-        delivered = records.where("status = 'ok'").select(*_RECORD_KEY, *deliveries.SALES_COLUMNS)
-        settled = table.read().select("id").join(delivered, "id", "left_anti")
-        table.upsert(_latest_per_id(history.join(settled, "id", "left_anti"), delivered))
-    return table.read()
+        delivered = records.where("status = 'ok'").selectExpr(
+            *deliveries.SALES_COLUMNS, "'inserted' AS action", *_RECORD_KEY
+        )
+        cluster = F.expr(f"id div {IDS_PER_PARTITION}")
+        table = KeyedTable(spark, out.path("history"), delivered.schema, ["id"], cluster, writers=8)
+        stored = table.read()
+        versions = delivered.unionByName(stored.join(delivered, "id", "left_semi")).unionByName(
+            history.join(stored, "id", "left_anti"), allowMissingColumns=True
+        )
+        concurrently(
+            spark,
+            partial(table.upsert, _latest_per_id(versions)),
+            partial(_keep_by_file, out, "quarantine", rejected),
+            partial(_keep_by_file, out, "rejected_files", incomplete, keys=["file_id"]),
+        )
+    return table.read().drop(*_RECORD_KEY)
 
 
 def export_news_csv(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:

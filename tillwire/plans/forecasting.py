@@ -7,6 +7,7 @@ seen the held-out days: its first step goes to the first future date.
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillwire.kernels.arma import Orders
 from tillwire.operators import arima, ranking, series, stationarity
 from tillwire.operators.accuracy import METRICS, forecast_errors, relative_rmse, with_mean_sales
 from tillwire.operators.arima import ModelSpec
-from tillwire.operators.frames import cached
+from tillwire.operators.frames import cached, concurrently
 from tillwire.operators.model_cache import fit_or_reuse
 from tillwire.operators.series import FAMILY, HOLDOUT, STORE_FAMILY, WEEK, Keys
 from tillwire.sources.tables import Inputs, read_table
@@ -105,18 +106,23 @@ def forecast_sales(
         history, keys, holdout, keep_zero_days=keep_zero_days, fill_gaps=fill_gaps, freq=spec.freq
     )
     with cached(shaped) as split:
-        if test_stationarity:
-            out.write_csv("stationarity", stationarity.augmented_dickey_fuller(split, keys))
-        models = out.write_table("models", arima.fit(split, keys, spec).drop("candidates"))
-        out.write_csv("metrics", _metric_sheet(_holdout_errors(models, split, keys), keys, metrics))
+        scored = final = out.write_table("models", arima.fit(split, keys, spec).drop("candidates"))
+        final_split = split
         if refit and holdout:
-            split = series.split_holdout(split, keys, holdout=0)
-            refitted = arima.fit(split, keys, spec).drop("candidates")
-            models = out.write_table("refitted_models", refitted)
-        out.write_csv("skipped", _skipped(split, models, horizon, keys))
-    rows = _forecast_rows(models, horizon, keys, spec.freq)
-    written = out.write_csv("forecasts", rows.orderBy(*order_by) if order_by else rows)
-    return written.fillna({"family": ""})
+            final_split = series.split_holdout(split, keys, holdout=0)
+            refitted = arima.fit(final_split, keys, spec).drop("candidates")
+            final = out.write_table("refitted_models", refitted)
+        rows = _forecast_rows(final, horizon, keys, spec.freq)
+        sheets = {
+            "forecasts": rows.orderBy(*order_by) if order_by else rows,
+            "metrics": _metric_sheet(_holdout_errors(scored, split, keys), keys, metrics),
+            "skipped": _skipped(final_split, final, horizon, keys),
+        }
+        if test_stationarity:
+            sheets["stationarity"] = stationarity.augmented_dickey_fuller(split, keys)
+        writes = (partial(out.write_csv, name, sheet) for name, sheet in sheets.items())
+        forecasts, *_ = concurrently(out.spark, *writes)
+    return forecasts.fillna({"family": ""})
 
 
 def forecast_all_families(

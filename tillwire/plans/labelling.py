@@ -8,7 +8,6 @@ from tillwire.functions.numeric import denoised
 from tillwire.functions.text import combined_text, preview, strip
 from tillwire.operators import evaluation, ranking, sentiment
 from tillwire.operators.sentiment import CONFIDENT, VOTES, Lexicon
-from tillwire.sources.storage import materialize
 from tillwire.sources.tables import Inputs, read_table, read_texts
 from tillwire.sources.workspace import Workspace
 
@@ -113,14 +112,13 @@ def high_confidence_articles(
         .withColumn("title_preview", preview("title", 50))
         .select("article_id", *shown)
     )
-    # A sort samples its input first, so the labels are stored rather than computed twice.
-    ranked = ranking.with_position(materialize(confident), ["article_id"])
+    ranked = ranking.with_position(confident, ["article_id"])
     return ranked.select("article_id", "position", *shown)
 
 
 def label_scatter_points(spark: SparkSession, data: Inputs) -> DataFrame:
     """Give the points for plotting confidence against order of arrival and against polarity."""
-    points = materialize(_labelled(spark, data).select("article_id", *sentiment.LABEL_COLUMNS))
+    points = _labelled(spark, data).select("article_id", *sentiment.LABEL_COLUMNS)
     return ranking.with_position(points, ["article_id"])
 
 

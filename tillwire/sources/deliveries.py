@@ -11,16 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.functions.dates import parse_date
-from tillwire.functions.numeric import finite_or_null
+from tillwire.functions.numeric import constant, finite_or_null
 from tillwire.sources.schemas import FEED_NAMES, NULL_TOKENS, TABLES
 
 SALES_COLUMNS = TABLES["sales_history"]
 NEWS_COLUMNS = [name for name in TABLES["news_articles"] if name != "article_id"]
-EXPECTED_HEADERS = {
-    "history": list(SALES_COLUMNS),
-    "horizon": list(TABLES["sales_horizon"]),
-    "news": [FEED_NAMES.get(name, name) for name in NEWS_COLUMNS],
-}
+SALES_HEADERS = {"history": list(SALES_COLUMNS), "horizon": list(TABLES["sales_horizon"])}
+EXPECTED_HEADERS = {**SALES_HEADERS, "news": [FEED_NAMES.get(name, name) for name in NEWS_COLUMNS]}
 
 RECORDS_PER_CHUNK = 1_000
 
@@ -50,7 +47,7 @@ def _typed(text: Column, data_type: str) -> Column:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` and the ``missing_columns`` for its ``kind``."""
-    expected = F.create_map(*(F.lit(each) for pair in EXPECTED_HEADERS.items() for each in pair))
+    expected = constant(EXPECTED_HEADERS, "map<string, array<string>>")
     first = F.col("_first")
     return (
         files.withColumn("_first", F.regexp_extract("body", _RECORD, 1))

@@ -19,7 +19,7 @@ class KeyedTable:
     ``cluster`` is a whole number derived from the keys that is equal for rows which tend to
     change together, such as a month or a range of ids. Merged partitions are first written in
     full beside the table, so a run that stops while replacing them is finished by the next one.
-    There must be one writer at a time.
+    Only one upsert may run at a time. At least ``writers`` tasks can share a large partition.
     """
 
     spark: SparkSession
@@ -27,6 +27,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     cluster: Column
+    writers: int = 1
 
     def exists(self) -> bool:
         return storage.is_complete(self.spark, self.path)
@@ -65,7 +66,8 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(path)
 
     def _write_whole(self, rows: DataFrame, path: str) -> None:
-        _overwrite(rows.hint("rebalance", "part"), path, "static")
+        dealt = rows.withColumn("_writer", F.pmod(F.hash(*self.keys), F.lit(self.writers)))
+        _overwrite(dealt.hint("rebalance", "part", "_writer").drop("_writer"), path, "static")
         storage.mark_complete(self.spark, path)
 
     def _publish_pending(self) -> None:

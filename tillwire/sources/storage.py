@@ -5,11 +5,14 @@ import json
 import shutil
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = "_COMPLETE"
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,11 +38,8 @@ def has_entries(spark: SparkSession, path: str) -> bool:
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON file, such as settings or a summary."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(bytearray(json.dumps(document, indent=2, default=str), "utf-8"))
-    finally:
-        stream.close()
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
@@ -47,13 +47,15 @@ def read_document(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        with closing(file_system.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+            return None
+        raise
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
