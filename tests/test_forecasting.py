@@ -84,6 +84,7 @@ def test_forecast_files_are_ordered_and_name_the_skipped(spark, awkward, tmp_pat
     assert order == sorted(order)
     assert {row["family"]: row["reason"] for row in csv_records(tmp_path / "skipped")} == {
         "ALL ZERO": "no_sales",
+        "UNDATED": "no_sales",
         "UNKNOWN": "no_sales",
         "NO TRAINING DAY": "too_short",
         "BAD TRAINING": "bad_values",

@@ -17,3 +17,8 @@ def model_name(family: Column | str) -> Column:
 def cache_name(family: Column | str) -> Column:
     """Spaces and slashes become underscores, commas go, and the rest is upper-cased."""
     return F.upper(F.translate(family, " /,", "__"))
+
+
+def fitting_name(name: Column) -> Column:
+    """The name, shortened only if once escaped it could exceed a file system's 255 bytes."""
+    return F.when(F.length(F.url_encode(name)) > 240, F.substring(name, 1, 60)).otherwise(name)

@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
@@ -58,7 +60,7 @@ def join_lookup(
     lookup: DataFrame,
     on: Sequence[str],
     row_id: str,
-    max_broadcast_rows: int = 500_000,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     salts: int = 64,
 ) -> DataFrame:
     """Inner-join rows with hot keys, even streaming ones, to a stored table with one row per key.

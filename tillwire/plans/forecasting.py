@@ -65,17 +65,21 @@ def _forecast_rows(models: DataFrame, horizon: DataFrame, keys: Keys, freq: str
     return series.attach_forecast(horizon, forecast, keys, freq)
 
 
-def _skipped(split: DataFrame, models: DataFrame, horizon: DataFrame, keys: Keys) -> DataFrame:
+def _skipped(
+    history: DataFrame, horizon: DataFrame, split: DataFrame, models: DataFrame, keys: Keys
+) -> DataFrame:
     """The series of either table that get no forecast, each with its ``reason``."""
-    planned = series.with_values(horizon, *keys).selectExpr(*keys, "true AS planned").distinct()
+    mentions = history.selectExpr(*keys, "false AS planned").union(horizon.selectExpr(*keys, "true"))
     reason = """CASE WHEN status IS NULL THEN 'no_sales'
                      WHEN status != 'ok' THEN status
                      WHEN message IS NOT NULL THEN 'fit_failed'
-                     WHEN planned IS NULL THEN 'no_horizon' END AS reason"""
+                     WHEN NOT planned THEN 'no_horizon' END AS reason"""
     return (
-        series.training_status(split, keys)
+        series.with_values(mentions, *keys)
+        .groupBy(*keys)
+        .agg(F.bool_or("planned").alias("planned"))
+        .join(series.training_status(split, keys), list(keys), "left")
         .join(models.select(*keys, "message"), list(keys), "left")
-        .join(planned, list(keys), "full")
         .selectExpr(*keys, reason, "message")
         .where("reason IS NOT NULL")
     )
@@ -99,7 +103,7 @@ def forecast_sales(
     """Model every series and give each future store row its series' forecast.
 
     Writes ``models`` (Parquet, with the scalers) and, as CSV, ``metrics`` (empty without a
-    hold-out), ``forecasts``, ``skipped`` and on request ``stationarity``. The history is read once.
+    hold-out), ``forecasts``, ``skipped`` and on request ``stationarity``.
     ``fill_gaps`` keeps zero-sales days and adds the missing ones, so that a season is a true week.
     """
     shaped = _split(
@@ -112,16 +116,19 @@ def forecast_sales(
             final_split = series.split_holdout(split, keys, holdout=0)
             refitted = arima.fit(final_split, keys, spec).drop("candidates")
             final = out.write_table("refitted_models", refitted)
-        rows = _forecast_rows(final, horizon, keys, spec.freq)
+
+        def write_forecasts() -> DataFrame:
+            rows = _forecast_rows(final, horizon, keys, spec.freq)
+            return out.write_csv("forecasts", rows.orderBy(*order_by) if order_by else rows)
+
         sheets = {
-            "forecasts": rows.orderBy(*order_by) if order_by else rows,
             "metrics": _metric_sheet(_holdout_errors(scored, split, keys), keys, metrics),
-            "skipped": _skipped(final_split, final, horizon, keys),
+            "skipped": _skipped(history, horizon, final_split, final, keys),
         }
         if test_stationarity:
             sheets["stationarity"] = stationarity.augmented_dickey_fuller(split, keys)
         writes = (partial(out.write_csv, name, sheet) for name, sheet in sheets.items())
-        forecasts, *_ = concurrently(out.spark, *writes)
+        forecasts, *_ = concurrently(out.spark, write_forecasts, *writes)
     return forecasts.fillna({"family": ""})
 
 

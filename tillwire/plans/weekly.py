@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwire.functions.names import model_name
+from tillwire.functions.names import fitting_name, model_name
 from tillwire.functions.numeric import denoised
 from tillwire.operators import ranking, series, weekly_model
 from tillwire.operators.accuracy import METRICS, forecast_errors, relative_rmse, with_mean_sales
@@ -75,9 +75,9 @@ def export_family_forecasts(
     """
     out = Workspace(spark, output_dir, "export_family_forecasts")
     folder = F.concat(F.lit("forecast_"), model_name("family"))
-    rows = _forecast_rows(spark, data, FAMILY, holdout).withColumn("folder", folder)
+    rows = _forecast_rows(spark, data, FAMILY, holdout).withColumn("folder", fitting_name(folder))
     written = out.write_csv("forecasts", rows.hint("rebalance", "folder"), partition_by=["folder"])
-    return written.fillna({"family": ""})
+    return written.fillna({"family": ""}).withColumn("folder", folder)
 
 
 def history_with_forecast(
