@@ -46,15 +46,6 @@ def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that is heavy on computation and light on bytes.
-
-    Adaptive execution sizes tasks by bytes and would put all of it into very few.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(spark.sparkContext.defaultParallelism, configured)
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

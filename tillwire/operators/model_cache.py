@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.operators import arima
-from tillwire.operators.frames import task_count
 from tillwire.operators.series import Keys, summarise_training, training_days
+from tillwire.session import task_count
 from tillwire.sources import storage
 
 log = logging.getLogger(__name__)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwire.functions.numeric import constant
-from tillwire.operators.frames import cached
 from tillwire.sources.storage import materialize
 
 
@@ -17,9 +16,8 @@ def with_position(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     summary row per partition then tells how far its numbers must be shifted.
     """
     numbers = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    # A sort samples its input first, which would otherwise compute it twice.
-    with cached(df):
-        numbered = materialize(df.orderBy(*order).withColumns(numbers))
+    # A sort reads its input twice, first for a sample, so the input is stored as well.
+    numbered = materialize(materialize(df).orderBy(*order).withColumns(numbers))
     summaries = sorted(numbered.groupBy("_part").agg(F.min("_row"), F.count("*")).collect())
     shifts = [0] * (summaries[-1][0] + 1 if summaries else 0)
     next_position = 1

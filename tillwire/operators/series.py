@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillwire.functions.dates import period_start
 from tillwire.functions.numeric import count_sum, exact_sum
-from tillwire.operators.frames import MAX_BROADCAST_ROWS, task_count
+from tillwire.operators.frames import MAX_BROADCAST_ROWS
+from tillwire.session import task_count
 from tillwire.sources.storage import materialize
 
 Keys = Sequence[str]

@@ -26,7 +26,8 @@ from tillwire.operators import classifier, epochs
 from tillwire.operators.classes import balanced_weights
 from tillwire.operators.classifier import STATE_COLUMNS, TextClassifier, TextEncoding
 from tillwire.operators.epochs import StoppingRule
-from tillwire.operators.frames import cached, task_count
+from tillwire.operators.frames import cached
+from tillwire.session import task_count
 from tillwire.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)

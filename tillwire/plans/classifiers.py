@@ -16,7 +16,7 @@ from tillwire.operators.classifier import TextClassifier, TextEncoding
 from tillwire.operators.examples import Augmentation
 from tillwire.operators.training import TrainingSettings
 from tillwire.plans.deliveries import ingest_news_files
-from tillwire.sources.tables import Inputs, read_table, read_texts
+from tillwire.sources.tables import Inputs, read_table, read_texts, spread
 from tillwire.sources.workspace import Workspace
 
 MODEL = "model"
@@ -249,7 +249,7 @@ def raw_news_to_classifier(
 
     def label() -> DataFrame:
         lexicon = sentiment.Lexicon.from_table(read_table(spark, data, "sentiment_terms"))
-        return sentiment.with_labels(out.table_once("numbered", load), lexicon)
+        return sentiment.with_labels(spread(out.table_once("numbered", load)), lexicon)
 
     def balance_and_split() -> DataFrame:
         return _article_examples(_with_fewer_neutral(out.table_once("labelled", label), seed), seed)

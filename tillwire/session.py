@@ -1,9 +1,11 @@
-"""A Spark session for the command line and for tests. The jobs work with any session."""
+"""Starting a Spark session, and sizing work for one. The jobs run on any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,3 +19,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start or join a session. Without ``master``, whatever ``spark-submit`` set applies."""
     builder = SparkSession.builder.appName("tillwire").config(map={**DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that is heavy on computation and light on bytes.
+
+    Adaptive execution sizes tasks by bytes and would put all of it into very few.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0)
+    return max(spark.sparkContext.defaultParallelism, configured)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwire.functions.dates import parse_date
 from tillwire.functions.numeric import constant, finite_or_null
+from tillwire.session import task_count
 from tillwire.sources.schemas import FEED_NAMES, NULL_TOKENS, TABLES
 
 SALES_COLUMNS = TABLES["sales_history"]
@@ -83,7 +84,7 @@ def _records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumns({"_places": F.array(*places).cast("array<int>"), "_width": F.size("header")})
         .select("file_id", "kind", "_places", "_width", F.posexplode(lines).alias("_no", "_line"))
         .where("_no > 0")
-        .repartition("file_id", F.expr(f"_no div {RECORDS_PER_CHUNK}"))
+        .repartition(task_count(files.sparkSession), "file_id", F.expr(f"_no div {RECORDS_PER_CHUNK}"))
         .withColumn("fields", _fields(F.col("_line")))
     )
 

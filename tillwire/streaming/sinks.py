@@ -6,18 +6,34 @@ often a batch is written, so nothing is lost or doubled.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwire.session import SHUFFLE_PARTITIONS, task_count
 from tillwire.sources import storage
 from tillwire.sources.keyed_table import KeyedTable
 from tillwire.sources.tables import spread
 from tillwire.sources.workspace import Workspace
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start with one state partition per core, unless the session names a number.
+
+    Adaptive execution cannot merge state partitions, and each writes files in every batch.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return writer.start()
+    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def catch_up(writer: DataStreamWriter, out: Workspace) -> None:
     """Process everything that has arrived, recording the progress in ``checkpoint``."""
-    query = writer.trigger(availableNow=True).start(checkpointLocation=out.path("checkpoint"))
+    resumable = writer.option("checkpointLocation", out.path("checkpoint"))
+    query = _start(resumable.trigger(availableNow=True), out.spark)
     try:
         query.awaitTermination()
     finally:
