@@ -27,6 +27,7 @@ TEXTS = [
     ("bullish again", "shareholders sell", "x" * 101 + " " + "x" * 100),
     ("superb plain plain plain plain", None, None),
     ("fair plain", None, "slump win"),
+    ("𝐚win 𝐚good", "📈crash📈 📈good", "slump𠀀"),
 ]
 
 TERMS = [

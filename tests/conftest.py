@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },

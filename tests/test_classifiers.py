@@ -1,13 +1,14 @@
 import json
 from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import json_records, macro_f1, table_rows
+from tests.support import json_records, macro_f1, numbered, table_rows
 from tillwire.functions.labels import CLEANED_SENTIMENTS, SENTIMENTS
 from tillwire.kernels import softmax
 from tillwire.operators import epochs, training
@@ -60,10 +61,8 @@ def test_many_shards_learn_the_same_model_on_any_partitioning(spark, conf):
 
 
 def test_only_training_rows_shape_the_weights(spark):
-    rows = spark.createDataFrame(
-        [(1, 0, "train", "down"), (2, 2, "train", "up"), (3, 1, "validation", "flat"), (4, 1, "test", "even")],
-        "id long, label int, split string, text string",
-    )
+    texts = [(0, "train", "down"), (2, "train", "up"), (1, "validation", "flat"), (1, "test", "even")]
+    rows = spark.createDataFrame(numbered(texts), "id long, label int, split string, text string")
     settings = replace(classifiers.WHOLE_TEXT, max_epochs=1)
     with_all = training.train(rows, F.col("text"), ["id"], settings)
     train_only = training.train(rows.where("split = 'train'"), F.col("text"), ["id"], settings)
@@ -115,6 +114,13 @@ def test_augmented_classifier_reports_on_the_test_rows(spark, sample, tmp_path):
     assert TextClassifier.load(spark, str(tmp_path / "model")).encoding.max_tokens == 128
 
 
+def test_the_balanced_csv_can_be_trained_on(spark, awkward, tmp_path):
+    drawn = examples.balance_news(spark, awkward, tmp_path).where("position IS NOT NULL")
+    data = {"cleaned_news": tmp_path / "balanced.csv"}
+    scored = classifiers.train_weighted_classifier(spark, data, max_epochs=1)
+    assert sorted(row[:2] for row in scored.collect()) == sorted(drawn["article_id", "label"].collect())
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         classifiers.train_augmented_classifier(spark, tmp_path)
@@ -173,6 +179,8 @@ def test_news_workflow_skips_the_steps_that_are_complete(spark, sample, tmp_path
 @pytest.mark.parametrize(
     "job",
     [
+        classifiers.train_weighted_classifier,
+        partial(classifiers.train_with_checkpoints, max_epochs=2),
         classifiers.evaluate_saved_classifier,
         classifiers.train_augmented_classifier,
         classifiers.classify_new_articles,

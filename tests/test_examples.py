@@ -76,11 +76,15 @@ def assert_originals_and_copies(rows, kept):
             assert row.training_text == (" ".join(words) if len(words) >= 3 else source)
 
 
+def is_ideograph(character: str) -> bool:
+    return unicodedata.name(character, "").startswith("CJK UNIFIED IDEOGRAPH")
+
+
 def subword_codes(text: str, vocab: dict[str, int]) -> list[int]:
     category = unicodedata.category
     text = "".join(c for c in text if c in "\t\r\n" or category(c) not in ("Cc", "Cf"))
     spaced = (
-        f" {c} " if c in string.punctuation or category(c)[0] == "P" or "一" <= c <= "鿿" else c
+        f" {c} " if c in string.punctuation or category(c)[0] == "P" or is_ideograph(c) else c
         for c in unicodedata.normalize("NFD", text.lower())
         if category(c) != "Mn"
     )

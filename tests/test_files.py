@@ -86,6 +86,13 @@ def test_merging_in_steps_and_again_gives_the_same_table(spark, awkward, tmp_pat
     assert rejected.missing_columns == ["store_nbr", "family", "sales", "onpromotion"]
 
 
+def test_a_later_merge_picks_up_new_history_rows(spark, tmp_path):
+    for n in (2, 3):
+        data = write_tables(tmp_path / str(n), sales_history=[(key,) for key in range(n)], sales_files=[])
+        merged = deliveries.merge_sales_files(spark, data, tmp_path / "out")
+        assert sorted(row.id for row in merged.collect()) == list(range(n))
+
+
 def test_an_upsert_stopped_while_replacing_partitions_loses_nothing(spark, tmp_path, monkeypatch):
     rows = spark.range(30).selectExpr("id", "'old' AS value")
     table = KeyedTable(spark, str(tmp_path / "table"), rows.schema, ["id"], F.expr("id div 10"))
@@ -168,7 +175,7 @@ def test_news_csv_without_ids_can_be_labelled_and_read_as_training_input(spark,
 
 def test_command_line_runs_a_job_on_csv(spark, tmp_path, capsys):
     history, out = tmp_path / "history.csv", tmp_path / "out"
-    history.write_text("family,id,date,store_nbr,sales\nA,1,2017-01-01,1,2.5\nA,2,2017-01-02,1,NA\n")
+    history.write_text("family,id,date,store_nbr,sales\nA,1,2017-01-01,1,2.5\nA,2,2017-01-02,1.0,NA\n")
     cli.main(["zero_day_report", f"--input=sales_history={history}", f"--output={out}", "--holdout=0"])
     assert spark.read.parquet(str(out / "result")).collect() == [(1, "A", 2, 1, 1, True)]
     assert "enough_history" in capsys.readouterr().out

@@ -7,7 +7,6 @@ from tests.support import assert_near_quantile, day, numbered, table_rows, write
 from tillwire.operators import ranking
 from tillwire.operators import series as operators
 from tillwire.operators.accuracy import forecast_errors
-from tillwire.operators.frames import join_lookup
 from tillwire.plans import series
 
 
@@ -80,10 +79,3 @@ def test_positions_run_on_across_partitions_and_blocks(spark, conf):
     result.sort(key=lambda row: (row.score, row.id))
     assert [row.position for row in result] == list(range(1, 5001))
     assert [row.place for row in result if row.hot] == list(range(1, 3751))
-
-
-def test_a_salted_lookup_equals_a_broadcast_one(spark):
-    rows = spark.range(1000).selectExpr("id", "IF(id % 2 = 0, 0, id % 20) AS key")
-    lookup = spark.range(10).selectExpr("id AS key", "-id AS value")
-    salted = join_lookup(rows, lookup, ["key"], "id", max_broadcast_rows=5)
-    assert sorted(salted.collect()) == sorted(join_lookup(rows, lookup, ["key"], "id").collect())

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql
 from tillwire.cli import JOBS
+from tillwire.operators import frames
 from tillwire.plans import (
     deliveries_sql,
     examples_sql,
@@ -42,3 +43,10 @@ def test_job_matches_its_sql(spark, tables, name):
     assert result.columns == columns
     assert expected
     assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("name", ["weekly_model_forecast", "label_codes_and_weights", "stream_stale_models"])
+def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward, monkeypatch, conf, name):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(JOBS[name](spark, awkward).collect(), run_sql(awkward, SQL[name])[1])

@@ -5,22 +5,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tillwire.kernels.arma import (
-    BOUND,
-    Orders,
-    Regression,
-    descend,
-    make_fit,
-    search_orders,
-    unpack,
-)
-from tillwire.kernels.series_model import (
-    TERMS,
-    coefficients,
-    differenced_regression,
-    divide,
-    lag_polynomials,
-)
+from tillwire.kernels.arma import BOUND, Orders, Regression, descend, make_fit, search_orders, unpack
+from tillwire.kernels.series_model import TERMS, coefficients, differenced_regression, divide, lag_polynomials
 
 _STEP = 1e-6
 

@@ -5,15 +5,7 @@ from functools import reduce
 
 import numpy as np
 
-from tillwire.kernels.arma import (
-    Fit,
-    Orders,
-    Regression,
-    durbin_levinson,
-    fit_orders,
-    search_orders,
-    unpack,
-)
+from tillwire.kernels.arma import Orders, Regression, durbin_levinson, fit_orders, search_orders, unpack
 
 MIN_DAYS_FOR_BETA = 8
 

@@ -42,8 +42,9 @@ aggregate(sequence(1, n_steps), CAST(array() AS ARRAY<DOUBLE>), (path, k) -> arr
             coalesce(try_element_at(carry, k), 0D), (total, term) -> total + term)))
 """
 
-# The exponential of anything larger is no longer a double.
-_LARGEST_LOG = 709
+# Beyond 709 the exponential overflows. Rounding takes out the noise of the way through
+# logarithms, so that a constant series is forecast as exactly that constant.
+_SALES_SCALE = "round(expm1(IF(log_forecast > 709, 709, log_forecast)), 9)"
 
 
 @dataclass(frozen=True)
@@ -132,8 +133,7 @@ def predict(models: DataFrame, steps: DataFrame, keys: Keys, keep: Keys = ()) ->
             *keep,
             f"y_mean + y_scale * (intercept + beta * (onpromo - x_mean) / x_scale + {error})"
             " AS log_forecast",
-            f"expm1(IF(log_forecast > {_LARGEST_LOG}, {_LARGEST_LOG}, log_forecast))"
-            " AS predicted_sales",
+            f"{_SALES_SCALE} AS predicted_sales",
         )
     )
 

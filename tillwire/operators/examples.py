@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwire.functions.draws import SEED
 from tillwire.functions.labels import CLEANED_SENTIMENTS, LABELS, label_of

@@ -1,6 +1,6 @@
 """Helpers that control when and how often Spark computes something."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -46,21 +46,15 @@ def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    row_id: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    salts: int = 64,
-) -> DataFrame:
-    """Inner-join rows with hot keys, even streaming ones, to a stored table with one row per key.
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Count a stored table of narrow rows, to learn whether every executor can hold it."""
+    return stored.count() <= MAX_BROADCAST_ROWS
 
-    A lookup that counts as small is broadcast. A larger one is repeated ``salts`` times, and
-    each key's rows are dealt among the repeats by ``row_id``.
+
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """Prepare a stored table for a join to a much larger one with hot keys.
+
+    A small table is broadcast, so the other side is not shuffled at all. A large one is
+    merge-joined, which lets adaptive execution split the hot keys among tasks.
     """
-    if lookup.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), list(on))
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(salts)))
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return dealt.join(repeated, [*on, "_salt"]).drop("_salt")
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")

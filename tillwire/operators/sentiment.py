@@ -184,7 +184,7 @@ def with_labels(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
 def keyword_coverage(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per keyword of a term table, the articles it occurs in, and those where it never stands alone."""
     escaped = F.regexp_replace("term", r"\p{Punct}", r"\\$0")
-    standing_alone = F.concat(F.lit(r"(?<!\p{L})"), escaped, F.lit(r"(?!\p{L})"))
+    standing_alone = F.concat(F.lit(r"(?:\A|\P{L})"), escaped, F.lit(r"(?!\p{L})"))
     counts = (
         with_keywords(with_text(articles), lexicon)
         .selectExpr("text", "explode(keywords.term) AS term")

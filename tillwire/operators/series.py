@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwire.functions.dates import period_start
 from tillwire.functions.numeric import count_sum, exact_sum
-from tillwire.operators.frames import MAX_BROADCAST_ROWS
+from tillwire.operators.frames import as_lookup
 from tillwire.session import task_count
 from tillwire.sources.storage import materialize
 
@@ -171,25 +171,14 @@ def dated_steps(horizon: DataFrame, keys: Keys) -> DataFrame:
     return horizon_steps(with_values(horizon, "date"), keys)
 
 
-def attach_forecast(
-    horizon: DataFrame,
-    forecast: DataFrame,
-    keys: Keys,
-    freq: str = "D",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Give each future store row its series' ``predicted_sales``. Unforecast series are absent.
-
-    The forecast is stored and counted. A small one is broadcast, so that the store rows stay where
-    they are. A large one is merge-joined, and adaptive execution splits any skewed key.
-    """
-    stored = materialize(forecast.select(*keys, "date", "predicted_sales"))
-    strategy = "broadcast" if stored.count() <= max_broadcast_rows else "merge"
+def attach_forecast(horizon: DataFrame, forecast: DataFrame, keys: Keys, freq: str = "D") -> DataFrame:
+    """Give each future store row its series' ``predicted_sales``. Unforecast series are absent."""
+    lookup = as_lookup(materialize(forecast.select(*keys, "date", "predicted_sales")))
     same_series = [F.col(f"row.{key}") == F.col(f"forecast.{key}") for key in keys]
     same_period = period_start("row.date", freq).eqNullSafe(F.col("forecast.date"))
     return (
         horizon.alias("row")
-        .join(stored.hint(strategy).alias("forecast"), [*same_series, same_period])
+        .join(lookup.alias("forecast"), [*same_series, same_period])
         .select("row.id", "row.date", "row.store_nbr", "row.family", "forecast.predicted_sales")
     )
 

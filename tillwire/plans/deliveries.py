@@ -124,16 +124,20 @@ def merge_sales_files(spark: SparkSession, data: Inputs, output_dir: str | None
         )
         cluster = F.expr(f"id div {IDS_PER_PARTITION}")
         table = KeyedTable(spark, out.path("history"), delivered.schema, ["id"], cluster, writers=8)
-        stored = table.read()
-        versions = delivered.unionByName(stored.join(delivered, "id", "left_semi")).unionByName(
-            history.join(stored, "id", "left_anti"), allowMissingColumns=True
-        )
+        earlier = table.read(near=delivered).join(delivered, "id", "left_semi")
+        versions = delivered.unionByName(earlier)
+        # Looking for rows that the copy lacks shuffles the whole history; a checksum does not.
+        ids = history.selectExpr("count(*) AS n", "bit_xor(xxhash64(id)) AS checksum").first().asDict()
+        if not table.exists() or out.recall("copied_ids") != ids:
+            uncopied = history.join(table.read(), "id", "left_anti")
+            versions = versions.unionByName(uncopied, allowMissingColumns=True)
         concurrently(
             spark,
             partial(table.upsert, _latest_per_id(versions)),
             partial(_keep_by_file, out, "quarantine", rejected),
             partial(_keep_by_file, out, "rejected_files", incomplete, keys=["file_id"]),
         )
+    out.report("copied_ids", ids)
     return table.read().drop(*_RECORD_KEY)
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwire.functions.draws import SEED
-from tillwire.functions.labels import CLEANED_SENTIMENTS, LABELS, SENTIMENTS
+from tillwire.functions.labels import CLEANED_SENTIMENTS, SENTIMENTS
 from tillwire.functions.text import CLEANED_FIELDS, joined_text, training_text
 from tillwire.operators import augmentation, classes, examples, sampling, subwords
 from tillwire.operators.examples import VALIDATION_SHARE, Augmentation
-from tillwire.operators.frames import join_lookup
+from tillwire.operators.frames import as_lookup
 from tillwire.sources.storage import materialize
 from tillwire.sources.tables import Inputs, read_table, read_texts
 from tillwire.sources.workspace import Workspace
@@ -47,7 +47,7 @@ def label_codes_and_weights(
     out = Workspace(spark, output_dir, "label_codes_and_weights")
     cleaned = read_table(spark, data, "cleaned_news").select("article_id", "sentiment")
     mapping = out.write_json("label_mapping", classes.label_table(cleaned, "sentiment"))
-    coded = join_lookup(cleaned, mapping, ["sentiment"], "article_id")
+    coded = cleaned.join(as_lookup(mapping), "sentiment")
     return coded.select("article_id", "sentiment", "label", "class_weight")
 
 

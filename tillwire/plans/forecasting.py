@@ -56,7 +56,7 @@ def _holdout_errors(models: DataFrame, split: DataFrame, keys: Keys) -> DataFram
 
 
 def _metric_sheet(errors: DataFrame, keys: Keys, metrics: Sequence[str] = METRICS) -> DataFrame:
-    return errors.selectExpr(*keys, *(f"{name} AS {name.upper()}" for name in metrics))
+    return errors.selectExpr(*keys, *(f"{name} AS {name.upper()}" for name in metrics)).hint("rebalance")
 
 
 def _forecast_rows(models: DataFrame, horizon: DataFrame, keys: Keys, freq: str = "D") -> DataFrame:

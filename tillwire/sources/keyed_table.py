@@ -32,30 +32,31 @@ class KeyedTable:
     def exists(self) -> bool:
         return storage.is_complete(self.spark, self.path)
 
-    def read(self) -> DataFrame:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or only the partitions into which the rows of ``near`` would fall."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
         self._publish_pending()
-        return self._scan(self.path).drop("part")
+        rows = self._scan(self.path)
+        if near is not None:
+            parts = [part for (part,) in near.select(self._part).distinct().collect()]
+            rows = rows.where(F.col("part").isin(parts))
+        return rows.drop("part")
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows, at most one per key. Repeating an upsert changes nothing."""
-        part = F.pmod(self.cluster, F.lit(MAX_PARTITIONS)).cast("int").alias("part")
-        changes = changes.select(*self.schema.names, part)
+        changes = changes.select(*self.schema.names)
         if not self.exists():
             self._write_whole(changes, self.path)
             return
+        changes = storage.materialize(changes)
+        unchanged = self.read(near=changes).join(changes, list(self.keys), "left_anti")
+        self._write_whole(changes.unionByName(unchanged), self._pending)
         self._publish_pending()
-        changes.persist()
-        try:
-            touched = [row.part for row in changes.select("part").distinct().collect()]
-            if touched:
-                stored = self._scan(self.path).where(F.col("part").isin(touched))
-                unchanged = stored.join(changes, list(self.keys), "left_anti")
-                self._write_whole(unchanged.unionByName(changes), self._pending)
-        finally:
-            changes.unpersist()
-        self._publish_pending()
+
+    @property
+    def _part(self) -> Column:
+        return F.pmod(self.cluster, F.lit(MAX_PARTITIONS)).cast("int")
 
     @property
     def _pending(self) -> str:
@@ -66,7 +67,8 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(path)
 
     def _write_whole(self, rows: DataFrame, path: str) -> None:
-        dealt = rows.withColumn("_writer", F.pmod(F.hash(*self.keys), F.lit(self.writers)))
+        writer = F.pmod(F.hash(*self.keys), F.lit(self.writers))
+        dealt = rows.withColumns({"part": self._part, "_writer": writer})
         _overwrite(dealt.hint("rebalance", "part", "_writer").drop("_writer"), path, "static")
         storage.mark_complete(self.spark, path)
 

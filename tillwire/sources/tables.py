@@ -95,6 +95,9 @@ def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     def typed(column: str) -> Column:
         text = (F.col(column) if column in raw.columns else F.lit(None)).cast("string")
+        if columns[column] in ("int", "bigint"):
+            # Writers that have no missing integer write whole numbers as 3.0.
+            text = F.regexp_replace(text, r"\.0*$", "")
         return F.when(~text.isin(*NULL_TOKENS), text).cast(columns[column]).alias(column)
 
     return raw.select(*map(typed, columns))

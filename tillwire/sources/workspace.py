@@ -52,6 +52,10 @@ class Workspace:
         log.info("%s: %s", name, facts)
         storage.write_document(self.spark, self.path(f"{name}.json"), facts)
 
+    def recall(self, name: str) -> Any:
+        """What an earlier run reported under this name, or None."""
+        return storage.read_document(self.spark, self.path(f"{name}.json"))
+
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the stored rows."""
         _replacing(df, partition_by).parquet(self.path(name))

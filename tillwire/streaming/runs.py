@@ -56,7 +56,7 @@ def stream_best_epochs(
         with cached(changes):
             known.upsert(changes)
             runs = changes.select("run_id").distinct()
-            decided = _decide(known.read().join(runs, "run_id", "left_semi"))
+            decided = _decide(known.read(near=runs).join(runs, "run_id", "left_semi"))
             decisions.upsert(decided.join(runs, "run_id", "right"))
 
     on_changes(latest, out, revise)

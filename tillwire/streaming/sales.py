@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from tillwire.functions.dates import quarter_number
 from tillwire.functions.numeric import denoised, exact_sum
 from tillwire.operators import arima, series
-from tillwire.operators.frames import join_lookup
+from tillwire.operators.frames import fits_broadcast
 from tillwire.operators.series import FAMILY, STORE_FAMILY
+from tillwire.sources.keyed_table import KeyedTable
+from tillwire.sources.storage import materialize
 from tillwire.sources.tables import Inputs, read_stream, read_table
 from tillwire.sources.workspace import Workspace
-from tillwire.streaming.sinks import upsert_into
+from tillwire.streaming.sinks import catch_up, upsert_into
 
 MODELS_PER_PARTITION = 1_000_000
 
+_MODEL = ("model_id", *STORE_FAMILY, "fit_end")
+
 
 def stream_daily_totals(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, *, files_per_batch: int = 0
@@ -25,6 +29,30 @@ def stream_daily_totals(
     return upsert_into(totals, out, "totals", ["family", "date"], quarter_number("date"))
 
 
+def _add_up(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*_MODEL).agg(
+        F.expr("sum(new_rows) AS new_rows"),
+        exact_sum("new_sales").alias("new_sales"),
+        F.expr("max(last_date) AS last_date"),
+        F.expr("max(last_batch) AS last_batch"),
+    )
+
+
+def _unseen_sales(rows: DataFrame, models: DataFrame, broadcast: bool, batch_id: int) -> DataFrame:
+    """Per model, the rows dated after its ``fit_end``.
+
+    Where the models are too many to broadcast, the rows are summed per day before the join, so
+    that no series can swamp a task.
+    """
+    if broadcast:
+        days, models = rows.selectExpr("*", "1L AS n_rows"), F.broadcast(models)
+    else:
+        days = series.daily_totals(rows, STORE_FAMILY)
+    unseen = days.join(models, list(STORE_FAMILY)).where("date > fit_end")
+    figures = ("n_rows AS new_rows", "sales AS new_sales", "date AS last_date")
+    return _add_up(unseen.selectExpr(*_MODEL, *figures, f"{batch_id}L AS last_batch"))
+
+
 def stream_stale_models(
     spark: SparkSession, data: Inputs, output_dir: str | None = None, *, files_per_batch: int = 0
 ) -> DataFrame:
@@ -34,25 +62,29 @@ def stream_stale_models(
     of models mean nothing for another. Use a new folder after refreshing the models.
     """
     out = Workspace(spark, output_dir, "stream_stale_models")
-    described = ["model_id", *STORE_FAMILY, "fit_end"]
 
     def newest_models() -> DataFrame:
-        saved = read_table(spark, data, "saved_models").select(*described)
-        return arima.newest_models(saved, STORE_FAMILY)
+        return arima.newest_models(read_table(spark, data, "saved_models").select(*_MODEL), STORE_FAMILY)
 
+    models = out.table_once("watched_models", newest_models)
+    broadcast = fits_broadcast(models)
     rows = read_stream(spark, data, "sales_history", files_per_batch)
-    staleness = (
-        join_lookup(rows, out.table_once("watched_models", newest_models), STORE_FAMILY, "id")
-        .where("date > fit_end")
-        .groupBy(*described)
-        .agg(
-            F.expr("count(*) AS new_rows"),
-            exact_sum("sales").alias("new_sales"),
-            F.expr("max(date) AS last_date"),
-            F.expr("datediff(max(date), fit_end) AS days_behind"),
-        )
-        .withColumn("new_sales", denoised("new_sales"))
-        .drop("fit_end")
-    )
+    schema = _unseen_sales(rows, models, broadcast, 0).schema
     cluster = F.expr(f"model_id div {MODELS_PER_PARTITION}")
-    return upsert_into(staleness, out, "staleness", ["model_id"], cluster)
+    table = KeyedTable(spark, out.path("staleness"), schema, ["model_id"], cluster)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        """A stored row remembers its last batch, so that a replayed one is not added twice."""
+        unseen = _unseen_sales(batch, models, broadcast, batch_id)
+        if table.exists():
+            unseen = materialize(unseen)
+            earlier = table.read(near=unseen).join(unseen, "model_id", "left_semi")
+            fresh = unseen.join(earlier.where(f"last_batch = {batch_id}"), "model_id", "left_anti")
+            unseen = _add_up(earlier.unionByName(fresh))
+        table.upsert(unseen)
+
+    catch_up(rows.writeStream.foreachBatch(absorb), out)
+    days_behind = F.datediff("last_date", "fit_end").alias("days_behind")
+    return table.read().select(
+        "model_id", *STORE_FAMILY, "new_rows", denoised("new_sales"), "last_date", days_behind
+    )
