@@ -84,6 +84,7 @@ class TextClassifier:
         spark.createDataFrame(table).coalesce(1).write.parquet(path, mode=mode)
         description = {
             "encoding": asdict(self.encoding),
+            "features_seen": len(self.features),
             "num_labels": len(LABELS),
             "labels": dict(zip(SENTIMENTS, LABELS)),
             "history": self.history,
@@ -97,12 +98,11 @@ class TextClassifier:
         description = storage.read_document(spark, f"{path}/{_DESCRIPTION}")
         if description is None:
             return None
-        return cls(
-            TextEncoding(**description["encoding"]),
-            *collect_state(spark.read.schema(STATE_SCHEMA).parquet(path)),
-            tuple(description["history"]),
-            description["fingerprint"],
-        )
+        features, state = collect_state(spark.read.schema(STATE_SCHEMA).parquet(path))
+        if len(features) != description["features_seen"]:
+            return None
+        encoding, history = TextEncoding(**description["encoding"]), tuple(description["history"])
+        return cls(encoding, features, state, history, description["fingerprint"])
 
 
 def collect_state(by_feature: DataFrame) -> tuple[np.ndarray, np.ndarray]:

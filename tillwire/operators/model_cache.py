@@ -50,4 +50,5 @@ def fit_or_reuse(
         if n_missing or not storage.exists(spark, path):
             models.write.mode("append").parquet(path)
     stored = spark.read.schema(models.schema).parquet(path)
-    return stored.join(wanted, identity, "left_semi")
+    # An append can also commit the finished tasks of a killed one, which repeats their models.
+    return stored.join(wanted, identity, "left_semi").dropDuplicates(list(keys))

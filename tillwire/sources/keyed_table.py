@@ -48,10 +48,12 @@ class KeyedTable:
         changes = changes.select(*self.schema.names)
         if not self.exists():
             self._write_whole(changes, self.path)
+            storage.mark_complete(self.spark, self.path)
             return
         changes = storage.materialize(changes)
         unchanged = self.read(near=changes).join(changes, list(self.keys), "left_anti")
         self._write_whole(changes.unionByName(unchanged), self._pending)
+        self._set_unpublished(True)
         self._publish_pending()
 
     @property
@@ -70,13 +72,14 @@ class KeyedTable:
         writer = F.pmod(F.hash(*self.keys), F.lit(self.writers))
         dealt = rows.withColumns({"part": self._part, "_writer": writer})
         _overwrite(dealt.hint("rebalance", "part", "_writer").drop("_writer"), path, "static")
-        storage.mark_complete(self.spark, path)
+
+    def _set_unpublished(self, unpublished: bool) -> None:
+        storage.write_document(self.spark, f"{self._pending}.json", unpublished)
 
     def _publish_pending(self) -> None:
-        receipt = f"{self._pending}/_PUBLISHED"
-        if storage.is_complete(self.spark, self._pending) and not storage.exists(self.spark, receipt):
+        if storage.read_document(self.spark, f"{self._pending}.json"):
             _overwrite(self._scan(self._pending), self.path, "dynamic")
-            storage.write_document(self.spark, receipt, {})
+            self._set_unpublished(False)
 
 
 def _overwrite(rows: DataFrame, path: str, scope: str) -> None:
