@@ -12,7 +12,7 @@ from tests.support import json_records, macro_f1, numbered, table_rows
 from tillwire.functions.labels import CLEANED_SENTIMENTS, SENTIMENTS
 from tillwire.kernels import softmax
 from tillwire.operators import epochs, training
-from tillwire.operators.classifier import TextClassifier
+from tillwire.operators.classifier import TextClassifier, TextEncoding
 from tillwire.plans import classifiers, examples
 
 TELLING_WORDS = {
@@ -111,7 +111,7 @@ def test_augmented_classifier_reports_on_the_test_rows(spark, sample, tmp_path):
     assert len(history["loss"]) == min(8, np.argmax(history["val_accuracy"]) + 4)
     (report,) = json_records(tmp_path / "test_report")
     assert report["test_f1_macro"] == pytest.approx(macro_f1(pairs["test"]))
-    assert TextClassifier.load(spark, str(tmp_path / "model")).encoding.max_tokens == 128
+    assert TextClassifier.load(spark, str(tmp_path / "model.parquet")).encoding.max_tokens == 128
 
 
 def test_the_balanced_csv_can_be_trained_on(spark, awkward, tmp_path):
@@ -121,6 +121,15 @@ def test_the_balanced_csv_can_be_trained_on(spark, awkward, tmp_path):
     assert sorted(row[:2] for row in scored.collect()) == sorted(drawn["article_id", "label"].collect())
 
 
+@pytest.mark.parametrize("kept_bytes", [0, 100, 512, -1])
+def test_a_model_file_that_was_cut_short_does_not_load(spark, tmp_path, kept_bytes):
+    path = tmp_path / "model.parquet"
+    TextClassifier(TextEncoding(), np.arange(50, dtype=np.int32), np.ones((50, 4))).save(spark, str(path))
+    assert TextClassifier.load(spark, str(path)).state.sum() == 200
+    path.write_bytes(path.read_bytes()[:kept_bytes])
+    assert TextClassifier.load(spark, str(path)) is None
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         classifiers.train_augmented_classifier(spark, tmp_path)
@@ -143,8 +152,8 @@ def test_training_resumes_from_the_newest_whole_checkpoint(spark, sample, tmp_pa
     with pytest.raises(KeyboardInterrupt):
         classifiers.train_with_checkpoints(spark, sample, tmp_path)
     # The fourth epoch's checkpoint is cut short on purpose.
-    for stored in (tmp_path / "checkpoint_even").glob("*_model.json*"):
-        stored.write_bytes(stored.read_bytes()[:20])
+    stored = tmp_path / "checkpoint_even.parquet"
+    stored.write_bytes(stored.read_bytes()[:20])
     assert classifiers.train_with_checkpoints(spark, sample, tmp_path).collect() == uninterrupted
     assert learned[5] == 4
     assert len(list(tmp_path.glob("checkpoint*"))) == 2

@@ -4,11 +4,15 @@ Hashing needs no vocabulary, and it fixes the model's size whatever the size of
 is what makes the weights safe to broadcast.
 """
 
+import io
+import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ MAX_FEATURES = 1 << 22
 STATE_COLUMNS = (*(f"weight_{label}" for label in LABELS), "curvature")
 STATE_SCHEMA = ", ".join(["feature int", *(f"{name} double" for name in STATE_COLUMNS)])
 
-_DESCRIPTION = "_model.json"
+_DESCRIPTION = b"tillwire.classifier"
 
 
 @dataclass(frozen=True)
@@ -78,36 +82,34 @@ class TextClassifier:
             .drop("logits", "prediction")
         )
 
-    def save(self, spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
-        """Write the weights as Parquet, and last a description that makes the model loadable."""
-        table = pa.table({"feature": self.features, **dict(zip(STATE_COLUMNS, self.state.T))})
-        spark.createDataFrame(table).coalesce(1).write.parquet(path, mode=mode)
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
+        """Write one Parquet file of weights, with everything else in its metadata."""
         description = {
             "encoding": asdict(self.encoding),
-            "features_seen": len(self.features),
             "num_labels": len(LABELS),
             "labels": dict(zip(SENTIMENTS, LABELS)),
             "history": self.history,
             "fingerprint": self.fingerprint,
         }
-        storage.write_document(spark, f"{path}/{_DESCRIPTION}", description)
+        columns = {"feature": self.features, **dict(zip(STATE_COLUMNS, self.state.T))}
+        file = io.BytesIO()
+        pq.write_table(pa.table(columns, metadata={_DESCRIPTION: json.dumps(description)}), file)
+        storage.write_bytes(spark, path, file.getvalue(), overwrite)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TextClassifier | None":
+    def load(cls, spark: SparkSession, path: str) -> Self | None:
         """The saved model, or None if there is no completely written one."""
-        description = storage.read_document(spark, f"{path}/{_DESCRIPTION}")
-        if description is None:
-            return None
-        features, state = collect_state(spark.read.schema(STATE_SCHEMA).parquet(path))
-        if len(features) != description["features_seen"]:
+        try:
+            table = pq.ParquetFile(io.BytesIO(storage.read_bytes(spark, path))).read()
+        except pa.ArrowInvalid:
             return None
+        description = json.loads(table.schema.metadata[_DESCRIPTION])
         encoding, history = TextEncoding(**description["encoding"]), tuple(description["history"])
-        return cls(encoding, features, state, history, description["fingerprint"])
+        return cls(encoding, *features_and_state(table), history, description["fingerprint"])
 
 
-def collect_state(by_feature: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A model's ``features`` and ``state`` from one row per feature: ``MAX_FEATURES`` at most."""
-    table = by_feature.toArrow().sort_by("feature")
+def features_and_state(by_feature: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    table = by_feature.sort_by("feature")
     state = np.column_stack([table[name].to_numpy() for name in STATE_COLUMNS])
     return table["feature"].to_numpy(), state
 

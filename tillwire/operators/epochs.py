@@ -1,4 +1,8 @@
-"""Per-epoch training logs and the early-stopping rules that read them."""
+"""Per-epoch training logs and the early-stopping rules that read them.
+
+Logs are first reduced to one row per run and epoch, with partial aggregation before the shuffle.
+However much a run logged, its window then holds only as many rows as it trained epochs.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple

@@ -1,4 +1,4 @@
-"""Training the text classifier across the cluster, one Spark pass per epoch.
+"""Training the text classifier across the cluster.
 
 The examples are hashed into shards of bounded size. In an epoch every shard learns on from the
 current model, and Spark averages each feature over the shards that saw it (iterative parameter
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 MIN_SHARD_ROWS = 2_000
 MAX_SHARD_ROWS = 50_000
 SMALL_CORPUS_SHARDS = 16
-CHECKPOINT_SLOTS = ("checkpoint_even", "checkpoint_odd")
+CHECKPOINT_SLOTS = ("checkpoint_even.parquet", "checkpoint_odd.parquet")
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,8 @@ def _learn_epoch(
 
     learned = shards.groupBy("shard").applyInArrow(learn_shard, classifier.STATE_SCHEMA)
     means = [F.expr(f"avg({name}) AS {name}") for name in STATE_COLUMNS]
-    return classifier.collect_state(learned.groupBy("feature").agg(*means))
+    # One row per hashed feature comes back, however many examples there are.
+    return classifier.features_and_state(learned.groupBy("feature").agg(*means).toArrow())
 
 
 def _epoch_scores(examples: DataFrame, model: Broadcast, loss: Column) -> dict:
@@ -145,7 +146,7 @@ def _run_epochs(
         model = replace(model, history=(*model.history, scores))
         log.info("Trained %s", scores)
         if checkpoints:
-            model.save(spark, checkpoints.path(CHECKPOINT_SLOTS[epoch % 2]), mode="overwrite")
+            model.save(spark, checkpoints.path(CHECKPOINT_SLOTS[epoch % 2]), overwrite=True)
         if not settings.keep_best or epochs_since_best(model.history, rule) == 0:
             best = model
     shared.destroy()

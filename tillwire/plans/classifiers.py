@@ -19,7 +19,7 @@ from tillwire.plans.deliveries import ingest_news_files
 from tillwire.sources.tables import Inputs, read_table, read_texts, spread
 from tillwire.sources.workspace import Workspace
 
-MODEL = "model"
+MODEL = "model.parquet"
 
 WHOLE_TEXT = TrainingSettings()
 WEIGHTED = TrainingSettings(TextEncoding(max_tokens=64))
@@ -38,7 +38,7 @@ def _saved_model(out: Workspace) -> TextClassifier | None:
 
 def _save_and_reload(model: TextClassifier, out: Workspace) -> TextClassifier:
     """Jobs predict with the stored model, so their results are those that a later job will get."""
-    model.save(out.spark, out.path(MODEL), mode="overwrite")
+    model.save(out.spark, out.path(MODEL), overwrite=True)
     metrics = model.history[0] if model.history else ()
     out.report("history", {name: [scores[name] for scores in model.history] for name in metrics})
     return _saved_model(out)
@@ -68,7 +68,7 @@ def train_weighted_classifier(
 ) -> DataFrame:
     """Train a class-weighted classifier on cleaned articles, stopping early on validation loss.
 
-    Saves the best epoch as ``model`` and reports ``history.json``. Returns every article's split
+    Saves the best epoch as ``model.parquet`` and reports ``history.json``. Returns every article's split
     and the scores that the reloaded model gives it.
     """
     out = Workspace(spark, output_dir, "train_weighted_classifier")
@@ -83,7 +83,7 @@ def evaluate_saved_classifier(
 ) -> DataFrame:
     """Give the confusion matrix of the class-weighted classifier on its validation rows.
 
-    Uses the ``model`` that ``train_weighted_classifier`` left in the folder, or trains one. The
+    Uses the ``model.parquet`` that ``train_weighted_classifier`` left in the folder, or trains one. The
     split is rebuilt from the seed. Writes ``confusion`` and ``validation_report`` (JSON).
     """
     out = Workspace(spark, output_dir, "evaluate_saved_classifier")
@@ -123,7 +123,7 @@ def train_augmented_classifier(
     """Train on augmented examples with focal loss, and keep the most accurate epoch.
 
     ``train_only`` keeps the copies out of validation and test, which gives honest scores. Saves
-    ``model``, reports ``history.json`` and writes ``test_report`` (JSON). Returns every example's
+    ``model.parquet``, reports ``history.json`` and writes ``test_report`` (JSON). Returns every example's
     prediction.
     """
     out = Workspace(spark, output_dir, "train_augmented_classifier")
@@ -166,7 +166,7 @@ def train_with_checkpoints(
     """Train on augmented examples with a checkpoint per epoch, stopping early on macro F1.
 
     A run on the same folder resumes from the newer of its two checkpoints. Saves the last epoch
-    as ``model`` and writes ``test_report`` (JSON). Returns the validation scores of each epoch.
+    as ``model.parquet`` and writes ``test_report`` (JSON). Returns the validation scores of each epoch.
     """
     out = Workspace(spark, output_dir, "train_with_checkpoints")
     rows = _augmented_rows(spark, data, Augmentation(seed=seed), out)
@@ -193,7 +193,7 @@ def _article_examples(labelled: DataFrame, seed: int) -> DataFrame:
 
 
 def article_classifier(out: Workspace, data: Inputs, seed: int, reuse: bool) -> TextClassifier:
-    """A classifier of whole articles, saved as ``model``; with ``reuse``, an earlier one will do."""
+    """A classifier of whole articles, saved as ``model.parquet``; with ``reuse``, an earlier one will do."""
     if reuse and (saved := _saved_model(out)):
         return saved
     rows = _article_examples(read_texts(out.spark, data, "labelled_news"), seed)
@@ -215,7 +215,7 @@ def classify_new_articles(
 ) -> DataFrame:
     """Train a classifier on the labelled articles and score all unlabelled news with it.
 
-    Saves ``model`` and writes ``scored`` (Parquet).
+    Saves ``model.parquet`` and writes ``scored`` (Parquet).
     """
     out = Workspace(spark, output_dir, "classify_new_articles")
     model = article_classifier(out, data, seed, reuse_model)
@@ -236,7 +236,7 @@ def raw_news_to_classifier(
 ) -> DataFrame:
     """Go from news deliveries to an evaluated classifier: load, label by rule, balance and train.
 
-    Each step hands over through the folder (``numbered``, ``labelled``, ``examples``, ``model``),
+    Each step hands over through the folder (``numbered``, ``labelled``, ``examples``, ``model.parquet``),
     and a run on the same folder skips the steps that are complete. Writes ``validation_report``
     (JSON) and returns its rows, which tell how well the model has learned the rules.
     """

@@ -35,29 +35,39 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
 
 
-def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON file, such as settings or a summary."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool) -> None:
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, True)) as stream:
-        stream.write(bytearray(json.dumps(document, indent=2, default=str), "utf-8"))
+    with closing(file_system.create(location, overwrite)) as stream:
+        stream.write(bytearray(content))
 
 
-def read_document(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON file; None if it is absent or its writer was stopped half-way."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """A small file's content; empty if it is absent or the file system knows it to be cut short."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return None
+        return b""
     try:
         with closing(file_system.open(location)) as stream:
-            return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
-        return None
+            return bytes(stream.readAllBytes())
     except Py4JJavaError as error:
         if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
-            return None
+            return b""
         raise
 
 
+def write_document(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON file, such as a marker or a summary."""
+    write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode(), overwrite=True)
+
+
+def read_document(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file; None if it is absent or its writer was stopped half-way."""
+    try:
+        return json.loads(read_bytes(spark, path))
+    except json.JSONDecodeError:
+        return None
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that a folder was written to the end. Writing it anew removes the mark."""
     write_document(spark, f"{folder}/{_COMPLETE}", {})

@@ -61,7 +61,7 @@ def stream_classify_articles(
 ) -> DataFrame:
     """Score articles as they arrive, and append them to ``scored``.
 
-    The first run trains and saves ``model``; later runs load it.
+    The first run trains and saves ``model.parquet``; later runs load it.
     """
     out = Workspace(spark, output_dir, "stream_classify_articles")
     model = article_classifier(out, data, seed, reuse=True)
