@@ -52,7 +52,11 @@ def _load(out: Workspace, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_input_files(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Check every delivered file before loading: its records, columns and missing columns."""
+    """Check every delivered file before loading: its records, columns and missing columns.
+
+    No values are parsed and no file can fail the job, so it shows early which senders changed their
+    layout.
+    """
     files = read_table(spark, data, "sales_files").unionByName(_news_files(spark, data))
     return deliveries.profile(files)
 

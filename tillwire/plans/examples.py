@@ -27,12 +27,20 @@ def _texts(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def training_texts(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Build each labelled article's training text and label, and say why one would be dropped."""
+    """Build each labelled article's training text and label, and say why one would be dropped.
+
+    The text is the title, the description and the first 150 words of content. Texts of ten characters
+    or fewer and unknown labels are not trained on.
+    """
     return examples.training_texts(read_texts(spark, data, "labelled_news"))
 
 
 def class_balance_report(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Report how the labels are distributed, stray spellings included, and flag an imbalance."""
+    """Report how the labels are distributed, stray spellings included, and flag an imbalance.
+
+    The classes are ``imbalanced`` if the largest of the three has over five times the rows of the
+    smallest.
+    """
     labelled = read_table(spark, data, "labelled_news")
     return classes.class_balance(labelled, "stock_sentiment", SENTIMENTS)
 
@@ -54,13 +62,20 @@ def label_codes_and_weights(
 def augmentation_plan(
     spark: SparkSession, data: Inputs, *, factor: int = augmentation.GROWTH_FACTOR
 ) -> DataFrame:
-    """Work out how many altered copies each minority class needs."""
+    """Work out how many altered copies each minority class needs.
+
+    Negative and Positive aim at ``factor`` times their size, but at no more than half the largest
+    class.
+    """
     kept = examples.kept_examples(read_texts(spark, data, "labelled_news"))
     return augmentation.growth_plan(kept, factor)
 
 
 def shuffle_examples(spark: SparkSession, data: Inputs, *, seed: int = SEED) -> DataFrame:
-    """Put all cleaned articles into a repeatable random order with consecutive positions."""
+    """Put all cleaned articles into a repeatable random order with consecutive positions.
+
+    A trainer that reads by ``position`` sees no trace of the order in which articles arrived.
+    """
     cleaned = read_table(spark, data, "cleaned_news").select("article_id", "sentiment")
     return sampling.shuffle(cleaned, ARTICLE, seed)
 
@@ -161,24 +176,37 @@ def split_then_augment(
 
 
 def swap_words(spark: SparkSession, data: Inputs, *, seed: int = SEED) -> DataFrame:
-    """Alter each training text by swapping up to two random words with their right neighbours."""
+    """Alter each training text by swapping up to two random words with their right neighbours.
+
+    The drawn ``positions`` are returned too, so that every change can be traced.
+    """
     return augmentation.swap_words(_texts(spark, data), ARTICLE, seed)
 
 
 def insert_finance_term(spark: SparkSession, data: Inputs, *, seed: int = SEED) -> DataFrame:
-    """Alter each training text by inserting one random finance term at a random place."""
+    """Alter each training text by inserting one random finance term at a random place.
+
+    The drawn ``term`` and ``gap`` are returned too. Texts of three words or fewer get none.
+    """
     return augmentation.insert_term(_texts(spark, data), ARTICLE, seed=seed)
 
 
 def encode_subwords(spark: SparkSession, data: Inputs, *, max_length: int = 128) -> DataFrame:
-    """Encode every training text as a sequence of sub-word codes for an outside trainer."""
+    """Encode every training text as a sequence of sub-word codes for an outside trainer.
+
+    ``input_ids`` holds at most ``max_length`` codes, markers included. ``n_pieces`` counts those of
+    the whole text, which shows how much the limit cuts off.
+    """
     vocab = read_table(spark, data, "subword_vocab")
     encoded = subwords.encode(_texts(spark, data), F.col("training_text"), vocab, max_length)
     return encoded.drop("training_text")
 
 
 def pad_and_mask(spark: SparkSession, data: Inputs, *, max_length: int = 64) -> DataFrame:
-    """Turn the cleaned articles, as one split, into equally long code arrays with masks."""
+    """Turn the cleaned articles, as one split, into equally long code arrays with masks.
+
+    Arrays are as long as the longest sequence, ``max_length`` at most. The mask is 0 on padding.
+    """
     cleaned, vocab = read_texts(spark, data, "cleaned_news"), read_table(spark, data, "subword_vocab")
     encoded = subwords.encode(cleaned, joined_text(CLEANED_FIELDS), vocab, max_length)
     stored = materialize(encoded.select("article_id", "input_ids"))

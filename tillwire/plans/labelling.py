@@ -66,7 +66,10 @@ def builtin_rule_labels(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def combine_article_text(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Combine each article's fields into one text, with short previews to look through."""
+    """Combine each article's fields into one text, with short previews to look through.
+
+    Only the ends of the text are stripped. Previews are cut at 50 and 100 code points.
+    """
     description = F.when(strip("description") != "", preview("description", 100))
     return read_table(spark, data, "news_articles").select(
         "article_id",
@@ -78,21 +81,31 @@ def combine_article_text(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def builtin_keyword_scores(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Count the built-in positive, negative, neutral and strong keywords in every article."""
+    """Count the built-in positive, negative, neutral and strong keywords in every article.
+
+    A keyword counts once if it occurs anywhere in the text, even inside a longer word or keyword.
+    """
     texts = sentiment.with_text(read_texts(spark, data, "news_articles"))
     counts = sentiment.with_keyword_counts(texts, Lexicon.builtin())
     return counts.select("article_id", *VOTES, "strong")
 
 
 def article_polarity(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Score the tone of every article from the term list, allowing for emphasis and negation."""
+    """Score the tone of every article from the term list, allowing for emphasis and negation.
+
+    Polarity runs from -1 to 1 and is the mean over the ``n_scored`` words that have a tone, or 0
+    without any.
+    """
     texts = sentiment.with_text(read_texts(spark, data, "news_articles"))
     scored = sentiment.with_polarity(texts, _lexicon(spark, data))
     return scored.select("article_id", "n_words", "n_scored", "polarity")
 
 
 def label_distribution(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Summarise the rule labels: count, share and mean scores, per label and for All."""
+    """Summarise the rule labels: count, share and mean scores, per label and for All.
+
+    ``n_confident`` counts the confidences of 0.7 or more.
+    """
     return _distribution(_labelled(spark, data))
 
 
@@ -104,7 +117,10 @@ def confidence_histogram(spark: SparkSession, data: Inputs, *, bins: int = 10) -
 def high_confidence_articles(
     spark: SparkSession, data: Inputs, *, threshold: float = CONFIDENT
 ) -> DataFrame:
-    """List the articles whose rule label is confident, numbered in order of arrival."""
+    """List the articles whose rule label is confident, numbered in order of arrival.
+
+    These are the labels that a person can confirm quickly, or that can be trusted unseen.
+    """
     shown = ("stock_sentiment", "confidence_score", "title_preview")
     confident = (
         _labelled(spark, data)
@@ -123,13 +139,19 @@ def label_scatter_points(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def keyword_coverage(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Show how many articles each keyword fires on, and how often only inside a longer word."""
+    """Show how many articles each keyword fires on, and how often only inside a longer word.
+
+    A high ``n_inside_only`` marks a keyword that mostly fires by accident, as gain does in again.
+    """
     articles = read_texts(spark, data, "news_articles")
     return sentiment.keyword_coverage(articles, _lexicon(spark, data))
 
 
 def rule_label_agreement(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Set the rule labels against hand-checked ones in a confusion matrix."""
+    """Set the rule labels against hand-checked ones in a confusion matrix.
+
+    ``share`` is the cell's part of its checked label, so the diagonal is the rules' recall.
+    """
     articles = read_texts(spark, data, "labelled_news")
     checked = articles.withColumn("label", label_of("stock_sentiment")).drop("stock_sentiment")
     ruled = sentiment.with_labels(checked.where("label IS NOT NULL"), _lexicon(spark, data))

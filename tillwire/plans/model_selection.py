@@ -21,7 +21,11 @@ def _selling_days(spark: SparkSession, data: Inputs, keys: Keys, holdout: int) -
 def stationarity_by_family(
     spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT
 ) -> DataFrame:
-    """Run the augmented Dickey-Fuller test, with lags chosen by AIC, on each family's sales."""
+    """Run the augmented Dickey-Fuller test, with lags chosen by AIC, on each family's sales.
+
+    A p-value below 0.05 says that the training sales return to a level and do not wander. Families
+    with under 20 training days are left out.
+    """
     tests = stationarity.augmented_dickey_fuller(_selling_days(spark, data, FAMILY, holdout), FAMILY)
     return tests.select("family", "n_train", "lags", "statistic", "p_value", "stationary")
 
@@ -29,19 +33,31 @@ def stationarity_by_family(
 def dickey_fuller_by_store(
     spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT
 ) -> DataFrame:
-    """Screen every store and family for a unit root with the plain Dickey-Fuller test."""
+    """Screen every store and family for a unit root with the plain Dickey-Fuller test.
+
+    Without lagged changes the test is a single aggregation, cheap enough for any number of series.
+    ``stationary`` compares the statistic with its 5% critical value.
+    """
     split = _selling_days(spark, data, STORE_FAMILY, holdout)
     return stationarity.dickey_fuller(split, STORE_FAMILY)
 
 
 def choose_differencing(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
-    """Decide by test how many weekly and daily differences each store and family needs."""
+    """Decide by test how many weekly and daily differences each store and family needs.
+
+    ``sd`` is 1 where the weekday explains much of the variation; ``d`` follows from the KPSS test.
+    The order search makes the same choice.
+    """
     split = _selling_days(spark, data, STORE_FAMILY, holdout)
     return stationarity.choose_differencing(split, STORE_FAMILY)
 
 
 def search_model_orders(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
-    """Search stepwise for each family's ARIMA orders by AIC, and list every candidate tried."""
+    """Search stepwise for each family's ARIMA orders by AIC, and list every candidate tried.
+
+    The trace shows how clear the choice was. A candidate that could not be fitted has a null AIC.
+    Families with under eight weeks of training days are left out.
+    """
     split = _selling_days(spark, data, FAMILY, holdout)
     models = arima.fit(split, FAMILY, ModelSpec(min_days=EIGHT_WEEKS))
     return models.select("family", "n_train", "p", "d", "q", "sp", "sd", "sq", "aic", "candidates")

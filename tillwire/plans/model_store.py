@@ -20,7 +20,10 @@ def _newest_saved(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def saved_model_coefficients(spark: SparkSession, data: Inputs) -> DataFrame:
-    """List the newest stored model of each series, one row per coefficient."""
+    """List the newest stored model of each series, one row per coefficient.
+
+    ``term`` is beta, ar, ma, sar or sma, and ``lag`` the number of selling days that it reaches back.
+    """
     return arima.coefficient_rows(_newest_saved(spark, data), ["model_id", *STORE_FAMILY])
 
 

@@ -19,7 +19,10 @@ def _predicted(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def predicted_classes(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Turn each example's logits into a predicted label and name, and say if it is correct."""
+    """Turn each example's logits into a predicted label and name, and say if it is correct.
+
+    The largest logit wins, the first on ties. Malformed logits give no prediction.
+    """
     return _predicted(spark, data).select(
         "score_id",
         "run_id",
@@ -36,7 +39,10 @@ def confusion_matrices(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def run_scores(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Compare the runs by accuracy, macro F1 and support-weighted F1."""
+    """Compare the runs by accuracy, macro F1 and support-weighted F1.
+
+    ``n_invalid`` counts the examples that could not be scored. A run with no others has null scores.
+    """
     scores = evaluation.with_scores(evaluation.confusion(_predicted(spark, data), RUN))
     return scores.select("run_id", "n", "n_invalid", "accuracy", "f1_macro", "f1_weighted")
 
@@ -54,19 +60,30 @@ def classification_reports(
 
 
 def cross_entropy_by_run(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Compute each run's plain and class-weighted cross-entropy."""
+    """Compute each run's plain and class-weighted cross-entropy.
+
+    The weighted form gives each class equal say, so a run cannot look good on the majority alone.
+    """
     return evaluation.cross_entropies(_predicted(spark, data), RUN)
 
 
 def focal_loss_by_run(
     spark: SparkSession, data: Inputs, *, alpha: float = 1.0, gamma: float = 2.0
 ) -> DataFrame:
-    """Compute each run's focal loss, from the logits and from the probabilities."""
+    """Compute each run's focal loss, from the logits and from the probabilities.
+
+    The probability form caps a row's loss near 21, so the two differ where a run is confidently
+    wrong.
+    """
     return evaluation.focal_losses(_predicted(spark, data), RUN, alpha, gamma)
 
 
 def early_stopping_epochs(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Find where stopping on validation loss, accuracy or F1 ends each run, and its best epoch."""
+    """Find where stopping on validation loss, accuracy or F1 ends each run, and its best epoch.
+
+    The three rules wait 2, 3 and 5 epochs for an improvement. An epoch logged twice counts as logged
+    last.
+    """
     logs = epochs.latest_logs(read_table(spark, data, "epoch_logs"))
     rules = (epochs.LOWEST_LOSS, epochs.HIGHEST_ACCURACY, epochs.HIGHEST_F1)
     return epochs.early_stopping(logs, rules)

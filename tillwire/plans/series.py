@@ -11,27 +11,41 @@ from tillwire.sources.tables import Inputs, read_table
 
 
 def family_daily_totals(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Roll store rows up into each family's ordered daily sales and promotions."""
+    """Roll store rows up into each family's ordered daily sales and promotions.
+
+    This is the series that family models see. Repeated rows count, missing values add 0, and days
+    without a row are not filled in.
+    """
     days = series.daily_totals(read_table(spark, data, "sales_history"), FAMILY)
     position = F.row_number().over(series.in_date_order(FAMILY)).cast("long").alias("position")
     return days.select("family", "date", denoised("sales"), "onpromo", "n_rows", position)
 
 
 def period_totals(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Total each store and family by Monday-to-Sunday week (W) and by calendar month (M)."""
+    """Total each store and family by Monday-to-Sunday week (W) and by calendar month (M).
+
+    ``n_days`` counts a period's dates that have a row, which exposes partial periods.
+    """
     history = read_table(spark, data, "sales_history")
     totals = series.period_totals(history, STORE_FAMILY, ("W", "M"))
     return totals.withColumn("sales", denoised("sales"))
 
 
 def fill_calendar(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Give each store and family a row for every day of its range, with zeros on missing days."""
+    """Give each store and family a row for every day of its range, with zeros on missing days.
+
+    On a filled calendar, seven rows back is always the same weekday. Added days are marked
+    ``filled``.
+    """
     days = series.daily_totals(read_table(spark, data, "sales_history"), STORE_FAMILY)
     return series.fill_calendar(days, STORE_FAMILY).withColumn("sales", denoised("sales"))
 
 
 def zero_day_report(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
-    """Count each store and family's zero-sales days and say whether enough days remain."""
+    """Count each store and family's zero-sales days and say whether enough days remain.
+
+    Models drop such days, and need at least one training day besides the hold-out.
+    """
     days = series.daily_totals(read_table(spark, data, "sales_history"), STORE_FAMILY)
     return days.groupBy(*STORE_FAMILY).agg(
         F.expr("count(*) AS n_days"),
@@ -42,7 +56,11 @@ def zero_day_report(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT
 
 
 def holdout_split(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
-    """Split each store and family into training days and its last selling days."""
+    """Split each store and family into training days and its last selling days.
+
+    Days without sales are dropped first, and series left without a training day are omitted.
+    ``position`` counts from 1 within each part.
+    """
     split = series.split_history(read_table(spark, data, "sales_history"), STORE_FAMILY, holdout)
     return split.where("n_train > 0").selectExpr(
         *STORE_FAMILY,
@@ -55,14 +73,22 @@ def holdout_split(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT)
 
 
 def fit_series_scalers(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
-    """Fit each store and family's scalers of log sales and promotions on its training days."""
+    """Fit each store and family's scalers of log sales and promotions on its training days.
+
+    ``y`` is ln(1 + sales) and ``x`` the promotions. Held-out days are excluded, so that nothing about
+    them leaks into a model.
+    """
     split = series.split_history(read_table(spark, data, "sales_history"), STORE_FAMILY, holdout)
     scalers = scaling.fit_scalers(split, STORE_FAMILY)
     return scalers.select(*STORE_FAMILY, "n_train", *map(denoised, scaling.SCALER_COLUMNS))
 
 
 def standardize_series(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
-    """Scale the training, held-out and future days of each store and family alike."""
+    """Scale the training, held-out and future days of each store and family alike.
+
+    These are the inputs of a scaled model. ``y_scaled`` is null where sales are unknown or have no
+    logarithm.
+    """
     split = series.split_history(read_table(spark, data, "sales_history"), STORE_FAMILY, holdout)
     future = series.dated_steps(read_table(spark, data, "sales_horizon"), STORE_FAMILY)
     scalers = scaling.fit_scalers(split, STORE_FAMILY)
@@ -79,12 +105,19 @@ def standardize_series(spark: SparkSession, data: Inputs, *, holdout: int = HOLD
 
 
 def horizon_steps(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Number each family's future dates as forecast steps, with their planned promotions."""
+    """Number each family's future dates as forecast steps, with their planned promotions.
+
+    A date without rows takes no step, just as a day without sales takes no place in training.
+    """
     return series.dated_steps(read_table(spark, data, "sales_horizon"), FAMILY)
 
 
 def forecast_coverage(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
-    """List which store and family series a run would forecast, which it would skip, and why."""
+    """List which store and family series a run would forecast, which it would skip, and why.
+
+    ``status`` is the first that applies of no_history, too_short, bad_values (a training day of -1 or
+    less), no_horizon and ok. It is a cheap check before an expensive run.
+    """
     history = series.with_values(read_table(spark, data, "sales_history"), *STORE_FAMILY)
     horizon = series.with_values(read_table(spark, data, "sales_horizon"), *STORE_FAMILY)
     selling = F.expr("date IS NOT NULL AND sales != 0")
@@ -110,7 +143,10 @@ def forecast_coverage(spark: SparkSession, data: Inputs, *, holdout: int = HOLDO
 
 
 def family_file_names(spark: SparkSession, data: Inputs) -> DataFrame:
-    """List the families with their file-safe names, and flag names that two families share."""
+    """List the families with their file-safe names, and flag names that two families share.
+
+    Where ``clashes`` is true, files named after the families would overwrite each other.
+    """
     history = series.with_values(read_table(spark, data, "sales_history"), "family")
     families = history.groupBy("family").agg(
         F.count("*").alias("n_rows"),
@@ -124,7 +160,10 @@ def family_file_names(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def approx_sales_profile(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Profile each family in one pass: exact row counts, sketched stores, days and quantiles."""
+    """Profile each family in one pass: exact row counts, sketched stores, days and quantiles.
+
+    Sketches have a fixed size, so this is the cheap first look at a history of any size.
+    """
     history = series.with_values(read_table(spark, data, "sales_history"), "family")
     profile = (
         history.withColumn("sales", nan_to_null("sales"))

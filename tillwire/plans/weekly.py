@@ -83,14 +83,21 @@ def export_family_forecasts(
 def history_with_forecast(
     spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT, since: str = "2017-01-01"
 ) -> DataFrame:
-    """Build the table behind each family's chart: recent history and the hold-out forecast."""
+    """Build the table behind each family's chart: recent history and the hold-out forecast.
+
+    Zero-sales days are kept. The forecast lies on the held-out dates, beside the sales it tried to
+    predict.
+    """
     split = _split(spark, data, FAMILY, holdout, keep_zero_days=True)
     chart = series.chart_rows(split, weekly_model.predict_holdout(split, FAMILY), FAMILY, since)
     return chart.withColumn("sales", denoised("sales"))
 
 
 def store_leaderboard(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
-    """Rank all store and family series by hold-out RMSE, overall and within their family."""
+    """Rank all store and family series by hold-out RMSE, overall and within their family.
+
+    Zero-sales days are kept. Errors that agree to six decimals are ranked by family and then store.
+    """
     split = _split(spark, data, STORE_FAMILY, holdout, keep_zero_days=True)
     errors = forecast_errors(weekly_model.predict_holdout(split, STORE_FAMILY), STORE_FAMILY)
     order = [F.round("rmse", 6), "family", "store_nbr"]
@@ -101,7 +108,11 @@ def store_leaderboard(spark: SparkSession, data: Inputs, *, holdout: int = HOLDO
 def rolling_backtest(
     spark: SparkSession, data: Inputs, *, fold_days: int = HOLDOUT, min_days: int = 56
 ) -> DataFrame:
-    """Repeat each store and family's backtest at every earlier cut-off, to show its stability."""
+    """Repeat each store and family's backtest at every earlier cut-off, to show its stability.
+
+    Fold f holds out the f-th last block of ``fold_days`` selling days and trains on all before it, as
+    long as those are at least ``min_days``.
+    """
     split = _split(spark, data, STORE_FAMILY, holdout=0)
     errors = weekly_model.rolling_errors(split, STORE_FAMILY, fold_days, min_days)
     return errors.select(*STORE_FAMILY, "fold", "fit_end", denoised("beta"), "rmse", "mae")
@@ -110,7 +121,11 @@ def rolling_backtest(
 def compare_zero_day_handling(
     spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT
 ) -> DataFrame:
-    """Compare each store and family's hold-out RMSE with zero-sales days dropped and kept."""
+    """Compare each store and family's hold-out RMSE with zero-sales days dropped and kept.
+
+    Each variant holds out its own last days. ``better`` is dropped, kept or tie, and null where
+    either cannot be modelled.
+    """
     keys = [*STORE_FAMILY, "variant"]
     variants = (
         series.daily_totals(read_table(spark, data, "sales_history"), STORE_FAMILY)
@@ -136,7 +151,10 @@ def compare_zero_day_handling(
 
 
 def compare_store_and_family_models(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Set each family's all-store forecast beside the sum of its stores' own, day by day."""
+    """Set each family's all-store forecast beside the sum of its stores' own, day by day.
+
+    A wide gap shows that the level of modelling matters, or that many stores have no model.
+    """
     stores = (
         _forecast_dates(spark, data, STORE_FAMILY)
         .groupBy("family", "date")
@@ -152,7 +170,10 @@ def compare_store_and_family_models(spark: SparkSession, data: Inputs) -> DataFr
 
 
 def promotion_uplift(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Estimate the extra future sales that planned promotions bring each store and family."""
+    """Estimate the extra future sales that planned promotions bring each store and family.
+
+    It is the forecast as planned minus the forecast with no promotions, summed over the future dates.
+    """
     figures = ("beta", "with_promotions", "without_promotions", "uplift")
     return (
         _forecast_dates(spark, data, STORE_FAMILY)
@@ -168,14 +189,21 @@ def promotion_uplift(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def weekly_model_summary(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
-    """Summarise each store and family's weekly model by coefficient, variance, AIC and BIC."""
+    """Summarise each store and family's weekly model by coefficient, variance, AIC and BIC.
+
+    ``beta`` is the effect of one promoted item on ln(1 + sales).
+    """
     models = weekly_model.fit(_split(spark, data, STORE_FAMILY, holdout), STORE_FAMILY)
     figures = map(denoised, ("beta", "sigma2", "loglik", "aic", "bic"))
     return weekly_model.with_likelihood(models).select(*STORE_FAMILY, "n_obs", "fit_end", *figures)
 
 
 def residual_diagnostics(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
-    """Check each store and family's weekly-model residuals for signs that the model is unfit."""
+    """Check each store and family's weekly-model residuals for signs that the model is unfit.
+
+    Large values of ``jarque_bera`` mean non-normal errors, of ``ljung_box`` errors that follow each
+    other, and a ``variance_ratio`` far from 1 a changing variance.
+    """
     split = _split(spark, data, STORE_FAMILY, holdout)
     tests = ("skewness", "kurtosis", "jarque_bera", "ljung_box", "variance_ratio")
     diagnostics = weekly_model.residual_diagnostics(split, STORE_FAMILY)
