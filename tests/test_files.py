@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     assert_same_rows,
     csv_records,
+    day,
     json_records,
     numbered,
     run_sql,
@@ -18,7 +20,7 @@ from tests.support import (
     write_tables,
 )
 from tillwire import cli
-from tillwire.plans import deliveries, deliveries_sql, labelling, runs, weekly
+from tillwire.plans import deliveries, deliveries_sql, labelling, runs, weekly, weekly_sql
 from tillwire.sources import keyed_table, storage
 from tillwire.sources.keyed_table import KeyedTable
 from tillwire.sources.tables import read_table, table_path
@@ -121,6 +123,16 @@ def test_family_folders_share_clashing_names_and_are_replaced(spark, awkward, sm
     assert {record["family"] for record in shared} == {"PANTRY STAPLES", "PANTRY/STAPLES"}
 
 
+def test_any_family_name_can_be_exported(spark, tmp_path):
+    families = ["é/" * 200, "a\r\nb", "%41", "x=y", "*{[?", "a:b", "nul\0", "..", " "]
+    history = numbered((day(t), 1, family, 5.0, 0) for family in families for t in range(30))
+    horizon = numbered((day(30), 1, family, 0) for family in families)
+    data = write_tables(tmp_path, sales_history=history, sales_horizon=horizon)
+    _, expected = run_sql(data, weekly_sql.EXPORT_FAMILY_FORECASTS)
+    assert len(expected) == len(families)
+    assert_same_rows(weekly.export_family_forecasts(spark, data).collect(), expected)
+
+
 def test_sorted_csv_is_in_order_across_its_files(spark, awkward, tmp_path, conf):
     conf("spark.sql.adaptive.enabled", False)
     weekly.weekly_model_forecast(spark, awkward, tmp_path)
@@ -162,6 +174,16 @@ def test_a_cluster_needs_a_shared_folder():
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_one_gets_a_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert storage.shared_folder(session) == storage.shared_folder(session) == chosen[1]
+    assert Path(chosen[1]).is_dir()
+
+
 def test_news_csv_without_ids_can_be_labelled_and_read_as_training_input(spark, tmp_path):
     feed = tmp_path / "feed.csv"
     feed.write_bytes('\ufefftitle,publishedAt\r\n"Good ""rally"",\nagain",today\r\nNA,\r\n'.encode())

@@ -20,5 +20,6 @@ def cache_name(family: Column | str) -> Column:
 
 
 def fitting_name(name: Column) -> Column:
-    """The name, shortened only if once escaped it could exceed a file system's 255 bytes."""
+    """The name as any file system takes it: without NUL, and within 255 bytes once escaped."""
+    name = F.translate(name, "\0", "_")
     return F.when(F.length(F.url_encode(name)) > 240, F.substring(name, 1, 60)).otherwise(name)
