@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.functions.numeric import NOISE, denoised
-from tillwire.operators.series import Keys, whole_series
+from tillwire.operators.series import Keys
 
 METRICS = ("rmse", "mae", "r2", "mape")
 
@@ -32,12 +32,6 @@ def forecast_errors(pairs: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-def with_mean_sales(days: DataFrame, keys: Keys) -> DataFrame:
-    """Add the series' ``mean_sales`` over all of its days, held-out ones included."""
-    averaged = days.withColumn("mean_sales", F.avg("sales").over(whole_series(keys)))
-    return averaged.withColumn("mean_sales", denoised("mean_sales"))
-
-
 def relative_rmse() -> Column:
     """The RMSE in percent of ``mean_sales``, which makes large and small series comparable."""
-    return F.expr("try_divide(100 * rmse, mean_sales)")
+    return F.expr(f"IF(abs(mean_sales) < {NOISE}, NULL, 100 * rmse / mean_sales)")

@@ -8,13 +8,13 @@ from tillwire.operators.series import Keys, summarise_training, training_days
 SCALER_COLUMNS = ("y_mean", "y_scale", "x_mean", "x_scale")
 
 
-def scaler_aggregates(column: str, enabled: bool = True) -> list[str]:
+def scaler_aggregates(column: str, enabled: bool = True, over: str = "") -> list[str]:
     """SQL for a column's mean and scale. A constant column, or a disabled scaler, has scale 1."""
     if not enabled:
         return [f"0D AS {column}_mean", f"1D AS {column}_scale"]
-    deviation = f"stddev_pop({column})"
+    deviation = f"stddev_pop({column}){over}"
     return [
-        f"avg({column}) AS {column}_mean",
+        f"avg({column}){over} AS {column}_mean",
         f"IF({deviation} < {NOISE}, 1D, {deviation}) AS {column}_scale",
     ]
 
@@ -26,10 +26,26 @@ def fit_scalers(split: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-def standardize(days: DataFrame, scalers: DataFrame, keys: Keys) -> DataFrame:
-    """Add ``y_scaled`` and ``x_scaled`` to the days of the series that have scalers."""
-    return days.join(scalers.select(*keys, *SCALER_COLUMNS), list(keys)).selectExpr(
-        *days.columns,
-        "(log1p(sales) - y_mean) / y_scale AS y_scaled",
-        "(onpromo - x_mean) / x_scale AS x_scaled",
+def standardize(days: DataFrame, keys: Keys) -> DataFrame:
+    """Add ``y_scaled`` and ``x_scaled``, by the scalers of the days whose ``split`` is train.
+
+    The scalers are window aggregates here, so the days are passed over once and not joined. Series
+    that ``fit_scalers`` leaves out are left out too.
+    """
+    over = f" OVER (PARTITION BY {', '.join(keys)})"
+    trained = days.selectExpr(
+        "*",
+        "IF(split = 'train', log1p(sales), NULL) AS y",
+        "IF(split = 'train', onpromo, NULL) AS x",
+    )
+    usable = f"min(IF(split = 'train', sales, NULL)){over} > -1 AS usable"
+    scalers = scaler_aggregates("y", over=over) + scaler_aggregates("x", over=over)
+    return (
+        trained.selectExpr("*", usable, *scalers)
+        .where("usable")
+        .selectExpr(
+            *days.columns,
+            "(log1p(sales) - y_mean) / y_scale AS y_scaled",
+            "(onpromo - x_mean) / x_scale AS x_scaled",
+        )
     )

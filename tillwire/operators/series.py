@@ -184,7 +184,10 @@ def attach_forecast(horizon: DataFrame, forecast: DataFrame, keys: Keys, freq: s
 
 
 def chart_rows(split: DataFrame, forecast: DataFrame, keys: Keys, since: str) -> DataFrame:
-    """The forecast series' history from ``since`` on and their forecast, told apart by ``kind``."""
+    """The forecast series' history from ``since`` on and their forecast, told apart by ``kind``.
+
+    ``split`` should be stored or cached, or Spark moves the join down to the store rows.
+    """
     history = split.where(F.col("date") >= F.lit(since).cast("date"))
     return (
         history.join(forecast, list(keys), "left_semi")

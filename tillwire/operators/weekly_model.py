@@ -13,7 +13,6 @@ from tillwire.operators.series import (
     HOLDOUT,
     WEEK,
     Keys,
-    holdout_days,
     in_date_order,
     summarise_training,
     training_days,
@@ -22,53 +21,76 @@ from tillwire.operators.series import (
 
 MIN_DAYS = WEEK + 1
 
-_WEEKDAY = f"int((step - 1) % {WEEK})"
+_SAME_WEEKDAY = f"last_week[int((step - 1) % {WEEK})]"
 
 
 def prediction(promotions: str = "onpromo") -> str:
-    """SQL for the sales at ``step``, on a row that has been joined to its model."""
-    return f"expm1(last_y[{_WEEKDAY}] + beta * ({promotions} - last_x[{_WEEKDAY}]))"
+    """SQL for the sales at ``step``, on a row that also holds its series' model."""
+    return f"expm1(log1p({_SAME_WEEKDAY}.sales) + beta * ({promotions} - {_SAME_WEEKDAY}.onpromo))"
 
 
-def _weekly_changes(split: DataFrame, keys: Keys, min_days: int) -> DataFrame:
+def _with_weekly_changes(split: DataFrame, keys: Keys) -> DataFrame:
+    """Add ``dy`` and ``dx``, which are null in the first week and on held-out days."""
     ordered = in_date_order(keys)
     earlier = {f"old_{name}": F.lag(name, WEEK).over(ordered) for name in ("sales", "onpromo")}
-    return training_days(split.withColumns(earlier), min_days).selectExpr(
-        "*", "y - log1p(old_sales) AS dy", "x - old_onpromo AS dx"
+    return split.withColumns(earlier).selectExpr(
+        "*",
+        "IF(t <= n_train, log1p(sales) - log1p(old_sales), NULL) AS dy",
+        "IF(t <= n_train, onpromo - old_onpromo, NULL) AS dx",
     )
 
 
-def _last_week(name: str) -> str:
-    days = (f"max(IF(t = n_train - {back}, {name}, NULL))" for back in reversed(range(WEEK)))
-    return f"array({', '.join(days)}) AS last_{name}"
+def _fit_all(split: DataFrame, keys: Keys) -> DataFrame:
+    """A row for every series. Only the ``usable`` ones have a ``last_week`` to forecast from."""
+    beta = "coalesce(try_divide(sum(dx * dy), sum(dx * dx)), 0D)"
+    day = "struct(t - n_train AS step, date, sales, onpromo)"
+    aggregates = (
+        "max(n_train) AS n_train",
+        "avg(sales) AS mean_sales",
+        f"bool_and(n_train >= {MIN_DAYS} AND (t > n_train OR sales > -1)) AS usable",
+        f"{beta} AS beta",
+        f"try_divide(greatest(sum(dy * dy) - {beta} * sum(dx * dy), 0D), count(dy)) AS sigma2",
+        f"sort_array(collect_list(IF(t > n_train - {WEEK}, {day}, NULL))) AS tail",
+    )
+    return (
+        _with_weekly_changes(split, keys)
+        .groupBy(*keys)
+        .agg(*map(F.expr, aggregates))
+        .selectExpr(
+            "* EXCEPT (tail)",
+            f"IF(usable, slice(tail, 1, {WEEK}), NULL) AS last_week",
+            f"get(tail, {WEEK - 1}).date AS fit_end",
+            "filter(tail, day -> day.step > 0) AS held_out",
+        )
+    )
 
 
 def fit(split: DataFrame, keys: Keys) -> DataFrame:
-    """One model per series with more than a week of usable training days.
+    """One model per series with more than a week of training days, none of them -1 or less.
 
     ``beta`` is the least-squares slope through the origin of weekly changes in ``y`` on those in
-    ``x``, or 0 if promotions never change; ``sigma2`` is the mean squared residual. ``last_y``
-    and ``last_x`` hold the last training week, from which forecasts start.
+    ``x``, or 0 if promotions never change; ``sigma2`` is the mean squared residual. Forecasts start
+    from the ``last_week`` of training.
     """
-    beta = "coalesce(try_divide(sum(dx * dy), sum(dx * dx)), 0D)"
-    return summarise_training(
-        _weekly_changes(split, keys, MIN_DAYS),
-        keys,
-        f"{beta} AS beta",
-        f"try_divide(greatest(sum(dy * dy) - {beta} * sum(dx * dy), 0D), count(dy)) AS sigma2",
-        _last_week("y"),
-        _last_week("x"),
-    )
+    return _fit_all(split, keys).where("usable").drop("usable", "held_out")
 
 
-def predict(models: DataFrame, steps: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+def predict(models: DataFrame, steps: DataFrame, keys: Keys) -> DataFrame:
     """Join rows of ``step`` and ``onpromo`` to their model and add ``predicted_sales``."""
-    return steps.join(models, list(keys), how).withColumn("predicted_sales", F.expr(prediction()))
+    return steps.join(models, list(keys)).withColumn("predicted_sales", F.expr(prediction()))
+
 
+def predict_holdout(split: DataFrame, keys: Keys, keep_unusable: bool = False) -> DataFrame:
+    """Fit on the training days and, in the same pass, forecast the held-out ones.
 
-def predict_holdout(split: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Fit on the training days and forecast the held-out ones from their promotions."""
-    return predict(fit(split, keys), holdout_days(split), keys, how)
+    Series without a model are dropped, or with ``keep_unusable`` forecast as null.
+    """
+    return (
+        _fit_all(split, keys)
+        .where(F.col("usable") | F.lit(keep_unusable))
+        .selectExpr("* EXCEPT (usable, held_out)", "inline(held_out)")
+        .withColumn("predicted_sales", F.expr(prediction()))
+    )
 
 
 def with_likelihood(models: DataFrame) -> DataFrame:
@@ -93,10 +115,10 @@ def rolling_errors(
     if fold_days < WEEK or min_days < MIN_DAYS:
         raise ValueError(f"Folds need at least {WEEK} days, and {MIN_DAYS} to train on")
     folds = (
-        _weekly_changes(split, keys, min_days + fold_days)
+        training_days(_with_weekly_changes(split, keys), min_days + fold_days)
         .groupBy(*keys, F.expr(f"int((n_train - t) div {fold_days}) + 1").alias("fold"))
         .agg(
-            F.expr("sort_array(collect_list(struct(t, sales, onpromo, y))) AS days"),
+            F.expr("sort_array(collect_list(struct(t, sales, onpromo))) AS days"),
             F.expr("sum(dx * dy) AS sxy"),
             F.expr("sum(dx * dx) AS sxx"),
             F.expr("min(t) - 1 AS n_train"),
@@ -112,15 +134,13 @@ def rolling_errors(
         {
             "beta": F.coalesce(slope, F.lit(0.0)),
             "fit_end": F.lag("last_date").over(oldest_first),
-            "week": F.slice(F.lag("days").over(oldest_first), -WEEK, WEEK),
+            "last_week": F.slice(F.lag("days").over(oldest_first), -WEEK, WEEK),
             "usable": F.min("lowest").over(every_fold) > -1,
         }
     ).where(f"usable AND n_train >= {min_days}")
     fold_keys = [*keys, "fold", "fit_end", "beta"]
     pairs = (
-        models.selectExpr(
-            *fold_keys, "n_train", "week.y AS last_y", "week.onpromo AS last_x", "inline(days)"
-        )
+        models.selectExpr(*fold_keys, "n_train", "last_week", "inline(days)")
         .selectExpr("*", "t - n_train AS step")
         .withColumn("predicted_sales", F.expr(prediction()))
     )
@@ -134,7 +154,7 @@ def residual_diagnostics(split: DataFrame, keys: Keys, min_days: int = 4 * WEEK)
     statistics are null if the residuals do not vary.
     """
     series, ordered = whole_series(keys), in_date_order(keys)
-    changes = _weekly_changes(split, keys, min_days).withColumns(
+    changes = training_days(_with_weekly_changes(split, keys), min_days).withColumns(
         {
             "sxy": F.sum(F.expr("dx * dy")).over(series),
             "sxx": F.sum(F.expr("dx * dx")).over(series),

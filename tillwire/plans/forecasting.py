@@ -16,7 +16,7 @@ from tillwire.functions.dates import period_start
 from tillwire.functions.names import cache_name
 from tillwire.kernels.arma import Orders
 from tillwire.operators import arima, ranking, series, stationarity
-from tillwire.operators.accuracy import METRICS, forecast_errors, relative_rmse, with_mean_sales
+from tillwire.operators.accuracy import METRICS, forecast_errors, relative_rmse
 from tillwire.operators.arima import ModelSpec
 from tillwire.operators.frames import cached, concurrently
 from tillwire.operators.model_cache import fit_or_reuse
@@ -325,7 +325,8 @@ def one_family_report(
     with cached(_split(history, FAMILY, holdout, keep_zero_days=True)) as split:
         _require_usable(split, family, holdout)
         model = fit_or_reuse(split, FAMILY, UNSCALED, out.path("models"))
-        pairs = arima.predict(model, series.holdout_days(with_mean_sales(split, FAMILY)), FAMILY)
+        averaged = split.withColumn("mean_sales", F.avg("sales").over(series.whole_series(FAMILY)))
+        pairs = arima.predict(model, series.holdout_days(averaged), FAMILY)
         out.write_table(f"chart_{family}", series.chart_rows(split, pairs, FAMILY, since))
         report = forecast_errors(pairs, ["family", "mean_sales"]).select(
             "family", "predicted", *METRICS, "mean_sales", relative_rmse().alias("relative_rmse")

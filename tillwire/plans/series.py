@@ -89,19 +89,14 @@ def standardize_series(spark: SparkSession, data: Inputs, *, holdout: int = HOLD
     These are the inputs of a scaled model. ``y_scaled`` is null where sales are unknown or have no
     logarithm.
     """
-    split = series.split_history(read_table(spark, data, "sales_history"), STORE_FAMILY, holdout)
+    past = series.drop_zero_days(series.daily_totals(read_table(spark, data, "sales_history"), STORE_FAMILY))
     future = series.dated_steps(read_table(spark, data, "sales_horizon"), STORE_FAMILY)
-    scalers = scaling.fit_scalers(split, STORE_FAMILY)
-    past = split.selectExpr("*", "IF(t <= n_train, 'train', 'holdout') AS split")
-    planned = future.selectExpr("*", "double(NULL) AS sales", "'horizon' AS split")
-
-    def scaled(days: DataFrame) -> DataFrame:
-        return scaling.standardize(days, scalers, STORE_FAMILY).select(
-            *STORE_FAMILY, "split", "date", denoised("y_scaled"), denoised("x_scaled")
-        )
-
-    # Scaling before the union lets the history meet its scalers where both already lie.
-    return scaled(past).union(scaled(planned))
+    day = (*STORE_FAMILY, "date", "onpromo")
+    days = past.selectExpr(*day, "sales", "false AS future").union(future.selectExpr(*day, "NULL", "true"))
+    numbered = series.split_holdout(days.repartition(*STORE_FAMILY), [*STORE_FAMILY, "future"], holdout)
+    part = "CASE WHEN future THEN 'horizon' WHEN t <= n_train THEN 'train' ELSE 'holdout' END AS split"
+    scaled = scaling.standardize(numbered.selectExpr(*day, "sales", part), STORE_FAMILY)
+    return scaled.select(*STORE_FAMILY, "split", "date", denoised("y_scaled"), denoised("x_scaled"))
 
 
 def horizon_steps(spark: SparkSession, data: Inputs) -> DataFrame:

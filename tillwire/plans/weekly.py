@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillwire.functions.names import fitting_name, model_name
 from tillwire.functions.numeric import denoised
 from tillwire.operators import ranking, series, weekly_model
-from tillwire.operators.accuracy import METRICS, forecast_errors, relative_rmse, with_mean_sales
+from tillwire.operators.accuracy import METRICS, forecast_errors, relative_rmse
 from tillwire.operators.series import FAMILY, HOLDOUT, STORE_FAMILY, Keys
+from tillwire.sources.storage import materialize
 from tillwire.sources.tables import Inputs, read_table
 from tillwire.sources.workspace import Workspace
 
@@ -43,8 +44,7 @@ def weekly_model_backtest(
     Writes ``metrics`` (CSV).
     """
     out = Workspace(spark, output_dir, "weekly_model_backtest")
-    split = with_mean_sales(_split(spark, data, FAMILY, holdout), FAMILY)
-    pairs = weekly_model.predict_holdout(split, FAMILY)
+    pairs = weekly_model.predict_holdout(_split(spark, data, FAMILY, holdout), FAMILY)
     metrics = (
         forecast_errors(pairs, ["family", "n_train", "beta", "mean_sales"])
         .withColumn("relative_rmse", relative_rmse())
@@ -88,7 +88,7 @@ def history_with_forecast(
     Zero-sales days are kept. The forecast lies on the held-out dates, beside the sales it tried to
     predict.
     """
-    split = _split(spark, data, FAMILY, holdout, keep_zero_days=True)
+    split = materialize(_split(spark, data, FAMILY, holdout, keep_zero_days=True))
     chart = series.chart_rows(split, weekly_model.predict_holdout(split, FAMILY), FAMILY, since)
     return chart.withColumn("sales", denoised("sales"))
 
@@ -133,7 +133,8 @@ def compare_zero_day_handling(
         .selectExpr("*", "explode(array('dropped', 'kept')) AS variant")
         .where("variant = 'kept' OR sales != 0")
     )
-    pairs = weekly_model.predict_holdout(series.split_holdout(variants, keys, holdout), keys, "left")
+    split = series.split_holdout(variants, keys, holdout)
+    pairs = weekly_model.predict_holdout(split, keys, keep_unusable=True)
     return (
         forecast_errors(pairs, keys)
         .groupBy(*STORE_FAMILY)
