@@ -23,7 +23,7 @@ _RECORD_KEY = ("file_id", "record_no")
 
 
 def _news_files(spark: SparkSession, data: Inputs) -> DataFrame:
-    return read_table(spark, data, "news_files").withColumn("kind", F.lit("news"))
+    return read_texts(spark, data, "news_files").withColumn("kind", F.lit("news"))
 
 
 def _keep_by_file(
@@ -57,7 +57,7 @@ def profile_input_files(spark: SparkSession, data: Inputs) -> DataFrame:
     No values are parsed and no file can fail the job, so it shows early which senders changed their
     layout.
     """
-    files = read_table(spark, data, "sales_files").unionByName(_news_files(spark, data))
+    files = read_texts(spark, data, "sales_files").unionByName(_news_files(spark, data))
     return deliveries.profile(files)
 
 
@@ -71,7 +71,7 @@ def ingest_sales_files(
     """
     out = Workspace(spark, output_dir, "ingest_sales_files")
     origin = (*_RECORD_KEY, "kind", "status")
-    with _parsed(out, deliveries.sales_records(read_table(spark, data, "sales_files"))) as records:
+    with _parsed(out, deliveries.sales_records(read_texts(spark, data, "sales_files"))) as records:
         tables = {
             kind: records.where(f"status = 'ok' AND kind = '{kind}'").select(*origin, *columns)
             for kind, columns in deliveries.SALES_HEADERS.items()
@@ -119,7 +119,7 @@ def merge_sales_files(spark: SparkSession, data: Inputs, output_dir: str | None
     """
     out = Workspace(spark, output_dir, "merge_sales_files")
     history = read_table(spark, data, "sales_history").withColumn("action", F.lit("kept"))
-    files = deliveries.with_header(read_table(spark, data, "sales_files").where("kind = 'history'"))
+    files = deliveries.with_header(read_texts(spark, data, "sales_files").where("kind = 'history'"))
     incomplete = files.where("size(missing_columns) > 0").drop("kind", "header")
     with _parsed(out, deliveries.sales_records(files.where("size(missing_columns) = 0"))) as records:
         rejected = records.where("status != 'ok'").select(*_RECORD_KEY, "status", "fields")

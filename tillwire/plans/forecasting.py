@@ -222,6 +222,8 @@ def backtest_all_families(
     ``status`` is too_short without training days, failed if the sales cannot be modelled, and
     else ok. Writes ``backtest`` (Parquet) and the ok families' ``metrics`` (CSV).
     """
+    if holdout < 1:
+        raise ValueError("A backtest needs at least one held-out day")
     out = Workspace(spark, output_dir, "backtest_all_families")
     status = """CASE WHEN coalesce(n_train, 0) = 0 THEN 'too_short'
                      WHEN predicted IS NULL THEN 'failed' ELSE 'ok' END AS status"""
