@@ -1,11 +1,13 @@
 """The shapes of plans that matter at scale, and every job on empty input."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support import write_tables
 from tillwire.cli import JOBS
+from tillwire.session import task_count
 from tillwire.sources.schemas import TABLES
 
 # The most shuffles that each job may need.
@@ -62,6 +64,18 @@ def test_a_filter_on_labels_does_not_repeat_the_text_work(spark, sample, capsys)
     assert (plan.count("lower("), plan.count("split(")) == (1, 1)
 
 
+@pytest.mark.parametrize(
+    ("master", "configured", "expected"),
+    [("local[8]", None, 8), ("local[8]", "2", 8), ("local[8]", "32", 32), ("yarn", None, 200)],
+)
+def test_heavy_work_gets_at_least_a_task_per_core(master, configured, expected):
+    session = SimpleNamespace(
+        sparkContext=SimpleNamespace(master=master, defaultParallelism=8),
+        conf=SimpleNamespace(get=lambda key, default="200": configured or default),
+    )
+    assert task_count(session) == expected
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_input_is_handled(spark, tmp_path, name):
     data = write_tables(tmp_path, **{table: [] for table in TABLES})

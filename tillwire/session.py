@@ -21,10 +21,18 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work that is heavy on computation and light on bytes.
 
-    Adaptive execution sizes tasks by bytes and would put all of it into very few.
+    Adaptive execution sizes tasks by bytes and would put all of it into very few. This is one task
+    per core, or the number of shuffle partitions if that is larger. Spark's default for the latter
+    is too many for one machine, but guards a cluster whose executors have not all started yet.
     """
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0)
-    return max(spark.sparkContext.defaultParallelism, configured)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -11,6 +11,8 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwire.session import is_local
+
 _COMPLETE = "_COMPLETE"
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
@@ -83,7 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     own_folder = tempfile.mkdtemp(prefix="tillwire-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

@@ -17,7 +17,7 @@ from tillwire.sources.workspace import Workspace
 
 
 def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
-    """Start with one state partition per core, unless the session names a number.
+    """Start with ``task_count`` state partitions, unless the session names a number.
 
     Adaptive execution cannot merge state partitions, and each writes files in every batch.
     """
