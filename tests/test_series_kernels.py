@@ -54,6 +54,12 @@ def test_fit_recovers_known_coefficients():
     assert estimates == pytest.approx([0.3, 0.5, -0.2, 0.4, -0.6, 1.0], abs=0.06)
 
 
+def test_fit_leaves_the_flat_spot_of_a_sparse_series():
+    # At beta 0, no coefficient alone links the one promotion to the one sale, eight days later.
+    x, y = np.eye(60)[[51, 59]]
+    assert fit(y, x, 0, 1, Orders(1, 0, 0, 1))["sigma2"] < 0.9 / 53
+
+
 def test_search_finds_a_model_as_good_as_the_true_one():
     y, x = simulate(1000, beta=0.1, ar=[0.6], sma=[-0.5], sd=1)
     found = fit(y, x, 0, 1, FULL_SEARCH, search=True)

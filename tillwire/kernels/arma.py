@@ -5,6 +5,7 @@ day taken as 0, so all orders are scored on the same days. Each lag polynomial i
 its partial autocorrelations, and bounding those keeps a model stationary and invertible.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -157,9 +158,15 @@ class Regression:
 
 
 def fit_orders(regression: Regression, orders: Orders) -> Fit | None:
-    """The best fit at given orders. MA terms can have several minima, so it starts thrice."""
+    """The best fit at given orders from several starts, because the loss can have several minima.
+
+    A sparse series has the most, and flat spots too, so it gets a whole grid of starts.
+    """
+    corners = [(0.0, 0.0), (0.2, 0.95), (-0.2, -0.95)]
+    if np.count_nonzero(regression.columns[0]) < regression.n / 2:
+        corners += itertools.product((-0.9, 0.0, 0.9), repeat=2)
     effects = regression.least_squares().params
-    starts = [np.r_[effects, np.repeat([0, ma, 0, ma], orders)] for ma in (0.0, 0.95, -0.95)]
+    starts = [np.r_[effects, np.repeat([ar, ma, ar, ma], orders)] for ar, ma in corners]
     fits = [regression.fit(orders, start, tolerance=1e-8) for start in starts]
     return min(filter(None, fits), key=lambda fit: fit.sigma2, default=None)
 
