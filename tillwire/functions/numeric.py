@@ -1,6 +1,8 @@
 """Missing values, repeatable sums and rounding noise."""
 
 import json
+import zlib
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,3 +48,15 @@ def count_sum(name: str) -> Column:
 def constant(value: list | dict, data_type: str) -> Column:
     """A large array or map as one literal, where ``F.lit`` makes an expression per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def look_up(table: Mapping[str, object], value_type: str, key: Column) -> Column:
+    """A key's value in a literal table, or null, at a cost that does not grow with the table.
+
+    Spark searches a map from its start, so this one is hashed into an array of tiny maps.
+    """
+    buckets = [{} for _ in range(len(table) + 1)]
+    for name, value in table.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    bucket = (F.crc32(key) % len(buckets)).cast("int")
+    return constant(buckets, f"array<map<string, {value_type}>>")[bucket][key]

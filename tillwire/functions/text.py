@@ -1,5 +1,9 @@
 """Building one text from an article's fields. White space always means Unicode white space."""
 
+from collections.abc import Sequence
+from itertools import groupby
+from os.path import commonprefix
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +34,20 @@ def letter_runs(text: Column | str) -> Column:
     return F.array_remove(F.split(text, r"\P{L}+"), "")
 
 
+def longest_of(terms: Sequence[str]) -> str:
+    """A regular expression for the longest of some sorted, distinct terms.
+
+    It is shaped like their prefix tree, so its cost grows with their length and not their number.
+    """
+    shared = commonprefix(terms)
+    rests = [term[len(shared) :] for term in terms if term != shared]
+    literal = "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in shared)
+    if not rests:
+        return literal if terms else "(?!)"
+    branches = "|".join(longest_of(list(alike)) for _, alike in groupby(rests, key=lambda rest: rest[0]))
+    return f"{literal}(?:{branches})" + ("?" if len(rests) < len(terms) else "")
+
+
 def preview(name: str, length: int) -> Column:
     """The named column's first ``length`` code points, with dots if more follow."""
     text = F.col(name)

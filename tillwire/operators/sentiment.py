@@ -1,20 +1,21 @@
 """Labelling articles by rule: keyword votes, plus one vote for the tone of the words.
 
-A term list of ordinary size becomes part of the expressions, so labelling is one pass in the
-JVM with no shuffle. A larger list is joined instead, with the same results.
+The term list becomes part of the expressions, as a prefix tree and as hash tables. So labelling
+is one pass in the JVM with no shuffle, whose cost hardly depends on the number of terms.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.functions import stock_terms
-from tillwire.functions.numeric import constant
-from tillwire.functions.text import letter_runs, lowered_text
+from tillwire.functions.numeric import look_up
+from tillwire.functions.text import letter_runs, longest_of, lowered_text
 from tillwire.operators.frames import collect_if_small, with_computed_once
 
-MAX_INLINE_TERMS = 5_000
+MAX_TERMS = 500_000
 VOTES = ("positive", "negative", "neutral")
 LABEL_COLUMNS = ("stock_sentiment", "confidence_score", "polarity_score")
 CONFIDENT = 0.7
@@ -24,23 +25,22 @@ _UNIT = 10**9
 _VOTING_TONE = _UNIT // 5
 
 _IS_KEYWORD = "vote IS NOT NULL OR strong"
-_KEYWORDS = "array<struct<term: string, vote: string, strong: boolean>>"
+_KEYWORD = "struct<term: string, vote: string, strong: boolean>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with their ``vote``, ``strong`` flag, ``polarity`` and ``factor``.
+    """Terms with their ``vote``, ``strong`` flag, ``polarity`` and ``factor``, and their ``table``."""
 
-    ``entries`` holds them if they are few enough; otherwise they stay in ``table``.
-    """
-
-    entries: list[dict] | None
+    entries: list[dict]
     table: DataFrame | None = None
 
     @classmethod
-    def from_table(cls, terms: DataFrame, max_inline: int = MAX_INLINE_TERMS) -> "Lexicon":
-        rows = collect_if_small(terms, max_inline)
-        return cls(None if rows is None else [row.asDict() for row in rows], terms)
+    def from_table(cls, terms: DataFrame) -> "Lexicon":
+        rows = collect_if_small(terms, MAX_TERMS)
+        if rows is None:
+            raise ValueError(f"Every task holds the term list, so it may have {MAX_TERMS} terms at most")
+        return cls([row.asDict() for row in rows], terms)
 
     @classmethod
     def builtin(cls) -> "Lexicon":
@@ -73,28 +73,20 @@ def with_text(articles: DataFrame) -> DataFrame:
 
 
 def with_keywords(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add ``keywords``: the voting or strong terms that occur in the text, each once."""
-    if lexicon.entries is None:
-        return _with_joined_keywords(texts, lexicon.table.where(_IS_KEYWORD))
-    entries = [entry for entry in lexicon.entries if entry["vote"] is not None or entry["strong"]]
-    found = F.filter(constant(entries, _KEYWORDS), lambda entry: F.contains("text", entry["term"]))
-    return with_computed_once(texts, "keywords", found)
-
+    """Add ``keywords``: the voting or strong terms that occur in the text, each once.
 
-def _with_joined_keywords(texts: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Look up every stretch of text that is as long as some keyword."""
-    lengths = [length for (length,) in keywords.select(F.length("term")).distinct().collect()]
-    patterns = constant([f"(?s)(?=(.{{{length}}}))" for length in lengths], "array<string>")
-    found = (
-        texts.select("article_id", "text", F.explode(patterns).alias("pattern"))
-        .selectExpr("article_id", "explode(array_distinct(regexp_extract_all(text, pattern))) AS term")
-        .join(keywords, "term")
-        .groupBy("article_id")
-        .agg(F.expr("collect_list(struct(term, vote, strong)) AS keywords"))
-    )
-    return texts.join(found, "article_id", "left").withColumn(
-        "keywords", F.coalesce("keywords", F.array().cast(_KEYWORDS))
-    )
+    One scan finds the longest keyword at every place, which implies those that it begins with.
+    """
+    keywords = {
+        entry["term"]: {name: entry[name] for name in ("term", "vote", "strong")}
+        for entry in lexicon.entries
+        if entry["vote"] is not None or entry["strong"]
+    }
+    implied = {term: [part for part in accumulate(term) if part in keywords] for term in keywords}
+    longest = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?=({longest_of(sorted(keywords))}))")))
+    terms = F.flatten(F.transform(longest, lambda term: look_up(implied, "array<string>", term)))
+    found = F.transform(F.array_distinct(terms), lambda term: look_up(keywords, _KEYWORD, term))
+    return with_computed_once(texts, "keywords", found)
 
 
 def with_keyword_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -111,22 +103,13 @@ def with_polarity(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     A word scores its own polarity times the previous word's factor, clipped to [-1, 1].
     """
+
+    def score(word: Column, index: Column) -> Column:
+        factor = look_up(lexicon.values("factor"), "double", F.get("words", index - 1))
+        return look_up(lexicon.values("polarity"), "double", word) * F.coalesce(factor, F.lit(1.0))
+
     worded = with_computed_once(texts, "words", letter_runs("text"))
-    if lexicon.entries is None:
-        scored = _with_joined_scores(worded, lexicon.table)
-    else:
-        polarities, factors = lexicon.values("polarity"), lexicon.values("factor")
-        scores = F.transform(
-            "words",
-            lambda word, index: F.when(
-                word.isin(list(polarities)),
-                constant(polarities, "map<string, double>")[word]
-                * F.coalesce(
-                    constant(factors, "map<string, double>")[F.get("words", index - 1)], F.lit(1.0)
-                ),
-            ),
-        )
-        scored = with_computed_once(worded, "scores", F.array_compact(scores))
+    scored = with_computed_once(worded, "scores", F.array_compact(F.transform("words", score)))
     units = f"bigint(rint(greatest(-1D, least(1D, score)) * {_UNIT}))"
     return scored.selectExpr(
         "* EXCEPT (words, scores)",
@@ -137,24 +120,6 @@ def with_polarity(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def _with_joined_scores(worded: DataFrame, terms: DataFrame) -> DataFrame:
-    toned = terms.where("polarity IS NOT NULL").selectExpr("term AS word", "polarity")
-    modifiers = terms.where("factor IS NOT NULL").selectExpr("term AS previous", "factor")
-    scores = (
-        worded.selectExpr(
-            "article_id",
-            "inline(transform(words, (w, i) -> (w AS word, get(words, i - 1) AS previous)))",
-        )
-        .join(toned, "word")
-        .join(modifiers, "previous", "left")
-        .groupBy("article_id")
-        .agg(F.expr("collect_list(polarity * coalesce(factor, 1D)) AS scores"))
-    )
-    return worded.join(scores, "article_id", "left").withColumn(
-        "scores", F.coalesce("scores", F.array().cast("array<double>"))
-    )
-
-
 def with_labels(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``stock_sentiment``, ``confidence_score`` and ``polarity_score`` to articles.
 
