@@ -1,13 +1,14 @@
 """Any batching, arrival order and restart gives the result of reading everything at once."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import arrow_table, assert_same_rows
+from tests.support import arrow_table, assert_same_rows, day, numbered, write_tables
 from tillwire.sources.schemas import TABLES
 from tillwire.sources.tables import table_path
 from tillwire.streaming import news, runs, sales
@@ -74,3 +75,26 @@ def test_a_late_log_revises_and_withdraws_a_decision(spark, tmp_path):
     assert after((10, 1, 0.9), (11, 2, 0.5), (12, 3, 0.6), (13, 4, 0.7)) == [(1, True, 4, 1, 0.9)]
     assert after((20, 1, 0.1), (5, 2, 0.99)) == [(1, False, 4, 4, 0.7)]
     assert after(*((30 + epoch, epoch, None) for epoch in range(1, 5))) == []
+
+
+def test_batches_leave_no_scratch_behind_and_each_log_is_stored_once(spark, tmp_path):
+    inbox, out, shared = tmp_path / "inbox", tmp_path / "out", Path(spark.conf.get("spark.checkpoint.dir"))
+    inbox.mkdir()
+
+    def folders_after(batches: range) -> set:
+        for log_id in batches:
+            log = (log_id, 1000 * min(log_id, 1), log_id + 1, None, None, None, 0.5)
+            pq.write_table(arrow_table("epoch_logs", [log]), inbox / f"{log_id}.parquet")
+        runs.stream_best_epochs(spark, {"epoch_logs": inbox}, out, files_per_batch=1)
+        return {*shared.glob("*/*"), *out.iterdir(), *(out / "epochs" / "part=0").iterdir()}
+
+    assert folders_after(range(2)) == folders_after(range(2, 8))
+    assert spark.read.parquet(str(out / "epochs")).count() == 8 and not (out / "checkpoint" / "state").exists()
+
+
+def test_staleness_starts_over_for_new_models(spark, tmp_path):
+    data = write_tables(tmp_path / "in", sales_history=numbered((day(t), 1, "TEA", 1.0) for t in range(10)))
+    for model_id, fit_end in ((1, 2), (2, 6)):
+        write_tables(tmp_path / "in", saved_models=[(model_id, 1, "TEA", day(fit_end))])
+        (row,) = sales.stream_stale_models(spark, data, tmp_path / "out").collect()
+        assert (row.model_id, row.new_rows) == (model_id, 9 - fit_end)

@@ -5,13 +5,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwire.operators.frames import cached, concurrently
 from tillwire.sources import deliveries
 from tillwire.sources.keyed_table import KeyedTable
-from tillwire.sources.tables import Inputs, read_table, read_texts
+from tillwire.sources.tables import Inputs, file_versions, read_table, read_texts
 from tillwire.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -97,58 +97,70 @@ def ingest_news_files(spark: SparkSession, data: Inputs, output_dir: str | None
         return _load(out, {"articles": articles, "quarantine": rejected})
 
 
-def _latest_per_id(versions: DataFrame) -> DataFrame:
-    """One row per id: its last delivered version, if it has one, and the ``action`` that led there."""
-    values = F.struct(*(name for name in versions.columns if name not in ("id", "action")))
-    action = """CASE WHEN count(file_id) = 0 THEN 'kept'
-                     WHEN bool_and(action = 'inserted') THEN 'inserted' ELSE 'updated' END AS action"""
-    return (
-        versions.groupBy("id")
-        .agg(F.max_by(values, F.struct(*_RECORD_KEY)).alias("latest"), F.expr(action))
-        .select("id", "latest.*", "action")
-    )
+def _latest_version(values: Sequence[str]) -> Column:
+    """An id's last delivered values, or else its original ones, and whether it has an original."""
+    latest = F.max_by(F.struct(*values, *_RECORD_KEY), F.struct(*_RECORD_KEY))
+    return latest.withField("has_original", F.bool_or("has_original"))
 
 
-def merge_sales_files(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
-    """Upsert late and corrected records from history deliveries into a copy of the history.
+def apply_deliveries(out: Workspace, data: Inputs, kind: str) -> DataFrame:
+    """Keep ``kind``, a copy of the sales history or horizon with its deliveries applied, current.
 
-    Keeps ``history`` (Parquet, one row per id) between runs on the same folder, and rewrites only
-    its id ranges with delivered or new rows. Rows remember their file and record, so files can be
-    merged in any order and any number of times. Files that lack a column go to ``rejected_files``
-    and unfit records to ``quarantine``.
+    Only the table's new files are read, and only the id ranges with new or delivered rows are
+    rewritten. If a file that was copied has since changed or gone, the copy is made anew and the
+    deliveries stored so far are applied to it again.
     """
-    out = Workspace(spark, output_dir, "merge_sales_files")
-    history = read_table(spark, data, "sales_history").withColumn("action", F.lit("kept"))
-    files = deliveries.with_header(read_texts(spark, data, "sales_files").where("kind = 'history'"))
+    spark, source = out.spark, f"sales_{kind}"
+    files = deliveries.with_header(read_texts(spark, data, "sales_files").where(F.col("kind") == kind))
     incomplete = files.where("size(missing_columns) > 0").drop("kind", "header")
+    present, copied = file_versions(spark, data, source), out.recall("copied_files")
     with _parsed(out, deliveries.sales_records(files.where("size(missing_columns) = 0"))) as records:
         rejected = records.where("status != 'ok'").select(*_RECORD_KEY, "status", "fields")
-        delivered = records.where("status = 'ok'").selectExpr(
-            *deliveries.SALES_COLUMNS, "'inserted' AS action", *_RECORD_KEY
-        )
+        _, *values = deliveries.SALES_HEADERS[kind]
+        delivered = records.where("status = 'ok'").selectExpr("id", *values, *_RECORD_KEY, "false AS has_original")
         cluster = F.expr(f"id div {IDS_PER_PARTITION}")
-        table = KeyedTable(spark, out.path("history"), delivered.schema, ["id"], cluster, writers=8)
-        earlier = table.read(near=delivered).join(delivered, "id", "left_semi")
-        versions = delivered.unionByName(earlier)
-        # Looking for rows that the copy lacks shuffles the whole history; a checksum does not.
-        ids = history.selectExpr("count(*) AS n", "bit_xor(xxhash64(id)) AS checksum").first().asDict()
-        if not table.exists() or out.recall("copied_ids") != ids:
-            uncopied = history.join(table.read(), "id", "left_anti")
-            versions = versions.unionByName(uncopied, allowMissingColumns=True)
+        table = KeyedTable(spark, out.path(kind), delivered.schema, ["id"], cluster, writers=8)
+
+        def with_originals(*paths: str) -> DataFrame:
+            originals = read_table(spark, data, source, files=paths).withColumn("has_original", F.lit(True))
+            return delivered.unionByName(originals, allowMissingColumns=True)
+
+        if table.exists() and copied is not None and copied.items() <= present.items():
+            new_files = sorted(present.keys() - copied.keys())
+            update = partial(table.merge, with_originals(*new_files) if new_files else delivered)
+        else:
+            earlier = table.read().where("file_id IS NOT NULL").withColumn("has_original", F.lit(False))
+            update = partial(table.rebuild, with_originals().unionByName(earlier))
+        if copied != present:
+            # Until the update is through, it is unknown which files the copy reflects.
+            out.remember("copied_files", None)
         concurrently(
             spark,
-            partial(table.upsert, _latest_per_id(versions)),
+            partial(update, _latest_version(values)),
             partial(_keep_by_file, out, "quarantine", rejected),
             partial(_keep_by_file, out, "rejected_files", incomplete, keys=["file_id"]),
         )
-    out.report("copied_ids", ids)
-    return table.read().drop(*_RECORD_KEY)
+    out.remember("copied_files", present)
+    action = "CASE WHEN file_id IS NULL THEN 'kept' WHEN has_original THEN 'updated' ELSE 'inserted' END"
+    return table.read().selectExpr("id", *values, f"{action} AS action")
+
+
+def merge_sales_files(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
+    """Upsert late and corrected records from history deliveries into a copy of the history.
+
+    Keeps ``history`` (Parquet, one row per id) between runs on the same folder; see
+    ``apply_deliveries``. Rows remember their file and record, so files can be merged in any order
+    and any number of times. ``action`` is kept, updated or inserted. Files that lack a column go to
+    ``rejected_files`` and unfit records to ``quarantine``.
+    """
+    return apply_deliveries(Workspace(spark, output_dir, "merge_sales_files"), data, "history")
 
 
 def export_news_csv(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
-    """Hand the labelled articles over as ``labelled_news`` (CSV) and return what a reader gets.
+    """Hand the labelled articles over as ``labelled_news.csv`` and return what a reader gets.
 
-    Every value survives unchanged, except that CSV cannot tell an empty string from null.
+    The folder can be given to any job as its ``labelled_news``. Every value survives unchanged,
+    except that CSV cannot tell an empty string from null.
     """
     out = Workspace(spark, output_dir, "export_news_csv")
-    return out.write_csv("labelled_news", read_texts(spark, data, "labelled_news"))
+    return out.write_csv("labelled_news.csv", read_texts(spark, data, "labelled_news"))

@@ -22,7 +22,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this one JVM, which is not so under ``local-cluster``."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tillwire.operators.frames import cached
 from tillwire.sources import storage
 
 MAX_PARTITIONS = 4096
@@ -14,12 +15,13 @@ MAX_PARTITIONS = 4096
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``keys``, of which an upsert rewrites only the touched partitions.
+    """A table with one row per ``keys``, of which a change rewrites only the touched partitions.
 
     ``cluster`` is a whole number derived from the keys that is equal for rows which tend to
-    change together, such as a month or a range of ids. Merged partitions are first written in
-    full beside the table, so a run that stops while replacing them is finished by the next one.
-    Only one upsert may run at a time. At least ``writers`` tasks can share a large partition.
+    change together, such as a month or a range of ids. New partitions are first written in full
+    to one fixed folder beside the table, so a run that stops while replacing them is finished by
+    the next one, and no number of changes leaves more scratch data than the last. Only one change
+    may run at a time. At least ``writers`` tasks can share a large partition.
     """
 
     spark: SparkSession
@@ -30,13 +32,13 @@ class KeyedTable:
     writers: int = 1
 
     def exists(self) -> bool:
+        self._publish_pending()
         return storage.is_complete(self.spark, self.path)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or only the partitions into which the rows of ``near`` would fall."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
-        self._publish_pending()
         rows = self._scan(self.path)
         if near is not None:
             parts = [part for (part,) in near.select(self._part).distinct().collect()]
@@ -47,41 +49,68 @@ class KeyedTable:
         """Insert or replace rows, at most one per key. Repeating an upsert changes nothing."""
         changes = changes.select(*self.schema.names)
         if not self.exists():
-            self._write_whole(changes, self.path)
-            storage.mark_complete(self.spark, self.path)
+            self._store(self._dealt(changes), "static")
             return
-        changes = storage.materialize(changes)
-        unchanged = self.read(near=changes).join(changes, list(self.keys), "left_anti")
-        self._write_whole(changes.unionByName(unchanged), self._pending)
-        self._set_unpublished(True)
-        self._publish_pending()
+        with cached(changes):
+            unchanged = self.read(near=changes).join(changes, list(self.keys), "left_anti")
+            self._store(self._dealt(changes.unionByName(unchanged)), "dynamic")
+
+    def merge(self, versions: DataFrame, combined: Column) -> None:
+        """Add any number of rows per key. ``combined`` aggregates them and the stored one.
+
+        It must give a struct of all the columns besides the keys.
+        """
+        if not self.exists():
+            self.rebuild(versions, combined)
+            return
+        with cached(versions):
+            self._store(self._combined(versions.unionByName(self.read(near=versions)), combined), "dynamic")
+
+    def rebuild(self, versions: DataFrame, combined: Column) -> None:
+        """Replace the whole table, from which ``versions`` may be read, by their combination."""
+        self._store(self._combined(versions, combined), "static")
 
     @property
     def _part(self) -> Column:
         return F.pmod(self.cluster, F.lit(MAX_PARTITIONS)).cast("int")
 
+    @property
+    def _place(self) -> dict[str, Column]:
+        return {"part": self._part, "_writer": F.pmod(F.hash(*self.keys), F.lit(self.writers))}
+
     @property
     def _pending(self) -> str:
         return f"{self.path}.pending"
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._place).hint("rebalance", *self._place).drop("_writer")
+
+    def _combined(self, versions: DataFrame, combined: Column) -> DataFrame:
+        """The shuffle that takes the rows to their writers also brings each key's together."""
+        by_key = versions.withColumns(self._place).repartition(*self._place).groupBy(*self._place, *self.keys)
+        return by_key.agg(combined.alias("_row")).select(*self.keys, "_row.*", "part")
+
     def _scan(self, path: str) -> DataFrame:
         schema = StructType([*self.schema, StructField("part", IntegerType())])
         return self.spark.read.schema(schema).parquet(path)
 
-    def _write_whole(self, rows: DataFrame, path: str) -> None:
-        writer = F.pmod(F.hash(*self.keys), F.lit(self.writers))
-        dealt = rows.withColumns({"part": self._part, "_writer": writer})
-        _overwrite(dealt.hint("rebalance", "part", "_writer").drop("_writer"), path, "static")
-
-    def _set_unpublished(self, unpublished: bool) -> None:
-        storage.write_document(self.spark, f"{self._pending}.json", unpublished)
+    def _store(self, rows: DataFrame, scope: str) -> None:
+        if self.exists():
+            _overwrite(rows, self._pending, "static")
+            storage.write_document(self.spark, f"{self._pending}.json", scope)
+            self._publish_pending()
+        else:
+            _overwrite(rows, self.path, "static")
+            storage.mark_complete(self.spark, self.path)
 
     def _publish_pending(self) -> None:
-        if storage.read_document(self.spark, f"{self._pending}.json"):
-            _overwrite(self._scan(self._pending), self.path, "dynamic")
-            self._set_unpublished(False)
+        if scope := storage.read_document(self.spark, f"{self._pending}.json"):
+            _overwrite(self._scan(self._pending), self.path, scope)
+            storage.mark_complete(self.spark, self.path)
+            storage.write_document(self.spark, f"{self._pending}.json", None)
 
 
 def _overwrite(rows: DataFrame, path: str, scope: str) -> None:
+    """Replace all partitions if the scope is static, and only those with rows if it is dynamic."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy("part").parquet(path)

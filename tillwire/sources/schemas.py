@@ -30,6 +30,13 @@ TABLES: dict[str, Columns] = {
         "ma": "array<double>",
         "sar": "array<double>",
         "sma": "array<double>",
+        "intercept": "double",
+        "y_mean": "double",
+        "y_scale": "double",
+        "x_mean": "double",
+        "x_scale": "double",
+        "freq": "string",
+        "period": "int",
     },
     "news_articles": _ARTICLE,
     "news_files": {"file_id": "bigint", "file_name": "string", "body": "string"},

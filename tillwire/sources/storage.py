@@ -70,13 +70,14 @@ def read_document(spark: SparkSession, path: str) -> Any:
         return None
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Record that a folder was written to the end. Writing it anew removes the mark."""
-    write_document(spark, f"{folder}/{_COMPLETE}", {})
+def mark_complete(spark: SparkSession, folder: str, made_from: Any = None) -> None:
+    """Record that a folder was written to the end, and from what. Writing it anew removes the mark."""
+    write_document(spark, f"{folder}/{_COMPLETE}", made_from)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/{_COMPLETE}")
+def is_complete(spark: SparkSession, folder: str, made_from: Any = None) -> bool:
+    mark = f"{folder}/{_COMPLETE}"
+    return exists(spark, mark) and made_from in (None, read_document(spark, mark))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,15 +4,18 @@
 mapping from table names to paths. A path ending in ``.csv`` or ``.csv.gz`` is read as CSV.
 """
 
+import hashlib
 import logging
 import os
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwire.sources.schemas import FEED_NAMES, NULL_TOKENS, TABLES, ddl
 from tillwire.sources.storage import is_file, materialize
+from tillwire.sources.workspace import csv_options
 
 Inputs = str | os.PathLike | Mapping[str, str]
 
@@ -27,18 +30,33 @@ def table_path(data: Inputs, name: str) -> str:
     return os.fspath(data[name])
 
 
-def read_table(spark: SparkSession, data: Inputs, name: str, warn: bool = False) -> DataFrame:
-    """Read a table. Columns that the files lack are null.
+def read_table(
+    spark: SparkSession, data: Inputs, name: str, warn: bool = False, files: Sequence[str] = ()
+) -> DataFrame:
+    """Read a table, or only some of its ``files``. Columns that the files lack are null.
 
     CSV input always logs such columns; Parquet input does with ``warn``, at the cost of a look
     at a file's footer.
     """
     path = table_path(data, name)
+    # Spark reads every path as a pattern.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files] or [path]
     if path.endswith((".csv", ".csv.gz")):
-        return _read_csv(spark, path, name)
+        return _read_csv(spark, paths, name, csv_options(spark, path))
     if warn:
-        _warn_of_missing(name, spark.read.parquet(path).columns)
-    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+        _warn_of_missing(name, spark.read.parquet(*paths).columns)
+    return spark.read.schema(ddl(TABLES[name])).parquet(*paths).select(*TABLES[name])
+
+
+def file_versions(spark: SparkSession, data: Inputs, name: str) -> dict[str, str]:
+    """The size and modification time of each of a table's files. They are listed, not read."""
+    files = spark.read.format("binaryFile").load(table_path(data, name))
+    return dict(files.selectExpr("path", "concat(length, '@', unix_millis(modificationTime))").collect())
+
+
+def table_version(spark: SparkSession, data: Inputs, name: str) -> str:
+    """A short text that changes whenever a file of the table is added, rewritten or removed."""
+    return hashlib.sha256(repr(sorted(file_versions(spark, data, name).items())).encode()).hexdigest()[:16]
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -78,16 +96,18 @@ def _warn_of_missing(name: str, present: list[str]) -> None:
         log.warning("%s lacks the columns %s; they are read as null", name, ", ".join(missing))
 
 
-def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _read_csv(spark: SparkSession, paths: list[str], name: str, written_with: dict) -> DataFrame:
     """Read CSV files that share one header, matching columns by name.
 
     A value that does not fit its type is an error; ``deliveries`` quarantines such records
     instead. Only articles may span lines, so that other files can be split among tasks.
     Articles without ids are numbered once and stored, which keeps their ids stable in the job.
+    A job writes a missing value as nothing, so in its files a text such as NA is only text.
     """
     columns = TABLES[name]
     articles = "article_id" in columns
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=articles, enforceSchema=False)
+    reader, missing = spark.read.options(**written_with), ("",) if written_with else NULL_TOKENS
+    raw = reader.csv(paths, header=True, escape='"', multiLine=articles, enforceSchema=False)
     raw = raw.withColumnsRenamed({feed: column for column, feed in FEED_NAMES.items()})
     if articles and "article_id" not in raw.columns:
         raw = materialize(raw.withColumn("article_id", F.monotonically_increasing_id()))
@@ -98,6 +118,6 @@ def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         if columns[column] in ("int", "bigint"):
             # Writers that have no missing integer write whole numbers as 3.0.
             text = F.regexp_replace(text, r"\.0*$", "")
-        return F.when(~text.isin(*NULL_TOKENS), text).cast(columns[column]).alias(column)
+        return F.when(~text.isin(*missing), text).cast(columns[column]).alias(column)
 
     return raw.select(*map(typed, columns))

@@ -13,6 +13,7 @@ from tillwire.sources import storage
 log = logging.getLogger(__name__)
 
 _OWNER_MARK = "_TILLWIRE"
+_CSV_MARK = "_CSV_OPTIONS"
 _BYTE_ORDER_MARK = "\ufeff"
 
 # RFC 4180 quoting. A fixed line end stops the reader from rewriting line breaks inside fields.
@@ -50,10 +51,13 @@ class Workspace:
     def report(self, name: str, facts: Any) -> None:
         """Log a small summary and keep it as ``<name>.json``."""
         log.info("%s: %s", name, facts)
+        self.remember(name, facts)
+
+    def remember(self, name: str, facts: Any) -> None:
         storage.write_document(self.spark, self.path(f"{name}.json"), facts)
 
     def recall(self, name: str) -> Any:
-        """What an earlier run reported under this name, or None."""
+        """What an earlier run reported or remembered under this name, or None."""
         return storage.read_document(self.spark, self.path(f"{name}.json"))
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -61,12 +65,15 @@ class Workspace:
         _replacing(df, partition_by).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
-    def table_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A step of a resumable job: built and written unless an earlier run completed it."""
-        if storage.is_complete(self.spark, self.path(name)):
+    def table_once(self, name: str, made_from: list, build: Callable[[], DataFrame]) -> DataFrame:
+        """A step of a resumable job: built unless an earlier run completed it from the same inputs.
+
+        ``made_from`` lists all that decides the table, such as ``table_version`` and settings.
+        """
+        if storage.is_complete(self.spark, self.path(name), made_from):
             return self.spark.read.parquet(self.path(name))
         table = self.write_table(name, build())
-        storage.mark_complete(self.spark, self.path(name))
+        storage.mark_complete(self.spark, self.path(name), made_from)
         return table
 
     def write_csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -75,6 +82,7 @@ class Workspace:
         The part files of a sorted ``df`` hold its rows in order when read by file name.
         """
         _replacing(df, partition_by).options(**_CSV).csv(self.path(name))
+        storage.write_document(self.spark, f"{self.path(name)}/{_CSV_MARK}", _CSV)
         reader = self.spark.read.schema(df.schema).options(**_CSV, multiLine=True, mode="FAILFAST")
         return reader.csv(self.path(name)).select(*df.columns)
 
@@ -90,6 +98,11 @@ class Workspace:
         return self.spark.read.schema(df.schema).json(self.path(name), mode="FAILFAST")
 
 
+def csv_options(spark: SparkSession, path: str) -> dict:
+    """The options that a job wrote this CSV folder with; none if it came from elsewhere."""
+    return dict(_CSV) if storage.exists(spark, f"{path}/{_CSV_MARK}") else {}
+
+
 def _replacing(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by) if partition_by else writer

@@ -8,9 +8,9 @@ from tillwire.operators.frames import cached
 from tillwire.sources.keyed_table import KeyedTable
 from tillwire.sources.tables import Inputs, read_stream
 from tillwire.sources.workspace import Workspace
-from tillwire.streaming.sinks import on_changes, upsert_into
+from tillwire.streaming.sinks import catch_up, upsert_into
 
-RUNS_PER_PARTITION = 100_000
+RUNS_PER_PARTITION = 64
 
 
 def _run_range() -> Column:
@@ -42,22 +42,22 @@ def stream_best_epochs(
 ) -> DataFrame:
     """Keep each run's most accurate epoch and stop decision current in ``decisions``.
 
-    The latest log of every epoch is kept in ``epochs``, and the runs that a batch touches are
-    decided anew, so a late log can revise a decision. A run without a usable epoch is stored with
-    nulls, which withdraws any earlier decision, and is not returned.
+    The latest log of every epoch is kept in ``epochs``, and nowhere else. The runs that a batch
+    touches are decided anew, so a late log can revise a decision. A run without a usable epoch is
+    stored with nulls, which withdraws any earlier decision, and is not returned.
     """
     out = Workspace(spark, output_dir, "stream_best_epochs")
-    logs = read_stream(spark, data, "epoch_logs", files_per_batch)
-    latest = epochs.latest_logs(logs, [epochs.HIGHEST_ACCURACY.metric])
-    known = KeyedTable(spark, out.path("epochs"), latest.schema, ["run_id", "epoch"], _run_range())
-    decisions = KeyedTable(spark, out.path("decisions"), _decide(latest).schema, ["run_id"], _run_range())
-
-    def revise(changes: DataFrame) -> None:
-        with cached(changes):
-            known.upsert(changes)
-            runs = changes.select("run_id").distinct()
+    logged = ("log_id", epochs.HIGHEST_ACCURACY.metric)
+    logs = read_stream(spark, data, "epoch_logs", files_per_batch).select("run_id", "epoch", *logged)
+    known = KeyedTable(spark, out.path("epochs"), logs.schema, ["run_id", "epoch"], _run_range())
+    decisions = KeyedTable(spark, out.path("decisions"), _decide(logs).schema, ["run_id"], _run_range())
+
+    def revise(batch: DataFrame, _: int) -> None:
+        with cached(epochs.latest_logs(batch, logged)) as latest:
+            known.merge(latest, F.max_by(F.struct(*logged), "log_id"))
+            runs = latest.select("run_id").distinct()
             decided = _decide(known.read(near=runs).join(runs, "run_id", "left_semi"))
             decisions.upsert(decided.join(runs, "run_id", "right"))
 
-    on_changes(latest, out, revise)
+    catch_up(logs.writeStream.foreachBatch(revise), out)
     return decisions.read().where("stop_epoch IS NOT NULL")

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from tillwire.functions.dates import quarter_number
 from tillwire.functions.numeric import denoised, exact_sum
 from tillwire.operators import arima, series
-from tillwire.operators.frames import fits_broadcast
+from tillwire.operators.frames import cached, fits_broadcast
 from tillwire.operators.series import FAMILY, STORE_FAMILY
 from tillwire.sources.keyed_table import KeyedTable
-from tillwire.sources.storage import materialize
-from tillwire.sources.tables import Inputs, read_stream, read_table
+from tillwire.sources.tables import Inputs, read_stream, read_table, table_version
 from tillwire.sources.workspace import Workspace
 from tillwire.streaming.sinks import catch_up, upsert_into
 
-MODELS_PER_PARTITION = 1_000_000
+MODELS_PER_PARTITION = 500
 
 _MODEL = ("model_id", *STORE_FAMILY, "fit_end")
 
@@ -58,15 +57,17 @@ def stream_stale_models(
 ) -> DataFrame:
     """Track in ``staleness`` how many sales each stored model has not seen, and for how long.
 
-    The first run fixes the models to watch as ``watched_models``, because counts against one set
-    of models mean nothing for another. Use a new folder after refreshing the models.
+    Counts against one set of models mean nothing for another. So each version of ``saved_models``
+    has its own folder ``models_<version>``, and a new version starts from the first sale again.
     """
-    out = Workspace(spark, output_dir, "stream_stale_models")
+    version = table_version(spark, data, "saved_models")
+    folder = Workspace(spark, output_dir, "stream_stale_models").path(f"models_{version}")
+    out = Workspace(spark, folder, "stream_stale_models")
 
     def newest_models() -> DataFrame:
         return arima.newest_models(read_table(spark, data, "saved_models").select(*_MODEL), STORE_FAMILY)
 
-    models = out.table_once("watched_models", newest_models)
+    models = out.table_once("watched_models", [version], newest_models)
     broadcast = fits_broadcast(models)
     rows = read_stream(spark, data, "sales_history", files_per_batch)
     schema = _unseen_sales(rows, models, broadcast, 0).schema
@@ -75,13 +76,10 @@ def stream_stale_models(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         """A stored row remembers its last batch, so that a replayed one is not added twice."""
-        unseen = _unseen_sales(batch, models, broadcast, batch_id)
-        if table.exists():
-            unseen = materialize(unseen)
+        with cached(_unseen_sales(batch, models, broadcast, batch_id)) as unseen:
             earlier = table.read(near=unseen).join(unseen, "model_id", "left_semi")
             fresh = unseen.join(earlier.where(f"last_batch = {batch_id}"), "model_id", "left_anti")
-            unseen = _add_up(earlier.unionByName(fresh))
-        table.upsert(unseen)
+            table.upsert(_add_up(earlier.unionByName(fresh)))
 
     catch_up(rows.writeStream.foreachBatch(absorb), out)
     days_behind = F.datediff("last_date", "fit_end").alias("days_behind")

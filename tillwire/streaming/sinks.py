@@ -15,19 +15,30 @@ from tillwire.sources.keyed_table import KeyedTable
 from tillwire.sources.tables import spread
 from tillwire.sources.workspace import Workspace
 
+_ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
-    """Start with ``task_count`` state partitions, unless the session names a number.
+    """Start with state on disk in ``task_count`` partitions, unless the session says otherwise.
 
-    Adaptive execution cannot merge state partitions, and each writes files in every batch.
+    No row is ever too late here, so no key expires and the state would outgrow any heap. Adaptive
+    execution cannot merge state partitions, and each writes files in every batch.
     """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None):
-        return writer.start()
-    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    defaults = {**_ON_DISK_STATE, SHUFFLE_PARTITIONS: task_count(spark)}
+    unset = [key for key in defaults if not spark.conf.get(key, None)]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def catch_up(writer: DataStreamWriter, out: Workspace) -> None:
@@ -40,18 +51,13 @@ def catch_up(writer: DataStreamWriter, out: Workspace) -> None:
         query.stop()
 
 
-def on_changes(aggregate: DataFrame, out: Workspace, handle: Callable[[DataFrame], None]) -> None:
-    """Hand each batch's changed rows of a streaming aggregate to ``handle``."""
-    writer = aggregate.writeStream.outputMode("update")
-    catch_up(writer.foreachBatch(lambda changes, _: handle(changes)), out)
-
-
 def upsert_into(
     aggregate: DataFrame, out: Workspace, name: str, keys: Sequence[str], cluster: Column
 ) -> DataFrame:
     """Keep a table equal to a streaming aggregate, and return it."""
     table = KeyedTable(out.spark, out.path(name), aggregate.schema, keys, cluster)
-    on_changes(aggregate, out, table.upsert)
+    changes = aggregate.writeStream.outputMode("update")
+    catch_up(changes.foreachBatch(lambda batch, _: table.upsert(batch)), out)
     return table.read()
 
 
