@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import json_records, macro_f1, numbered, table_rows
+from tests.support import json_records, macro_f1, numbered, table_rows, write_tables
 from tillwire.functions.labels import CLEANED_SENTIMENTS, SENTIMENTS
 from tillwire.kernels import softmax
 from tillwire.operators import epochs, training
@@ -20,6 +20,7 @@ TELLING_WORDS = {
     "Neutral": ("hover", "drift", "plateau"),
     "Positive": ("rebound", "recovery", "overweight"),
 }
+EVEN = {0: 1, 1: 1, 2: 1}
 
 
 def forbid_training(monkeypatch):
@@ -53,19 +54,36 @@ def test_many_shards_learn_the_same_model_on_any_partitioning(spark, conf):
         "concat('clue', id % 300, ' noise', pmod(hash(id), 1000)) AS text",
     )
     settings = replace(classifiers.WHOLE_TEXT, max_epochs=2)
-    first = training.train(rows, F.col("text"), ["id"], settings)
+    first = training.train(rows, F.col("text"), ["id"], EVEN, settings)
     conf("spark.sql.shuffle.partitions", 3)
-    second = training.train(rows.repartition(7), F.col("text"), ["id"], settings)
+    conf("spark.sql.execution.arrow.maxRecordsPerBatch", 777)
+    second = training.train(rows.repartition(7), F.col("text"), ["id"], EVEN, settings)
     assert np.array_equal(first.state, second.state) and first.history == second.history
     assert first.history[-1]["val_accuracy"] > 0.99
 
 
+@pytest.mark.parametrize("n_rows", [200, 20_000])
+def test_any_number_of_examples_learns_in_the_given_shards(spark, monkeypatch, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "int(id % 3) AS label", "'train' AS split", "'word' AS text")
+    learn, sizes = training._learn_epoch, []
+
+    def count_and_learn(shards, *arguments):
+        sizes.extend(size for _, size in shards.groupBy(F.spark_partition_id()).count().collect())
+        return learn(shards, *arguments)
+
+    monkeypatch.setattr(training, "_learn_epoch", count_and_learn)
+    training.train(rows, F.col("text"), ["id"], EVEN, replace(classifiers.WHOLE_TEXT, shards=5, max_epochs=1))
+    assert len(sizes) == 5 and max(sizes) < n_rows / 3
+    with pytest.raises(ValueError, match="one task"):
+        replace(classifiers.WHOLE_TEXT, shards=1)
+
+
 def test_only_training_rows_shape_the_weights(spark):
     texts = [(0, "train", "down"), (2, "train", "up"), (1, "validation", "flat"), (1, "test", "even")]
     rows = spark.createDataFrame(numbered(texts), "id long, label int, split string, text string")
     settings = replace(classifiers.WHOLE_TEXT, max_epochs=1)
-    with_all = training.train(rows, F.col("text"), ["id"], settings)
-    train_only = training.train(rows.where("split = 'train'"), F.col("text"), ["id"], settings)
+    with_all = training.train(rows, F.col("text"), ["id"], EVEN, settings)
+    train_only = training.train(rows.where("split = 'train'"), F.col("text"), ["id"], EVEN, settings)
     assert len(with_all.features) == 3 and np.array_equal(with_all.state, train_only.state)
 
 
@@ -97,6 +115,39 @@ def test_weighted_classifier_keeps_its_best_epoch_and_is_evaluated_later(
     assert report["test_f1_macro"] == pytest.approx(macro_f1(pairs))
 
 
+def test_evaluation_rebuilds_the_split_that_the_model_was_trained_on(spark, small_sample, tmp_path, monkeypatch):
+    trained = classifiers.train_weighted_classifier(
+        spark, small_sample, tmp_path, seed=7, validation_share=0.4, max_epochs=2
+    )
+    pairs = Counter(trained.where("split = 'validation'")["label", "prediction"].collect())
+    forbid_training(monkeypatch)
+    cells = classifiers.evaluate_saved_classifier(spark, small_sample, model_path=tmp_path / "model.parquet")
+    assert {tuple(map(CLEANED_SENTIMENTS.index, cell[:2])): cell.n for cell in cells.collect() if cell.n} == pairs
+
+
+def test_one_saved_classifier_serves_separate_runs(spark, sample, tmp_path, monkeypatch):
+    first = tmp_path / "first"
+    rows = classifiers.serve_classifier_from_path(spark, sample, first).collect()
+    expected = [("news_articles", row["article_id"], None) for row in table_rows(sample, "news_articles")]
+    for row in table_rows(sample, "labelled_news"):
+        reviewed = row["stock_sentiment"] if row["stock_sentiment"] in SENTIMENTS else None
+        expected.append(("labelled_news", row["article_id"], reviewed))
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    assert all(row.predicted_sentiment == SENTIMENTS[np.argmax(row.probabilities)] for row in rows)
+    (report,) = json_records(first / "labelled_news" / "report")
+    f1 = macro_f1([(row.reviewed, row.predicted_sentiment) for row in rows if row.reviewed])
+    assert report["test_f1_macro"] == pytest.approx(f1) and f1 > 0.65
+
+    forbid_training(monkeypatch)
+    news, unlabelled = {"news_articles": f"{sample}/news_articles.parquet"}, [r for r in rows if r[0] == "news_articles"]
+    again = classifiers.serve_classifier_from_path(spark, news, model_path=first, table="news_articles")
+    assert sorted(again.collect()) == sorted(unlabelled)
+    scored = classifiers.classify_new_articles(spark, news, model_path=first).collect()
+    assert sorted(scored) == sorted((row.article_id, *row[3:]) for row in unlabelled)
+    with pytest.raises(FileNotFoundError, match="no completely saved classifier"):
+        classifiers.serve_classifier_from_path(spark, sample, model_path=tmp_path / "nowhere")
+
+
 def test_augmented_classifier_reports_on_the_test_rows(spark, sample, tmp_path):
     rows = classifiers.train_augmented_classifier(spark, sample, tmp_path).collect()
     prepared = examples.prepare_augmented_examples(spark, sample).drop("training_text")
@@ -178,11 +229,30 @@ def test_new_articles_get_the_class_of_their_telling_words(spark, sample):
 def test_news_workflow_skips_the_steps_that_are_complete(spark, sample, tmp_path, monkeypatch):
     report = classifiers.raw_news_to_classifier(spark, sample, tmp_path).collect()
     assert {row.entry: row.f1 for row in report}["macro avg"] > 0.5
-    sizes = dict(spark.read.parquet(str(tmp_path / "examples")).groupBy("label").count().collect())
-    assert sizes[1] == max(sizes[0], sizes[2])
+    sizes = dict(spark.read.parquet(str(tmp_path / "balanced")).groupBy("stock_sentiment").count().collect())
+    assert sizes["Neutral"] == max(sizes["Negative"], sizes["Positive"])
 
     forbid_training(monkeypatch)
-    assert classifiers.raw_news_to_classifier(spark, {}, tmp_path).collect() == report
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert classifiers.raw_news_to_classifier(spark, sample, tmp_path).collect() == report
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+
+
+def test_news_workflow_redoes_the_steps_whose_inputs_changed(spark, tmp_path):
+    def delivery(file_id: int) -> tuple:
+        return file_id, "news.csv", "title\n" + "up\ndown\n" * 20
+
+    def supports(**tables: list[tuple]) -> dict:
+        rows = classifiers.raw_news_to_classifier(spark, write_tables(tmp_path / "in", **tables), tmp_path / "out")
+        return {row.entry: (row.support, row.f1) for row in rows.collect() if row.entry in SENTIMENTS}
+
+    terms = [("up", "positive", False, 0.9, None)]
+    assert supports(news_files=[delivery(1)], sentiment_terms=terms) == {"Neutral": (4, 1), "Positive": (4, 1)}
+    assert supports(news_files=[delivery(1), delivery(2)]) == {"Neutral": (8, 1), "Positive": (8, 1)}
+    loaded = sorted((tmp_path / "out" / "numbered").iterdir())
+    terms.append(("down", "negative", False, -0.9, None))
+    assert supports(sentiment_terms=terms) == {"Negative": (8, 1), "Positive": (8, 1)}
+    assert sorted((tmp_path / "out" / "numbered").iterdir()) == loaded
 
 
 @pytest.mark.parametrize(

@@ -17,8 +17,8 @@ def label_of(sentiment: str, names: Sequence[str] = SENTIMENTS) -> Column:
     return F.when(place > 0, place - 1).cast("int")
 
 
-def sentiment_of(label: str, names: Sequence[str] = SENTIMENTS) -> Column:
-    return F.get(F.lit(list(names)), F.col(label))
+def sentiment_of(label: Column | str, names: Sequence[str] = SENTIMENTS) -> Column:
+    return F.get(F.lit(list(names)), label)
 
 
 def _elements(scores: str) -> list[str]:

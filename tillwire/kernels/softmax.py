@@ -51,34 +51,42 @@ def loss_gradient(scores: np.ndarray, labels: np.ndarray, alpha: float, gamma: f
     return alpha * focus * (probabilities - truth)
 
 
+def tally(scores: np.ndarray, labels: np.ndarray, optimiser: Optimiser) -> np.ndarray:
+    """Per true class, how often each class was predicted, and then the summed loss."""
+    surprise = np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(labels)), labels]
+    loss = optimiser.focal_alpha * (-np.expm1(-surprise)) ** optimiser.focal_gamma * surprise
+    classes = np.eye(scores.shape[1])
+    return classes[labels].T @ np.column_stack([classes[scores.argmax(axis=1)], loss])
+
+
 def learn(
     state: np.ndarray,
     bags: pa.ListArray,
     labels: np.ndarray,
     class_weights: np.ndarray,
     optimiser: Optimiser,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pass once over the rows in order. Returns the features seen and their new state.
+) -> np.ndarray:
+    """Pass once over the rows in order, changing ``state``. Returns the scores they had when met.
 
     ``state`` has a row per feature: its weight for each class, then its summed squared gradients.
     """
     all_rows, all_features, all_values = _entries(bags)
-    seen, local_features = np.unique(all_features, return_inverse=True)
-    state = state[seen]
     weights, curvature = state[:, :-1], state[:, -1]
+    all_scores = []
     for first in range(0, len(labels), optimiser.batch_size):
         batch = slice(*np.searchsorted(all_rows, [first, first + optimiser.batch_size]))
         rows, values = all_rows[batch] - first, all_values[batch, None]
-        touched, features = np.unique(local_features[batch], return_inverse=True)
+        touched, features = np.unique(all_features[batch], return_inverse=True)
         current, truth = weights[touched], labels[first : first + optimiser.batch_size]
 
         scores = _sum_by(rows, current[features] * values)
         errors = loss_gradient(scores, truth, optimiser.focal_alpha, optimiser.focal_gamma)
         gradient = _sum_by(features, (errors * class_weights[truth, None])[rows] * values)
+        all_scores.append(scores)
 
         curvature[touched] += (gradient**2).sum(axis=1)
         rate = optimiser.learning_rate / np.sqrt(curvature[touched, None] + _INITIAL_CURVATURE)
         moved = current - rate * gradient
         size = np.linalg.norm(moved, axis=1, keepdims=True) + 1e-12
         weights[touched] = moved * np.maximum(0.0, 1 - rate * optimiser.sparsity / size)
-    return seen, state
+    return np.vstack(all_scores)

@@ -54,6 +54,7 @@ class TextClassifier:
     """The ``state`` of the ``features`` seen in training, with the scores of every epoch so far.
 
     A checkpoint's ``fingerprint`` identifies the examples and settings that it was learned from.
+    ``origin`` is what the training job says of its examples, such as how to rebuild their split.
     """
 
     encoding: TextEncoding
@@ -61,6 +62,7 @@ class TextClassifier:
     state: np.ndarray = field(default_factory=lambda: np.zeros((0, len(STATE_COLUMNS))))
     history: tuple[dict, ...] = ()
     fingerprint: str = ""
+    origin: dict = field(default_factory=dict)
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """Send the state to the executors, where ``dense_state`` unpacks it."""
@@ -90,6 +92,7 @@ class TextClassifier:
             "labels": dict(zip(SENTIMENTS, LABELS)),
             "history": self.history,
             "fingerprint": self.fingerprint,
+            "origin": self.origin,
         }
         columns = {"feature": self.features, **dict(zip(STATE_COLUMNS, self.state.T))}
         file = io.BytesIO()
@@ -105,7 +108,8 @@ class TextClassifier:
             return None
         description = json.loads(table.schema.metadata[_DESCRIPTION])
         encoding, history = TextEncoding(**description["encoding"]), tuple(description["history"])
-        return cls(encoding, *features_and_state(table), history, description["fingerprint"])
+        provenance = description["fingerprint"], description.get("origin", {})
+        return cls(encoding, *features_and_state(table), history, *provenance)
 
 
 def features_and_state(by_feature: pa.Table) -> tuple[np.ndarray, np.ndarray]:

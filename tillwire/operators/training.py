@@ -1,14 +1,13 @@
 """Training the text classifier across the cluster.
 
-The examples are hashed into shards of bounded size. In an epoch every shard learns on from the
-current model, and Spark averages each feature over the shards that saw it (iterative parameter
-mixing; McDonald, Hall and Mann 2010). Shards and their order follow from the examples alone, so
-the model is the same on any cluster and after any restart.
+The examples are hashed into a set number of shards, whatever their own number. In an epoch every
+shard streams its examples past the current model, and Spark averages each feature over the shards
+that saw it (iterative parameter mixing; McDonald, Hall and Mann 2010). Shards and their order
+follow from the examples alone, so the model is the same on any cluster and after any restart.
 """
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,34 +26,47 @@ from tillwire.operators.classes import balanced_weights
 from tillwire.operators.classifier import STATE_COLUMNS, TextClassifier, TextEncoding
 from tillwire.operators.epochs import StoppingRule
 from tillwire.operators.frames import cached
-from tillwire.session import task_count
 from tillwire.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-MIN_SHARD_ROWS = 2_000
-MAX_SHARD_ROWS = 50_000
-SMALL_CORPUS_SHARDS = 16
 CHECKPOINT_SLOTS = ("checkpoint_even.parquet", "checkpoint_odd.parquet")
 
 
+_STEPS_PER_PORTION = 128
+
+
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``keep_best`` returns the best epoch by the ``stopping`` rule in place of the last."""
+    """``keep_best`` returns the best epoch by the ``stopping`` rule in place of the last.
+
+    ``shards`` is how many tasks learn side by side. A shard of any size fits a task, so raise it
+    only for speed, to about the number of cores: each shard's steps count for less among more.
+    """
 
     encoding: TextEncoding = TextEncoding()
     optimiser: Optimiser = Optimiser()
     weight_classes: bool = True
+    shards: int = 4
     max_epochs: int = 10
     stopping: StoppingRule = epochs.LOWEST_LOSS
     keep_best: bool = True
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.shards < 2:
+            raise ValueError("With fewer than 2 shards, all examples would pass through one task")
+
 
-def _shard_count(n_rows: int) -> int:
-    """Few enough shards that each learns something, and enough that each fits a task."""
-    few = min(SMALL_CORPUS_SHARDS, n_rows // MIN_SHARD_ROWS)
-    return max(1, few, math.ceil(n_rows / MAX_SHARD_ROWS))
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut the rows anew, so that the steps do not depend on how Spark happened to batch them."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        held = [rows[first : first + size] for first in range(0, len(rows), size)]
+        yield from held[:-1]
+        del held[:-1]
+    yield from held
 
 
 def _learn_epoch(
@@ -63,45 +75,56 @@ def _learn_epoch(
     class_weights: np.ndarray,
     settings: TrainingSettings,
     epoch: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    optimiser, seed = settings.optimiser, abs(settings.seed)
-
-    def learn_shard(shard: pa.Table) -> pa.Table:
-        order = np.random.default_rng([seed, epoch]).permutation(len(shard))
-        shard = shard.take(np.argsort(shard["lot"].to_numpy())[order])
-        bags, truth = shard["bag"].combine_chunks(), shard["label"].to_numpy()
-        seen, state = softmax.learn(classifier.dense_state(model), bags, truth, class_weights, optimiser)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features seen, their new state, and the tally of the examples as they were met."""
+    optimiser = settings.optimiser
+
+    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = classifier.dense_state(model)
+        seen, tally = np.zeros(len(state), bool), np.zeros((len(LABELS), len(STATE_COLUMNS)))
+        for rows in _portions(batches, _STEPS_PER_PORTION * optimiser.batch_size):
+            truth = rows["label"].to_numpy()
+            scores = softmax.learn(state, rows["bag"], truth, class_weights, optimiser)
+            tally += softmax.tally(scores, truth, optimiser)
+            seen[rows["bag"].flatten().to_numpy()] = True
+        # The tally is as wide as the state, so it travels along as features below 0.
+        features = np.append(np.arange(-len(tally), 0), np.flatnonzero(seen)).astype(np.int32)
         # On this grid sums are exact, so the average does not depend on the order of the shards.
-        state = np.ldexp(np.rint(np.ldexp(state, 20)), -20)
-        return pa.table({"feature": seen, **dict(zip(STATE_COLUMNS, state.T))})
+        values = np.ldexp(np.rint(np.ldexp(np.vstack([tally, state[seen]]), 20)), -20)
+        yield pa.record_batch({"feature": features, **dict(zip(STATE_COLUMNS, values.T))})
 
-    learned = shards.groupBy("shard").applyInArrow(learn_shard, classifier.STATE_SCHEMA)
+    shuffled = shards.sortWithinPartitions(F.xxhash64("lot", F.lit(epoch)), "lot").select("label", "bag")
+    learned = shuffled.mapInArrow(learn_shard, classifier.STATE_SCHEMA)
     means = [F.expr(f"avg({name}) AS {name}") for name in STATE_COLUMNS]
     # One row per hashed feature comes back, however many examples there are.
-    return classifier.features_and_state(learned.groupBy("feature").agg(*means).toArrow())
+    features, values = classifier.features_and_state(learned.groupBy("feature").agg(*means).toArrow())
+    return features[features >= 0], values[features >= 0], values[features < 0]
 
 
-def _epoch_scores(examples: DataFrame, model: Broadcast, loss: Column) -> dict:
-    """Mean loss, accuracy and F1 on the training rows and, prefixed ``val_``, on validation."""
+def _validation_tally(examples: DataFrame, model: Broadcast, optimiser: Optimiser) -> np.ndarray:
     scored = examples.withColumn("logits", classifier.logits(model, F.col("bag")))
-    cells = scored.groupBy("split", "label", labels.predicted_label()).agg(F.count("*"), loss).collect()
-    scores = {}
-    for split, prefix in (("train", ""), ("validation", "val_")):
-        counts, losses = np.zeros((2, len(LABELS), len(LABELS)))
-        for _, label, prediction, n, total in (cell for cell in cells if cell.split == split):
-            counts[label, prediction], losses[label, prediction] = n, total
-        if not counts.any():
-            continue
-        support, mentions = counts.sum(axis=1), counts.sum(axis=0) + counts.sum(axis=1)
-        f1 = 2 * counts.diagonal() / np.maximum(mentions, 1)
-        figures = {
-            "loss": round(losses.sum() / counts.sum(), 10),
-            "accuracy": counts.trace() / counts.sum(),
-            "f1": f1[mentions > 0].mean(),
-            "f1_weighted": np.average(f1, weights=support),
-        }
-        scores.update({prefix + name: float(value) for name, value in figures.items()})
-    return scores
+    loss = F.sum(labels.focal_loss(labels.cross_entropy(), optimiser.focal_alpha, optimiser.focal_gamma))
+    cells = scored.groupBy("label", labels.predicted_label()).agg(F.count("*"), loss)
+    tally = np.zeros((len(LABELS), len(LABELS) + 1))
+    for label, prediction, n, total in cells.collect():
+        tally[label, [prediction, -1]] += n, total
+    return tally
+
+
+def _scores(tally: np.ndarray, prefix: str = "") -> dict[str, float]:
+    """Mean loss, accuracy and F1, or nothing if no example was counted."""
+    counts, losses = tally[:, :-1], tally[:, -1]
+    if not counts.any():
+        return {}
+    support, mentions = counts.sum(axis=1), counts.sum(axis=0) + counts.sum(axis=1)
+    f1 = 2 * counts.diagonal()[mentions > 0] / mentions[mentions > 0]
+    figures = {
+        "loss": round(losses.sum() / counts.sum(), 10),
+        "accuracy": counts.trace() / counts.sum(),
+        "f1": f1.mean(),
+        "f1_weighted": np.average(f1, weights=support[mentions > 0]),
+    }
+    return {prefix + name: float(value) for name, value in figures.items()}
 
 
 def epochs_since_best(history: Sequence[dict], rule: StoppingRule) -> int:
@@ -131,18 +154,17 @@ def _run_epochs(
     checkpoints: Workspace | None,
 ) -> TextClassifier:
     spark, rule, optimiser = shards.sparkSession, settings.stopping, settings.optimiser
-    row_loss = labels.focal_loss(labels.cross_entropy(), optimiser.focal_alpha, optimiser.focal_gamma)
-    loss = F.sum(row_loss)
-    training = shards.where("split = 'train'").drop("split")
+    training, validation = shards.where("split = 'train'"), shards.where("split = 'validation'")
     best, shared = model, model.broadcast(spark)
     for epoch in range(len(model.history) + 1, settings.max_epochs + 1):
         if epochs_since_best(model.history, rule) >= rule.patience:
             break
-        features, state = _learn_epoch(training, shared, class_weights, settings, epoch)
+        features, state, tally = _learn_epoch(training, shared, class_weights, settings, epoch)
         model = replace(model, features=features, state=state)
         shared.destroy()
         shared = model.broadcast(spark)
-        scores = {"epoch": epoch, **_epoch_scores(shards, shared, loss)}
+        held_out = _validation_tally(validation, shared, optimiser)
+        scores = {"epoch": epoch, **_scores(tally), **_scores(held_out, "val_")}
         model = replace(model, history=(*model.history, scores))
         log.info("Trained %s", scores)
         if checkpoints:
@@ -157,31 +179,29 @@ def train(
     examples: DataFrame,
     text: Column,
     ids: Sequence[str],
+    counts: Mapping[int, int],
     settings: TrainingSettings,
     checkpoints: Workspace | None = None,
 ) -> TextClassifier:
     """Learn ``label`` from the rows whose ``split`` is train, stopping early on validation.
 
-    With ``checkpoints``, epochs are saved to two slots in turn, and a run on the same examples
-    and settings resumes from the newest.
+    ``counts`` are the training rows per label, as the split gave them. With ``checkpoints``, epochs
+    are saved to two slots in turn, and a run on the same examples and settings resumes from the newest.
     """
     if checkpoints and settings.keep_best:
         raise ValueError("Two checkpoints cannot be relied on to hold the best epoch")
-    counts = dict(examples.where("split = 'train'").groupBy("label").count().collect())
-    weights = balanced_weights(counts) if settings.weight_classes else {}
+    weights = balanced_weights({label: n for label, n in counts.items() if n}) if settings.weight_classes else {}
     class_weights = np.array([weights.get(label, 1.0) for label in LABELS])
 
-    n_shards = _shard_count(sum(counts.values()))
     lot = draw(settings.seed, "shard", *ids)
     encoded = examples.where("split IN ('train', 'validation')").select(
-        F.pmod(lot, F.lit(n_shards)).cast("int").alias("shard"),
+        F.pmod(lot, F.lit(settings.shards)).cast("int").alias("shard"),
         lot.alias("lot"),
         "label",
         "split",
         settings.encoding.bag(text).alias("bag"),
     )
-    n_tasks = min(n_shards, 4 * task_count(examples.sparkSession))
-    with cached(encoded.repartitionById(n_tasks, "shard")) as shards:
+    with cached(encoded.repartitionById(settings.shards, "shard")) as shards:
         model = TextClassifier(settings.encoding)
         if checkpoints:
             blank = replace(model, fingerprint=_fingerprint(shards, settings))

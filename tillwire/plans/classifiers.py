@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,18 @@ from tillwire.kernels.softmax import Optimiser
 from tillwire.operators import epochs, evaluation, examples, ranking, sampling, sentiment, training
 from tillwire.operators.augmentation import EXAMPLE_ID, GROWTH_FACTOR
 from tillwire.operators.classifier import TextClassifier, TextEncoding
-from tillwire.operators.examples import Augmentation
+from tillwire.operators.examples import VALIDATION_SHARE, Augmentation
+from tillwire.operators.sampling import Parts
 from tillwire.operators.training import TrainingSettings
 from tillwire.plans.deliveries import ingest_news_files
-from tillwire.sources.tables import Inputs, read_table, read_texts, spread
+from tillwire.sources.storage import is_file
+from tillwire.sources.tables import Inputs, read_table, read_texts, spread, table_version
 from tillwire.sources.workspace import Workspace
 
 MODEL = "model.parquet"
 
 WHOLE_TEXT = TrainingSettings()
+SHARDS = WHOLE_TEXT.shards
 WEIGHTED = TrainingSettings(TextEncoding(max_tokens=64))
 FOCAL = TrainingSettings(
     TextEncoding(max_tokens=128),
@@ -36,6 +40,14 @@ def _saved_model(out: Workspace) -> TextClassifier | None:
     return TextClassifier.load(out.spark, out.path(MODEL))
 
 
+def load_classifier(session: SparkSession, model_path: str) -> TextClassifier:
+    """The classifier in a model file, or in the folder of the job that trained it."""
+    path = str(model_path) if is_file(session, str(model_path)) else f"{model_path}/{MODEL}"
+    if model := TextClassifier.load(session, path):
+        return model
+    raise FileNotFoundError(f"{model_path} holds no completely saved classifier")
+
+
 def _save_and_reload(model: TextClassifier, out: Workspace) -> TextClassifier:
     """Jobs predict with the stored model, so their results are those that a later job will get."""
     model.save(out.spark, out.path(MODEL), overwrite=True)
@@ -49,13 +61,21 @@ def _report(predicted: DataFrame, out: Workspace, name: str) -> DataFrame:
     return out.write_json(name, evaluation.report_documents(evaluation.confusion(predicted, []), []))
 
 
-def _cleaned_examples(spark: SparkSession, data: Inputs, seed: int) -> DataFrame:
-    rows, _ = examples.cleaned_examples(read_texts(spark, data, "cleaned_news"), seed=seed)
-    return rows.withColumn("label", label_of("sentiment", CLEANED_SENTIMENTS))
+def _cleaned_examples(spark: SparkSession, data: Inputs, origin: dict) -> Parts:
+    cleaned = read_texts(spark, data, "cleaned_news")
+    rows, sizes = examples.cleaned_examples(cleaned, origin["validation_share"], origin["seed"])
+    by_label = {part: dict(enumerate(map(counts.get, CLEANED_SENTIMENTS))) for part, counts in sizes.items()}
+    return Parts(rows.withColumn("label", label_of("sentiment", CLEANED_SENTIMENTS)), by_label)
+
 
+def _origin(table: str, seed: int, validation_share: float = VALIDATION_SHARE) -> dict:
+    return {"table": table, "seed": seed, "validation_share": validation_share}
 
-def _train_on_text(rows: DataFrame, settings: TrainingSettings, out: Workspace) -> TextClassifier:
-    return _save_and_reload(training.train(rows, F.col("text"), ["article_id"], settings), out)
+
+def _train_on_text(parts: Parts, settings: TrainingSettings, out: Workspace, origin: dict) -> TextClassifier:
+    seeded = replace(settings, seed=origin["seed"])
+    model = training.train(parts.rows, F.col("text"), ["article_id"], parts.sizes["train"], seeded)
+    return _save_and_reload(replace(model, origin=origin), out)
 
 
 def train_weighted_classifier(
@@ -64,32 +84,47 @@ def train_weighted_classifier(
     output_dir: str | None = None,
     *,
     max_epochs: int = WEIGHTED.max_epochs,
+    validation_share: float = VALIDATION_SHARE,
+    shards: int = SHARDS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train a class-weighted classifier on cleaned articles, stopping early on validation loss.
 
-    Saves the best epoch as ``model.parquet`` and reports ``history.json``. Returns every article's split
-    and the scores that the reloaded model gives it.
+    ``shards`` tasks learn side by side. Saves the best epoch, with how its examples were split, as
+    ``model.parquet`` and reports ``history.json``. Returns every article's split and the scores that
+    the reloaded model gives it.
     """
     out = Workspace(spark, output_dir, "train_weighted_classifier")
-    rows = _cleaned_examples(spark, data, seed)
-    model = _train_on_text(rows, replace(WEIGHTED, max_epochs=max_epochs, seed=seed), out)
-    scored = model.predict(rows, F.col("text"))
+    origin = _origin("cleaned_news", seed, validation_share)
+    parts = _cleaned_examples(spark, data, origin)
+    model = _train_on_text(parts, replace(WEIGHTED, max_epochs=max_epochs, shards=shards), out, origin)
+    scored = model.predict(parts.rows, F.col("text"))
     return scored.select("article_id", "label", "split", "logits", "prediction")
 
 
 def evaluate_saved_classifier(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    *,
+    model_path: str = "",
+    shards: int = SHARDS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Give the confusion matrix of the class-weighted classifier on its validation rows.
 
-    Uses the ``model.parquet`` that ``train_weighted_classifier`` left in the folder, or trains one. The
-    split is rebuilt from the seed. Writes ``confusion`` and ``validation_report`` (JSON).
+    Uses the model that ``train_weighted_classifier`` left at ``model_path`` or in this folder, and
+    rebuilds the split from the seed saved with it. Only without either is one trained, with ``seed``.
+    Writes ``confusion`` and ``validation_report`` (JSON).
     """
     out = Workspace(spark, output_dir, "evaluate_saved_classifier")
-    rows = _cleaned_examples(spark, data, seed)
-    model = _saved_model(out) or _train_on_text(rows, replace(WEIGHTED, seed=seed), out)
-    predicted = model.predict(rows.where("split = 'validation'"), F.col("text"))
+    model = load_classifier(spark, model_path) if model_path else _saved_model(out)
+    origin = model.origin if model else _origin("cleaned_news", seed)
+    if origin.get("table") != "cleaned_news":
+        raise ValueError("The model was not trained on cleaned_news, so it has no validation rows there")
+    parts = _cleaned_examples(spark, data, origin)
+    model = model or _train_on_text(parts, replace(WEIGHTED, shards=shards), out, origin)
+    predicted = model.predict(parts.rows.where("split = 'validation'"), F.col("text"))
     matrix = out.write_json("confusion", evaluation.confusion(predicted, []))
     out.write_json("validation_report", evaluation.report_documents(matrix, []))
     return evaluation.confusion_cells(matrix, []).select(
@@ -100,10 +135,10 @@ def evaluate_saved_classifier(
     )
 
 
-def _augmented_rows(spark: SparkSession, data: Inputs, plan: Augmentation, out: Workspace) -> DataFrame:
+def _augmented_examples(spark: SparkSession, data: Inputs, plan: Augmentation, out: Workspace) -> Parts:
     parts, before = examples.augmented_examples(read_texts(spark, data, "labelled_news"), plan)
     out.report("examples", {"before": before, "splits": parts.sizes})
-    return parts.rows
+    return parts
 
 
 def train_augmented_classifier(
@@ -118,6 +153,7 @@ def train_augmented_classifier(
     learning_rate: float = FOCAL.optimiser.learning_rate,
     factor: int = GROWTH_FACTOR,
     train_only: bool = False,
+    shards: int = SHARDS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train on augmented examples with focal loss, and keep the most accurate epoch.
@@ -127,17 +163,19 @@ def train_augmented_classifier(
     prediction.
     """
     out = Workspace(spark, output_dir, "train_augmented_classifier")
-    rows = _augmented_rows(spark, data, Augmentation(factor, train_only=train_only, seed=seed), out)
+    plan = Augmentation(factor, train_only=train_only, seed=seed)
+    rows, sizes = _augmented_examples(spark, data, plan, out)
     settings = replace(
         FOCAL,
         encoding=TextEncoding(max_tokens),
         optimiser=replace(FOCAL.optimiser, batch_size=batch_size, learning_rate=learning_rate),
+        shards=shards,
         max_epochs=max_epochs,
         stopping=FOCAL.stopping._replace(patience=patience),
         seed=seed,
     )
     text = F.col("training_text")
-    model = _save_and_reload(training.train(rows, text, EXAMPLE_ID, settings), out)
+    model = _save_and_reload(training.train(rows, text, EXAMPLE_ID, sizes["train"], settings), out)
     _report(model.predict(rows.where("split = 'test'"), text), out, "test_report")
     predicted = model.predict(rows, text)
     return predicted.selectExpr("article_id", "copy > 0 AS augmented", "label", "split", "prediction")
@@ -161,6 +199,7 @@ def train_with_checkpoints(
     output_dir: str | None = None,
     *,
     max_epochs: int = FOCAL.max_epochs,
+    shards: int = SHARDS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train on augmented examples with a checkpoint per epoch, stopping early on macro F1.
@@ -169,35 +208,37 @@ def train_with_checkpoints(
     as ``model.parquet`` and writes ``test_report`` (JSON). Returns the validation scores of each epoch.
     """
     out = Workspace(spark, output_dir, "train_with_checkpoints")
-    rows = _augmented_rows(spark, data, Augmentation(seed=seed), out)
+    rows, sizes = _augmented_examples(spark, data, Augmentation(seed=seed), out)
     settings = replace(
-        FOCAL, max_epochs=max_epochs, stopping=epochs.HIGHEST_F1, keep_best=False, seed=seed
+        FOCAL, shards=shards, max_epochs=max_epochs, stopping=epochs.HIGHEST_F1, keep_best=False, seed=seed
     )
     text = F.col("training_text")
-    model = _save_and_reload(training.train(rows, text, EXAMPLE_ID, settings, checkpoints=out), out)
+    model = _save_and_reload(training.train(rows, text, EXAMPLE_ID, sizes["train"], settings, out), out)
     _report(model.predict(rows.where("split = 'test'"), text), out, "test_report")
     metrics = ("val_loss", "val_accuracy", "val_f1", "val_f1_weighted")
     return _history_rows(spark, model.history, metrics, max_epochs)
 
 
-def _article_examples(labelled: DataFrame, seed: int) -> DataFrame:
+def _article_examples(labelled: DataFrame, seed: int) -> Parts:
     """Whole articles with a known sentiment, split into train and validation."""
     texts = labelled.select(
         "article_id",
         joined_text(ARTICLE_FIELDS).alias("text"),
         label_of("stock_sentiment").alias("label"),
     )
-    return sampling.stratified_split(
-        texts, "label", LABELS, ["article_id"], examples.VALIDATION_SHARE, seed=seed
-    ).rows
+    return sampling.stratified_split(texts, "label", LABELS, ["article_id"], VALIDATION_SHARE, seed=seed)
 
 
-def article_classifier(out: Workspace, data: Inputs, seed: int, reuse: bool) -> TextClassifier:
-    """A classifier of whole articles, saved as ``model.parquet``; with ``reuse``, an earlier one will do."""
+def article_classifier(
+    out: Workspace, data: Inputs, model_path: str, reuse: bool, shards: int, seed: int
+) -> TextClassifier:
+    """The classifier at ``model_path``; else, with ``reuse``, this folder's; else a newly trained one."""
+    if model_path:
+        return load_classifier(out.spark, model_path)
     if reuse and (saved := _saved_model(out)):
         return saved
-    rows = _article_examples(read_texts(out.spark, data, "labelled_news"), seed)
-    return _train_on_text(rows, replace(WHOLE_TEXT, seed=seed), out)
+    parts = _article_examples(read_texts(out.spark, data, "labelled_news"), seed)
+    return _train_on_text(parts, replace(WHOLE_TEXT, shards=shards), out, _origin("labelled_news", seed))
 
 
 def classify_articles(model: TextClassifier, articles: DataFrame) -> DataFrame:
@@ -210,18 +251,66 @@ def classify_new_articles(
     data: Inputs,
     output_dir: str | None = None,
     *,
+    model_path: str = "",
     reuse_model: bool = False,
+    shards: int = SHARDS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train a classifier on the labelled articles and score all unlabelled news with it.
 
-    Saves ``model.parquet`` and writes ``scored`` (Parquet).
+    Saves ``model.parquet`` and writes ``scored`` (Parquet). With ``model_path``, nothing is trained.
     """
     out = Workspace(spark, output_dir, "classify_new_articles")
-    model = article_classifier(out, data, seed, reuse_model)
+    model = article_classifier(out, data, model_path, reuse_model, shards, seed)
     return out.write_table("scored", classify_articles(model, read_texts(spark, data, "news_articles")))
 
 
+def score_articles(out: Workspace, data: Inputs, table: str, model_path: str) -> DataFrame:
+    """Score one table of articles with the classifier at ``model_path``, which is only read.
+
+    Writes ``scored`` (Parquet). Where the table has checked labels, they are returned as
+    ``reviewed``, and ``confusion`` and ``report`` (JSON) tell how well the model agrees with them.
+    """
+    model = load_classifier(out.spark, model_path)
+    articles = read_texts(out.spark, data, table)
+    is_reviewed = "stock_sentiment" in articles.columns
+    reviewed = sentiment_of(label_of("stock_sentiment")) if is_reviewed else F.lit(None).cast("string")
+    classified = model.classify(articles, joined_text(ARTICLE_FIELDS)).withColumn("reviewed", reviewed)
+    scored = out.write_table("scored", classified["article_id", "reviewed", "probabilities", "predicted_sentiment"])
+    if is_reviewed:
+        pairs = scored.select(label_of("reviewed"), label_of("predicted_sentiment")).toDF("label", "prediction")
+        matrix = out.write_json("confusion", evaluation.confusion(pairs.dropna(), []))
+        out.write_json("report", evaluation.report_documents(matrix, []))
+    return scored.select(F.lit(table).alias("source"), "*")
+
+
+def serve_classifier_from_path(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    *,
+    model_path: str = "",
+    table: str = "",
+    shards: int = SHARDS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Evaluate one saved classifier on the labelled news, and score the unlabelled news with it.
+
+    Without ``model_path``, the first run trains one on whole cleaned articles and saves it as
+    ``model.parquet``. Each table, or only the named ``table``, is scored in its own run into a
+    folder of its name; see ``score_articles``.
+    """
+    out = Workspace(spark, output_dir, "serve_classifier_from_path")
+    if not model_path and not _saved_model(out):
+        origin = _origin("cleaned_news", seed)
+        _train_on_text(_cleaned_examples(spark, data, origin), replace(WHOLE_TEXT, shards=shards), out, origin)
+    runs = (
+        score_articles(Workspace(spark, out.path(name), "score_articles"), data, name, model_path or out.root)
+        for name in ([table] if table else ["labelled_news", "news_articles"])
+    )
+    return reduce(DataFrame.union, runs)
+
+
 def _with_fewer_neutral(labelled: DataFrame, seed: int) -> DataFrame:
     """Draw Neutral down to the size of the larger other class."""
     counts = dict(labelled.groupBy("stock_sentiment").count().collect())
@@ -232,15 +321,16 @@ def _with_fewer_neutral(labelled: DataFrame, seed: int) -> DataFrame:
 
 
 def raw_news_to_classifier(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, *, seed: int = SEED
+    spark: SparkSession, data: Inputs, output_dir: str | None = None, *, shards: int = SHARDS, seed: int = SEED
 ) -> DataFrame:
     """Go from news deliveries to an evaluated classifier: load, label by rule, balance and train.
 
-    Each step hands over through the folder (``numbered``, ``labelled``, ``examples``, ``model.parquet``),
-    and a run on the same folder skips the steps that are complete. Writes ``validation_report``
-    (JSON) and returns its rows, which tell how well the model has learned the rules.
+    Each step hands over through the folder (``numbered``, ``labelled``, ``balanced``, ``model.parquet``).
+    A run on the same folder redoes only the steps whose input files or settings have changed. Writes
+    ``validation_report`` (JSON) and returns its rows, which tell how well the model has learned the rules.
     """
     out = Workspace(spark, output_dir, "raw_news_to_classifier")
+    files, terms = (table_version(spark, data, name) for name in ("news_files", "sentiment_terms"))
 
     def load() -> DataFrame:
         records = ingest_news_files(spark, data, out.root).where("status = 'ok'").drop("status")
@@ -249,12 +339,15 @@ def raw_news_to_classifier(
 
     def label() -> DataFrame:
         lexicon = sentiment.Lexicon.from_table(read_table(spark, data, "sentiment_terms"))
-        return sentiment.with_labels(spread(out.table_once("numbered", load)), lexicon)
+        return sentiment.with_labels(spread(out.table_once("numbered", [files], load)), lexicon)
 
-    def balance_and_split() -> DataFrame:
-        return _article_examples(_with_fewer_neutral(out.table_once("labelled", label), seed), seed)
+    def balance() -> DataFrame:
+        return _with_fewer_neutral(out.table_once("labelled", [files, terms], label), seed)
 
-    rows = out.table_once("examples", balance_and_split)
-    model = _saved_model(out) or _train_on_text(rows, replace(WHOLE_TEXT, seed=seed), out)
-    predicted = model.predict(rows.where("split = 'validation'"), F.col("text"))
+    parts = _article_examples(out.table_once("balanced", [files, terms, seed], balance), seed)
+    origin = {**_origin("news_files", seed), "versions": [files, terms], "shards": shards}
+    model = _saved_model(out)
+    if not model or model.origin != origin:
+        model = _train_on_text(parts, replace(WHOLE_TEXT, shards=shards), out, origin)
+    predicted = model.predict(parts.rows.where("split = 'validation'"), F.col("text"))
     return evaluation.report_rows(_report(predicted, out, "validation_report"), [])

@@ -9,7 +9,7 @@ from tillwire.functions.dates import parse_date, quarter_number
 from tillwire.functions.draws import SEED
 from tillwire.functions.labels import CLEANED_SENTIMENTS, label_of
 from tillwire.operators import sentiment
-from tillwire.plans.classifiers import article_classifier, classify_articles
+from tillwire.plans.classifiers import SHARDS, article_classifier, classify_articles
 from tillwire.sources.tables import Inputs, read_stream, read_table
 from tillwire.sources.workspace import Workspace
 from tillwire.streaming.sinks import append_into, upsert_into
@@ -57,13 +57,15 @@ def stream_classify_articles(
     output_dir: str | None = None,
     *,
     files_per_batch: int = 0,
+    model_path: str = "",
+    shards: int = SHARDS,
     seed: int = SEED,
 ) -> DataFrame:
     """Score articles as they arrive, and append them to ``scored``.
 
-    The first run trains and saves ``model.parquet``; later runs load it.
+    Without ``model_path``, the first run trains and saves ``model.parquet``; later runs load it.
     """
     out = Workspace(spark, output_dir, "stream_classify_articles")
-    model = article_classifier(out, data, seed, reuse=True)
+    model = article_classifier(out, data, model_path, reuse=True, shards=shards, seed=seed)
     articles = read_stream(spark, data, "news_articles", files_per_batch)
     return append_into(articles, out, "scored", partial(classify_articles, model))
