@@ -3,13 +3,16 @@
 import csv
 import io
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     csv_records,
     day,
@@ -20,7 +23,7 @@ from tests.support import (
     write_tables,
 )
 from tillwire import cli
-from tillwire.plans import deliveries, deliveries_sql, labelling, runs, weekly, weekly_sql
+from tillwire.plans import deliveries, deliveries_sql, examples, labelling, runs, weekly, weekly_sql
 from tillwire.sources import keyed_table, storage
 from tillwire.sources.keyed_table import KeyedTable
 from tillwire.sources.tables import read_table, table_path
@@ -49,13 +52,15 @@ def test_deliveries_are_parsed_as_the_csv_module_wrote_them(spark, tmp_path):
 
 
 def test_exported_values_survive_in_spark_and_in_another_reader(spark, tmp_path):
-    articles = numbered(hostile_records(500))
+    articles = numbered([*hostile_records(500), ["NA", "null", "N/A", "NaN", ""]])
     data, out = write_tables(tmp_path / "data", labelled_news=articles), tmp_path / "out"
     deliveries.export_news_csv(spark, data, out)
     again = deliveries.export_news_csv(spark, data, out)
     assert sorted(again.collect()) == [(*(value or None for value in row), None) for row in articles]
-    written = [list(record.values()) for record in csv_records(out / "labelled_news")]
+    written = [list(record.values()) for record in csv_records(out / "labelled_news.csv")]
     assert sorted((int(key), *fields) for key, *fields, _ in written) == articles
+    handed_over = examples.training_texts(spark, {"labelled_news": out / "labelled_news.csv"})
+    assert sorted(handed_over.collect()) == sorted(examples.training_texts(spark, data).collect())
 
 
 def test_ingesting_again_adds_only_new_records(spark, awkward, tmp_path):
@@ -95,6 +100,38 @@ def test_a_later_merge_picks_up_new_history_rows(spark, tmp_path):
         assert sorted(row.id for row in merged.collect()) == list(range(n))
 
 
+def history_delivery(*ids: int) -> list[tuple]:
+    records = "".join(f"{key},,,NEW,,\n" for key in ids)
+    return [(1, "late.csv", "history", f"id,date,store_nbr,family,sales,onpromotion\n{records}")]
+
+
+def test_a_merge_follows_a_rewritten_history(spark, tmp_path):
+    def actions(*ids: int) -> dict:
+        data = write_tables(tmp_path / "in", sales_history=[(key,) for key in ids], sales_files=history_delivery(9))
+        return dict(deliveries.merge_sales_files(spark, data, tmp_path / "out")["id", "action"].collect())
+
+    assert actions(1, 2, 2) == {1: "kept", 2: "kept", 9: "inserted"}
+    assert actions(1, 3, 3) == {1: "kept", 3: "kept", 9: "inserted"}
+    assert actions(9, 5_000_000) == {9: "updated", 5_000_000: "kept"}
+    assert actions() == {9: "inserted"}
+
+
+def test_a_merge_reads_only_new_history_files_and_rewrites_only_their_ids(spark, tmp_path):
+    history, out = tmp_path / "sales history", tmp_path / "out"
+    history.mkdir()
+    files = table_path(write_tables(tmp_path / "in", sales_files=history_delivery(9)), "sales_files")
+
+    def merge_after(name: str, *ids: int) -> list:
+        pq.write_table(arrow_table("sales_history", [(key,) for key in ids]), history / name)
+        merged = deliveries.merge_sales_files(spark, {"sales_history": history, "sales_files": files}, out)
+        return sorted(merged["id", "family", "action"].collect())
+
+    assert merge_after("first.parquet", 5_000_000) == [(9, "NEW", "inserted"), (5_000_000, None, "kept")]
+    far_away = sorted((out / "history" / "part=5").iterdir())
+    assert merge_after("second [2] 100%.parquet", 8, 9)[:2] == [(8, None, "kept"), (9, "NEW", "updated")]
+    assert sorted((out / "history" / "part=5").iterdir()) == far_away
+
+
 def test_an_upsert_stopped_while_replacing_partitions_loses_nothing(spark, tmp_path, monkeypatch):
     rows = spark.range(30).selectExpr("id", "'old' AS value")
     table = KeyedTable(spark, str(tmp_path / "table"), rows.schema, ["id"], F.expr("id div 10"))
@@ -168,8 +205,9 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in stored
 
 
-def test_a_cluster_needs_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_needs_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -203,6 +241,12 @@ def test_command_line_runs_a_job_on_csv(spark, tmp_path, capsys):
     assert "enough_history" in capsys.readouterr().out
 
 
+def test_command_line_shows_the_first_rows_in_order(spark, tmp_path, capsys):
+    data = write_tables(tmp_path, sales_history=numbered((day(t), 1, f"F{t}", float(t % 5)) for t in range(9)))
+    cli.main(["family_daily_totals", f"--data={data}", "--show=3", "--order-by", "sales:desc", "family"])
+    assert re.findall(r"F\d", capsys.readouterr().out) == ["F4", "F3", "F8"]
+
+
 @pytest.mark.parametrize("command", [[], *([name] for name in cli.JOBS)], ids=" ".join)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -1,6 +1,8 @@
 import json
 import math
+from calendar import monthrange
 from collections import defaultdict
+from datetime import timedelta
 from statistics import mean, median
 
 import numpy as np
@@ -91,7 +93,11 @@ def test_forecast_files_are_ordered_and_name_the_skipped(spark, awkward, tmp_pat
         "WEEKLY": "no_horizon",
     }
     assert list(csv_records(tmp_path / "metrics")[0]) == ["family", "RMSE", "MAE", "R2", "MAPE"]
-    assert "PANTRY STAPLES" in {row["family"] for row in csv_records(tmp_path / "stationarity")}
+    tests = {row["family"]: row for row in csv_records(tmp_path / "stationarity")}
+    assert {(family,) for family in tests} == {*modellable(awkward, FAMILY), ("BAD TRAINING",)}
+    assert all(bool(row["statistic"]) != bool(row["message"]) for row in tests.values())
+    notes = [row["note"] for row in csv_records(tmp_path / "fallbacks") if row["family"] == "ONE TRAINING DAY"]
+    assert len(notes) == 3
 
 
 def test_held_out_values_other_series_and_row_order_change_nothing(spark, tmp_path, conf):
@@ -214,6 +220,9 @@ def test_one_family_gets_its_own_files(spark, sample, tmp_path):
     assert float(csv_records(tmp_path / "performance_PANTRY_STAPLES")[0]["RMSE"]) > 0
     assert "p_value" in json.loads((tmp_path / "stationarity_PANTRY_STAPLES.json").read_text())
     assert "sq" in json.loads((tmp_path / "orders_PANTRY_STAPLES.json").read_text())
+    (effect,) = (row for row in csv_records(tmp_path / "coefficients_PANTRY_STAPLES") if row["term"] == "beta")
+    assert float(effect["coefficient"]) == spark.read.parquet(str(tmp_path / "model_PANTRY_STAPLES")).first().beta
+    assert float(effect["std_error"]) > 0
 
 
 @pytest.mark.parametrize(
@@ -242,3 +251,85 @@ def test_family_report_relates_the_error_to_mean_sales(spark, sample, tmp_path):
     chart = spark.read.parquet(str(tmp_path / "chart_PANTRY_STAPLES"))
     recent = sum(date.year >= 2017 for date, *_ in train + held_out)
     assert dict(chart.groupBy("kind").count().collect()) == {"history": recent, "forecast": 14}
+
+
+@pytest.mark.parametrize(("promotions", "falls_back"), [(3000, False), (10**9, True)])
+def test_a_huge_forecast_is_kept_and_an_overflow_falls_back(spark, tmp_path, promotions, falls_back):
+    history = weekly_shop()[0]["sales_history"]
+    history[-1] = (*history[-1][:5], promotions)
+    data = write_tables(tmp_path / "in", sales_history=history)
+    (row,) = forecasting.backtest_all_families(spark, data, tmp_path / "out").collect()
+    assert np.isfinite([*row.predicted, *row[4:]]).all()
+    assert row.predicted == [history[-15][4]] * 14 if falls_back else row.predicted[-1] > 1e120
+    assert len(csv_records(tmp_path / "out" / "fallbacks")) == falls_back
+
+
+def test_the_search_keeps_to_the_given_limits_and_season(spark, small_sample, tmp_path):
+    forecasting.forecast_store_families(spark, small_sample, tmp_path, max_orders=(1, 0, 0, 1), period=5)
+    models = spark.read.parquet(str(tmp_path / "models"))
+    assert models.groupBy().max("p", "q", "sp", "sq", "period").first() == (1, 0, 0, 1, 5)
+
+
+def test_a_refit_is_scored_by_the_first_model_and_forecasts_by_the_second(spark, tables, tmp_path):
+    rows = forecasting.forecast_all_families_refit(spark, tables, tmp_path, preview=3).collect()
+    usable = modellable(tables, FAMILY, min_days=15, holdout=0)
+    of_all_days = forecasting.forecast_all_families(spark, tables, holdout=0).collect()
+    assert_same_rows([(*r[:4], r.predicted_sales) for r in rows], [r for r in of_all_days if (r.family,) in usable])
+    scored = dict(forecasting.backtest_all_families(spark, tables)["family", "predicted"].collect())
+    for row in rows:
+        assert (row.fit_end, row.holdout_predicted) == (usable[row.family,][0][-1][0], scored[row.family])
+
+    betas = dict(spark.read.parquet(str(tmp_path / "refitted_models")).where("beta != 0")["family", "beta"].collect())
+    listed = (row for row in csv_records(tmp_path / "coefficients") if row["term"] == "beta")
+    assert betas.items() <= {row["family"]: float(row["coefficient"]) for row in listed}.items()
+    shown = [row["id"] for row in json.loads((tmp_path / "preview.json").read_text())]
+    assert shown == [int(row["id"]) for row in csv_records(tmp_path / "forecasts")[:3]]
+
+
+def by_period(days: list[tuple], freq: str) -> dict:
+    periods = defaultdict(list)
+    for date, *values in days:
+        periods[date - timedelta(date.weekday()) if freq == "W" else date.replace(day=1)].append(values)
+    return periods
+
+
+def test_weeks_and_months_are_forecast_whole(spark, tables, tmp_path):
+    rows = forecasting.forecast_by_period(spark, tables, tmp_path).collect()
+    history, expected, plausible = daily_series(tables, "sales_history", FAMILY), [], defaultdict(list)
+    for (family,), planned in daily_series(tables, "sales_horizon", FAMILY).items():
+        for freq in "WM":
+            future, past = by_period(planned, freq), by_period(history.get((family,), []), freq)
+            totals = [round(sum(sales for sales, _ in days), 9) for start, days in past.items() if start < min(future)]
+            if not (train := [total for total in totals if total]) or min(train) <= -1:
+                continue
+            for step, (start, days) in enumerate(future.items(), 1):
+                n_days = 7 if freq == "W" else monthrange(start.year, start.month)[1]
+                expected.append((freq, family, start, step, len(train), float(n_days * mean(x for _, x in days))))
+            if len(train) >= 8:
+                level = mean(row.predicted_sales for row in rows if row[:2] == (freq, family))
+                plausible[freq].append(0.5 < level / mean(train[-4:]) < 2)
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert all(math.isfinite(row.predicted_sales) for row in rows)
+    assert all(mean(each) >= 0.85 for each in plausible.values() if len(each) >= 20)
+    order = [(row["freq"], row["family"], row["period_start"]) for row in csv_records(tmp_path / "forecasts")]
+    assert order == sorted(order)
+
+
+def test_deliveries_refit_only_the_families_whose_history_they_change(spark, tmp_path):
+    history = numbered((day(t), 1, family, 5.0, 0) for family in ("TEA", "JAM") for t in range(30))
+    horizon = numbered((day(30), 1, family, 0) for family in ("TEA", "JAM"))
+    data, out = write_tables(tmp_path / "in", sales_history=history, sales_horizon=horizon), tmp_path / "out"
+
+    def run(*files: tuple) -> tuple[dict, dict]:
+        write_tables(tmp_path / "in", sales_files=numbered(("late.csv", *file) for file in files))
+        forecasts = forecasting.sales_files_to_forecasts(spark, data, out)
+        fits = spark.read.parquet(str(out / "model_cache")).groupBy("family").count()
+        return dict(forecasts["id", "predicted_sales"].collect()), dict(fits.collect())
+
+    assert run() == ({1: 5.0, 2: 5.0}, {"TEA": 2, "JAM": 2})
+    corrected = "".join(f"{t + 1},{day(t)},1,TEA,8,0\n" for t in range(30))
+    assert run(
+        ("history", f"id,date,store_nbr,family,sales,onpromotion\n{corrected}"),
+        ("horizon", f"id,date,store_nbr,family,onpromotion\n3,{day(31)},1,JAM,0"),
+    ) == ({1: 8.0, 2: 5.0, 3: 5.0}, {"TEA": 4, "JAM": 2})
+    assert len(csv_records(out / "metrics")) == 2

@@ -110,7 +110,8 @@ def test_longer_polynomials_are_returned_as_arrays(spark, awkward):
 
 def test_full_summary_lists_every_coefficient_of_the_chosen_model(spark, tables):
     summary = model_selection.full_model_summary(spark, tables).collect()
-    for model in model_selection.search_model_orders(spark, tables).collect():
+    assert {(row.family,) for row in summary} == set(modellable(tables, FAMILY))
+    for model in model_selection.search_model_orders(spark, tables, min_days=1).collect():
         rows = [row for row in summary if row.family == model.family]
         terms = [row.term for row in rows]
         sizes = [terms.count(term) for term in ("ar", "ma", "sar", "sma", "sigma2")]

@@ -5,10 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import write_tables
+from tests.support import day, numbered, write_tables
 from tillwire.cli import JOBS
+from tillwire.plans import forecasting
 from tillwire.session import task_count
 from tillwire.sources.schemas import TABLES
+from tillwire.sources.tables import read_table
 
 # The most shuffles that each job may need.
 SHUFFLES = {
@@ -58,6 +60,40 @@ def test_each_series_is_fitted_once_where_it_lies(spark, sample, capsys):
     assert "partial_sum" in plan and "IsNotNull(family)" in plan
 
 
+def test_store_and_family_models_share_one_scan_of_each_table(spark, sample, capsys):
+    assert plan_of(JOBS["compare_store_and_family_models"](spark, sample), capsys).count("FileScan") == 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "forecast_all_families",
+        "forecast_all_families_unscaled",
+        "forecast_all_families_refit",
+        "forecast_store_families",
+        "forecast_by_period",
+        "backtest_all_families",
+        "cached_model_leaderboard",
+    ],
+)
+def test_a_forecasting_job_reads_the_history_once(spark, tmp_path, monkeypatch, name):
+    sales = numbered((day(t), 1, "TEA", 5.0, 0) for t in range(40))
+    data, rows_read = write_tables(tmp_path, sales_history=sales, sales_horizon=[]), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_and_count(*arguments):
+        table = read_table(*arguments)
+        return table.mapInArrow(count_rows, table.schema)
+
+    monkeypatch.setattr(forecasting, "read_table", read_and_count)
+    JOBS[name](spark, data).collect()
+    assert rows_read.value == len(sales)
+
+
 def test_a_filter_on_labels_does_not_repeat_the_text_work(spark, sample, capsys):
     confident = JOBS["builtin_rule_labels"](spark, sample).where("confidence_score > 0.5")
     plan = plan_of(confident, capsys)

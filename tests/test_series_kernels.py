@@ -77,9 +77,23 @@ def test_short_and_constant_series_get_a_finite_model(n, noise):
         assert (model["intercept"], model["beta"]) == pytest.approx((3.0, 0.0))
 
 
-def test_orders_that_the_days_cannot_support_are_an_error():
+@pytest.mark.parametrize(("orders", "fewest_days"), [(Orders(2, 2, 1, 1), 15), (Orders(0, 0, 2, 0), 22)])
+def test_orders_are_refused_only_where_the_days_cannot_identify_them(orders, fewest_days):
+    assert fit(*simulate(fewest_days), 0, 1, orders)["notes"] == []
     with pytest.raises(ValueError, match="do not support"):
-        fit(*simulate(20), 0, 1, Orders(2, 2, 1, 1))
+        fit(*simulate(fewest_days - 1), 0, 1, orders)
+
+
+def test_eight_weeks_fit_a_large_model():
+    model = fit(*simulate(56, beta=0.2), 1, 1, Orders(2, 2, 2, 1))
+    assert (len(model["sar"]), model["beta"]) == (2, pytest.approx(0.2, abs=0.05))
+
+
+def test_promotions_count_as_soon_as_a_degree_of_freedom_is_left():
+    x = np.array([0.0, 2.0, 1.0])
+    assert fit(3 + x / 4, x, 0, 0, FULL_SEARCH, search=True)["beta"] == pytest.approx(0.25)
+    too_short = fit(3 + x[:2] / 4, x[:2], 0, 0, FULL_SEARCH, search=True)
+    assert too_short["beta"] == 0 and "no promotion effect" in too_short["notes"][0]
 
 
 @repeatable

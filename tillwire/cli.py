@@ -3,9 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwire.plans import (
     classifiers,
@@ -43,15 +46,23 @@ _MODULES = (
     run_streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions whose first parameters are ``spark`` and ``data``, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
+    }
+
+
+JOBS = jobs_in(*_MODULES)
 
 
 def _settings(job: Callable) -> dict[str, object]:
@@ -60,24 +71,28 @@ def _settings(job: Callable) -> dict[str, object]:
     return {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
 
 
-def _table_and_path(text: str) -> tuple[str, str]:
+def _table_and_path(tables: Collection[str], text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
-    if table not in TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(TABLES)}")
+    if table not in tables or not path:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(tables)}")
     return table, path
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_options(command: argparse.ArgumentParser, job: Callable, tables: Collection[str]) -> None:
     command.add_argument("--data", metavar="FOLDER", help="holds the inputs as TABLE.parquet")
     command.add_argument(
         "--input",
         metavar="TABLE=PATH",
-        type=_table_and_path,
+        type=partial(_table_and_path, tables),
         action="append",
         default=[],
         help="one input's own Parquet or CSV path",
     )
     command.add_argument("--output", metavar="FOLDER", help="default: only show the first rows")
+    command.add_argument("--show", metavar="N", type=int, default=20, help="rows to show; default: 20")
+    command.add_argument(
+        "--order-by", metavar="COLUMN", nargs="+", default=[], help="their order; COLUMN:desc descends"
+    )
     for name, default in _settings(job).items():
         if isinstance(default, bool):
             kind = {"action": argparse.BooleanOptionalAction}
@@ -89,23 +104,23 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(option, default=default, help="default: %(default)s", **kind)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs, tables: Collection[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwire")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
-        _add_options(commands.add_parser(name, help=summary, description=description), job)
+        _add_options(commands.add_parser(name, help=summary, description=description), job, tables)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, tables: Collection[str] = TABLES) -> None:
     """Run one job. One that writes no files of its own has its rows written as ``result``."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs, tables).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillwire").setLevel(logging.INFO)
-    job = JOBS[options.job]
-    data = {name: table_path(options.data, name) for name in TABLES if options.data}
+    job = jobs[options.job]
+    data = {name: table_path(options.data, name) for name in tables if options.data}
     data.update(options.input)
     settings = {name: getattr(options, name) for name in _settings(job)}
 
@@ -116,4 +131,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(spark, data, **settings)
         if options.output:
             result = Workspace(spark, options.output, options.job).write_table("result", result)
-    result.show(truncate=60)
+    order = [F.desc(name.removesuffix(":desc")) if name.endswith(":desc") else name for name in options.order_by]
+    (result.orderBy(*order) if order else result).show(options.show, truncate=60)

@@ -13,6 +13,11 @@ def period_start(date: Column | str, freq: str) -> Column:
     return F.to_date(date) if freq == "D" else F.trunc(date, "week" if freq == "W" else "month")
 
 
+def period_days(date: Column | str, freq: str) -> Column:
+    """How many calendar days the date's period has."""
+    return F.day(F.last_day(date)) if freq == "M" else F.lit(7 if freq == "W" else 1)
+
+
 def period_number(date: Column | str, freq: str) -> Column:
     """Consecutive periods get consecutive numbers."""
     if freq == "M":

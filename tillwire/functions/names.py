@@ -19,7 +19,15 @@ def cache_name(family: Column | str) -> Column:
     return F.upper(F.translate(family, " /,", "__"))
 
 
-def fitting_name(name: Column) -> Column:
-    """The name as any file system takes it: without NUL, and within 255 bytes once escaped."""
-    name = F.translate(name, "\0", "_")
-    return F.when(F.length(F.url_encode(name)) > 240, F.substring(name, 1, 60)).otherwise(name)
+def folder_parts(name: Column) -> Column:
+    """A name without backslashes as nested folder names that any file system takes.
+
+    It is one part unless it would exceed 255 bytes once escaped. NUL is spelt with a backslash.
+    """
+    name = F.replace(name, F.lit("\0"), F.lit("\\0"))
+    pieces = F.regexp_extract_all(name, F.lit("(?s).{1,60}"), 0)
+    return F.when(F.length(F.url_encode(name)) > 240, pieces).otherwise(F.array(name))
+
+
+def from_folder_parts(*parts: str) -> Column:
+    return F.replace(F.concat_ws("", *parts), F.lit("\\0"), F.lit("\0"))

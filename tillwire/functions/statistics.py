@@ -49,11 +49,12 @@ def differences(values: str, lag: int) -> str:
 def seasonal_strength(values: str, phases: str, period: int) -> str:
     """The share of the detrended values' variance that their phases in the season explain.
 
-    The trend is the centred mean of one season, wherever that is complete.
+    The trend is the centred mean of one season, wherever that is complete. The share is null if the
+    phases' means leave no degree of freedom, since they would then explain any values perfectly.
     """
     middle = period // 2
     trend = _sum(f"slice(a, i + 1, {period})") + f" / {period}"
-    return _where(
+    share = _where(
         f"IF(total >= size(z) * {NO_VARIANCE}, seasonal / total, 0D)",
         a=values,
         phase=phases,
@@ -63,6 +64,7 @@ def seasonal_strength(values: str, phases: str, period: int) -> str:
         total=_sum("z", "v * v") + " - level",
         seasonal=_sum("by_phase", f"pow({_sum('v')}, 2) / greatest(size(v), 1)") + " - level",
     )
+    return f"IF(size({values}) - {period - 1} > {period}, {share}, NULL)"
 
 
 def is_level_stationary(values: str) -> str:
@@ -70,9 +72,10 @@ def is_level_stationary(values: str) -> str:
 
     With partial sums S of the centred values, the Bartlett-weighted variance over ``span - 1``
     lags equals ``2 * sum(S[i] * (S[i] - S[i - span])) / (n * span)``, so one pass covers all lags.
+    If the lags span all values, the statistic does not depend on them, and so cannot reject.
     """
     return _where(
-        f"""{_sum("e", "v * v")} / size(e) < {NO_VARIANCE}
+        f"""{_sum("e", "v * v")} / size(e) < {NO_VARIANCE} OR size(e) <= span
             OR span * sums.squares <= {KPSS_CRITICAL_5} * 2 * size(e) * sums.products""",
         a=values,
         mean=_sum("a") + " / size(a)",

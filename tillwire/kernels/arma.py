@@ -135,9 +135,9 @@ class Regression:
         return days @ days.T
 
     def supports(self, orders: Orders) -> bool:
-        """Whether there are enough days to estimate these orders."""
-        reach = max(orders.p + self.period * orders.sp, orders.q + self.period * orders.sq)
-        return not reach or self.n > reach + 4 * (self.n_effects + sum(orders))
+        """Whether every lag links two of the days, and a degree of freedom is left for the errors."""
+        longest_lag = max(orders.p, orders.q, self.period * orders.sp, self.period * orders.sq)
+        return not longest_lag or self.n > max(longest_lag, self.n_effects + sum(orders))
 
     def least_squares(self) -> Fit:
         """The fit without AR or MA terms."""

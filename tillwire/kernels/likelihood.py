@@ -1,14 +1,16 @@
-"""Exact Gaussian likelihood of one series' model, and standard errors of its coefficients."""
-
-import math
-from collections.abc import Callable
+"""Exact Gaussian likelihood of one series' model."""
 
 import numpy as np
 
-from tillwire.kernels.arma import BOUND, Orders, Regression, descend, make_fit, search_orders, unpack
-from tillwire.kernels.series_model import TERMS, coefficients, differenced_regression, divide, lag_polynomials
-
-_STEP = 1e-6
+from tillwire.kernels.arma import Orders, Regression, descend, make_fit, search_orders
+from tillwire.kernels.series_model import (
+    coefficients,
+    differenced_regression,
+    divide,
+    estimates,
+    lag_polynomials,
+    with_derivatives,
+)
 
 
 def _presample_covariance(autoregressive: np.ndarray, moving_average: np.ndarray) -> np.ndarray:
@@ -44,28 +46,10 @@ def whiten(regression: Regression, orders: Orders, params: np.ndarray) -> tuple[
     return residuals - axes @ ((1 - inflation**-0.5) * (residuals @ axes)), np.log(inflation).sum()
 
 
-def _with_derivatives(function: Callable, params: np.ndarray) -> np.ndarray:
-    value = function(params)
-    nudged = (function(params + _STEP * unit) for unit in np.eye(len(params)))
-    return np.vstack([value, *((each - value) / _STEP for each in nudged)])
-
-
-def _estimate(term: str, lag: int, at_bound: bool, value: float, error: float) -> dict:
-    z = value / error if error > 1e-12 else None
-    p_value = None if z is None else math.erfc(abs(z) / math.sqrt(2))
-    return dict(
-        term=term, lag=lag, coefficient=value, std_error=error, z=z, p_value=p_value, at_bound=at_bound
-    )
-
-
 def summarise_model(
     y: np.ndarray, x: np.ndarray, d: int, sd: int, *, limits: Orders, period: int
 ) -> dict:
-    """Choose orders by the stepwise search, then maximise the exact likelihood from its winner.
-
-    Standard errors come from the Gauss-Newton information matrix. They are optimistic for a
-    polynomial that ends ``at_bound``, on the edge of being stationary or invertible.
-    """
+    """Choose orders by the stepwise search, then maximise the exact likelihood from its winner."""
     regression, effect_names = differenced_regression(y, x, d, sd, period)
     chosen, _ = search_orders(regression, limits)
     orders, n, n_effects = chosen.orders, regression.n, regression.n_effects
@@ -75,23 +59,11 @@ def summarise_model(
         return residuals * np.exp(log_determinant / (2 * n))
 
     def gram_at(params: np.ndarray) -> np.ndarray:
-        rows = _with_derivatives(penalised_residuals, params)
+        rows = with_derivatives(penalised_residuals, params)
         return rows @ rows.T
 
-    def reported(params: np.ndarray) -> np.ndarray:
-        return np.concatenate([params[:n_effects], *coefficients(orders, params).values()])
-
     params, gram = descend(gram_at, chosen.params, n_effects, tolerance=1e-7)
     fit = make_fit(orders, params, gram[0, 0], n)
     sigma2 = np.mean(whiten(regression, orders, params)[0] ** 2)
-    (values,), slopes = np.split(_with_derivatives(reported, params), [1])
-    covariance = fit.sigma2 * slopes.T @ np.linalg.pinv(gram[1:, 1:], hermitian=True) @ slopes
-
-    labels = [(name, 0, False) for name in effect_names]
-    for term, stride, block in zip(TERMS, (1, 1, period, period), unpack(orders, params)[1]):
-        at_bound = bool((np.abs(block) >= BOUND).any())
-        labels += [(term, stride * (index + 1), at_bound) for index in range(len(block))]
-    errors = np.sqrt(np.maximum(covariance.diagonal(), 0.0))
-    estimates = [_estimate(*label, *figures) for label, *figures in zip(labels, values, errors)]
-    estimates.append(_estimate("sigma2", 0, False, sigma2, sigma2 * math.sqrt(2 / n)))
-    return {**orders._asdict(), "n_obs": n, "loglik": fit.loglik, "estimates": estimates}
+    table = estimates(regression, fit, gram, effect_names, sigma2)
+    return {**orders._asdict(), "n_obs": n, "loglik": fit.loglik, "estimates": table}

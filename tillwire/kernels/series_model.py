@@ -1,13 +1,23 @@
 """From one series' training days to the row that stands for it in a model table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
 
-from tillwire.kernels.arma import Orders, Regression, durbin_levinson, fit_orders, search_orders, unpack
+from tillwire.kernels.arma import (
+    BOUND,
+    Fit,
+    Orders,
+    Regression,
+    durbin_levinson,
+    fit_orders,
+    search_orders,
+    unpack,
+)
 
-MIN_DAYS_FOR_BETA = 8
+_STEP = 1e-6
 
 # The four lag polynomials in the order of ``Orders``, with the sign of their stored coefficients.
 TERMS = {"ar": 1, "ma": -1, "sar": 1, "sma": -1}
@@ -53,19 +63,41 @@ def coefficients(orders: Orders, params: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
+def _filter(u: np.ndarray, differencing: np.ndarray, autoregressive: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The history without its differences and AR terms, and what each leaves beyond its end."""
+    w, past_levels = np.split(np.convolve(u, differencing), [len(u)])
+    w[: len(differencing) - 1] = 0.0
+    return *np.split(np.convolve(w, autoregressive), [len(u)]), past_levels
+
+
+def one_step_errors(u: np.ndarray, d: int, sd: int, *terms: np.ndarray, period: int) -> dict:
+    """By how much each day of ``u`` differs from what the model made of the days before it."""
+    autoregressive, moving_average = lag_polynomials(*terms, period)
+    return {"shocks": divide(_filter(u, _differencing(d, sd, period), autoregressive)[0], moving_average)}
+
+
+def with_stored_model(step: Callable[..., dict], freq: str, period: int, *model: np.ndarray | int) -> dict:
+    """Check a row of ``u``, ``d``, ``sd`` and terms that anyone may have written, and run a step on it."""
+    u, d, sd, *terms = model
+    if any(part is None for part in model) or not all(np.isfinite(part).all() for part in (u, *terms)):
+        raise ValueError("the model has a missing or non-finite value")
+    if d not in range(3) or sd not in range(3) or period not in range(1, 367):
+        raise ValueError("the model's differences or season are out of range")
+    if freq != "D":
+        raise ValueError("the model's steps are not days")
+    return step(u, d, sd, *terms, period=period)
+
+
 def forecast_state(u: np.ndarray, d: int, sd: int, *terms: np.ndarray, period: int) -> dict:
     """Reduce a history ``u`` and the ar, ma, sar and sma ``terms`` to what forecasts need.
 
     With future shocks at 0, step k is ``carry[k] + sum(feedback[i] * step[k - i])`` over the
     earlier steps. Whatever the past contributes is in ``carry``.
     """
-    n = len(u)
     differencing = _differencing(d, sd, period)
     autoregressive, moving_average = lag_polynomials(*terms, period)
-    w, past_levels = np.split(np.convolve(u, differencing), [n])
-    w[: len(differencing) - 1] = 0.0
-    filtered, past_changes = np.split(np.convolve(w, autoregressive), [n])
-    past_shocks = np.convolve(divide(filtered, moving_average), moving_average)[n:]
+    filtered, past_changes, past_levels = _filter(u, differencing, autoregressive)
+    past_shocks = np.convolve(divide(filtered, moving_average), moving_average)[len(u) :]
     parts = (past_shocks, -past_changes, -np.convolve(np.append(past_levels, 0.0), autoregressive))
     carry = np.zeros(max(map(len, parts)))
     for part in parts:
@@ -78,7 +110,8 @@ def differenced_regression(
 ) -> tuple[Regression, list[str]]:
     """The regression to fit, and the names of those effects that the data can identify.
 
-    Differencing removes an intercept, and promotions that never change have no effect.
+    Differencing removes an intercept. Promotions have no effect to find if they never change, or
+    if it would leave the errors no degree of freedom.
     """
     differencing = _differencing(d, sd, period)
     if len(y) < len(differencing):
@@ -88,11 +121,50 @@ def differenced_regression(
     if intercept and d + sd == 0:
         regressors["intercept"] = np.ones(len(target))
     variation = np.ptp(promotions) if regressors else np.abs(promotions).max()
-    if variation > 1e-9 and len(target) >= MIN_DAYS_FOR_BETA:
+    if variation > 1e-9 and len(target) > len(regressors) + 1:
         regressors["beta"] = promotions
     return Regression(target, list(regressors.values()), period), list(regressors)
 
 
+def with_derivatives(function: Callable, params: np.ndarray) -> np.ndarray:
+    """The function's value in row 0, and its derivative by each parameter below it."""
+    value = function(params)
+    nudged = (function(params + _STEP * unit) for unit in np.eye(len(params)))
+    return np.vstack([value, *((each - value) / _STEP for each in nudged)])
+
+
+def _estimate(term: str, lag: int, at_bound: bool, value: float, error: float) -> dict:
+    z = value / error if error > 1e-12 else None
+    p_value = None if z is None else math.erfc(abs(z) / math.sqrt(2))
+    return dict(
+        term=term, lag=lag, coefficient=value, std_error=error, z=z, p_value=p_value, at_bound=at_bound
+    )
+
+
+def estimates(
+    regression: Regression, fit: Fit, gram: np.ndarray, effect_names: list[str], sigma2: float
+) -> list[dict]:
+    """Every coefficient and the variance, each with its standard error.
+
+    These come from the Gauss-Newton information matrix. They are optimistic for a polynomial that
+    ends ``at_bound``, on the edge of being stationary or invertible.
+    """
+    period = regression.period
+
+    def reported(params: np.ndarray) -> np.ndarray:
+        return np.concatenate([params[: regression.n_effects], *coefficients(fit.orders, params).values()])
+
+    (values,), slopes = np.split(with_derivatives(reported, fit.params), [1])
+    covariance = fit.sigma2 * slopes.T @ np.linalg.pinv(gram[1:, 1:], hermitian=True) @ slopes
+    labels = [(name, 0, False) for name in effect_names]
+    for term, stride, block in zip(TERMS, (1, 1, period, period), unpack(fit.orders, fit.params)[1]):
+        at_bound = bool((np.abs(block) >= BOUND).any())
+        labels += [(term, stride * (index + 1), at_bound) for index in range(len(block))]
+    errors = np.sqrt(np.maximum(covariance.diagonal(), 0.0))
+    table = [_estimate(*label, *figures) for label, *figures in zip(labels, values, errors)]
+    return [*table, _estimate("sigma2", 0, False, sigma2, sigma2 * math.sqrt(2 / regression.n))]
+
+
 def fit_model(
     y: np.ndarray,
     x: np.ndarray,
@@ -103,8 +175,12 @@ def fit_model(
     search: bool,
     period: int,
     intercept: bool,
+    with_estimates: bool = False,
 ) -> dict:
-    """Fit exactly ``orders`` or, with ``search``, the best orders up to them."""
+    """Fit exactly ``orders`` or, with ``search``, the best orders up to them.
+
+    ``notes`` names whatever the series could not identify.
+    """
     regression, effect_names = differenced_regression(y, x, d, sd, period, intercept)
     if search:
         fit, tried = search_orders(regression, orders)
@@ -115,6 +191,12 @@ def fit_model(
     effects = {"beta": 0.0, "intercept": 0.0, **dict(zip(effect_names, fit.params))}
     terms = coefficients(fit.orders, fit.params)
     u = y - effects["intercept"] - effects["beta"] * x
+    notes = [] if "beta" in effect_names else ["no promotion effect: the days cannot identify one"]
+    if not all(map(regression.supports, tried)):
+        notes.append("some orders not fitted: the days cannot identify them")
+    table = None
+    if with_estimates:
+        table = estimates(regression, fit, regression.gram(fit.orders, fit.params), effect_names, fit.sigma2)
     return {
         **fit.orders._asdict(),
         **effects,
@@ -124,5 +206,7 @@ def fit_model(
         "sigma2": fit.sigma2,
         "loglik": fit.loglik,
         "aic": fit.aic,
+        "notes": notes,
+        "estimates": table,
         "candidates": [{**key._asdict(), "aic": each and each.aic} for key, each in tried.items()],
     }

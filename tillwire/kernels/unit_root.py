@@ -40,6 +40,8 @@ def augmented_dickey_fuller(sales: np.ndarray) -> dict:
     """
     n = len(sales)
     most = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
+    if most < 0:
+        raise ValueError("the regression has no degrees of freedom")
     unexplained = np.cumsum(_triangle(sales, most)[::-1, -1] ** 2)[::-1][2:]
     lags = int(np.argmin((n - 1 - most) * np.log(unexplained) + 2 * np.arange(most + 1)))
 

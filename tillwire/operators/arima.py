@@ -4,8 +4,9 @@ A model is a row of a table. Spark scales each series, chooses its differencing
 its forecasts; only the estimation of coefficients runs in Python, one series at a time.
 """
 
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +14,53 @@ from pyspark.sql import functions as F
 from tillwire.functions.statistics import NORMAL_95
 from tillwire.kernels import likelihood, series_model
 from tillwire.kernels.arma import Orders
+from tillwire.operators.frames import with_computed_once
 from tillwire.operators.per_series import apply_kernel, packed
 from tillwire.operators.scaling import scaler_aggregates
-from tillwire.operators.series import WEEK, Keys, summarise_training, training_days
+from tillwire.operators.series import (
+    WEEK,
+    Keys,
+    summarise_training,
+    training_days,
+    training_status,
+    with_values,
+)
 from tillwire.operators.stationarity import pack_training, with_differencing
 
+Limits = tuple[int, int, int, int]
+MAX_ORDERS = Orders(p=5, q=5, sp=2, sq=2)
+
+# What a stored model means where it says nothing: unscaled, without a level, in days and weeks.
+_DEFAULTS = {
+    "intercept": 0.0,
+    "y_mean": 0.0,
+    "y_scale": 1.0,
+    "x_mean": 0.0,
+    "x_scale": 1.0,
+    "freq": "D",
+    "period": WEEK,
+}
+
 _ORDERS = "p int, q int, sp int, sq int"
 _STATE = "feedback array<double>, carry array<double>"
+_ESTIMATES = """estimates array<struct<term: string, lag: int, coefficient: double, std_error: double,
+                                       z: double, p_value: double, at_bound: boolean>>"""
 _MODEL = f"""{_ORDERS}, intercept double, beta double,
     ar array<double>, ma array<double>, sar array<double>, sma array<double>,
-    n_obs bigint, sigma2 double, loglik double, aic double, {_STATE},
+    n_obs bigint, sigma2 double, loglik double, aic double, {_STATE}, notes array<string>, {_ESTIMATES},
     candidates array<struct<p: int, q: int, sp: int, sq: int, aic: double>>"""
-_SUMMARY = f"""{_ORDERS}, n_obs bigint, loglik double,
-    estimates array<struct<term: string, lag: int, coefficient: double, std_error: double,
-                           z: double, p_value: double, at_bound: boolean>>"""
+_SUMMARY = f"{_ORDERS}, n_obs bigint, loglik double, {_ESTIMATES}"
 
+_LAST_SALES = "max_by(sales, t) AS last_sales"
+_STORED_MODEL = (
+    "freq",
+    "period",
+    """transform(days, day -> try_divide(day.y - y_mean, y_scale) - intercept
+                              - beta * try_divide(day.x - x_mean, x_scale))""",
+    "d",
+    "sd",
+    *series_model.TERMS,
+)
 _SCALED_SERIES = (
     "transform(days, day -> (day.y - y_mean) / y_scale)",
     "transform(days, day -> (day.x - x_mean) / x_scale)",
@@ -42,9 +75,13 @@ aggregate(sequence(1, n_steps), CAST(array() AS ARRAY<DOUBLE>), (path, k) -> arr
             coalesce(try_element_at(carry, k), 0D), (total, term) -> total + term)))
 """
 
-# Beyond 709 the exponential overflows. Rounding takes out the noise of the way through
-# logarithms, so that a constant series is forecast as exactly that constant.
-_SALES_SCALE = "round(expm1(IF(log_forecast > 709, 709, log_forecast)), 9)"
+# Beyond this log forecast, squared errors are no longer finite numbers.
+_OVERFLOW = 340
+
+# The way through logarithms would keep a constant series from being forecast as that constant.
+_SALES_SCALE = """CASE WHEN step IS NULL THEN NULL
+                       WHEN overflows OR abs(log_forecast - log1p(last_sales)) < 1e-13 THEN last_sales
+                       ELSE expm1(log_forecast) END"""
 
 
 @dataclass(frozen=True)
@@ -53,10 +90,11 @@ class ModelSpec:
 
     With ``search``, the ``orders`` are upper limits of a stepwise search by AIC. ``differences``
     is ``(d, sd)``, or None to choose them by test. An ``intercept`` is fitted only to series that
-    are not differenced. ``period`` is the number of rows in a season.
+    are not differenced. ``period`` is the number of rows in a season, and ``freq`` the length of one.
+    ``with_estimates`` adds each coefficient's standard error.
     """
 
-    orders: Orders = Orders(p=5, q=5, sp=2, sq=2)
+    orders: Orders = MAX_ORDERS
     search: bool = True
     differences: tuple[int, int] | None = None
     scale_sales: bool = False
@@ -65,12 +103,31 @@ class ModelSpec:
     period: int = WEEK
     freq: str = "D"
     min_days: int = 1
+    with_estimates: bool = False
+
+    def searching(self, max_orders: Limits, freq: str, period: int) -> Self:
+        if min(max_orders) < 0 or period < 1:
+            raise ValueError("Order limits must not be negative, and a season needs at least one step")
+        return replace(self, orders=Orders(*max_orders), freq=freq, period=period)
+
+
+def model_id(keys: Keys) -> Column:
+    """A repeatable id that is higher for a later ``fit_end``, so that tables of fits can be appended."""
+    series_hash = F.shiftrightunsigned(F.xxhash64(*keys), 20)
+    return F.shiftleft(F.unix_date("fit_end").cast("long"), 44) + series_hash
+
+
+def with_defaults(models: DataFrame) -> DataFrame:
+    """Fill in the settings that a model table leaves out or null."""
+    absent = {name: F.lit(value) for name, value in _DEFAULTS.items() if name not in models.columns}
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in _DEFAULTS.items()}
+    return models.withColumns({**filled, **absent})
 
 
 def _series_to_fit(split: DataFrame, keys: Keys, spec: ModelSpec) -> DataFrame:
     """One row per usable series, with its days, scalers and differencing."""
     scalers = scaler_aggregates("y", spec.scale_sales) + scaler_aggregates("x", spec.scale_promotions)
-    series = pack_training(split, keys, spec.min_days, spec.period, spec.freq, *scalers)
+    series = pack_training(split, keys, spec.min_days, spec.period, spec.freq, _LAST_SALES, *scalers)
     if spec.differences:
         return series.withColumns(dict(zip(("d", "sd"), map(F.lit, spec.differences))))
     return with_differencing(series, spec.period)
@@ -79,7 +136,9 @@ def _series_to_fit(split: DataFrame, keys: Keys, spec: ModelSpec) -> DataFrame:
 def fit(split: DataFrame, keys: Keys, spec: ModelSpec) -> DataFrame:
     """Fit every usable series. ``message`` is null unless that series' fit failed.
 
-    The fits run where the series already lie; see ``series.split_for_fitting``.
+    Every series gets the same model, whatever its length. A term is left out only if its days
+    cannot identify it, and then ``notes`` says so. The fits run where the series already lie; see
+    ``series.all_totals``.
     """
     kernel = partial(
         series_model.fit_model,
@@ -87,57 +146,113 @@ def fit(split: DataFrame, keys: Keys, spec: ModelSpec) -> DataFrame:
         search=spec.search,
         period=spec.period,
         intercept=spec.intercept,
+        with_estimates=spec.with_estimates,
     )
-    return apply_kernel(_series_to_fit(split, keys, spec), kernel, _SCALED_SERIES, _MODEL)
+    models = apply_kernel(_series_to_fit(split, keys, spec), kernel, _SCALED_SERIES, _MODEL)
+    if not spec.differences:
+        untested = "array_append(notes, 'season not tested: the days cannot identify its strength')"
+        models = models.withColumn("notes", F.expr(f"IF(strength IS NULL, {untested}, notes)"))
+    return models.withColumns({"model_id": model_id(keys), "freq": F.lit(spec.freq), "period": F.lit(spec.period)})
 
 
-def resume_from_history(
-    saved: DataFrame, split: DataFrame, keys: Keys, min_days: int, period: int = WEEK
-) -> DataFrame:
-    """Run stored, unscaled coefficients over the training days, so that they can forecast on."""
-    series = summarise_training(
-        training_days(split, min_days),
-        keys,
-        packed("y", "x"),
-        *scaler_aggregates("y", enabled=False),
-        *scaler_aggregates("x", enabled=False),
-        "0D AS intercept",
-    )
-    return apply_kernel(
-        series.drop("fit_end").join(saved, list(keys)),
-        partial(series_model.forecast_state, period=period),
-        ["transform(days, day -> day.y - beta * day.x)", "d", "sd", *series_model.TERMS],
-        _STATE,
+def resume_from_history(saved: DataFrame, split: DataFrame, keys: Keys, min_days: int = 1) -> DataFrame:
+    """Run stored daily models over the training days, so that they can forecast on from there.
+
+    ``saved`` has been through ``with_defaults``. A malformed row gets a ``message``.
+    """
+    series = summarise_training(training_days(split, min_days), keys, packed("y", "x"), _LAST_SALES)
+    kernel = partial(series_model.with_stored_model, series_model.forecast_state)
+    return apply_kernel(series.drop("fit_end").join(saved, list(keys)), kernel, _STORED_MODEL, _STATE)
+
+
+def day_ahead_forecasts(saved: DataFrame, split: DataFrame, keys: Keys, warm_up: int) -> DataFrame:
+    """What each stored model, knowing all earlier days, forecast for each day after its ``fit_end``.
+
+    Gives ``model_id``, ``sales``, ``predicted_sales`` and the sales of a ``week_before``.
+    """
+    series = summarise_training(training_days(split, warm_up + 1), keys, packed("date", "sales", "y", "x"))
+    unseen = f"""filter(
+        transform(days, (day, i) -> struct(day.t, day.date, day.sales, get(days, i - {WEEK}).sales AS week_before)),
+        day -> day.t > {warm_up} AND day.date > fit_end) AS unseen"""
+    pairs = series.drop("fit_end").join(saved, list(keys)).selectExpr("*", unseen)
+    kernel = partial(series_model.with_stored_model, series_model.one_step_errors)
+    return (
+        apply_kernel(pairs, kernel, _STORED_MODEL, "shocks array<double>")
+        .selectExpr("model_id", "inline(transform(unseen, day -> struct(day, shocks[day.t - 1] AS shock)))")
+        .selectExpr("model_id", "day.*", "(1 + day.sales) * exp(-shock) - 1 AS predicted_sales")
     )
 
 
+def _log_forecast(step: str, promotions: str) -> str:
+    error = f"path[size(path) - int({step})]"
+    return f"y_mean + y_scale * (intercept + beta * ({promotions} - x_mean) / x_scale + {error})"
+
+
 def predict(models: DataFrame, steps: DataFrame, keys: Keys, keep: Keys = ()) -> DataFrame:
     """Forecast rows of ``step`` and ``onpromo``; those of series without a model are dropped.
 
-    Adds the model's ``keep`` columns, ``log_forecast`` and, on the sales scale and always finite,
-    ``predicted_sales``. The recursion runs once per series, as an expression over its model.
+    Adds the model's ``keep`` columns, ``log_forecast`` and, on the sales scale, ``predicted_sales``,
+    which is never capped. If any step of a series ``overflows``, all its steps fall back on the
+    simplest model, which repeats the last sales. The recursion runs once per series, as an
+    expression over its model.
     """
     fields = [name for name in steps.columns if name not in keys]
     planned = steps.groupBy(*keys).agg(
         F.expr("int(coalesce(max(step), 1)) AS n_steps"),
         F.collect_list(F.struct(*fields)).alias("steps"),
     )
-    error = "path[size(path) - int(step)]"
+    any_overflow = f"exists(steps, each -> {_log_forecast('each.step', 'each.onpromo')} > {_OVERFLOW})"
     return (
         planned.join(models.where("message IS NULL"), list(keys))
-        .selectExpr("* EXCEPT (n_steps)", f"{_ERROR_PATH} AS path")
-        .selectExpr("* EXCEPT (steps)", "inline(steps)")
+        .transform(with_computed_once, "path", F.expr(_ERROR_PATH))
+        .selectExpr("*", f"coalesce({any_overflow}, false) AS overflows")
+        .selectExpr("* EXCEPT (n_steps, steps)", "inline(steps)")
         .selectExpr(
             *keys,
             *fields,
             *keep,
-            f"y_mean + y_scale * (intercept + beta * (onpromo - x_mean) / x_scale + {error})"
-            " AS log_forecast",
+            "overflows",
+            f"{_log_forecast('step', 'onpromo')} AS log_forecast",
             f"{_SALES_SCALE} AS predicted_sales",
         )
     )
 
 
+def overflows(forecast: DataFrame, keys: Keys, name: str) -> DataFrame:
+    """A ``note`` for each series whose named forecast fell back."""
+    note = F.lit(f"{name} forecast repeats the last sales: the model overflows")
+    return forecast.where("overflows AND step = 1").select(*keys, note.alias("note"))
+
+
+def fallbacks(models: DataFrame, keys: Keys, **forecasts: DataFrame) -> DataFrame:
+    """One row with a ``note`` for each way in which a series got less than was asked for."""
+    noted = models.select(*keys, F.explode("notes").alias("note"))
+    return reduce(DataFrame.union, (overflows(each, keys, name) for name, each in forecasts.items()), noted)
+
+
+def skipped_series(
+    totals: DataFrame, split: DataFrame, models: DataFrame, keys: Keys, steps: DataFrame | None = None
+) -> DataFrame:
+    """The series of the totals or the future steps that get no forecast, each with its ``reason``."""
+    mentions = totals.select(*keys, F.lit(steps is None).alias("planned"))
+    if steps is not None:
+        mentions = mentions.union(steps.select(*keys, F.lit(True)))
+    reason = """CASE WHEN status IS NULL THEN 'no_sales'
+                     WHEN status != 'ok' THEN status
+                     WHEN has_model IS NULL THEN 'no_model'
+                     WHEN message IS NOT NULL THEN 'model_failed'
+                     WHEN NOT planned THEN 'no_horizon' END AS reason"""
+    return (
+        with_values(mentions, *keys)
+        .groupBy(*keys)
+        .agg(F.bool_or("planned").alias("planned"))
+        .join(training_status(split, keys), list(keys), "left")
+        .join(models.selectExpr(*keys, "message", "true AS has_model"), list(keys), "left")
+        .selectExpr(*keys, reason, "message")
+        .where("reason IS NOT NULL")
+    )
+
+
 def newest_models(saved: DataFrame, keys: Keys) -> DataFrame:
     """The row with the highest ``model_id`` of each series."""
     fields = [name for name in saved.columns if name not in keys]
@@ -145,41 +260,44 @@ def newest_models(saved: DataFrame, keys: Keys) -> DataFrame:
     return saved.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
-def _orders_text(p: str, q: str, sp: str, sq: str, period: int) -> Column:
-    template = f"(%d,%d,%d)(%d,%d,%d,{period})"
-    return F.expr(f"format_string('{template}', {p}, d, {q}, {sp}, sd, {sq}) AS orders")
+def _orders_text(p: str, q: str, sp: str, sq: str) -> Column:
+    text = f"format_string('(%d,%d,%d)(%d,%d,%d,%d)', {p}, d, {q}, {sp}, sd, {sq}, period)"
+    return F.expr(f"IF({p} IS NULL, NULL, {text}) AS orders")
 
 
-def coefficient_rows(models: DataFrame, keep: Keys, period: int = WEEK) -> DataFrame:
+def coefficient_rows(models: DataFrame, keep: Keys) -> DataFrame:
     """One row per coefficient: the ``keep`` columns, ``orders``, ``term``, ``lag`` and its value."""
     terms = [
         f"transform({term}, (value, i) -> ('{term}' AS term, {stride} * (i + 1) AS lag,"
         " value AS coefficient))"
-        for term, stride in zip(series_model.TERMS, (1, 1, period, period))
+        for term, stride in zip(series_model.TERMS, (1, 1, "period", "period"))
     ]
     effect = "array(('beta' AS term, 0 AS lag, beta AS coefficient))"
-    orders = _orders_text(*(f"size({term})" for term in series_model.TERMS), period)
+    orders = _orders_text(*(f"size({term})" for term in series_model.TERMS))
     return models.select(*keep, orders, F.expr(f"inline(concat({effect}, {', '.join(terms)}))"))
 
 
+def estimate_rows(models: DataFrame, keys: Keys) -> DataFrame:
+    """One row per estimate, with its 95% interval. A failed model has one row, with its ``message``."""
+    return models.select(
+        *keys,
+        _orders_text(*Orders._fields),
+        "n_obs",
+        "loglik",
+        F.expr("2 * size(estimates) - 2 * loglik AS aic"),
+        F.expr("ln(n_obs) * size(estimates) - 2 * loglik AS bic"),
+        F.inline_outer("estimates"),
+        "message",
+    ).selectExpr(
+        "* EXCEPT (message)",
+        f"coefficient - {NORMAL_95}D * std_error AS ci_low",
+        f"coefficient + {NORMAL_95}D * std_error AS ci_high",
+        "message",
+    )
+
+
 def exact_summary(split: DataFrame, keys: Keys, spec: ModelSpec) -> DataFrame:
-    """One row per coefficient of each series' searched model, estimated by exact likelihood."""
+    """The ``estimate_rows`` of each series' searched model, estimated by exact likelihood."""
     kernel = partial(likelihood.summarise_model, limits=spec.orders, period=spec.period)
     models = apply_kernel(_series_to_fit(split, keys, spec), kernel, _SCALED_SERIES, _SUMMARY)
-    return (
-        models.where("message IS NULL")
-        .select(
-            *keys,
-            _orders_text(*Orders._fields, spec.period),
-            "n_obs",
-            "loglik",
-            F.expr("2 * size(estimates) - 2 * loglik AS aic"),
-            F.expr("ln(n_obs) * size(estimates) - 2 * loglik AS bic"),
-            F.inline("estimates"),
-        )
-        .selectExpr(
-            "*",
-            f"coefficient - {NORMAL_95}D * std_error AS ci_low",
-            f"coefficient + {NORMAL_95}D * std_error AS ci_high",
-        )
-    )
+    return estimate_rows(models.withColumn("period", F.lit(spec.period)), keys)

@@ -15,10 +15,10 @@ def packed(*columns: str) -> str:
     return f"sort_array(collect_list(struct(t, {', '.join(columns)}))) AS days"
 
 
-def _values(column: pa.Array) -> list:
-    if pa.types.is_list(column.type):
-        return [row.values.to_numpy(zero_copy_only=False) for row in column]
-    return column.to_pylist()
+def _value(cell: pa.Scalar) -> object:
+    if isinstance(cell, pa.ListScalar) and cell.is_valid:
+        return cell.values.to_numpy(zero_copy_only=False)
+    return cell.as_py()
 
 
 def apply_kernel(
@@ -32,16 +32,18 @@ def apply_kernel(
     schema = DataType.fromDDL(f"{returns}, message string")
     arrow_type = to_arrow_type(schema)
 
-    def attempt(*values) -> dict:
+    def attempt(*cells: pa.Scalar) -> dict:
         try:
-            return kernel(*values)
-        except (ArithmeticError, ValueError) as error:
-            return {"message": str(error)}
+            return kernel(*map(_value, cells))
+        except MemoryError:
+            raise
+        except Exception as error:
+            return {"message": str(error) or type(error).__name__}
 
     @F.arrow_udf(schema)
     def series_kernel(*columns: pa.Array) -> pa.Array:
         with np.errstate(all="ignore"):
-            return pa.array(list(map(attempt, *map(_values, columns))), arrow_type)
+            return pa.array(list(map(attempt, *columns)), arrow_type)
 
     # Neither a generator's output nor a call that is marked nondeterministic is ever copied or
     # moved by Spark, so the arguments are computed once and each series is fitted once.

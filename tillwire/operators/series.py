@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwire.functions.dates import period_start
+from tillwire.functions.dates import period_days, period_start
 from tillwire.functions.numeric import count_sum, exact_sum
 from tillwire.operators.frames import as_lookup
 from tillwire.session import task_count
-from tillwire.sources.storage import materialize
 
 Keys = Sequence[str]
 
@@ -48,6 +47,18 @@ def daily_totals(history: DataFrame, keys: Keys) -> DataFrame:
     return dated.groupBy(*keys, "date").agg(*_totals(), F.count("*").alias("n_rows"))
 
 
+def all_totals(history: DataFrame, keys: Keys, freq: str = "D") -> DataFrame:
+    """Totals per series and period that leave no row out, not even those without a key or date.
+
+    The series are spread over all cores, however few bytes they take, and every later window,
+    aggregate, fit and join on the keys reuses this partitioning.
+    """
+    periods = history.groupBy(*keys, period_start("date", freq).alias("date"))
+    totals = periods.agg(*_totals(), F.count("*").alias("n_rows"))
+    spread = totals.repartition(task_count(history.sparkSession), *keys)
+    return spread.sortWithinPartitions(*keys, F.asc_nulls_last("date"))
+
+
 def period_totals(history: DataFrame, keys: Keys, frequencies: Sequence[str]) -> DataFrame:
     """Totals and ``n_days`` per series, ``freq`` and ``period_start``, in a single shuffle.
 
@@ -114,14 +125,6 @@ def split_history(
     return split_holdout(days if keep_zero_days else drop_zero_days(days), keys, holdout)
 
 
-def split_for_fitting(days: DataFrame, keys: Keys, holdout: int = HOLDOUT) -> DataFrame:
-    """A split whose series are spread over all cores, however few bytes they take.
-
-    Every later window, aggregate and join on the keys reuses this partitioning.
-    """
-    return split_holdout(days.repartition(task_count(days.sparkSession), *keys), keys, holdout)
-
-
 def training_days(split: DataFrame, min_days: int = 1) -> DataFrame:
     """Training days of series that have enough, with model target ``y`` and regressor ``x``."""
     return split.where(f"t <= n_train AND n_train >= {min_days}").selectExpr(
@@ -171,9 +174,18 @@ def dated_steps(horizon: DataFrame, keys: Keys) -> DataFrame:
     return horizon_steps(with_values(horizon, "date"), keys)
 
 
+def period_steps(horizon: DataFrame, keys: Keys, freq: str) -> DataFrame:
+    """The ``step`` of each future period, and its promotions if all its days were like those planned."""
+    days = dated_steps(horizon, keys)
+    periods = days.groupBy(*keys, period_start("date", freq).alias("date")).agg(F.avg("onpromo").alias("daily"))
+    step = F.row_number().over(in_date_order(keys)).cast("long")
+    onpromo = F.col("daily") * period_days("date", freq)
+    return periods.select(*keys, "date", step.alias("step"), onpromo.alias("onpromo"))
+
+
 def attach_forecast(horizon: DataFrame, forecast: DataFrame, keys: Keys, freq: str = "D") -> DataFrame:
-    """Give each future store row its series' ``predicted_sales``. Unforecast series are absent."""
-    lookup = as_lookup(materialize(forecast.select(*keys, "date", "predicted_sales")))
+    """Give each future store row the ``predicted_sales`` of a stored forecast. Other series are absent."""
+    lookup = as_lookup(forecast.select(*keys, "date", "predicted_sales"))
     same_series = [F.col(f"row.{key}") == F.col(f"forecast.{key}") for key in keys]
     same_period = period_start("row.date", freq).eqNullSafe(F.col("forecast.date"))
     return (

@@ -45,9 +45,9 @@ def dickey_fuller(split: DataFrame, keys: Keys) -> DataFrame:
     ).selectExpr("*", "statistic < critical_5 AS stationary")
 
 
-def augmented_dickey_fuller(split: DataFrame, keys: Keys) -> DataFrame:
-    """The test with as many lagged changes as minimise AIC; null where it is degenerate."""
-    series = training_days(split, MIN_TEST_DAYS).groupBy(*keys).agg(F.expr(packed("sales")))
+def augmented_dickey_fuller(split: DataFrame, keys: Keys, min_days: int = 1) -> DataFrame:
+    """The test with as many lagged changes as minimise AIC. Where it is null, ``message`` says why."""
+    series = training_days(split, min_days).groupBy(*keys).agg(F.expr(packed("sales")))
     tested = apply_kernel(
         series.selectExpr("*", "bigint(size(days)) AS n_train"),
         unit_root.augmented_dickey_fuller,
@@ -62,6 +62,7 @@ def augmented_dickey_fuller(split: DataFrame, keys: Keys) -> DataFrame:
         denoised("p_value"),
         F.expr("p_value < 0.05 AS stationary"),
         *dickey_fuller_critical_values("n_train - 1 - lags"),
+        "message",
     )
 
 
@@ -78,22 +79,20 @@ def with_differencing(series: DataFrame, period: int) -> DataFrame:
     """Add to packed series their seasonal ``strength`` and numbers of differences, ``sd`` and ``d``.
 
     A strong season is differenced away first. Then ``d`` is the fewest day-to-day differences
-    that leave the series stationary, and 2 if neither 0 nor 1 does. A series of under four seasons
-    cannot be tested and is not differenced.
+    that leave the series stationary, and 2 if neither 0 nor 1 does. A season whose strength cannot
+    be measured is not differenced.
     """
-    too_short = f"n_train < {MIN_SEASONS * period}"
-    strength = f"IF({too_short}, 0D, {seasonal_strength('days.y', 'days.phase', period)})"
+    strength = seasonal_strength("days.y", "days.phase", period)
     deseasoned = f"IF(sd = 1, {differences('days.y', period)}, days.y)"
-    d = f"""CASE WHEN {too_short} THEN 0
-                 WHEN {is_level_stationary(deseasoned)} THEN 0
+    d = f"""CASE WHEN {is_level_stationary(deseasoned)} THEN 0
                  WHEN {is_level_stationary(differences(deseasoned, 1))} THEN 1 ELSE 2 END AS d"""
     seasons = series.selectExpr("*", f"{strength} AS strength")
-    return seasons.selectExpr("*", f"int(strength > {STRONG_SEASON}) AS sd").selectExpr("*", d)
+    return seasons.selectExpr("*", f"IF(strength > {STRONG_SEASON}, 1, 0) AS sd").selectExpr("*", d)
 
 
 def choose_differencing(
     split: DataFrame, keys: Keys, period: int = WEEK, freq: str = "D"
 ) -> DataFrame:
-    """``strength``, ``sd`` and ``d`` of every usable series that is long enough to be tested."""
+    """``strength``, ``sd`` and ``d`` of every usable series of four seasons or more."""
     series = pack_training(split, keys, MIN_SEASONS * period, period, freq)
     return with_differencing(series, period).select(*keys, denoised("strength"), "sd", "d")

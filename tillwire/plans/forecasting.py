@@ -2,12 +2,17 @@
 
 Unless ``refit`` is set, the future is forecast by the same model that was scored, which has not
 seen the held-out days: its first step goes to the first future date.
+
+Every job takes ``max_orders``, the limits (p, q, P, Q) of the order search, ``freq`` (D, W or M),
+the length of a step, and ``period``, the steps in a season. Every job writes ``fallbacks`` (CSV),
+which lists the series that got less than the model asked for, and why.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +22,38 @@ from tillwire.functions.names import cache_name
 from tillwire.kernels.arma import Orders
 from tillwire.operators import arima, ranking, series, stationarity
 from tillwire.operators.accuracy import METRICS, forecast_errors, relative_rmse
-from tillwire.operators.arima import ModelSpec
-from tillwire.operators.frames import cached, concurrently
+from tillwire.operators.arima import MAX_ORDERS, Limits, ModelSpec
+from tillwire.operators.frames import as_lookup, cached, concurrently
 from tillwire.operators.model_cache import fit_or_reuse
 from tillwire.operators.series import FAMILY, HOLDOUT, STORE_FAMILY, WEEK, Keys
+from tillwire.plans.deliveries import apply_deliveries
+from tillwire.sources.storage import materialize
 from tillwire.sources.tables import Inputs, read_table
 from tillwire.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 DEFAULT_FAMILY = "PANTRY STAPLES"
+SEASONS = {"D": WEEK, "W": 52, "M": 12}
 
 SCALED = ModelSpec(scale_sales=True, scale_promotions=True)
-SCALED_PROMOTIONS = ModelSpec(scale_promotions=True)
+SCALED_PROMOTIONS = ModelSpec(scale_promotions=True, with_estimates=True)
 UNSCALED = ModelSpec()
 NARROW_SEARCH = ModelSpec(Orders(p=3, q=3, sp=1, sq=1))
 
+_BY_FAMILY = ("family", "date", "store_nbr", "id")
+
+
+class Run(NamedTuple):
+    """The stored ``forecasts``, the ``models`` that made them, and the forecasts of ``held_out`` days."""
+
+    forecasts: DataFrame
+    models: DataFrame
+    held_out: DataFrame
+
 
 def _split(
-    history: DataFrame,
+    totals: DataFrame,
     keys: Keys,
     holdout: int,
     *,
@@ -43,46 +61,29 @@ def _split(
     fill_gaps: bool = False,
     freq: str = "D",
 ) -> DataFrame:
-    days = series.daily_totals(history.withColumn("date", period_start("date", freq)), keys)
+    days = series.with_values(totals, *keys, "date")
     if fill_gaps:
         days = series.fill_calendar(days, keys, freq)
     elif not keep_zero_days:
         days = series.drop_zero_days(days)
-    return series.split_for_fitting(days, keys, holdout)
+    return series.split_holdout(days, keys, holdout)
 
 
-def _holdout_errors(models: DataFrame, split: DataFrame, keys: Keys) -> DataFrame:
-    return forecast_errors(arima.predict(models, series.holdout_days(split), keys), keys)
+def _fit(out: Workspace, name: str, split: DataFrame, keys: Keys, spec: ModelSpec) -> DataFrame:
+    return out.write_table(name, arima.fit(split, keys, spec).drop("candidates"))
 
 
-def _metric_sheet(errors: DataFrame, keys: Keys, metrics: Sequence[str] = METRICS) -> DataFrame:
-    return errors.selectExpr(*keys, *(f"{name} AS {name.upper()}" for name in metrics)).hint("rebalance")
+def _predict_holdout(models: DataFrame, split: DataFrame, keys: Keys) -> DataFrame:
+    return materialize(arima.predict(models, series.holdout_days(split), keys))
 
 
-def _forecast_rows(models: DataFrame, horizon: DataFrame, keys: Keys, freq: str = "D") -> DataFrame:
-    steps = series.horizon_steps(horizon.withColumn("date", period_start("date", freq)), keys)
-    forecast = arima.predict(models, steps.select(*keys, "date", "step", "onpromo"), keys)
-    return series.attach_forecast(horizon, forecast, keys, freq)
+def _metric_sheet(errors: DataFrame, keys: Keys, metrics: Sequence[str] = METRICS) -> DataFrame:
+    return errors.selectExpr(*keys, *(f"{name} AS {name.upper()}" for name in metrics))
 
 
-def _skipped(
-    history: DataFrame, horizon: DataFrame, split: DataFrame, models: DataFrame, keys: Keys
-) -> DataFrame:
-    """The series of either table that get no forecast, each with its ``reason``."""
-    mentions = history.selectExpr(*keys, "false AS planned").union(horizon.selectExpr(*keys, "true"))
-    reason = """CASE WHEN status IS NULL THEN 'no_sales'
-                     WHEN status != 'ok' THEN status
-                     WHEN message IS NOT NULL THEN 'fit_failed'
-                     WHEN NOT planned THEN 'no_horizon' END AS reason"""
-    return (
-        series.with_values(mentions, *keys)
-        .groupBy(*keys)
-        .agg(F.bool_or("planned").alias("planned"))
-        .join(series.training_status(split, keys), list(keys), "left")
-        .join(models.select(*keys, "message"), list(keys), "left")
-        .selectExpr(*keys, reason, "message")
-        .where("reason IS NOT NULL")
-    )
+def _write_sheets(out: Workspace, sheets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    writes = (partial(out.write_csv, name, sheet) for name, sheet in sheets.items())
+    return dict(zip(sheets, concurrently(out.spark, *writes)))
 
 
 def forecast_sales(
@@ -96,40 +97,58 @@ def forecast_sales(
     keep_zero_days: bool = False,
     fill_gaps: bool = False,
     refit: bool = False,
+    reuse_models: bool = False,
     test_stationarity: bool = False,
+    report_inputs: bool = False,
     metrics: Sequence[str] = METRICS,
     order_by: Sequence[str] = (),
-) -> DataFrame:
-    """Model every series and give each future store row its series' forecast.
+) -> Run:
+    """Model every series and give each future store row its series' forecast, in one history scan.
 
     Writes ``models`` (Parquet, with the scalers) and, as CSV, ``metrics`` (empty without a
-    hold-out), ``forecasts``, ``skipped`` and on request ``stationarity``.
-    ``fill_gaps`` keeps zero-sales days and adds the missing ones, so that a season is a true week.
+    hold-out), ``forecasts``, ``skipped``, ``fallbacks`` and on request ``stationarity``. ``refit``
+    fits the scored series again on all their days, as ``refitted_models``. ``reuse_models`` keeps
+    the models of earlier runs wherever their days are unchanged. ``fill_gaps`` keeps zero-sales
+    days and adds the missing ones, so that a season is a true week.
     """
-    shaped = _split(
-        history, keys, holdout, keep_zero_days=keep_zero_days, fill_gaps=fill_gaps, freq=spec.freq
-    )
-    with cached(shaped) as split:
-        scored = final = out.write_table("models", arima.fit(split, keys, spec).drop("candidates"))
-        final_split = split
-        if refit and holdout:
-            final_split = series.split_holdout(split, keys, holdout=0)
-            refitted = arima.fit(final_split, keys, spec).drop("candidates")
-            final = out.write_table("refitted_models", refitted)
 
-        def write_forecasts() -> DataFrame:
-            rows = _forecast_rows(final, horizon, keys, spec.freq)
-            return out.write_csv("forecasts", rows.orderBy(*order_by) if order_by else rows)
+    def models_of(days: DataFrame, name: str) -> DataFrame:
+        if reuse_models:
+            return out.write_table(name, fit_or_reuse(days, keys, spec, out.path("model_cache")))
+        return _fit(out, name, days, keys, spec)
 
+    planned = series.horizon_steps(horizon.withColumn("date", period_start("date", spec.freq)), keys)
+    with cached(series.all_totals(history, keys, spec.freq)) as totals, cached(planned) as steps:
+        split = final_split = _split(
+            totals, keys, holdout, keep_zero_days=keep_zero_days, fill_gaps=fill_gaps, freq=spec.freq
+        )
+        scored = final = models_of(split, "models")
+        if refit and holdout:
+            final_split = split.withColumn("n_train", F.expr(f"IF(n_train > 0, n_train + {holdout}, 0)"))
+            final = models_of(final_split, "refitted_models")
+        held_out, future = concurrently(
+            out.spark,
+            partial(_predict_holdout, scored, split, keys),
+            lambda: materialize(arima.predict(final, steps.select(*keys, "date", "step", "onpromo"), keys)),
+        )
+        rows = series.attach_forecast(horizon, future, keys, spec.freq)
         sheets = {
-            "metrics": _metric_sheet(_holdout_errors(scored, split, keys), keys, metrics),
-            "skipped": _skipped(history, horizon, final_split, final, keys),
+            "forecasts": rows.orderBy(*order_by) if order_by else rows,
+            "metrics": _metric_sheet(forecast_errors(held_out, keys), keys, metrics),
+            "skipped": arima.skipped_series(totals, final_split, final, keys, steps),
+            "fallbacks": arima.fallbacks(final, keys, held_out=held_out, future=future),
         }
         if test_stationarity:
             sheets["stationarity"] = stationarity.augmented_dickey_fuller(split, keys)
-        writes = (partial(out.write_csv, name, sheet) for name, sheet in sheets.items())
-        forecasts, *_ = concurrently(out.spark, write_forecasts, *writes)
-    return forecasts.fillna({"family": ""})
+        if report_inputs:
+            n_rows, n_families = totals.agg(F.sum("n_rows"), F.count_distinct("family")).first()
+            sizes = {"history_rows": n_rows or 0, "families": n_families, "horizon_rows": horizon.count()}
+            out.report("inputs", sizes)
+        return Run(_write_sheets(out, sheets)["forecasts"].fillna({"family": ""}), final, held_out)
+
+
+def _sales_tables(spark: SparkSession, data: Inputs) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data, "sales_history"), read_table(spark, data, "sales_horizon")
 
 
 def forecast_all_families(
@@ -140,25 +159,56 @@ def forecast_all_families(
     holdout: int = HOLDOUT,
     refit: bool = False,
     fill_gaps: bool = False,
+    max_orders: Limits = MAX_ORDERS,
     freq: str = "D",
     period: int = WEEK,
 ) -> DataFrame:
     """Forecast every family from its standardised selling days.
 
     Each store's row receives the all-store total, so the rows of a day must not be added up; see
-    ``forecast_store_families``. ``freq`` (D, W or M) sets the length of a step and ``period`` the
-    steps in a season. For the files written, see ``forecast_sales``.
+    ``forecast_store_families``. For the files written, see ``forecast_sales``.
     """
     return forecast_sales(
-        read_table(spark, data, "sales_history"),
-        read_table(spark, data, "sales_horizon"),
+        *_sales_tables(spark, data),
         Workspace(spark, output_dir, "forecast_all_families"),
-        spec=replace(SCALED, freq=freq, period=period),
+        spec=SCALED.searching(max_orders, freq, period),
         holdout=holdout,
         fill_gaps=fill_gaps,
         refit=refit,
         test_stationarity=True,
-        order_by=("family", "date", "store_nbr", "id"),
+        order_by=_BY_FAMILY,
+    ).forecasts
+
+
+def forecast_all_families_refit(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    *,
+    holdout: int = HOLDOUT,
+    max_orders: Limits = MAX_ORDERS,
+    freq: str = "D",
+    period: int = WEEK,
+    preview: int = 20,
+) -> DataFrame:
+    """Score each family's model on the hold-out, refit it on all days, and forecast from there.
+
+    Step 1 then really is the day after the history. Each row also has the ``fit_end`` of its model
+    and the first fit's hold-out forecasts. Besides the files of ``forecast_sales``, it writes the
+    refitted models' ``coefficients`` with their standard errors (CSV), and reports the first
+    ``preview`` forecasts as ``preview.json``.
+    """
+    out = Workspace(spark, output_dir, "forecast_all_families_refit")
+    spec = replace(SCALED, with_estimates=True).searching(max_orders, freq, period)
+    run = forecast_sales(
+        *_sales_tables(spark, data), out, spec=spec, holdout=holdout, refit=True, order_by=_BY_FAMILY
+    )
+    out.write_csv("coefficients", arima.estimate_rows(run.models, FAMILY))
+    out.report("preview", [row.asDict() for row in run.forecasts.orderBy(*_BY_FAMILY).take(preview)])
+    scored = forecast_errors(run.held_out, FAMILY).selectExpr("family", "predicted AS holdout_predicted")
+    details = materialize(run.models.select("family", "fit_end").join(scored, "family", "left"))
+    return run.forecasts.join(as_lookup(details), "family").select(
+        "id", "date", "store_nbr", "family", "fit_end", "holdout_predicted", "predicted_sales"
     )
 
 
@@ -169,27 +219,25 @@ def forecast_all_families_unscaled(
     *,
     holdout: int = HOLDOUT,
     refit: bool = False,
+    max_orders: Limits = MAX_ORDERS,
+    freq: str = "D",
+    period: int = WEEK,
 ) -> DataFrame:
     """Forecast every family with zero-sales days kept and nothing scaled, in id order.
 
     Reports the input sizes as ``inputs.json``. For the other files, see ``forecast_sales``.
     """
-    out = Workspace(spark, output_dir, "forecast_all_families_unscaled")
-    history = read_table(spark, data, "sales_history")
-    horizon = read_table(spark, data, "sales_horizon")
-    sizes = history.selectExpr("count(*) AS history_rows", "count(DISTINCT family) AS families")
-    out.report("inputs", {**sizes.first().asDict(), "horizon_rows": horizon.count()})
     return forecast_sales(
-        history,
-        horizon,
-        out,
-        spec=UNSCALED,
+        *_sales_tables(spark, data),
+        Workspace(spark, output_dir, "forecast_all_families_unscaled"),
+        spec=UNSCALED.searching(max_orders, freq, period),
         holdout=holdout,
         keep_zero_days=True,
         refit=refit,
+        report_inputs=True,
         metrics=("rmse", "mae", "r2"),
         order_by=("id",),
-    )
+    ).forecasts
 
 
 def forecast_store_families(
@@ -199,63 +247,173 @@ def forecast_store_families(
     *,
     holdout: int = HOLDOUT,
     refit: bool = False,
+    max_orders: Limits = MAX_ORDERS,
+    freq: str = "D",
+    period: int = WEEK,
 ) -> DataFrame:
     """Forecast with one model per store and family, so that each store gets its own numbers.
 
-    For the files written, see ``forecast_sales``.
+    For the files written, see ``forecast_sales``. Its ``models`` can serve as ``saved_models``.
     """
     return forecast_sales(
-        read_table(spark, data, "sales_history"),
-        read_table(spark, data, "sales_horizon"),
+        *_sales_tables(spark, data),
         Workspace(spark, output_dir, "forecast_store_families"),
         keys=STORE_FAMILY,
+        spec=SCALED.searching(max_orders, freq, period),
         holdout=holdout,
         refit=refit,
+    ).forecasts
+
+
+def _forecast_periods(
+    history: DataFrame, horizon: DataFrame, out: Workspace, spec: ModelSpec, holdout: int
+) -> DataFrame:
+    freq = spec.freq
+    steps = materialize(series.period_steps(horizon, FAMILY, freq))
+    first_planned = steps.where("step = 1").selectExpr("family", "date AS first_planned")
+    with cached(series.all_totals(history, FAMILY, freq)) as totals:
+        # The period in which the plan begins is still under way, so its total would mislead.
+        ended = totals.join(first_planned, "family", "left").where("coalesce(date < first_planned, true)")
+        split = _split(ended, FAMILY, holdout)
+        models = _fit(out, f"models_{freq}", split, FAMILY, spec)
+        held_out = arima.predict(models, series.holdout_days(split), FAMILY)
+        future = arima.predict(models, steps, FAMILY, keep=["freq", "n_train"])
+        sheets = {
+            f"skipped_{freq}": arima.skipped_series(totals, split, models, FAMILY, steps),
+            f"fallbacks_{freq}": arima.fallbacks(models, FAMILY, held_out=held_out, future=future),
+        }
+        if holdout:
+            sheets[f"metrics_{freq}"] = _metric_sheet(forecast_errors(held_out, FAMILY), FAMILY)
+        _write_sheets(out, sheets)
+    return future.selectExpr(
+        "freq", "family", "date AS period_start", "step", "n_train", "onpromo", "predicted_sales"
+    )
+
+
+def forecast_by_period(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    *,
+    holdout: int = 0,
+    max_orders: Limits = MAX_ORDERS,
+    freq: str = "WM",
+    period: int = 0,
+) -> DataFrame:
+    """Forecast every family's whole weeks and months, one row per family and future period.
+
+    ``freq`` may name several frequencies, and without a ``period`` each one's season is a year.
+    Promotions planned for only part of a period are scaled up to all of it. Writes ``forecasts``
+    (CSV) and, for each frequency, ``models_<freq>``, ``skipped_<freq>``, ``fallbacks_<freq>`` and
+    with a hold-out ``metrics_<freq>``.
+    """
+    if not freq or set(freq) - set(SEASONS):
+        raise ValueError(f"freq must consist of {', '.join(SEASONS)}, but is {freq!r}")
+    out = Workspace(spark, output_dir, "forecast_by_period")
+    history, horizon = _sales_tables(spark, data)
+    days = materialize(series.all_totals(history, FAMILY).withColumnRenamed("onpromo", "onpromotion"))
+    specs = (SCALED.searching(max_orders, each, period or SEASONS[each]) for each in sorted(set(freq)))
+    parts = concurrently(spark, *(partial(_forecast_periods, days, horizon, out, each, holdout) for each in specs))
+    rows = reduce(DataFrame.union, parts).orderBy("freq", "family", "period_start")
+    return out.write_csv("forecasts", rows).fillna({"family": ""})
+
+
+def sales_files_to_forecasts(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    *,
+    holdout: int = HOLDOUT,
+    max_orders: Limits = MAX_ORDERS,
+    freq: str = "D",
+    period: int = WEEK,
+) -> DataFrame:
+    """Apply the CSV deliveries to history and horizon, and publish current metrics and forecasts.
+
+    Keeps the merged tables in the folders ``history`` and ``horizon``, and all models in
+    ``model_cache``. So a run on the same folder, also after a stop, fits only the families whose
+    days have changed. Forecasts come from models of all days. For the other files, see
+    ``forecast_sales``.
+    """
+    out = Workspace(spark, output_dir, "sales_files_to_forecasts")
+    merges = (
+        partial(apply_deliveries, Workspace(spark, out.path(kind), "apply_deliveries"), data, kind)
+        for kind in ("history", "horizon")
     )
+    return forecast_sales(
+        *concurrently(spark, *merges),
+        out,
+        spec=SCALED.searching(max_orders, freq, period),
+        holdout=holdout,
+        refit=True,
+        reuse_models=True,
+        order_by=_BY_FAMILY,
+    ).forecasts
 
 
 def backtest_all_families(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, *, holdout: int = HOLDOUT
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    *,
+    holdout: int = HOLDOUT,
+    max_orders: Limits = MAX_ORDERS,
+    freq: str = "D",
+    period: int = WEEK,
 ) -> DataFrame:
     """Score each family's chosen model on its last selling days.
 
     ``status`` is too_short without training days, failed if the sales cannot be modelled, and
-    else ok. Writes ``backtest`` (Parquet) and the ok families' ``metrics`` (CSV).
+    else ok. Writes ``models`` and ``backtest`` (Parquet) and the ok families' ``metrics`` (CSV).
     """
     if holdout < 1:
         raise ValueError("A backtest needs at least one held-out day")
     out = Workspace(spark, output_dir, "backtest_all_families")
     status = """CASE WHEN coalesce(n_train, 0) = 0 THEN 'too_short'
                      WHEN predicted IS NULL THEN 'failed' ELSE 'ok' END AS status"""
-    history = read_table(spark, data, "sales_history")
-    with cached(_split(history, FAMILY, holdout=0, keep_zero_days=True)) as days:
-        split = series.split_holdout(series.drop_zero_days(days), FAMILY, holdout)
-        n_train = F.expr(f"greatest(count_if(sales != 0) - {holdout}, 0) AS n_train")
+    history = series.with_values(read_table(spark, data, "sales_history"), "family", "date")
+    with cached(series.all_totals(history, FAMILY, freq)) as totals:
+        split = _split(totals, FAMILY, holdout)
+        models = _fit(out, "models", split, FAMILY, SCALED.searching(max_orders, freq, period))
+        held_out = arima.predict(models, series.holdout_days(split), FAMILY)
         scored = (
-            days.groupBy("family")
-            .agg(n_train)
-            .join(_holdout_errors(arima.fit(split, FAMILY, SCALED), split, FAMILY), "family", "left")
+            totals.groupBy("family")
+            .agg(F.expr(f"greatest(count_if(sales != 0) - {holdout}, 0) AS n_train"))
+            .join(forecast_errors(held_out, FAMILY), "family", "left")
             .selectExpr("family", "n_train", status, "predicted", *METRICS)
         )
-        backtest = out.write_table("backtest", scored)
+        backtest, _ = concurrently(
+            spark,
+            partial(out.write_table, "backtest", scored),
+            partial(out.write_csv, "fallbacks", arima.fallbacks(models, FAMILY, held_out=held_out)),
+        )
     out.write_csv("metrics", _metric_sheet(backtest.where("status = 'ok'"), FAMILY))
     return backtest
 
 
 def cached_model_leaderboard(
-    spark: SparkSession, data: Inputs, output_dir: str | None = None, *, holdout: int = HOLDOUT
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    *,
+    holdout: int = HOLDOUT,
+    max_orders: Limits = NARROW_SEARCH.orders,
+    freq: str = "D",
+    period: int = WEEK,
 ) -> DataFrame:
     """Rank the families by hold-out RMSE, fitting only those that have no current saved model.
 
     Keeps ``models`` (Parquet) between runs on the same folder. Writes ``leaderboard`` (CSV).
     """
     out = Workspace(spark, output_dir, "cached_model_leaderboard")
-    history = read_table(spark, data, "sales_history")
+    totals = series.all_totals(read_table(spark, data, "sales_history"), FAMILY, freq)
     name = F.concat(F.lit("sarimax_"), cache_name("family")).alias("model_name")
-    with cached(_split(history, FAMILY, holdout, keep_zero_days=True)) as split:
-        models = fit_or_reuse(split, FAMILY, NARROW_SEARCH, out.path("models"))
-        errors = _holdout_errors(models, split, FAMILY).select("family", name, "predicted", "rmse")
-        board = ranking.with_position(errors, ["rmse", "family"])
+    with cached(_split(totals, FAMILY, holdout, keep_zero_days=True)) as split:
+        models = fit_or_reuse(split, FAMILY, UNSCALED.searching(max_orders, freq, period), out.path("models"))
+        held_out = _predict_holdout(models, split, FAMILY)
+        out.write_csv("fallbacks", arima.fallbacks(models, FAMILY, held_out=held_out))
+    errors = forecast_errors(held_out, FAMILY).select("family", name, "predicted", "rmse")
+    board = ranking.with_position(errors, ["rmse", "family"])
     out.write_csv("leaderboard", board.orderBy("position").select("family", "rmse", "model_name"))
     return board
 
@@ -281,28 +439,40 @@ def forecast_one_family(
     *,
     family: str = DEFAULT_FAMILY,
     holdout: int = HOLDOUT,
+    max_orders: Limits = MAX_ORDERS,
+    freq: str = "D",
+    period: int = WEEK,
 ) -> DataFrame:
     """Model and forecast one family. An unknown family or an unusable history is an error.
 
     Reports ``stationarity_<family>.json`` and ``orders_<family>.json``. Writes ``model_<family>``
-    (Parquet), ``performance_<family>`` and, if it has future rows, ``forecast_<family>`` (CSV).
+    (Parquet) and, as CSV, its ``coefficients_<family>`` with their standard errors,
+    ``performance_<family>`` and, if it has future rows, ``forecast_<family>``.
     """
     out = Workspace(spark, output_dir, "forecast_one_family")
-    history = _family_rows(spark, data, "sales_history", family)
-    with cached(_split(history, FAMILY, holdout)) as split:
+    totals = series.all_totals(_family_rows(spark, data, "sales_history", family), FAMILY, freq)
+    with cached(_split(totals, FAMILY, holdout)) as split:
         _require_usable(split, family, holdout)
-        tests = stationarity.augmented_dickey_fuller(split, FAMILY).collect()
-        out.report(f"stationarity_{family}", tests[0].asDict() if tests else {"family": family})
-        model = out.write_table(f"model_{family}", arima.fit(split, FAMILY, SCALED_PROMOTIONS))
-        chosen = model.select("p", "d", "q", "sp", "sd", "sq", "aic", "message").collect()[0]
+        (test,) = stationarity.augmented_dickey_fuller(split, FAMILY).collect()
+        out.report(f"stationarity_{family}", test.asDict())
+        spec = SCALED_PROMOTIONS.searching(max_orders, freq, period)
+        model = _fit(out, f"model_{family}", split, FAMILY, spec)
+        (chosen,) = model.select("p", "d", "q", "sp", "sd", "sq", "aic", "notes", "message").collect()
         if chosen.message:
             raise ValueError(f"No model fits {family!r}: {chosen.message}")
         out.report(f"orders_{family}", chosen.asDict())
-        errors = _holdout_errors(model, split, FAMILY)
-        out.write_csv(f"performance_{family}", _metric_sheet(errors, FAMILY))
+        held_out = _predict_holdout(model, split, FAMILY)
     horizon = _family_rows(spark, data, "sales_horizon", family)
-    rows = _forecast_rows(model, horizon, FAMILY)
-    if horizon.isEmpty():
+    steps = series.horizon_steps(horizon.withColumn("date", period_start("date", freq)), FAMILY)
+    future = materialize(arima.predict(model, steps.drop("n_rows", "n_steps"), FAMILY))
+    sheets = {
+        f"coefficients_{family}": arima.estimate_rows(model, FAMILY),
+        f"performance_{family}": _metric_sheet(forecast_errors(held_out, FAMILY), FAMILY),
+        f"fallbacks_{family}": arima.fallbacks(model, FAMILY, held_out=held_out, future=future),
+    }
+    _write_sheets(out, sheets)
+    rows = series.attach_forecast(horizon, future, FAMILY, freq)
+    if future.isEmpty():
         log.warning("%r has no future rows, so no forecast is written", family)
         return rows
     return out.write_csv(f"forecast_{family}", rows).fillna({"family": ""})
@@ -316,6 +486,9 @@ def one_family_report(
     family: str = DEFAULT_FAMILY,
     holdout: int = HOLDOUT,
     since: str = "2017-01-01",
+    max_orders: Limits = MAX_ORDERS,
+    freq: str = "D",
+    period: int = WEEK,
 ) -> DataFrame:
     """Judge one family's saved model by its hold-out errors, also relative to mean daily sales.
 
@@ -323,14 +496,15 @@ def one_family_report(
     (Parquet): the history from ``since`` on, with the hold-out forecast.
     """
     out = Workspace(spark, output_dir, "one_family_report")
-    history = _family_rows(spark, data, "sales_history", family)
-    with cached(_split(history, FAMILY, holdout, keep_zero_days=True)) as split:
+    totals = series.all_totals(_family_rows(spark, data, "sales_history", family), FAMILY, freq)
+    with cached(_split(totals, FAMILY, holdout, keep_zero_days=True)) as split:
         _require_usable(split, family, holdout)
-        model = fit_or_reuse(split, FAMILY, UNSCALED, out.path("models"))
+        model = fit_or_reuse(split, FAMILY, UNSCALED.searching(max_orders, freq, period), out.path("models"))
         averaged = split.withColumn("mean_sales", F.avg("sales").over(series.whole_series(FAMILY)))
-        pairs = arima.predict(model, series.holdout_days(averaged), FAMILY)
+        pairs = _predict_holdout(model, averaged, FAMILY)
+        out.write_csv(f"fallbacks_{family}", arima.fallbacks(model, FAMILY, held_out=pairs))
         out.write_table(f"chart_{family}", series.chart_rows(split, pairs, FAMILY, since))
-        report = forecast_errors(pairs, ["family", "mean_sales"]).select(
-            "family", "predicted", *METRICS, "mean_sales", relative_rmse().alias("relative_rmse")
-        )
-        return out.write_table(f"report_{family}", report)
+    report = forecast_errors(pairs, ["family", "mean_sales"]).select(
+        "family", "predicted", *METRICS, "mean_sales", relative_rmse().alias("relative_rmse")
+    )
+    return out.write_table(f"report_{family}", report)

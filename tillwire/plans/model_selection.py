@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwire.kernels.arma import Orders
 from tillwire.kernels.series_model import TERMS
 from tillwire.operators import arima, series, stationarity
-from tillwire.operators.arima import ModelSpec
-from tillwire.operators.series import FAMILY, HOLDOUT, STORE_FAMILY, Keys
+from tillwire.operators.arima import MAX_ORDERS, Limits, ModelSpec
+from tillwire.operators.series import FAMILY, HOLDOUT, STORE_FAMILY, WEEK, Keys
 from tillwire.sources.tables import Inputs, read_table
 from tillwire.sources.workspace import Workspace
 
 EIGHT_WEEKS = 56
 
 
-def _selling_days(spark: SparkSession, data: Inputs, keys: Keys, holdout: int) -> DataFrame:
-    days = series.daily_totals(read_table(spark, data, "sales_history"), keys)
-    return series.split_for_fitting(series.drop_zero_days(days), keys, holdout)
+def _selling_days(spark: SparkSession, data: Inputs, keys: Keys, holdout: int, freq: str = "D") -> DataFrame:
+    history = series.with_values(read_table(spark, data, "sales_history"), *keys, "date")
+    return series.split_holdout(series.drop_zero_days(series.all_totals(history, keys, freq)), keys, holdout)
 
 
 def stationarity_by_family(
@@ -26,7 +26,8 @@ def stationarity_by_family(
     A p-value below 0.05 says that the training sales return to a level and do not wander. Families
     with under 20 training days are left out.
     """
-    tests = stationarity.augmented_dickey_fuller(_selling_days(spark, data, FAMILY, holdout), FAMILY)
+    split = _selling_days(spark, data, FAMILY, holdout)
+    tests = stationarity.augmented_dickey_fuller(split, FAMILY, stationarity.MIN_TEST_DAYS)
     return tests.select("family", "n_train", "lags", "statistic", "p_value", "stationary")
 
 
@@ -52,14 +53,23 @@ def choose_differencing(spark: SparkSession, data: Inputs, *, holdout: int = HOL
     return stationarity.choose_differencing(split, STORE_FAMILY)
 
 
-def search_model_orders(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
+def search_model_orders(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    holdout: int = HOLDOUT,
+    min_days: int = EIGHT_WEEKS,
+    max_orders: Limits = MAX_ORDERS,
+    freq: str = "D",
+    period: int = WEEK,
+) -> DataFrame:
     """Search stepwise for each family's ARIMA orders by AIC, and list every candidate tried.
 
     The trace shows how clear the choice was. A candidate that could not be fitted has a null AIC.
-    Families with under eight weeks of training days are left out.
+    Families with fewer training steps than ``min_days`` are left out.
     """
-    split = _selling_days(spark, data, FAMILY, holdout)
-    models = arima.fit(split, FAMILY, ModelSpec(min_days=EIGHT_WEEKS))
+    split = _selling_days(spark, data, FAMILY, holdout, freq)
+    models = arima.fit(split, FAMILY, ModelSpec(min_days=min_days).searching(max_orders, freq, period))
     return models.select("family", "n_train", "p", "d", "q", "sp", "sd", "sq", "aic", "candidates")
 
 
@@ -75,7 +85,7 @@ def fit_fixed_order_models(
     """Fit a seasonal ARIMA of given orders, with a promotion effect, to every store and family.
 
     A polynomial of order 1 is returned as a number and a longer one as an array. Writes
-    ``models`` (Parquet), from which ``arima.predict`` can forecast.
+    ``models`` (Parquet), which can serve as ``saved_models`` and has the ``message`` of a failed fit.
     """
     out = Workspace(spark, output_dir, "fit_fixed_order_models")
     (p, d, q), (sp, sd, sq) = order, seasonal_order
@@ -90,12 +100,20 @@ def fit_fixed_order_models(
     return models.selectExpr(*STORE_FAMILY, "n_obs", "fit_end", "beta", *terms, "sigma2")
 
 
-def full_model_summary(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
+def full_model_summary(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    holdout: int = HOLDOUT,
+    max_orders: Limits = MAX_ORDERS,
+    freq: str = "D",
+    period: int = WEEK,
+) -> DataFrame:
     """Report every coefficient of each family's chosen model, estimated by exact likelihood.
 
     Each row has the model's orders, log-likelihood, AIC and BIC, and one coefficient with its
     standard error, z value, p-value and 95% confidence interval. The variance counts as one.
-    Families with under eight weeks of training days are left out.
+    Every family that the forecasting jobs model is there; a failed one has a row with its ``message``.
     """
-    split = _selling_days(spark, data, FAMILY, holdout)
-    return arima.exact_summary(split, FAMILY, ModelSpec(min_days=EIGHT_WEEKS))
+    split = _selling_days(spark, data, FAMILY, holdout, freq)
+    return arima.exact_summary(split, FAMILY, ModelSpec().searching(max_orders, freq, period))

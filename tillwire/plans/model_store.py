@@ -1,4 +1,7 @@
-"""Jobs on the stored store-and-family models: list them, forecast from them, keep them fresh."""
+"""Jobs on stored store-and-family models: make them, list them, forecast from them, keep them fresh.
+
+``saved_models`` can be the ``models`` table of any job that fits a model per store and family.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,17 +9,22 @@ from pyspark.sql import functions as F
 from tillwire.functions.numeric import denoised, finite_or_null
 from tillwire.kernels.series_model import TERMS
 from tillwire.operators import arima, series, weekly_model
-from tillwire.operators.series import HOLDOUT, STORE_FAMILY
+from tillwire.operators.arima import MAX_ORDERS, Limits, ModelSpec
+from tillwire.operators.frames import cached
+from tillwire.operators.series import HOLDOUT, STORE_FAMILY, WEEK
 from tillwire.sources.keyed_table import KeyedTable
 from tillwire.sources.storage import materialize
-from tillwire.sources.tables import Inputs, read_table
+from tillwire.sources.tables import Inputs, read_table, table_path
 from tillwire.sources.workspace import Workspace
 
-STORES_PER_PARTITION = 10_000
+STORES_PER_PARTITION = 8
+WARM_UP_DAYS = 14
+
+_PARAMETERS = (*STORE_FAMILY, "fit_end", "d", "sd", "intercept AS mu", "beta", *TERMS)
 
 
 def _newest_saved(spark: SparkSession, data: Inputs) -> DataFrame:
-    return arima.newest_models(read_table(spark, data, "saved_models"), STORE_FAMILY)
+    return arima.newest_models(arima.with_defaults(read_table(spark, data, "saved_models")), STORE_FAMILY)
 
 
 def saved_model_coefficients(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -27,10 +35,13 @@ def saved_model_coefficients(spark: SparkSession, data: Inputs) -> DataFrame:
     return arima.coefficient_rows(_newest_saved(spark, data), ["model_id", *STORE_FAMILY])
 
 
-def forecast_from_saved_models(spark: SparkSession, data: Inputs, *, min_days: int = 15) -> DataFrame:
+def forecast_from_saved_models(
+    spark: SparkSession, data: Inputs, *, min_days: int = WARM_UP_DAYS + 1
+) -> DataFrame:
     """Forecast future days from each series' newest stored model and its latest history.
 
-    Nothing is refitted. The forecast is null where an unstable model overflows.
+    Nothing is refitted. The forecast is null where an unstable model overflows, and a series
+    whose model row is malformed is left out; ``export_model_forecasts`` names those.
     """
     split = series.split_history(read_table(spark, data, "sales_history"), STORE_FAMILY, holdout=0)
     models = arima.resume_from_history(_newest_saved(spark, data), split, STORE_FAMILY, min_days)
@@ -42,10 +53,104 @@ def forecast_from_saved_models(spark: SparkSession, data: Inputs, *, min_days: i
     )
 
 
+def _selling_days(totals: DataFrame, holdout: int) -> DataFrame:
+    days = series.drop_zero_days(series.with_values(totals, *STORE_FAMILY, "date"))
+    return series.split_holdout(days, STORE_FAMILY, holdout)
+
+
+def fit_store_models(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    *,
+    holdout: int = HOLDOUT,
+    max_orders: Limits = MAX_ORDERS,
+    period: int = WEEK,
+) -> DataFrame:
+    """Choose, fit and save a daily model of every store and family, for later runs to forecast from.
+
+    Writes ``models`` (Parquet) and ``skipped`` (CSV). Returns the parameters as they were stored;
+    ``mu`` is the level of a series that is not differenced.
+    """
+    out = Workspace(spark, output_dir, "fit_store_models")
+    spec = ModelSpec().searching(max_orders, "D", period)
+    with cached(series.all_totals(read_table(spark, data, "sales_history"), STORE_FAMILY)) as totals:
+        split = _selling_days(totals, holdout)
+        models = out.write_table("models", arima.fit(split, STORE_FAMILY, spec).drop("candidates"))
+        out.write_csv("skipped", arima.skipped_series(totals, split, models, STORE_FAMILY))
+    return models.selectExpr("model_id", *_PARAMETERS)
+
+
+def export_model_forecasts(spark: SparkSession, data: Inputs, output_dir: str | None = None) -> DataFrame:
+    """Catch the stored models up on all sales since their fit, and write their forecasts.
+
+    Nothing is fitted. Writes, as CSV, ``forecasts`` (one row per series and future date),
+    ``fallbacks``, and ``skipped``, which also names the malformed model rows.
+    """
+    out = Workspace(spark, output_dir, "export_model_forecasts")
+    steps = materialize(series.dated_steps(read_table(spark, data, "sales_horizon"), STORE_FAMILY))
+    with cached(series.all_totals(read_table(spark, data, "sales_history"), STORE_FAMILY)) as totals:
+        split = _selling_days(totals, holdout=0)
+        models = materialize(arima.resume_from_history(_newest_saved(spark, data), split, STORE_FAMILY))
+        out.write_csv("skipped", arima.skipped_series(totals, split, models, STORE_FAMILY, steps))
+    future = arima.predict(models, steps.drop("n_rows", "n_steps"), STORE_FAMILY, keep=["model_id"])
+    out.write_csv("fallbacks", arima.overflows(future, STORE_FAMILY, "future"))
+    rows = future.select(*STORE_FAMILY, "date", "model_id", "step", "predicted_sales")
+    return out.write_csv("forecasts", rows).fillna({"family": ""})
+
+
+def fit_once_forecast_later(
+    spark: SparkSession,
+    data: Inputs,
+    output_dir: str | None = None,
+    *,
+    holdout: int = HOLDOUT,
+    max_orders: Limits = MAX_ORDERS,
+    period: int = WEEK,
+) -> DataFrame:
+    """Run ``fit_store_models`` and then, on only the table that it wrote, ``export_model_forecasts``.
+
+    They write to the folders ``fit`` and ``forecast``. Returns each forecast series' stored
+    parameters, with its forecasts in date order as ``predicted``.
+    """
+    out = Workspace(spark, output_dir, "fit_once_forecast_later")
+    models = fit_store_models(spark, data, out.path("fit"), holdout=holdout, max_orders=max_orders, period=period)
+    later = {name: table_path(data, name) for name in ("sales_history", "sales_horizon")}
+    later["saved_models"] = out.path("fit") + "/models"
+    in_order = F.sort_array(F.collect_list(F.struct("step", "predicted_sales")))["predicted_sales"]
+    forecasts = export_model_forecasts(spark, later, out.path("forecast")).groupBy(*STORE_FAMILY)
+    return models.drop("model_id").join(forecasts.agg(in_order.alias("predicted")), list(STORE_FAMILY))
+
+
+def track_saved_model_errors(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Measure every stored model's day-ahead errors on the sales since its fit, old versions too.
+
+    ``bias`` is the mean of forecast less sales. A model whose ``rmse`` is above ``naive_rmse``, that
+    of repeating the sales of seven selling days before, no longer works. A series' first 14 days only
+    warm the model up. Figures are null without such days, or where a model overflows.
+    """
+    saved = arima.with_defaults(read_table(spark, data, "saved_models"))
+    split = series.split_history(read_table(spark, data, "sales_history"), STORE_FAMILY, holdout=0)
+    figures = {
+        "rmse": "sqrt(avg(pow(predicted_sales - sales, 2)))",
+        "mae": "avg(abs(predicted_sales - sales))",
+        "bias": "avg(predicted_sales - sales)",
+        "naive_rmse": "sqrt(avg(pow(week_before - sales, 2)))",
+    }
+    aggregates = (finite_or_null(F.expr(figure)).alias(name) for name, figure in figures.items())
+    days = arima.day_ahead_forecasts(saved, split, STORE_FAMILY, WARM_UP_DAYS)
+    errors = days.groupBy("model_id").agg(F.count("*").alias("n_days"), *aggregates)
+    return (
+        saved.join(errors, "model_id", "left")
+        .fillna({"n_days": 0})
+        .select("model_id", *STORE_FAMILY, "n_days", *map(denoised, figures))
+    )
+
+
 def _fit_missing_and_stale(split: DataFrame, current: DataFrame) -> DataFrame:
     """Weekly models for the series whose current model, if any, ends before their training does."""
     last_day = F.max("date").over(series.whole_series(STORE_FAMILY))
-    known = current.selectExpr(*STORE_FAMILY, "fit_end AS known_until")
+    known = current.selectExpr(*STORE_FAMILY, "source_id", "fit_end AS known_until")
     due = (
         split.where("t <= n_train")
         .withColumn("last_day", last_day)
@@ -54,9 +159,10 @@ def _fit_missing_and_stale(split: DataFrame, current: DataFrame) -> DataFrame:
         .selectExpr("*", "IF(known_until IS NULL, 'fitted', 'refitted') AS action")
     )
     no_terms = (f"CAST(array() AS ARRAY<DOUBLE>) AS {term}" for term in TERMS)
-    return weekly_model.fit(due, [*STORE_FAMILY, "action"]).selectExpr(
-        *STORE_FAMILY, "action", "fit_end", "0 AS d", "1 AS sd", "beta", *no_terms
+    fitted = weekly_model.fit(due, [*STORE_FAMILY, "source_id", "action"]).selectExpr(
+        *STORE_FAMILY, "source_id", "action", "fit_end", "0 AS d", "1 AS sd", "beta", *no_terms
     )
+    return arima.with_defaults(fitted.withColumn("model_id", arima.model_id(STORE_FAMILY)))
 
 
 def refresh_model_store(
@@ -64,18 +170,20 @@ def refresh_model_store(
 ) -> DataFrame:
     """Reuse fresh models, refit stale ones as weekly models, and fit series that have none.
 
-    Keeps ``models`` (Parquet, one row per series) between runs on the same folder; saved models
-    seed the series that it lacks. ``action`` says how a row came to be there: reused, refitted or
-    fitted.
+    Keeps ``models`` (Parquet, one row per series) between runs on the same folder, and rewrites
+    only the stores near a change. A row remembers the saved model it began as, in ``source_id``, and
+    gives way to any newer one. ``action`` says how it came to be: reused, refitted or fitted.
     """
     out = Workspace(spark, output_dir, "refresh_model_store")
     keys = list(STORE_FAMILY)
-    saved = _newest_saved(spark, data).selectExpr("* EXCEPT (model_id)", "'reused' AS action")
+    saved = _newest_saved(spark, data).selectExpr("*", "model_id AS source_id", "'reused' AS action")
     cluster = F.expr(f"store_nbr div {STORES_PER_PARTITION}")
     store = KeyedTable(spark, out.path("models"), saved.schema, keys, cluster)
     stored = store.read()
-    seeded = saved.join(stored, keys, "left_anti")
+    seen = stored.selectExpr(*keys, "source_id AS seen")
+    seeded = saved.join(seen, keys, "left").where("seen IS NULL OR seen < source_id").drop("seen")
+    current = stored.join(seeded, keys, "left_anti").unionByName(seeded)
     split = series.split_history(read_table(spark, data, "sales_history"), keys, holdout)
-    fitted = materialize(_fit_missing_and_stale(split, stored.unionByName(seeded)))
-    store.upsert(seeded.join(fitted, keys, "left_anti").unionByName(fitted))
+    with cached(_fit_missing_and_stale(split, current)) as fitted:
+        store.upsert(seeded.join(fitted, keys, "left_anti").unionByName(fitted))
     return store.read().select(*keys, "action", "d", "sd", denoised("beta"), "fit_end")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwire.functions.names import fitting_name, model_name
+from tillwire.functions.names import folder_parts, from_folder_parts, model_name
 from tillwire.functions.numeric import denoised
 from tillwire.operators import ranking, series, weekly_model
 from tillwire.operators.accuracy import METRICS, forecast_errors, relative_rmse
@@ -20,20 +20,23 @@ def _split(
     return series.split_history(history, keys, holdout, keep_zero_days)
 
 
-def _forecast_dates(spark: SparkSession, data: Inputs, keys: Keys) -> DataFrame:
+def _sales_tables(spark: SparkSession, data: Inputs) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data, "sales_history"), read_table(spark, data, "sales_horizon")
+
+
+def _forecast_dates(history: DataFrame, horizon: DataFrame, keys: Keys) -> DataFrame:
     """One forecast per series and future date, from a model of the whole history."""
-    models = weekly_model.fit(_split(spark, data, keys, holdout=0), keys)
-    steps = series.dated_steps(read_table(spark, data, "sales_horizon"), keys)
-    return weekly_model.predict(models, steps, keys)
+    models = weekly_model.fit(series.split_history(history, keys, holdout=0), keys)
+    return weekly_model.predict(models, series.dated_steps(horizon, keys), keys)
 
 
-def _forecast_rows(spark: SparkSession, data: Inputs, keys: Keys, holdout: int) -> DataFrame:
-    """One forecast per future store row."""
+def _forecast_rows(spark: SparkSession, data: Inputs, keys: Keys, holdout: int) -> tuple[DataFrame, DataFrame]:
+    """One forecast per future store row, and the stored forecasts per series that they come from."""
     horizon = read_table(spark, data, "sales_horizon")
     models = weekly_model.fit(_split(spark, data, keys, holdout), keys)
-    forecast = weekly_model.predict(models, series.horizon_steps(horizon, keys), keys)
-    rows = series.attach_forecast(horizon, forecast, keys)
-    return rows.withColumn("predicted_sales", denoised("predicted_sales"))
+    predicted = weekly_model.predict(models, series.horizon_steps(horizon, keys), keys)
+    forecast = materialize(predicted.select(*keys, "date", denoised("predicted_sales")))
+    return series.attach_forecast(horizon, forecast, keys), forecast
 
 
 def weekly_model_backtest(
@@ -61,7 +64,7 @@ def weekly_model_forecast(
     Writes ``forecasts`` (CSV, in id order).
     """
     out = Workspace(spark, output_dir, "weekly_model_forecast")
-    rows = _forecast_rows(spark, data, STORE_FAMILY, holdout=0)
+    rows, _ = _forecast_rows(spark, data, STORE_FAMILY, holdout=0)
     return out.write_csv("forecasts", rows.orderBy("id")).fillna({"family": ""})
 
 
@@ -71,13 +74,16 @@ def export_family_forecasts(
     """Write each family's weekly-model forecast to its own folder and return what was written.
 
     Writes ``forecasts/folder=forecast_<family>`` (CSV). Families whose file-safe names clash
-    share a folder and are told apart by the family column.
+    share a folder and are told apart by the family column. A name that is too long for one folder
+    goes on in nested ones.
     """
     out = Workspace(spark, output_dir, "export_family_forecasts")
-    folder = F.concat(F.lit("forecast_"), model_name("family"))
-    rows = _forecast_rows(spark, data, FAMILY, holdout).withColumn("folder", fitting_name(folder))
-    written = out.write_csv("forecasts", rows.hint("rebalance", "folder"), partition_by=["folder"])
-    return written.fillna({"family": ""}).withColumn("folder", folder)
+    rows, forecast = _forecast_rows(spark, data, FAMILY, holdout)
+    parts = folder_parts(F.concat(F.lit("forecast_"), model_name("family")))
+    depth = forecast.agg(F.max(F.size(parts))).first()[0] or 1
+    levels = {f"folder{level or ''}": F.get(parts, level) for level in range(depth)}
+    written = out.write_csv("forecasts", rows.withColumns(levels).hint("rebalance", *levels), list(levels))
+    return written.fillna({"family": ""}).select(*rows.columns, from_folder_parts(*levels).alias("folder"))
 
 
 def history_with_forecast(
@@ -156,16 +162,18 @@ def compare_store_and_family_models(spark: SparkSession, data: Inputs) -> DataFr
 
     A wide gap shows that the level of modelling matters, or that many stores have no model.
     """
-    stores = (
-        _forecast_dates(spark, data, STORE_FAMILY)
-        .groupBy("family", "date")
-        .agg(F.sum("predicted_sales").alias("store_forecast_sum"), F.count("*").alias("n_stores"))
-    )
+    # Each row counts for its store and for all stores, so one pass fits both kinds of series.
+    scope = F.explode(F.array(F.col("store_nbr").cast("string"), F.lit("all")))
+    history, horizon = (table.withColumn("scope", scope) for table in _sales_tables(spark, data))
     return (
-        _forecast_dates(spark, data, FAMILY)
-        .selectExpr("family", "date", "predicted_sales AS family_forecast")
-        .join(stores, ["family", "date"], "left")
-        .fillna({"store_forecast_sum": 0.0, "n_stores": 0})
+        _forecast_dates(history, horizon, ["scope", "family"])
+        .groupBy("family", "date")
+        .agg(
+            F.expr("max(predicted_sales) FILTER (WHERE scope = 'all') AS family_forecast"),
+            F.expr("coalesce(sum(predicted_sales) FILTER (WHERE scope != 'all'), 0D) AS store_forecast_sum"),
+            F.expr("count_if(scope != 'all') AS n_stores"),
+        )
+        .where("family_forecast IS NOT NULL")
         .withColumns({name: denoised(name) for name in ("family_forecast", "store_forecast_sum")})
     )
 
@@ -177,7 +185,7 @@ def promotion_uplift(spark: SparkSession, data: Inputs) -> DataFrame:
     """
     figures = ("beta", "with_promotions", "without_promotions", "uplift")
     return (
-        _forecast_dates(spark, data, STORE_FAMILY)
+        _forecast_dates(*_sales_tables(spark, data), STORE_FAMILY)
         .groupBy(*STORE_FAMILY, "beta")
         .agg(
             F.expr("count(*) AS n_steps"),
