@@ -22,8 +22,11 @@ from tillwire.llm.descent import Adam, Weights, sigmoid
 
 CHARACTER_GRAMS = range(3, 9)
 
+_VOCABULARY_PASSES = 3
 _EMBEDDING_SIZE = 4
 _UNITS = 12
+_WORD_DROPOUT = 0.5
+_GRAM_DROPOUT = 0.1
 _DOCS_PER_CLASS_AND_STEP = 12
 _WINDOWS_PER_PASS = 384
 _SLICE_BYTES = 2 << 20
@@ -80,7 +83,7 @@ def train_toxicity_model(
     texts, toxic = corpus.labelled_sample(docs, labels, "toxic", max_docs_per_class, max_bytes_per_class)
     text = _read(texts)
     classes = [np.flatnonzero((toxic == value) & (np.diff(text.bounds) > 0)) for value in (0, 1)]
-    vocabulary, evidence = _telling_features(text, toxic, vocabulary_size)
+    vocabulary, evidence = _choose_vocabulary(text, toxic, vocabulary_size)
     embeddings = np.abs(random.normal(0, 0.01, (len(vocabulary) + 1, _EMBEDDING_SIZE))).astype(np.float32)
     embeddings[1:, 0] = evidence
     weights = recurrent.initial_weights(2 * _EMBEDDING_SIZE, _UNITS, random)
@@ -92,7 +95,7 @@ def train_toxicity_model(
     features, optimizer = _features(vocabulary, text.spellings), Adam(weights)
     for step in range(steps):
         batch = np.concatenate([random.choice(members, _DOCS_PER_CLASS_AND_STEP) for members in classes])
-        d_weights, d_embeddings = _gradients(model, text, features, batch, toxic[batch])
+        d_weights, d_embeddings = _gradients(model, *_excerpt(text, features, batch, random), toxic[batch])
         decay = 1 - step / steps
         optimizer.step(d_weights, 0.03 * decay)
         # A plain step moves an embedding by how often it occurs, so rare words are not memorised.
@@ -145,21 +148,39 @@ def _feature_hashes(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarra
         yield word_at[starts], hashes(starts, starts + length)
 
 
-def _telling_features(text: _Text, toxic: np.ndarray, limit: int) -> tuple[pd.Index, np.ndarray]:
+def _choose_vocabulary(text: _Text, toxic: np.ndarray, limit: int) -> tuple[pd.Index, np.ndarray]:
     """The words and n-grams that most surely lean towards toxic documents, and by how much.
 
-    The measure is a lower confidence bound of the log odds ratio. Starting the embeddings from
-    it shows the network which few words of a long document its label is about.
+    Starting the embeddings from this shows the network which few words of a long document its
+    label is about. Harmless words also lean that way if their toxic document has near copies.
+    So the count is repeated, with each word discounted by the more telling ones beside it.
     """
     n_words = max(len(text.spellings), 1)
     docs, words = np.divmod(pd.unique(arrays.owners(text.bounds) * n_words + text.tokens), n_words)
-    uses = np.array([np.bincount(words[toxic[docs] == value], minlength=n_words) for value in (0, 1)])
-    base_rate = np.log((uses[1].sum() + 1) / (uses[0].sum() + 1))
+    in_toxic = toxic[docs] == 1
+    clean_uses = np.bincount(words[~in_toxic], minlength=n_words)
+    docs, words, blame = docs[in_toxic], words[in_toxic], None
+    for _ in range(_VOCABULARY_PASSES):
+        vocabulary, evidence = _leanings(text.spellings, np.bincount(words, blame, n_words), clean_uses, limit)
+        table = np.append(0, evidence)[:, None]
+        of_words = _embed(table, _features(vocabulary, text.spellings)).max(axis=1, keepdims=True)[words]
+        blame = np.exp(of_words - _gather(np.maximum, len(toxic), docs, of_words)[docs]).ravel()
+    return vocabulary, evidence
+
+
+def _leanings(
+    spellings: pa.Array, toxic_uses: np.ndarray, clean_uses: np.ndarray, limit: int
+) -> tuple[pd.Index, np.ndarray]:
+    """The features with the highest lower confidence bounds of their log odds ratio.
+
+    The toxic count gets the wider margin, since among millions of features some are high by luck.
+    """
+    base_rate = np.log((toxic_uses.sum() + 1) / (clean_uses.sum() + 1))
     best = []
-    for owner, hashes in _feature_hashes(text.spellings):
+    for owner, hashes in _feature_hashes(spellings):
         codes, distinct = pd.factorize(hashes)
-        clean, bad = (np.bincount(codes, each[owner]) + 0.5 for each in uses)
-        bound = np.log(bad / clean) - base_rate - 2 * np.sqrt(4 / bad + 1 / (clean + 1))
+        toxic, clean = (np.bincount(codes, uses[owner]) + 0.5 for uses in (toxic_uses, clean_uses))
+        bound = np.log(toxic / clean) - base_rate - 2 * np.sqrt(4 / toxic + 1 / (clean + 1))
         best.append(pd.Series(bound, distinct).nlargest(limit))
     chosen = pd.concat(best).groupby(level=0).max().nlargest(limit)
     return chosen.index, chosen.clip(lower=0).to_numpy()
@@ -214,11 +235,10 @@ def _worst_windows(
 
 
 def _gradients(
-    model: ToxicityModel, text: _Text, features: _Features, docs: np.ndarray, toxic: np.ndarray
+    model: ToxicityModel, text: _Text, features: _Features, toxic: np.ndarray
 ) -> tuple[Weights, np.ndarray]:
     """The gradients of the documents' mean cross-entropy, to the weights and to the embeddings."""
-    text, features = _excerpt(text, features, docs)
-    docs, inputs = np.arange(len(docs)), _embed(model.embeddings, features)
+    docs, inputs = np.arange(len(toxic)), _embed(model.embeddings, features)
     run, tokens = _run(model, text, inputs, _worst_windows(model, text, inputs, docs)[0], docs)
     d_weights, d_tokens = run.gradients((sigmoid(run.logits) - toxic.astype(np.float32)) / len(docs))
     d_words, d_characters = np.hsplit(_gather(np.add, len(inputs), tokens, d_tokens), 2)
@@ -227,13 +247,19 @@ def _gradients(
     return d_weights, _gather(np.add, len(model.embeddings), np.append(features.words, features.grams), d_rows)
 
 
-def _excerpt(text: _Text, features: _Features, docs: np.ndarray) -> tuple[_Text, _Features]:
-    """A few documents with only their own words, so that a step need not embed the whole sample."""
+def _excerpt(
+    text: _Text, features: _Features, docs: np.ndarray, random: np.random.Generator
+) -> tuple[_Text, _Features]:
+    """A few documents with only their own words, so that a step need not embed the whole sample.
+
+    Some features are dropped, as they will be missing from the unseen forms of a word.
+    """
     lengths = text.bounds[docs + 1] - text.bounds[docs]
     tokens, words = pd.factorize(text.tokens[arrays.ranges(text.bounds[docs], lengths)])
     first, end = np.searchsorted(features.gram_words, [words, words + 1])
-    grams = features.grams[arrays.ranges(first, end - first)]
+    grams, gram_words = arrays.ranges(first, end - first), arrays.owners(arrays.bounds_of(end - first))
+    known, kept = random.random(len(words)) > _WORD_DROPOUT, random.random(len(grams)) > _GRAM_DROPOUT
     return (
         _Text(tokens, arrays.bounds_of(lengths), text.spellings.take(words)),
-        _Features(features.words[words], grams, arrays.owners(arrays.bounds_of(end - first))),
+        _Features(features.words[words] * known, features.grams[grams[kept]], gram_words[kept]),
     )
