@@ -139,7 +139,8 @@ def test_one_saved_classifier_serves_separate_runs(spark, sample, tmp_path, monk
     assert report["test_f1_macro"] == pytest.approx(f1) and f1 > 0.65
 
     forbid_training(monkeypatch)
-    news, unlabelled = {"news_articles": f"{sample}/news_articles.parquet"}, [r for r in rows if r[0] == "news_articles"]
+    news = {"news_articles": f"{sample}/news_articles.parquet"}
+    unlabelled = [row for row in rows if row.source == "news_articles"]
     again = classifiers.serve_classifier_from_path(spark, news, model_path=first, table="news_articles")
     assert sorted(again.collect()) == sorted(unlabelled)
     scored = classifiers.classify_new_articles(spark, news, model_path=first).collect()

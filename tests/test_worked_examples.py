@@ -92,5 +92,9 @@ def test_early_stopping(spark, tmp_path):
     logged = [(1, 0.9, 0.5, None), (2, 0.1, 0.99, None), (2, 0.7, 0.6, 0.4), (3, 0.7, math.nan, 0.3)]
     logged += [(5, 0.8, 0.6, 0.2), (6, 0.2, 0.55, 0.1), (7, 0.1, 0.7, 0.1)]
     logs = numbered((1, epoch, None, None, *metrics) for epoch, *metrics in logged)
-    expected = [(1, "val_loss", True, 5, 2, 0.7), (1, "val_accuracy", False, 7, 7, 0.7), (1, "val_f1", False, 7, 2, 0.4)]
+    expected = [
+        (1, "val_loss", True, 5, 2, 0.7),
+        (1, "val_accuracy", False, 7, 7, 0.7),
+        (1, "val_f1", False, 7, 2, 0.4),
+    ]
     assert_same_rows(runs.early_stopping_epochs(spark, write_tables(tmp_path, epoch_logs=logs)).collect(), expected)
