@@ -54,12 +54,12 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert count_sequences(packed, 2048)
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_a_stage_takes_odd_rows_and_no_rows(spark, tmp_path, name, stage):
+@pytest.mark.parametrize(("number", "n_rows"), [(0, 16), (1, 11), (2, 11), (3, 15), (4, 16)])
+def test_a_stage_takes_odd_rows_and_no_rows(spark, tmp_path, number, n_rows):
+    _, stage = corpus_pipeline.STAGES[number]
     rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)]
     data = write_corpus(spark, tmp_path, [*rows, rows[5], (None, "no id at all", None)], [(None, None)])
     clashing = dict.fromkeys(("toxicity", "language", "component_id", "place", "n_removed", "length"), F.lit(1))
     docs = spark.read.parquet(f"{data}/documents.parquet").withColumns(clashing)
-    n_rows = {"toxicity": 16, "language_id": 11, "simhash_near_dedup": 11, "substring_dedup": 15, "best_fit_packing": 16}
-    assert stage(spark, docs, data).count() == n_rows[name]
+    assert stage(spark, docs, data).count() == n_rows
     assert stage(spark, docs.where("doc_id < 0"), data).collect() == []

@@ -12,6 +12,7 @@ from tillwire.llm import bpe, language, lattice, licenses, packing, quality, rep
 from tillwire.llm.corpus import in_fold, read_corpus_table
 from tillwire.sources.tables import Inputs, spread
 
+TABLES = ("documents", "labels", "embeddings")
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
