@@ -14,6 +14,7 @@ address them. It counts a window up to two only, which keeps the most common pas
 hot key. Blocks and shards exchange arrays, not a row per window, and the text is shuffled once.
 """
 
+from collections.abc import Iterable
 from itertools import pairwise
 from math import ceil
 
@@ -91,15 +92,19 @@ class _Block:
         self._texts = self._rows["text"].combine_chunks().fill_null("")
         self._data, self._bounds = arrays.text_bytes(self._texts)
         self._words = arrays.spaced_words(self._data, self._bounds)
-        self._window = window
+        self._number, self._window = rows["block"][0].as_py(), window
 
     def sketch(self, n_shards: int) -> pa.Table:
         hashes = np.sort(self._window_hashes()[1])
         hashes = hashes[_at_most_twice(hashes)]
-        return self._to_shards(n_shards, keys=(hashes, hashes.astype(_NUMBER)))
+        keys = (hashes * np.uint64(n_shards) >> np.uint64(32)).astype(_NUMBER)
+        return self._to_shards(keys=(_shard_of(hashes, n_shards), keys))
 
     def candidates(self, answers: pa.Table, n_shards: int) -> pa.Table:
-        """Digest the windows estimated to repeat. Of those equal here, only the first can be first."""
+        """Digest the windows estimated to repeat. Of those equal here, only the first can be first.
+
+        The others are already decided. They only pass through the shards, in equal shares.
+        """
         starts = self._estimated_repeats(answers, n_shards)
         text, words = arrays.single_spaced(self._texts)
         spans = map(slice, words.starts[starts].tolist(), words.ends[starts + self._window - 1].tolist())
@@ -108,9 +113,10 @@ class _Block:
         found["digest"], found["start"] = digests.view("<u8").reshape(-1, 2), starts
         found["doc_id"] = self._rows["doc_id"].to_numpy()[np.searchsorted(words.bounds, starts, "right") - 1]
         order, is_first = _by_digest(found, starts)
-        firsts, later = found[order[is_first]], found[order[~is_first]]
+        firsts, later = found[order[is_first]], np.sort(found["start"][order[~is_first]])
         return self._to_shards(
-            n_shards, firsts=(firsts["digest"][:, 0], firsts), later=(later["digest"][:, 0], later["start"])
+            firsts=(_shard_of(firsts["digest"][:, 0], n_shards), firsts),
+            later=(np.sort(np.random.default_rng(self._number).integers(n_shards, size=len(later))), later),
         )
 
     def without(self, answers: pa.Table) -> pa.Table:
@@ -152,21 +158,20 @@ class _Block:
         repeated[was_sent] = np.unpackbits(packed)[arrays.ranges(8 * bounds[:-1], sizes)]
         return np.sort(starts[order[repeated]])
 
-    def _to_shards(self, n_shards: int, **columns: tuple[np.ndarray, np.ndarray]) -> pa.Table:
-        """One row per shard from arrays of values, each given after its ascending hashes."""
-        targets = {name: _shard_of(hashes, n_shards) for name, (hashes, _) in columns.items()}
-        shards = np.unique(np.concatenate(list(targets.values())))
-        table = {"shard": shards, "block": np.full(len(shards), self._rows["block"][0].as_py())}
-        for name, (_, values) in columns.items():
-            bounds = np.searchsorted(targets[name], np.append(shards, n_shards))
-            table[name] = pa.array((values[a:b].tobytes() for a, b in pairwise(bounds)), pa.binary())
+    def _to_shards(self, **columns: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+        """One row per shard from arrays of values, each given after its values' ascending shards."""
+        shards = np.unique(np.concatenate([targets for targets, _ in columns.values()]))
+        table = {"shard": shards, "block": np.full(len(shards), self._number)}
+        for name, (targets, values) in columns.items():
+            bounds = np.append(np.searchsorted(targets, shards), len(values))
+            table[name] = _pack(values[a:b] for a, b in pairwise(bounds))
         return pa.table(table)
 
 
 def _merge_sketches(sketches: pa.Table, counter_bits: int) -> pa.Table:
     keys, bounds = _unpack(sketches["keys"], _NUMBER)
     repeated = estimate_counts(keys, counter_bits) > 1
-    bits = pa.array(np.packbits(repeated[a:b]).tobytes() for a, b in pairwise(bounds))
+    bits = _pack(np.packbits(repeated[a:b]) for a, b in pairwise(bounds))
     return pa.table({"shard": sketches["shard"], "block": sketches["block"], "repeated": bits})
 
 
@@ -176,11 +181,12 @@ def _group_exactly(candidates: pa.Table) -> pa.Table:
     order, is_first = _by_digest(found, found["doc_id"])
     is_later = np.ones(len(found), bool)
     is_later[order[is_first]] = False
+    known, known_bounds = _unpack(candidates["later"], _NUMBER)
     later = (
-        known + found["start"][a:b][is_later[a:b]].tobytes()
-        for known, (a, b) in zip(candidates["later"].to_pylist(), pairwise(bounds))
+        np.append(passing, found["start"][a:b][is_later[a:b]])
+        for passing, (a, b) in zip(np.split(known, known_bounds[1:-1]), pairwise(bounds))
     )
-    return pa.table({"block": candidates["block"], "later": pa.array(later, pa.binary())})
+    return pa.table({"block": candidates["block"], "later": _pack(later)})
 
 
 def _by_digest(found: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,6 +208,15 @@ def _shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.int64) * n_shards >> 32
 
 
+def _pack(parts: Iterable[np.ndarray]) -> pa.Array:
+    """Store all first bytes of an array, then all second bytes and so on, which compresses better."""
+    return pa.array((part.view(np.uint8).reshape(-1, part.itemsize).T.tobytes() for part in parts), pa.binary())
+
+
 def _unpack(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The packed arrays end to end, and their bounds."""
     data, bounds = arrays.text_bytes(column.combine_chunks())
-    return data.view(dtype), bounds // dtype.itemsize
+    values = np.empty_like(data)
+    for start, end in pairwise(bounds):
+        values[start:end] = data[start:end].reshape(dtype.itemsize, -1).T.ravel()
+    return values.view(dtype), bounds // dtype.itemsize
