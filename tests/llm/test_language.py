@@ -49,8 +49,10 @@ def textbook_bits(training: list[str], text: str, order: int) -> float:
     return bits
 
 
-def test_code_lengths_are_those_of_the_textbook_method(spark, examples, model):
-    rng = random.Random(2)
+@pytest.mark.parametrize("part_size", [37, 1 << 20])
+def test_code_lengths_are_those_of_the_textbook_method(spark, examples, monkeypatch, part_size):
+    monkeypatch.setattr(language, "_GRAMS_PER_PART", part_size)
+    rng, model = random.Random(2), language.train_language_model(frame(spark, examples, ", lang string"))
     texts = [prose(rng, 15, name) for name in SYLLABLES] + ["karo Qxz 🙂 zapé", "x", "жи llo ull"]
     found = in_id_order(language.identify_languages(numbered(spark, texts), model), "language")
     for text, result in zip(texts, found):

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwire.llm.arrays import owners, reduce_rows, run_bounds, slices, text_bytes
+from tillwire.llm.arrays import owners, reduce_rows, run_bounds, text_bytes
 from tillwire.llm.corpus import from_text, whole_text
 from tillwire.operators.frames import collect_if_small
 from tillwire.sources.storage import materialize
@@ -30,7 +30,7 @@ MAX_MODEL_NODES = 20_000_000
 
 # No UTF-8 text holds this byte, so it can fill the contexts of a text's first bytes.
 _BEFORE_TEXT = 0xFF
-_SLICE_BYTES = 2 << 20
+_GRAMS_PER_PART = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ def identify_languages(docs: DataFrame, model: Mapping[str, ContextTree]) -> Dat
     undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(fields)
     if not model:
         return docs.withColumn("language", undetermined)
-    best = from_text(lambda: partial(_best_language, dict(model)), fields, _SLICE_BYTES)
+    best = from_text(lambda: partial(_best_language, dict(model)), fields)
     return docs.withColumn("language", F.when(has_letter(), best).otherwise(undetermined))
 
 
@@ -130,13 +130,12 @@ def has_letter() -> Column:
 
 
 def _best_language(model: dict[str, ContextTree], texts: pa.Array) -> pa.Array:
-    grams, bounds = _grams(texts, max(tree.order for tree in model.values()))
-    coded = pa.array(grams).dictionary_encode()
-    distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-    bits = np.array(
-        [reduce_rows(np.add, tree.code_lengths(distinct)[places], bounds) for tree in model.values()]
-    )
-    sizes, shortest = np.diff(bounds), bits.min(axis=0)
+    bits = np.zeros((len(model), len(texts)))
+    for grams, bounds in _grams(texts, max(tree.order for tree in model.values())):
+        coded = pa.array(grams).dictionary_encode()
+        distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        bits += [reduce_rows(np.add, tree.code_lengths(distinct)[places], bounds) for tree in model.values()]
+    sizes, shortest = pc.binary_length(texts).to_numpy().astype(float), bits.min(axis=0)
     score = np.exp2(-np.logaddexp2.reduce(shortest - np.vstack([bits, 8 * sizes])))
     languages = pa.array(list(model)).take(bits.argmin(axis=0))
     rate = shortest / np.maximum(sizes, 1)
@@ -145,25 +144,28 @@ def _best_language(model: dict[str, ContextTree], texts: pa.Array) -> pa.Array:
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for language in batch["lang"].unique():
+        for language in batch["lang"].filter(pc.not_equal(batch["text"], "")).unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            parts = (np.unique(_grams(part, order)[0], return_counts=True) for part in slices(texts))
+            parts = (np.unique(grams, return_counts=True) for grams, _ in _grams(texts, order))
             counts = pa.concat_tables(pa.table(list(part), ["gram", "count"]) for part in parts)
             summed = counts.group_by("gram", use_threads=False).aggregate([("count", "sum")])
             columns = [pa.repeat(language, len(summed)), summed["gram"], summed["count_sum"]]
             yield from pa.table(columns, ["lang", "gram", "count"]).to_batches()
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ``order`` bytes before it, as one number, and the texts' bounds."""
-    data, bounds = text_bytes(texts)
-    firsts = bounds[bounds < len(data)]
-    grams = np.zeros((len(data), 8), np.uint8)
-    for distance in range(order + 1):
-        grams[:, distance] = data
-        data = np.roll(data, 1)
-        data[firsts] = _BEFORE_TEXT
-    return grams.view("<i8").ravel(), bounds
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte with the ``order`` bytes before it as one number, in parts, and each text's bounds there."""
+    all_data, all_bounds = text_bytes(texts)
+    for start in range(0, len(all_data), _GRAMS_PER_PART):
+        lead = min(order, start)
+        data, bounds = all_data[start - lead : start + _GRAMS_PER_PART], all_bounds - start + lead
+        firsts = bounds[(bounds >= 0) & (bounds < len(data))]
+        grams = np.zeros((len(data), 8), np.uint8)
+        for distance in range(order + 1):
+            grams[:, distance] = data
+            data = np.roll(data, 1)
+            data[firsts] = _BEFORE_TEXT
+        yield grams.view("<i8").ravel()[lead:], np.clip(bounds, lead, len(data)) - lead
 
 
 def _node(grams: np.ndarray, length: int) -> np.ndarray:
