@@ -39,9 +39,9 @@ def planted() -> list[tuple]:
     return list(zip(rng.sample(range(-(2**61), 2**61), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("window", "block_bytes"), [(20, 4 << 20), (20, 40_000), (3, 200_000), (1, 4 << 20)])
-def test_removal_equals_a_walk_through_the_corpus(spark, planted, window, block_bytes):
-    assert outcome(remove_repeats(frame(spark, planted), window, block_bytes)) == plain_removal(planted, window)
+@pytest.mark.parametrize("settings", [(20,), (20, 40_000, 90_000), (3, 200_000, 50_000), (1,)])
+def test_removal_equals_a_walk_through_the_corpus(spark, planted, settings):
+    assert outcome(remove_repeats(frame(spark, planted), *settings)) == plain_removal(planted, settings[0])
 
 
 def test_a_saturated_sketch_changes_nothing(spark, planted, monkeypatch):

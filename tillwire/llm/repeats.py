@@ -35,7 +35,9 @@ _NUMBER = np.dtype("<u4")
 _OCCURRENCE = np.dtype([("digest", "<u8", 2), ("doc_id", "<i8"), ("start", _NUMBER)])
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 20, block_bytes: int = 4 << 20, shard_bytes: int = 4 << 20
+) -> DataFrame:
     """Remove from ``text`` every word covered by a ``window`` of words that also starts earlier.
 
     Words lie between ASCII white space, and earlier means a smaller ``doc_id`` or an earlier place
@@ -44,11 +46,16 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = 4 << 20
     columns of those names, and other columns are kept. A null text stays null and has no words.
     Rows that share an id follow one another in the order of their texts, so an exact repeat of a
     row is emptied like any copy. Rows without an id have no place in the order and are left out.
+
+    ``block_bytes`` and ``shard_bytes`` are how much text one block and one shard stand for. They
+    change no result. A task needs some thirty times as much memory, and the arrays stay long enough
+    to be cheap while their product is a hundred times the corpus or more.
     """
     docs = docs.drop("n_words", "n_removed").where(F.col("doc_id").isNotNull())
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(ceil(n_bytes / block_bytes), task_count(docs.sparkSession))
-    counter_bits = (n_bytes // n_blocks // 2 + 1).bit_length()
+    n_tasks = task_count(docs.sparkSession)
+    n_blocks, n_shards = (max(ceil(n_bytes / size), n_tasks) for size in (block_bytes, shard_bytes))
+    counter_bits = min((n_bytes // n_shards // 2 + 1).bit_length(), 32)
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"),
         F.col("doc_id").cast("bigint"),
@@ -57,13 +64,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = 4 << 20
     )
     blocks = dealt.groupBy("block")
     sketches = blocks.applyInArrow(
-        lambda rows: _Block(rows, window).sketch(n_blocks), "shard bigint, block bigint, keys binary"
+        lambda rows: _Block(rows, window).sketch(n_shards), "shard bigint, block bigint, keys binary"
     )
     estimates = sketches.groupBy("shard").applyInArrow(
         lambda shard: _merge_sketches(shard, counter_bits), "shard bigint, block bigint, repeated binary"
     )
     candidates = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
-        lambda rows, answers: _Block(rows, window).candidates(answers, n_blocks),
+        lambda rows, answers: _Block(rows, window).candidates(answers, n_shards),
         "shard bigint, block bigint, firsts binary, later binary",
     )
     later = candidates.groupBy("shard").applyInArrow(_group_exactly, "block bigint, later binary")
