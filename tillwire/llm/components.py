@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     in the joins, and a lost executor repeats one pass at most.
     """
     edges = links.select(_link("node", "parent").alias("link")).select("link.*").distinct()
-    edges = materialize(edges.mapInArrow(_contract, edges.schema))
+    edges = materialize(edges.mapInArrow(_local_stars, edges.schema))
     while True:
         lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("own")))
         ends = materialize(
@@ -64,7 +64,7 @@ def _stars(pairs: np.ndarray) -> Links:
     return nodes[leaves], nodes[roots[leaves]]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = ((batch["node"].to_numpy(), batch["parent"].to_numpy()) for batch in batches)
     for nodes, parents in stars(links):
         yield pa.record_batch({"node": nodes, "parent": parents})

@@ -43,7 +43,7 @@ def score_document_toxicity(spark: SparkSession, data: Inputs, *, threshold: flo
     model = toxicity.train_toxicity_model(docs, training_labels(spark, data))
     score = F.col("toxicity.score")
     word = F.when(score >= threshold, F.col("toxicity.word")).alias("word")
-    return toxicity.score_toxicity(spread(docs), model).select(*_verdict(score, threshold), word)
+    return toxicity.score_toxicity(spread(docs), model).select(*_prediction(score, threshold), word)
 
 
 def score_document_quality(spark: SparkSession, data: Inputs, *, threshold: float = 0.3) -> DataFrame:
@@ -51,7 +51,7 @@ def score_document_quality(spark: SparkSession, data: Inputs, *, threshold: floa
     docs = read_corpus_table(spark, data, "documents")
     model = quality.train_quality_model(docs, training_labels(spark, data))
     return quality.score_quality(spread(docs), model).select(
-        *_verdict(F.col("quality.score"), threshold),
+        *_prediction(F.col("quality.score"), threshold),
         F.size("quality.lines").alias("n_lines"),
         F.size(F.filter("quality.lines", lambda good: good < 0.5)).alias("n_bad_lines"),
     )
@@ -112,6 +112,6 @@ def _documents(spark: SparkSession, data: Inputs) -> DataFrame:
     return spread(read_corpus_table(spark, data, "documents"))
 
 
-def _verdict(score: Column, threshold: float) -> list[Column]:
+def _prediction(score: Column, threshold: float) -> list[Column]:
     predicted = (score >= threshold).cast("int")
     return [F.col("doc_id"), in_fold(0, 5).alias("held_out"), score.alias("score"), predicted.alias("predicted")]
