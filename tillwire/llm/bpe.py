@@ -60,7 +60,7 @@ def _encode_segments(transducer: Transducer, texts: pa.Array) -> pa.ListArray:
     split = pre_tokenizers.Split(Regex(segments.SPLIT_PATTERN), "isolated").pre_tokenize_str
     ids, bounds = [], [0]
     for text in texts.to_numpy(zero_copy_only=False):
-        if text.removeprefix(" ").isalpha():
+        if segments.is_word(text):
             transducer.encode(text.encode(), ids)
         else:
             for piece, _ in split(text):

@@ -7,8 +7,6 @@ final. The others go up a tree of ever fewer groups, where they are packed again
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from functools import partial
-from itertools import chain
 from math import ceil
 from pathlib import Path
 
@@ -16,15 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillwire.llm import arrays, segments
-from tillwire.llm.corpus import from_text, tokenizer_path
+from tillwire.llm.corpus import TextFunction, from_text, tokenizer_path
+from tillwire.llm.tokenizer import SegmentTokenizer
 from tillwire.sources.storage import materialize
 
 _ID_BYTES = 4
 _MAX_LEVELS = 64
-_BYTES_PER_CALL = 2048
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -37,14 +34,11 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, en
     null or repeated, and other columns are ignored.
     """
     definition = Path(tokenizer_path(tokenizer_file)).read_text(encoding="utf-8")
-    token_sizes = _token_sizes(Tokenizer.from_str(definition))
-
-    def start_task():
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = segments.SegmentEncoder(partial(_encode_segments, tokenizer, token_sizes))
+    # An unfit tokenizer is refused here, and not in every task.
+    SegmentTokenizer(definition)
+
+    def start_task() -> TextFunction:
+        encode = segments.SegmentEncoder(SegmentTokenizer(definition))
         return lambda texts: _pieces(encode(texts), capacity, end_id)
 
     fields = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
@@ -143,26 +137,6 @@ def _pack_group(items: pa.Table, capacity: int, groups: int, level: int) -> pa.T
     return pa.table({"item": items["item"], "sequence_id": sequence_ids, "offset": offsets, "fill": fill})
 
 
-def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
-    """The bytes that each id stands for. A byte-level token spells each with one character."""
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if not (plain and isinstance(tokenizer.model, models.BPE) and tokenizer.normalizer is None):
-        raise ValueError("Packing needs a byte-level BPE tokenizer that leaves the text as it is")
-    vocabulary = tokenizer.get_vocab()
-    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
-
-
-def _encode_segments(tokenizer: Tokenizer, token_sizes: np.ndarray, texts: pa.Array) -> pa.ListArray:
-    """Encode many segments per call, which halves the cost, and part the ids by their bytes."""
-    calls = (part.to_pylist() for part in arrays.slices(texts, 8 * _BYTES_PER_CALL))
-    encodings = (
-        tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False) for words in calls
-    )
-    ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.int32)
-    return arrays.lists_of(ids, np.searchsorted(arrays.bounds_of(token_sizes[ids]), arrays.text_bytes(texts)[1]))
-
-
 def _pieces(ids: pa.ListArray, capacity: int, end_id: int) -> pa.ListArray:
     bounds = ids.offsets.to_numpy().astype(np.int64)
     stream = np.insert(ids.values.to_numpy(), bounds[1:], end_id).astype("<i4", copy=False)

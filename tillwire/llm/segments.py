@@ -47,6 +47,11 @@ class SegmentEncoder:
         return lists_of(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
 
+def is_word(segment: str) -> bool:
+    """Whether a segment is sure to be a single match."""
+    return segment.removeprefix(" ").isalpha()
+
+
 def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     kind, visible = classify(data, _ASCII_CLASSES), classify(data, _SURELY_VISIBLE).view(bool)
     cuts = np.zeros(len(data) + 1, bool)
