@@ -23,11 +23,13 @@ from tillwire.llm.descent import Adam, Weights, sigmoid
 CHARACTER_GRAMS = range(3, 9)
 
 _VOCABULARY_PASSES = 3
+_GRAM_VOTES_PER_WORD = 2
 _EMBEDDING_SIZE = 4
 _UNITS = 12
-_WORD_DROPOUT = 0.5
-_GRAM_DROPOUT = 0.1
-_DOCS_PER_CLASS_AND_STEP = 12
+_UNEXPLAINED = 0.1
+_NETWORK_RATE = 0.02
+_EMBEDDING_RATE = 0.2
+_CLEAN_AND_TOXIC_PER_STEP = (16, 8)
 _WINDOWS_PER_PASS = 384
 _SLICE_BYTES = 2 << 20
 
@@ -73,9 +75,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit the network to ``labels`` (``doc_id``, ``toxic``) on a bounded sample of whole texts.
 
-    ``corpus.labelled_sample`` says how the sample is drawn and what it does with odd rows. Both
-    classes weigh the same. Without words in both classes there is nothing to tell apart, and the
-    model scores every text 0.
+    ``corpus.labelled_sample`` says how the sample is drawn and what it does with odd rows.
+    Without words in both classes there is nothing to tell apart, and the model scores every text 0.
     """
     if not 0 < stride <= window:
         raise ValueError("The stride must lie between 1 and the window, or words would go unscored")
@@ -94,12 +95,12 @@ def train_toxicity_model(
 
     features, optimizer = _features(vocabulary, text.spellings), Adam(weights)
     for step in range(steps):
-        batch = np.concatenate([random.choice(members, _DOCS_PER_CLASS_AND_STEP) for members in classes])
-        d_weights, d_embeddings = _gradients(model, *_excerpt(text, features, batch, random), toxic[batch])
+        batch = np.concatenate(list(map(random.choice, classes, _CLEAN_AND_TOXIC_PER_STEP)))
+        d_weights, d_embeddings = _gradients(model, *_excerpt(text, features, batch), toxic[batch])
         decay = 1 - step / steps
-        optimizer.step(d_weights, 0.03 * decay)
+        optimizer.step(d_weights, _NETWORK_RATE * decay)
         # A plain step moves an embedding by how often it occurs, so rare words are not memorised.
-        embeddings -= 0.5 * decay * d_embeddings
+        embeddings -= _EMBEDDING_RATE * decay * d_embeddings / max(np.linalg.norm(d_embeddings), 1)
     return model
 
 
@@ -174,6 +175,7 @@ def _leanings(
     """The features with the highest lower confidence bounds of their log odds ratio.
 
     The toxic count gets the wider margin, since among millions of features some are high by luck.
+    An n-gram must show itself in several words, or any scrap of one common insult would count.
     """
     base_rate = np.log((toxic_uses.sum() + 1) / (clean_uses.sum() + 1))
     best = []
@@ -182,6 +184,7 @@ def _leanings(
         toxic, clean = (np.bincount(codes, uses[owner]) + 0.5 for uses in (toxic_uses, clean_uses))
         bound = np.log(toxic / clean) - base_rate - 2 * np.sqrt(4 / toxic + 1 / (clean + 1))
         best.append(pd.Series(bound, distinct).nlargest(limit))
+        toxic_uses = np.minimum(toxic_uses, _GRAM_VOTES_PER_WORD)
     chosen = pd.concat(best).groupby(level=0).max().nlargest(limit)
     return chosen.index, chosen.clip(lower=0).to_numpy()
 
@@ -237,29 +240,29 @@ def _worst_windows(
 def _gradients(
     model: ToxicityModel, text: _Text, features: _Features, toxic: np.ndarray
 ) -> tuple[Weights, np.ndarray]:
-    """The gradients of the documents' mean cross-entropy, to the weights and to the embeddings."""
+    """The gradients of the documents' mean cross-entropy, to the weights and to the embeddings.
+
+    A document may be toxic for a reason that the vocabulary misses. The likelihood allows for
+    that, or the network would have to blame such a document's harmless words.
+    """
     docs, inputs = np.arange(len(toxic)), _embed(model.embeddings, features)
     run, tokens = _run(model, text, inputs, _worst_windows(model, text, inputs, docs)[0], docs)
-    d_weights, d_tokens = run.gradients((sigmoid(run.logits) - toxic.astype(np.float32)) / len(docs))
+    scores = sigmoid(run.logits)
+    explained = np.where(toxic, scores / (scores + _UNEXPLAINED * (1 - scores)), 0)
+    d_weights, d_tokens = run.gradients((scores - explained) / len(docs))
     d_words, d_characters = np.hsplit(_gather(np.add, len(inputs), tokens, d_tokens), 2)
     is_maximum = model.embeddings[features.grams] == inputs[features.gram_words, _EMBEDDING_SIZE:]
     d_rows = np.vstack([d_words, is_maximum * d_characters[features.gram_words]])
     return d_weights, _gather(np.add, len(model.embeddings), np.append(features.words, features.grams), d_rows)
 
 
-def _excerpt(
-    text: _Text, features: _Features, docs: np.ndarray, random: np.random.Generator
-) -> tuple[_Text, _Features]:
-    """A few documents with only their own words, so that a step need not embed the whole sample.
-
-    Some features are dropped, as they will be missing from the unseen forms of a word.
-    """
+def _excerpt(text: _Text, features: _Features, docs: np.ndarray) -> tuple[_Text, _Features]:
+    """A few documents with only their own words, so that a step need not embed the whole sample."""
     lengths = text.bounds[docs + 1] - text.bounds[docs]
     tokens, words = pd.factorize(text.tokens[arrays.ranges(text.bounds[docs], lengths)])
     first, end = np.searchsorted(features.gram_words, [words, words + 1])
-    grams, gram_words = arrays.ranges(first, end - first), arrays.owners(arrays.bounds_of(end - first))
-    known, kept = random.random(len(words)) > _WORD_DROPOUT, random.random(len(grams)) > _GRAM_DROPOUT
+    grams = features.grams[arrays.ranges(first, end - first)]
     return (
         _Text(tokens, arrays.bounds_of(lengths), text.spellings.take(words)),
-        _Features(features.words[words] * known, features.grams[grams[kept]], gram_words[kept]),
+        _Features(features.words[words], grams, arrays.owners(arrays.bounds_of(end - first))),
     )
