@@ -3,6 +3,10 @@
 Each table projects a unit vector onto random blocks of eight dimensions and decodes every block
 to its nearest point of E8, the densest packing there. A vector enters that cell and probes the
 neighbouring cells whose walls are closest. Vectors that meet in a cell are verified by cosine.
+
+A huge group of near copies would still cost the square of its size. But all vectors within half
+the threshold's angle of one centre are linked with each other. Such cliques are placed on the
+dense spots of a sample, and their links are counted without visiting the pairs.
 """
 
 from collections.abc import Iterator
@@ -28,6 +32,9 @@ ROOTS = np.array(
     + [root for root in product((-0.5, 0.5), repeat=8) if sum(root) % 2 == 0]
 )
 
+CENTRE_SAMPLE = 2048
+
+_MIN_SAMPLED_CLIQUE = 4
 _TRIALS = 8000
 _BLOCKS_PER_STEP = 4096
 
@@ -94,9 +101,10 @@ def embedding_components(
     Returns ``vec_id``, ``n_links`` (the other vectors linked directly) and ``component_id``, the
     group's smallest id. Cosines are verified in double precision, so no link is false. A pair
     right at the threshold is found with probability ``recall``, and closer pairs almost surely.
-    Equal vectors are searched once. Vectors that are null, zero or not all finite link with
-    nothing, nor do two of different lengths. Rows without an id are left out, and rows that share
-    an id are one row with the least of their vectors. Other columns are ignored.
+    Equal vectors are searched once, and ``CENTRE_SAMPLE`` vectors are collected to place cliques.
+    Vectors that are null, zero or not all finite link with nothing, nor do two of different
+    lengths. Rows without an id are left out, and rows that share an id are one row with the least
+    of their vectors. Other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1")
@@ -111,13 +119,11 @@ def embedding_components(
     copies = vectors.dropna().groupBy("embedding")
     distinct = materialize(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     hashing = LatticeHash.sized_for(distinct.count(), threshold, recall, tile_size)
-    cells = F.arrow_udf(lambda column: _cell_lists(hashing, column), "array<int>")("embedding")
-    hashed = materialize(spread(distinct).withColumn("cells", F.sort_array(F.array_distinct(cells))))
-    entries = hashed.select("*", F.posexplode("cells").alias("place", "bucket")).select(
-        "bucket", "node", "copies", "embedding", F.slice("cells", 1, F.col("place")).alias("earlier")
-    )
-    compare = partial(_link_tiles, threshold)
-    found = materialize(map_tiles(entries, compare, "node bigint, parent bigint, links bigint", tile_size))
+    sample = distinct.orderBy(F.xxhash64("node")).limit(CENTRE_SAMPLE).toArrow()["embedding"].combine_chunks()
+    cliques = _Cliques(sample, threshold)
+    locate = F.arrow_udf(lambda column: _locate(hashing, cliques, column), "cells array<int>, clique int")
+    located = materialize(spread(distinct).withColumn("at", locate.asNondeterministic()("embedding")))
+    found = materialize(_links_in_cells(located, threshold, tile_size).union(_links_in_cliques(located)))
     groups = materialize(
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found), "node", "left")
@@ -129,6 +135,46 @@ def embedding_components(
     )
 
 
+def _links_in_cells(located: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    entries = (
+        located.withColumn("cells", F.sort_array(F.array_distinct("at.cells")))
+        .select("*", F.posexplode("cells").alias("place", "bucket"))
+        .selectExpr("bucket", "node", "copies", "embedding", "at.clique", "slice(cells, 1, place) AS earlier")
+    )
+    return map_tiles(entries, partial(_link_tiles, threshold), "node bigint, parent bigint, links bigint", tile_size)
+
+
+def _links_in_cliques(located: DataFrame) -> DataFrame:
+    members = located.select("node", "copies", "at.clique").dropna()
+    # There are fewer cliques than sampled vectors.
+    sizes = F.broadcast(members.groupBy("clique").agg(F.min("node").alias("parent"), F.sum("copies").alias("size")))
+    return members.join(sizes, "clique").selectExpr("node", "parent", "size - copies AS links")
+
+
+class _Cliques:
+    """Balls around the dense spots of a sample, so small that any two vectors in one are linked."""
+
+    def __init__(self, sample: pa.ListArray, threshold: float):
+        self._min_cosine = sqrt((1 + threshold) / 2) + 1e-9
+        units, sizes = _unit_rows(sample)
+        near = (units @ units.T >= threshold) & (sizes[:, None] == sizes)
+        free, self._centres = np.ones(len(units), bool), []
+        for row in np.argsort(-near.sum(axis=1), kind="stable"):
+            if free[row] and np.count_nonzero(members := near[row] & free) >= _MIN_SAMPLED_CLIQUE:
+                centre = units[members, : sizes[row]].sum(axis=0)
+                self._centres.append(centre / np.linalg.norm(centre))
+                free &= ~members
+
+    def numbers(self, units: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """The first clique that holds each vector, or null."""
+        numbers = np.full(len(units), -1, np.int32)
+        for number, centre in enumerate(self._centres):
+            if len(centre) <= units.shape[1]:
+                inside = (units[:, : len(centre)] @ centre >= self._min_cosine) & (sizes == len(centre))
+                numbers[inside & (numbers < 0)] = number
+        return pa.array(numbers, mask=numbers < 0)
+
+
 def _nearest_even(points: np.ndarray) -> np.ndarray:
     """Round, and if the sum is odd, round the least certain coordinate the other way."""
     rounded = np.rint(points)
@@ -137,18 +183,20 @@ def _nearest_even(points: np.ndarray) -> np.ndarray:
     return rounded + np.copysign(worst * (rounded.sum(axis=-1, keepdims=True) % 2), errors)
 
 
-def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors at length one in double precision, padded with zeros to the longest."""
+def _unit_rows(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors at length one in double precision, padded with zeros to the longest, and their sizes."""
     sizes = vectors.value_lengths().to_numpy()
-    rows = np.zeros((len(sizes), sizes.max()))
-    rows[np.arange(sizes.max()) < sizes[:, None]] = vectors.flatten().to_numpy()
+    rows = np.zeros((len(sizes), sizes.max(initial=1)))
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True), sizes
 
 
-def _cell_lists(hashing: LatticeHash, vectors: pa.ListArray) -> pa.ListArray:
-    cells = hashing.cells(_unit_rows(vectors))
-    return lists_of(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
+def _locate(hashing: LatticeHash, cliques: _Cliques, vectors: pa.ListArray) -> pa.StructArray:
+    units, sizes = _unit_rows(vectors)
+    cells = hashing.cells(units)
+    columns = [lists_of(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1]), cliques.numbers(units, sizes)]
+    return pa.StructArray.from_arrays(columns, ["cells", "clique"])
 
 
 def _link_tiles(threshold: float, batches: Iterator[Tiles]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +206,8 @@ def _link_tiles(threshold: float, batches: Iterator[Tiles]) -> Iterator[pa.Recor
     """
     for tiles in batches:
         nodes, copies = tiles.rows["node"].to_numpy(), tiles.rows["copies"].to_numpy()
-        units, sizes = _unit_rows(tiles.rows["embedding"]), tiles.rows["embedding"].value_lengths().to_numpy()
+        units, sizes = _unit_rows(tiles.rows["embedding"])
+        cliques = tiles.rows["clique"].fill_null(-1).to_numpy()
         counts, links = np.zeros(len(nodes), np.int64), []
         for start, left_end, right_start, end in np.column_stack(tiles[1:])[tiles.end - tiles.start > 1].tolist():
             close = units[start:left_end] @ units[right_start:end].T >= threshold
@@ -167,6 +216,7 @@ def _link_tiles(threshold: float, batches: Iterator[Tiles]) -> Iterator[pa.Recor
             close &= ~_met_earlier(tiles.rows["earlier"][start:end], left_end - start, right_start - start)
             one, other = np.nonzero(close) + np.array([[start], [right_start]])
             linked = (one < other) & (sizes[one] == sizes[other])
+            linked &= (cliques[one] < 0) | (cliques[one] != cliques[other])
             one, other = one[linked], other[linked]
             np.add.at(counts, np.append(one, other), copies[np.append(other, one)])
             links += stars([(nodes[one], nodes[other])])

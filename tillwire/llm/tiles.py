@@ -3,6 +3,9 @@
 A bucket of more than ``tile_size`` rows is cut into slices, and every two slices form a *tile*
 that any task may get. Each pair of a bucket lies in exactly one tile, so nothing is capped, and
 pairs exist only inside a task, never as rows.
+
+Rows may name a *clique* whose pairs need no comparing. A crowded bucket's largest clique gets
+slices of its own, which meet only the other rows, so its cost is linear in its size.
 """
 
 from collections.abc import Callable, Iterator
@@ -37,18 +40,21 @@ def map_tiles(
 ) -> DataFrame:
     """Run ``compare`` over the tiles of ``entries``, which has one row per ``bucket`` and ``node``.
 
-    ``entries`` is read twice, first to count the buckets, so it should come from a stored table.
+    It may also have a ``clique``. It is read more than once, so it should come from a stored table.
     """
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > tile_size)
-    crowded = materialize(sizes.select("bucket", F.ceil(F.col("count") / tile_size).alias("slices")))
-    slices = F.coalesce("slices", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), slices), F.col("other")
+    clique = F.col("clique") if "clique" in entries.columns else F.lit(None).cast("int")
+    crowded = materialize(_crowded_buckets(entries.select("bucket", clique.alias("clique")), tile_size))
+    loose, settled = F.coalesce("loose_slices", F.lit(1)), F.coalesce("clique_slices", F.lit(0))
+    in_clique, draw, other = clique == F.col("largest"), F.xxhash64("node"), F.col("other")
+    own = F.when(in_clique, loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
+    n_partners = F.when(in_clique, loose).otherwise(loose + settled)
     tiled = (
         entries.join(as_lookup(crowded), "bucket", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .where(n_partners > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
             *entries.columns,
-            (F.least(own, other) * slices + F.greatest(own, other)).alias("tile"),
+            (F.greatest(own, other) * loose + F.least(own, other)).alias("tile"),
             F.signum(own - other).cast("tinyint").alias("side"),
         )
         .repartition(task_count(entries.sparkSession), "bucket", "tile")
@@ -57,6 +63,25 @@ def map_tiles(
     return tiled.mapInArrow(lambda batches: compare(_whole_tiles(batches)), schema)
 
 
+def _crowded_buckets(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Each oversized bucket's ``largest`` clique, and the slices that it and the other rows need."""
+    cliques = entries.where(F.col("clique").isNotNull()).groupBy("bucket", "clique").count()
+    largest = cliques.groupBy("bucket").agg(F.max(F.struct("count", "clique")).alias("top"))
+    settled = F.coalesce("top.count", F.lit(0))
+    return (
+        entries.groupBy("bucket")
+        .count()
+        .where(F.col("count") > tile_size)
+        .join(largest, "bucket", "left")
+        .select(
+            "bucket",
+            F.col("top.clique").alias("largest"),
+            F.ceil(settled / tile_size).alias("clique_slices"),
+            F.ceil((F.col("count") - settled) / tile_size).alias("loose_slices"),
+        )
+    )
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tiles]:
     """Hold each batch's last tile back, since it may go on in the next batch."""
     held = []
