@@ -30,6 +30,7 @@ _UNEXPLAINED = 0.1
 _NETWORK_RATE = 0.02
 _EMBEDDING_RATE = 0.2
 _CLEAN_AND_TOXIC_PER_STEP = (16, 8)
+_LONG_DOCUMENT_WORDS = 5000
 _WINDOWS_PER_PASS = 384
 _SLICE_BYTES = 2 << 20
 
@@ -94,8 +95,11 @@ def train_toxicity_model(
         return model
 
     features, optimizer = _features(vocabulary, text.spellings), Adam(weights)
+    # A step scores all windows of its documents, so very long ones are drawn less often.
+    odds = 1 / np.maximum(np.diff(text.bounds), _LONG_DOCUMENT_WORDS)
     for step in range(steps):
-        batch = np.concatenate(list(map(random.choice, classes, _CLEAN_AND_TOXIC_PER_STEP)))
+        draws = zip(classes, _CLEAN_AND_TOXIC_PER_STEP)
+        batch = np.concatenate([random.choice(rows, n, p=odds[rows] / odds[rows].sum()) for rows, n in draws])
         d_weights, d_embeddings = _gradients(model, *_excerpt(text, features, batch), toxic[batch])
         decay = 1 - step / steps
         optimizer.step(d_weights, _NETWORK_RATE * decay)
