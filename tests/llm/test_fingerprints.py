@@ -70,5 +70,5 @@ def test_the_plan_is_one_pass_in_the_jvm(spark, capsys):
     printed = order_minhash(numbered(spark, ["some words"])).select(as_hex(F.col("signature")))
     printed.explain()
     plan = capsys.readouterr().out
-    assert not re.search("Python|Arrow|Pandas|Exchange", plan) and plan.count("regexp_extract_all") == 1
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan) and plan.count("split(") == 1
     assert re.fullmatch("[0-9a-f]{512}", printed.first()[0])

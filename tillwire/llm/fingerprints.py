@@ -18,8 +18,7 @@ from tillwire.llm.corpus import whole_text
 from tillwire.operators.frames import with_computed_once
 
 # Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
-_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-WORD = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
+_UNSPACED = r"[\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]"
 
 # A k-mer is one bigint, which sorts fast: a hash in the high half and its place in the low half.
 _PLACE_BITS = (1 << 32) - 1
@@ -34,7 +33,9 @@ def order_minhash(docs: DataFrame, kmer_words: int = 5, tuple_size: int = 2, slo
     """
     if min(kmer_words, tuple_size, slots) < 1:
         raise ValueError("The k-mer, the tuple and the signature need a size of 1 or more")
-    words, kmers, by_kmer, ring = map(F.col, ("words", "kmers", "by_kmer", "ring"))
+    # The helper columns get longer names than any given one. Those stay in place, with their partitioning.
+    helpers = ["_" * max(map(len, docs.columns)) + name for name in ("words", "kmers", "by_kmer", "ring")]
+    words, kmers, by_kmer, ring = map(F.col, helpers)
 
     def numbered(entry: Column, rank: Column) -> Column:
         kmer = _hash_of(entry)
@@ -48,17 +49,16 @@ def order_minhash(docs: DataFrame, kmer_words: int = 5, tuple_size: int = 2, slo
 
     places = F.sequence(F.lit(0), F.greatest(F.size(words) - kmer_words, F.lit(0)))
     origins = F.array(*(F.lit(((2 * each + 1 - slots) << 31) // slots << 32) for each in range(slots)))
-    steps = {
-        "words": F.regexp_extract_all("text", F.lit(WORD), 0),
-        "kmers": F.transform(places, lambda place: F.xxhash64(F.slice(words, place + 1, kmer_words))),
-        "by_kmer": _sorted_entries(kmers, _entry),
-        "ring": _sorted_entries(by_kmer, numbered),
-        "signature": F.transform(F.transform(origins, lambda origin: count_below(ring, origin)), slot),
-    }
-    rows = docs.drop("signature").select(F.struct("*").alias("given"), whole_text().alias("text"))
-    for name, value in steps.items():
-        rows = with_computed_once(rows, name, value)
-    return rows.select("given.*", "signature")
+    steps = (
+        F.array_remove(F.split(F.regexp_replace(whole_text(), _UNSPACED, " $0 "), r"\s"), ""),
+        F.transform(places, lambda place: F.xxhash64(*(F.get(words, place + at) for at in range(kmer_words)))),
+        _sorted_entries(kmers, _entry),
+        _sorted_entries(by_kmer, numbered),
+        F.transform(F.transform(origins, lambda origin: count_below(ring, origin)), slot),
+    )
+    for name, value in zip([*helpers, "signature"], steps):
+        docs = with_computed_once(docs, name, value)
+    return docs.drop(*helpers)
 
 
 def likeness(one: Column, other: Column) -> Column:
