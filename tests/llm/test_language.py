@@ -109,3 +109,4 @@ def test_held_out_sample_documents_are_identified(spark, sample):
     rows = jobs.identify_document_languages(spark, sample).collect()
     assert {row.doc_id: row.held_out for row in rows} == {key: zlib.crc32(b"%d" % key) % 3 == 1 for key in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.97
+    assert min(row.score for row in rows if row.lang_pred != "und") > 0.3

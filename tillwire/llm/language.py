@@ -25,6 +25,8 @@ from tillwire.operators.frames import collect_if_small
 from tillwire.sources.storage import materialize
 
 UNDETERMINED = "und"
+# Bytes that a language has never seen cost more than this, and text full of numbers and keys less.
+UNKNOWN_BITS_PER_BYTE = 12
 MAX_ORDER = 5
 MAX_MODEL_NODES = 20_000_000
 
@@ -112,8 +114,8 @@ def identify_languages(docs: DataFrame, model: Mapping[str, ContextTree]) -> Dat
     """Add the struct ``language``, replacing any column of that name, from each whole ``text``.
 
     ``lang`` is the language with the shortest code, the first in sort order on a tie, and
-    ``bits_per_byte`` that code's rate. ``score`` is its posterior among all languages and plain
-    eight-bit coding, so it is near 0 for a script that no language knows. A text that is null or
+    ``bits_per_byte`` that code's rate. ``score`` is its posterior among all languages and an unknown
+    one at a flat rate, so it is near 0 for a script that no language knows. A text that is null or
     has no letter, and any text under an empty model, is ``und`` with score 0. Rows are scored one
     by one, so repeated rows and null ids stay.
     """
@@ -136,7 +138,7 @@ def _best_language(model: dict[str, ContextTree], texts: pa.Array) -> pa.Array:
         distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
         bits += [reduce_rows(np.add, tree.code_lengths(distinct)[places], bounds) for tree in model.values()]
     sizes, shortest = pc.binary_length(texts).to_numpy().astype(float), bits.min(axis=0)
-    score = np.exp2(-np.logaddexp2.reduce(shortest - np.vstack([bits, 8 * sizes])))
+    score = np.exp2(-np.logaddexp2.reduce(shortest - np.vstack([bits, UNKNOWN_BITS_PER_BYTE * sizes])))
     languages = pa.array(list(model)).take(bits.argmin(axis=0))
     rate = shortest / np.maximum(sizes, 1)
     return pa.StructArray.from_arrays([languages, score, rate], ["lang", "score", "bits_per_byte"])
