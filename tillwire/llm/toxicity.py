@@ -23,6 +23,7 @@ from tillwire.llm.descent import Adam, Weights, sigmoid
 CHARACTER_GRAMS = range(3, 9)
 
 _VOCABULARY_PASSES = 3
+_GRAM_PARTS = 5
 _GRAM_VOTES_PER_WORD = 2
 _EMBEDDING_SIZE = 4
 _UNITS = 12
@@ -145,12 +146,15 @@ def _read(texts: pa.Array) -> _Text:
 def _feature_hashes(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words and hashes: first of the words themselves, then of their n-grams of each length."""
     data, bounds = arrays.text_bytes(spellings)
-    hashes, word_at = arrays.SpanHashes(data), arrays.owners(bounds)
+    hashes, word_at = arrays.SpanHashes(data), arrays.owners(bounds).astype(np.int32)
     # Inverting keeps a short word apart from the n-gram that spells all of it.
     yield np.arange(len(spellings)), ~hashes(bounds[:-1], bounds[1:])
     for length in CHARACTER_GRAMS:
         starts = arrays.window_starts(bounds, length)
-        yield word_at[starts], hashes(starts, starts + length)
+        # Parting them by first byte saves memory, and keeps equal n-grams together.
+        parts = data[starts] % _GRAM_PARTS
+        for some in (starts[parts == part] for part in range(_GRAM_PARTS)):
+            yield word_at[some], hashes(some, some + length)
 
 
 def _choose_vocabulary(text: _Text, toxic: np.ndarray, limit: int) -> tuple[pd.Index, np.ndarray]:
