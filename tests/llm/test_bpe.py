@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pytest
@@ -20,6 +21,15 @@ def library_encoding(merges: Merges, pattern: str = segments.SPLIT_PATTERN) -> t
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def library_digests(merges: Merges, docs: Iterable[tuple[int, str]]) -> list[tuple]:
+    encoding, expected = library_encoding(merges), []
+    for doc_id, text in docs:
+        ids = encoding.encode_ordinary(text)
+        digests = (hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text))
+        expected.append((doc_id, len(ids), *digests))
+    return sorted(expected)
+
+
 def transduce(transducer: Transducer, text: str) -> list[int]:
     ids = []
     transducer.encode(text.encode(), ids)
@@ -101,6 +111,16 @@ def test_odd_texts_are_encoded_as_the_library_does_and_come_back(spark, merges):
     encoding = library_encoding(merges)
     for text, row in zip(texts, rows, strict=True):
         assert (row.ids, row.decoded) == (encoding.encode_ordinary(text or ""), text or "")
+    at_once = bpe.round_trip(numbered(spark, texts), merges).select("doc_id", "text", "round_trip.*")
+    assert sorted(at_once.collect()) == rows
+
+
+def test_the_job_digests_odd_texts_with_one_python_process(spark, merges, tmp_path, capsys):
+    numbered(spark, ODD_TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
+    result = jobs.bpe_round_trip(spark, str(tmp_path))
+    result.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(result.collect()) == library_digests(merges, enumerate(text or "" for text in ODD_TEXTS))
 
 
 def test_broken_ids_are_replaced(spark):
@@ -111,9 +131,5 @@ def test_broken_ids_are_replaced(spark):
 
 
 def test_sample_documents(spark, sample, merges):
-    encoding, expected = library_encoding(merges), []
-    for row in table_rows(sample, "documents"):
-        ids = encoding.encode_ordinary(row["text"])
-        digests = (hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), row["text"]))
-        expected.append((row["doc_id"], len(ids), *digests))
-    assert sorted(jobs.bpe_round_trip(spark, sample).collect()) == sorted(expected)
+    docs = ((row["doc_id"], row["text"]) for row in table_rows(sample, "documents"))
+    assert sorted(jobs.bpe_round_trip(spark, sample).collect()) == library_digests(merges, docs)

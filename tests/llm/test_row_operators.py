@@ -9,19 +9,21 @@ from tests.llm.corpora import ODD_TEXTS, frame
 from tillwire.llm import bpe, fingerprints, language, licenses, quality, toxicity
 from tillwire.llm.automata import Merges
 
-ADDED = ("language", "toxicity", "quality", "signature", "ids", "licenses")
+ADDED = ("language", "toxicity", "quality", "signature", "ids", "round_trip", "licenses")
 
 
 @pytest.fixture(scope="module")
 def operators(spark) -> dict:
     docs = frame(spark, [(0, "kind words", "a"), (1, "harsh words", "b")], ", lang string")
     labels = docs.selectExpr("doc_id", "doc_id AS toxic", "doc_id AS quality")
+    merges = Merges([bytes([byte]) for byte in range(256)], {})
     built = (
         partial(language.identify_languages, model=language.train_language_model(docs)),
         partial(toxicity.score_toxicity, model=toxicity.train_toxicity_model(docs, labels, steps=2)),
         partial(quality.score_quality, model=quality.train_quality_model(docs, labels, steps=2)),
         fingerprints.order_minhash,
-        partial(bpe.encode_texts, merges=Merges([bytes([byte]) for byte in range(256)], {})),
+        partial(bpe.encode_texts, merges=merges),
+        partial(bpe.round_trip, merges=merges),
         licenses.scan_licenses,
     )
     return dict(zip(ADDED, built))

@@ -15,7 +15,7 @@ from tokenizers import Regex, pre_tokenizers
 from tillwire.llm import segments
 from tillwire.llm.arrays import lists_of
 from tillwire.llm.automata import Merges, StreamDecoder, Transducer
-from tillwire.llm.corpus import from_text, tokenizer_path
+from tillwire.llm.corpus import TextFunction, from_text, tokenizer_path
 
 
 def read_merges(rank_file: str) -> Merges:
@@ -32,11 +32,7 @@ def encode_texts(docs: DataFrame, merges: Merges) -> DataFrame:
     there are no special tokens. A null or empty text has no ids. Rows are encoded one by one, so
     repeated rows and null ids stay.
     """
-
-    def start_task() -> segments.SegmentEncoder:
-        return segments.SegmentEncoder(partial(_encode_segments, Transducer(merges)))
-
-    return docs.withColumn("ids", from_text(start_task, "array<int>", segments.SLICE_BYTES))
+    return docs.withColumn("ids", from_text(partial(_encoder, merges), "array<int>", segments.SLICE_BYTES))
 
 
 def decode_ids(rows: DataFrame, merges: Merges) -> DataFrame:
@@ -48,14 +44,40 @@ def decode_ids(rows: DataFrame, merges: Merges) -> DataFrame:
     tokens = merges.tokens
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = StreamDecoder(tokens)
-        for lists in batches:
-            ids, bounds = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_numpy()
-            yield pa.array((decoder.feed(ids[a:b]) + decoder.finish() for a, b in pairwise(bounds)), pa.string())
+        yield from map(partial(_decode, StreamDecoder(tokens)), batches)
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(F.coalesce("ids", F.array())))
 
 
+def round_trip(docs: DataFrame, merges: Merges) -> DataFrame:
+    """Add the struct ``round_trip``, replacing any column of that name, with ``ids`` and ``decoded``.
+
+    These are what ``encode_texts`` and then ``decode_ids`` give, also for null, empty and repeated
+    rows. Chaining those two keeps two Python processes alive in every task; this needs one.
+    """
+
+    def start_task() -> TextFunction:
+        encode, decoder = _encoder(merges), StreamDecoder(merges.tokens)
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, _decode(decoder, ids)], ["ids", "decoded"])
+
+        return there_and_back
+
+    fields = "struct<ids: array<int>, decoded: string>"
+    return docs.withColumn("round_trip", from_text(start_task, fields, segments.SLICE_BYTES))
+
+
+def _encoder(merges: Merges) -> segments.SegmentEncoder:
+    return segments.SegmentEncoder(partial(_encode_segments, Transducer(merges)))
+
+
+def _decode(decoder: StreamDecoder, lists: pa.ListArray) -> pa.Array:
+    ids, bounds = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_numpy()
+    return pa.array((decoder.feed(ids[a:b]) + decoder.finish() for a, b in pairwise(bounds)), pa.string())
+
+
 def _encode_segments(transducer: Transducer, texts: pa.Array) -> pa.ListArray:
     split = pre_tokenizers.Split(Regex(segments.SPLIT_PATTERN), "isolated").pre_tokenize_str
     ids, bounds = [], [0]

@@ -82,12 +82,13 @@ def bpe_round_trip(
     spark: SparkSession, data: Inputs, *, rank_file: str = "byte_bpe_multi_50k.tiktoken"
 ) -> DataFrame:
     """Encode every document as byte-level BPE, decode it again, and digest both results."""
-    merges = bpe.read_merges(rank_file)
-    return bpe.decode_ids(bpe.encode_texts(_documents(spark, data), merges), merges).select(
+    # JSON spells the ids into one buffer, where joining them would make a string of each.
+    listed = F.replace(F.replace(F.to_json("round_trip.ids"), F.lit("[")), F.lit("]"))
+    return bpe.round_trip(_documents(spark, data), bpe.read_merges(rank_file)).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("round_trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("round_trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
