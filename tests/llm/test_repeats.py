@@ -57,6 +57,12 @@ def test_the_sketch_never_underestimates_and_passes_few_single_keys():
     assert (estimate_counts(keys, 17)[counts[inverse] == 1] > 1).mean() < 0.03
 
 
+@pytest.mark.parametrize("corpus_bytes", [0, 10**9, 10**12, 10**14])
+def test_rows_between_blocks_and_shards_grow_no_faster_than_the_corpus(corpus_bytes):
+    size = repeats.part_bytes(corpus_bytes)
+    assert (corpus_bytes // size) ** 2 <= corpus_bytes / 100 and size <= 10**8
+
+
 def test_what_stays_keeps_its_layout(spark):
     texts = [" one two\tthree ", "Start:\n\none  two three\nend.\n", "and one two three", None]
     cleaned = in_id_order(remove_repeats(numbered(spark, texts), 3), "text")

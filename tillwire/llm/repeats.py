@@ -16,7 +16,7 @@ hot key. Blocks and shards exchange arrays, not a row per window, and the text i
 
 from collections.abc import Iterable
 from itertools import pairwise
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ from tillwire.llm import arrays
 from tillwire.llm.corpus import whole_text
 from tillwire.session import task_count
 
+_MIN_PART_BYTES = 4 << 20
+# How much text the array between one block and one shard must stand for to outweigh its row.
+_MIN_ARRAY_BYTES = 100
 # One odd multiplier per row of the sketch.
 _ROW_HASHES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _NUMBER = np.dtype("<u4")
@@ -36,7 +39,7 @@ _OCCURRENCE = np.dtype([("digest", "<u8", 2), ("doc_id", "<i8"), ("start", _NUMB
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 20, block_bytes: int = 4 << 20, shard_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 20, block_bytes: int | None = None, shard_bytes: int | None = None
 ) -> DataFrame:
     """Remove from ``text`` every word covered by a ``window`` of words that also starts earlier.
 
@@ -48,13 +51,13 @@ def remove_repeats(
     row is emptied like any copy. Rows without an id have no place in the order and are left out.
 
     ``block_bytes`` and ``shard_bytes`` are how much text one block and one shard stand for. They
-    change no result. A task needs some thirty times as much memory, and the arrays stay long enough
-    to be cheap while their product is a hundred times the corpus or more.
+    change no result, and a task needs some thirty times as much memory. ``part_bytes`` is the default.
     """
     docs = docs.drop("n_words", "n_removed").where(F.col("doc_id").isNotNull())
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = task_count(docs.sparkSession)
-    n_blocks, n_shards = (max(ceil(n_bytes / size), n_tasks) for size in (block_bytes, shard_bytes))
+    sizes = (size or part_bytes(n_bytes) for size in (block_bytes, shard_bytes))
+    n_blocks, n_shards = (max(ceil(n_bytes / size), n_tasks) for size in sizes)
     counter_bits = min((n_bytes // n_shards // 2 + 1).bit_length(), 32)
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"),
@@ -82,6 +85,15 @@ def remove_repeats(
     return restored.select("given.*", "n_words", "n_removed")
 
 
+def part_bytes(corpus_bytes: int) -> int:
+    """The size of blocks and shards for a corpus: 4 MB up to 175 GB, and 100 MB at 100 TB.
+
+    Every block sends a row to every shard. At a fixed size those rows would grow with the square
+    of the corpus, until each held a single window.
+    """
+    return max(_MIN_PART_BYTES, isqrt(_MIN_ARRAY_BYTES * corpus_bytes))
+
+
 def estimate_counts(keys: np.ndarray, counter_bits: int) -> np.ndarray:
     """Add all keys to a count-min sketch, a row at a time, and read each one's least counter."""
     estimates = np.full(len(keys), len(keys))
