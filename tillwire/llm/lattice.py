@@ -4,6 +4,10 @@ Each table projects a unit vector onto random blocks of eight dimensions and dec
 to its nearest point of E8, the densest packing there. A vector enters that cell and probes the
 neighbouring cells whose walls are closest. Vectors that meet in a cell are verified by cosine.
 
+A vector enters dozens of cells, so only 32 bytes of it travel there, whatever its dimension: its
+signs along random directions. Those whose signs nearly agree in a cell are sent on to a common
+*hub*, with their whole vectors. Most vectors have no hub, and near copies have one or a few.
+
 A huge group of near copies would still cost the square of its size. But all vectors within half
 the threshold's angle of one centre are linked with each other. Such cliques are placed on the
 dense spots of a sample, and their links are counted without visiting the pairs.
@@ -13,18 +17,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
-from math import ceil, log, sqrt
+from math import acos, ceil, comb, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwire.llm.arrays import lists_of
-from tillwire.llm.components import connected_components, stars
+from tillwire.llm.arrays import lists_of, text_bytes
+from tillwire.llm.components import Links, connected_components, stars
 from tillwire.llm.tiles import Tiles, map_tiles
 from tillwire.sources.storage import materialize
-from tillwire.sources.tables import spread
 
 # The 240 shortest vectors of E8, which lead from a point to the cells that share a wall with it.
 ROOTS = np.array(
@@ -33,7 +36,10 @@ ROOTS = np.array(
 )
 
 CENTRE_SAMPLE = 2048
+SIGN_BITS = 256
 
+# Of the pairs that the recall allows to be missed, the signs may lose this share, and the cells the rest.
+_SIGN_MISSES = 0.01
 _MIN_SAMPLED_CLIQUE = 4
 _TRIALS = 8000
 _BLOCKS_PER_STEP = 4096
@@ -93,6 +99,16 @@ class LatticeHash:
         return (cells >> 32).astype(np.int32).reshape(len(points), -1)
 
 
+def max_differing_signs(threshold: float, miss_rate: float) -> int:
+    """The number of signs that a pair at the threshold exceeds with probability ``miss_rate`` at most.
+
+    Each sign differs with a probability of the pair's angle over pi (Charikar, 2002).
+    """
+    rate = acos(threshold) / pi
+    odds = [comb(SIGN_BITS, n) * rate**n * (1 - rate) ** (SIGN_BITS - n) for n in range(SIGN_BITS + 1)]
+    return int(np.searchsorted(np.cumsum(odds), 1 - miss_rate))
+
+
 def embedding_components(
     embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.98, tile_size: int = 512
 ) -> DataFrame:
@@ -101,51 +117,68 @@ def embedding_components(
     Returns ``vec_id``, ``n_links`` (the other vectors linked directly) and ``component_id``, the
     group's smallest id. Cosines are verified in double precision, so no link is false. A pair
     right at the threshold is found with probability ``recall``, and closer pairs almost surely.
-    Equal vectors are searched once, and ``CENTRE_SAMPLE`` vectors are collected to place cliques.
-    Vectors that are null, zero or not all finite link with nothing, nor do two of different
-    lengths. Rows without an id are left out, and rows that share an id are one row with the least
-    of their vectors. Other columns are ignored.
+    Vectors with the same 128-bit digest are searched once, and ``CENTRE_SAMPLE`` vectors are
+    collected to place cliques. Vectors that are null, zero or not all finite link with nothing, nor
+    do two of different lengths. Rows without an id are left out, and rows that share an id are one
+    row with the least of their vectors. Other columns are ignored, and no rows give no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.when(finite & F.exists("embedding", lambda value: value != 0), F.col("embedding"))
-    vectors = (
-        embeddings.select(F.col("vec_id").cast("bigint"), usable.alias("embedding"))
-        .where(F.col("vec_id").isNotNull())
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
-    )
-    copies = vectors.dropna().groupBy("embedding")
-    distinct = materialize(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    hashing = LatticeHash.sized_for(distinct.count(), threshold, recall, tile_size)
-    sample = distinct.orderBy(F.xxhash64("node")).limit(CENTRE_SAMPLE).toArrow()["embedding"].combine_chunks()
-    cliques = _Cliques(sample, threshold)
-    locate = F.arrow_udf(lambda column: _locate(hashing, cliques, column), "cells array<int>, clique int")
-    located = materialize(spread(distinct).withColumn("at", locate.asNondeterministic()("embedding")))
-    found = materialize(_links_in_cells(located, threshold, tile_size).union(_links_in_cliques(located)))
+    given = embeddings.select(F.col("vec_id").cast("bigint").alias("node"), usable.alias("embedding"))
+    sign_misses = _SIGN_MISSES * (1 - recall)
+    located = materialize(_located(given.dropna(subset="node"), threshold, recall + sign_misses, tile_size))
+    copies = located.dropna(subset="digest").groupBy("digest")
+    distinct = materialize(copies.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
+    searched = located.drop("digest").join(distinct, "node")
+    hubs = materialize(_hubs(searched, max_differing_signs(threshold, sign_misses), tile_size))
+    found = materialize(_links_at_hubs(searched, hubs, threshold, tile_size).union(_links_in_cliques(searched)))
     groups = materialize(
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found), "node", "left")
-        .selectExpr("embedding", "copies - 1 + coalesce(links, 0) AS n", "coalesce(component_id, node) AS root")
+        .selectExpr("digest", "copies - 1 + coalesce(links, 0) AS n", "coalesce(component_id, node) AS root")
         .where("n > 0")
     )
-    return vectors.join(groups, "embedding", "left").selectExpr(
-        "vec_id", "coalesce(n, 0) AS n_links", "coalesce(root, vec_id) AS component_id"
+    return located.join(groups, "digest", "left").selectExpr(
+        "node AS vec_id", "coalesce(n, 0) AS n_links", "coalesce(root, node) AS component_id"
+    )
+
+
+def _located(given: DataFrame, threshold: float, recall: float, cell_size: int) -> DataFrame:
+    """One row per ``node``, with its vector, the ``digest`` of that if it has one, and where it is ``at``."""
+    present = given.dropna()
+    n_vectors = present.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
+    hashing = LatticeHash.sized_for(n_vectors, threshold, recall, cell_size)
+    sample = present.orderBy(F.xxhash64("node")).limit(CENTRE_SAMPLE).toArrow()["embedding"].combine_chunks()
+    cliques = _Cliques(sample, threshold)
+    locate = F.arrow_udf(lambda column: _locate(hashing, cliques, column), "cells array<int>, signs binary, clique int")
+    digest = F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low"))
+    return (
+        given.groupBy("node")
+        .agg(F.min("embedding").alias("embedding"))
+        .withColumn("digest", F.when(F.col("embedding").isNotNull(), digest))
+        .withColumn("at", locate.asNondeterministic()("embedding"))
     )
 
 
-def _links_in_cells(located: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    entries = (
-        located.withColumn("cells", F.sort_array(F.array_distinct("at.cells")))
-        .select("*", F.posexplode("cells").alias("place", "bucket"))
-        .selectExpr("bucket", "node", "copies", "embedding", "at.clique", "slice(cells, 1, place) AS earlier")
+def _hubs(searched: DataFrame, max_differing: int, tile_size: int) -> DataFrame:
+    """The ascending ``hubs`` of each vector that may have a link: two for each of its cells at most."""
+    entries = searched.select(F.explode(F.array_distinct("at.cells")).alias("bucket"), "node", "at.signs", "at.clique")
+    sent = map_tiles(entries, partial(_screen_tiles, max_differing), "node bigint, hub bigint", tile_size)
+    return sent.groupBy("node").agg(F.sort_array(F.collect_set("hub")).alias("hubs"))
+
+
+def _links_at_hubs(searched: DataFrame, hubs: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    candidates = materialize(searched.join(hubs, "node").select("node", "copies", "embedding", "at.clique", "hubs"))
+    entries = candidates.select("*", F.posexplode("hubs").alias("place", "bucket")).selectExpr(
+        "bucket", "node", "copies", "embedding", "clique", "slice(hubs, 1, place) AS earlier"
     )
     return map_tiles(entries, partial(_link_tiles, threshold), "node bigint, parent bigint, links bigint", tile_size)
 
 
-def _links_in_cliques(located: DataFrame) -> DataFrame:
-    members = located.select("node", "copies", "at.clique").dropna()
+def _links_in_cliques(searched: DataFrame) -> DataFrame:
+    members = searched.select("node", "copies", "at.clique").dropna()
     # There are fewer cliques than sampled vectors.
     sizes = F.broadcast(members.groupBy("clique").agg(F.min("node").alias("parent"), F.sum("copies").alias("size")))
     return members.join(sizes, "clique").selectExpr("node", "parent", "size - copies AS links")
@@ -193,31 +226,60 @@ def _unit_rows(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _locate(hashing: LatticeHash, cliques: _Cliques, vectors: pa.ListArray) -> pa.StructArray:
-    units, sizes = _unit_rows(vectors)
+    """Null vectors are given some place too, but are never searched."""
+    units, sizes = _unit_rows(vectors.fill_null(pa.scalar([1], vectors.type)))
     cells = hashing.cells(units)
-    columns = [lists_of(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1]), cliques.numbers(units, sizes)]
-    return pa.StructArray.from_arrays(columns, ["cells", "clique"])
+    directions = np.random.default_rng(hashing.seed + 2).normal(size=(units.shape[1], SIGN_BITS))
+    columns = [
+        lists_of(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1]),
+        pa.array(map(bytes, np.packbits(units @ directions > 0, axis=1)), pa.binary()),
+        cliques.numbers(units, sizes),
+    ]
+    return pa.StructArray.from_arrays(columns, ["cells", "signs", "clique"])
+
+
+def _screen_tiles(max_differing: int, batches: Iterator[Tiles]) -> Iterator[pa.RecordBatch]:
+    """Give both vectors of every likely pair the same hub, without emitting the pairs.
+
+    Vectors that likely pairs connect in a tile take their least node as the hub, so a group that
+    meets in many cells keeps naming the same few. A crowded cell would name one in each of its
+    tiles, so from the second on the cell itself is the hub.
+    """
+    for tiles in batches:
+        nodes, cells, numbers = (tiles.rows[name].to_numpy() for name in ("node", "bucket", "tile"))
+        for leaves, roots in stars(_likely_pairs(tiles, max_differing)):
+            centres = np.unique(roots)
+            rows, firsts = np.append(leaves, centres), np.append(roots, centres)
+            yield pa.record_batch({"node": nodes[rows], "hub": np.where(numbers[rows], cells[rows], nodes[firsts])})
+
+
+def _likely_pairs(tiles: Tiles, max_differing: int) -> Iterator[Links]:
+    """The pairs of rows, a tile at a time, whose signs nearly agree and which share no clique."""
+    bits = np.unpackbits(text_bytes(tiles.rows["signs"])[0]).reshape(-1, SIGN_BITS)
+    signs, cliques = 2 * bits.astype(np.float32) - 1, tiles.rows["clique"].fill_null(-1).to_numpy()
+    for start, left_end, right_start, end in _shared_tiles(tiles):
+        close = signs[start:left_end] @ signs[right_start:end].T >= SIGN_BITS - 2 * max_differing
+        if np.count_nonzero(close) > left_end - right_start:
+            yield _open_pairs(close, start, right_start, cliques)
 
 
 def _link_tiles(threshold: float, batches: Iterator[Tiles]) -> Iterator[pa.RecordBatch]:
     """Sum up a batch's links as one row per linked vector: a parent, and a number of new links.
 
-    A pair may meet in many cells. It counts in the lowest of them, where it shares no earlier one.
+    A pair may meet at several hubs. It counts at the lowest of them, where it shares no earlier one.
     """
     for tiles in batches:
         nodes, copies = tiles.rows["node"].to_numpy(), tiles.rows["copies"].to_numpy()
         units, sizes = _unit_rows(tiles.rows["embedding"])
         cliques = tiles.rows["clique"].fill_null(-1).to_numpy()
         counts, links = np.zeros(len(nodes), np.int64), []
-        for start, left_end, right_start, end in np.column_stack(tiles[1:])[tiles.end - tiles.start > 1].tolist():
+        for start, left_end, right_start, end in _shared_tiles(tiles):
             close = units[start:left_end] @ units[right_start:end].T >= threshold
             if np.count_nonzero(close) <= left_end - right_start:
                 continue
+            close &= sizes[start:left_end, None] == sizes[right_start:end]
             close &= ~_met_earlier(tiles.rows["earlier"][start:end], left_end - start, right_start - start)
-            one, other = np.nonzero(close) + np.array([[start], [right_start]])
-            linked = (one < other) & (sizes[one] == sizes[other])
-            linked &= (cliques[one] < 0) | (cliques[one] != cliques[other])
-            one, other = one[linked], other[linked]
+            one, other = _open_pairs(close, start, right_start, cliques)
             np.add.at(counts, np.append(one, other), copies[np.append(other, one)])
             links += stars([(nodes[one], nodes[other])])
         for leaves, parents in stars(links):
@@ -225,11 +287,23 @@ def _link_tiles(threshold: float, batches: Iterator[Tiles]) -> Iterator[pa.Recor
         yield pa.record_batch({"node": nodes, "parent": nodes, "links": counts}).filter(counts > 0)
 
 
+def _shared_tiles(tiles: Tiles) -> list[list[int]]:
+    """The bounds of the tiles that hold more than one row."""
+    return np.column_stack(tiles[1:])[tiles.end - tiles.start > 1].tolist()
+
+
+def _open_pairs(close: np.ndarray, start: int, right_start: int, cliques: np.ndarray) -> Links:
+    """The rows of a tile's marked pairs, each once, less those that a clique already links."""
+    one, other = np.nonzero(close) + np.array([[start], [right_start]])
+    is_open = (one < other) & ((cliques[one] < 0) | (cliques[one] != cliques[other]))
+    return one[is_open], other[is_open]
+
+
 def _met_earlier(earlier: pa.ListArray, left_end: int, right_start: int) -> np.ndarray:
-    """Whether each left row shares one of its earlier cells with each right row."""
-    _, cell, sizes = np.unique(earlier.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    """Whether each left row shares one of its earlier hubs with each right row."""
+    _, hub, sizes = np.unique(earlier.flatten().to_numpy(), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(earlier)), earlier.value_lengths().to_numpy())
     shared = sizes > 1
     members = np.zeros((len(earlier), shared.sum()), np.float32)
-    members[row[shared[cell]], (np.cumsum(shared) - 1)[cell[shared[cell]]]] = 1
+    members[row[shared[hub]], (np.cumsum(shared) - 1)[hub[shared[hub]]]] = 1
     return members[:left_end] @ members[right_start:].T > 0
