@@ -52,6 +52,10 @@ def from_text(start_task: Callable[[], TextFunction], data_type: str, size: int
         function = start_task()
         for texts in batches:
             yield from map(function, slices(texts, size))
+        # Spark keeps the process for later tasks, and it would sit on this task's peak memory.
+        del function
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # Spark would copy a deterministic call into every filter and projection that uses its result.
     return F.arrow_udf(compute, data_type).asNondeterministic()(whole_text())
