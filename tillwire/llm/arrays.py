@@ -6,7 +6,7 @@ A batch of variable-length rows is one flat array and its *bounds*: row ``i`` is
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 _ROW_OVERHEAD_BYTES = 64
+_STRETCH = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLER = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -63,6 +64,11 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def stretches(ascending: np.ndarray) -> Iterator[slice]:
+    """Group places that lie close together, so that work per byte needs little memory in a huge text."""
+    return starmap(slice, pairwise(run_bounds(ascending // _STRETCH)))
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The row of every element."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -116,7 +122,10 @@ def single_spaced(texts: pa.Array) -> tuple[bytes, Words]:
 def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The given words, each followed by one space, and their bounds."""
     bounds = bounds_of(ends - starts + 1)
-    joined = data.take(ranges(starts, ends - starts + 1), mode="clip")
+    joined = np.empty(bounds[-1], np.uint8)
+    for part in stretches(starts):
+        places = ranges(starts[part], ends[part] - starts[part] + 1)
+        data.take(places, mode="clip", out=joined[bounds[part.start] : bounds[part.stop]])
     joined[bounds[1:] - 1] = ord(" ")
     return joined, bounds
 
@@ -159,6 +168,15 @@ class SpanHashes:
         return hashes ^ (hashes >> np.uint64(29))
 
 
+def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The ``SpanHashes`` of spans whose starts and ends ascend, with tables for one stretch at a time."""
+    hashes = np.empty(len(starts), np.uint64)
+    for part in stretches(starts):
+        first, last = starts[part.start], ends[part.stop - 1]
+        hashes[part] = SpanHashes(values[first:last])(starts[part] - first, ends[part] - first)
+    return hashes
+
+
 def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
     """Where ``size`` consecutive elements of one row begin."""
     return ranges(bounds[:-1], np.maximum(np.diff(bounds) - size + 1, 0))

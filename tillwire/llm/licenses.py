@@ -93,9 +93,9 @@ class _Shingled:
     def __init__(self, texts: pa.Array):
         self.data, self.bounds = arrays.text_bytes(pc.ascii_lower(texts))
         self.words = arrays.bare_words(self.data, self.bounds)
-        self._hashes = arrays.SpanHashes(self.data)(self.words.starts, self.words.ends)
+        self._hashes = arrays.hash_spans(self.data, self.words.starts, self.words.ends)
         self.starts = arrays.window_starts(self.words.bounds, SHINGLE_WORDS)
-        self.shingles = arrays.SpanHashes(self._hashes)(self.starts, self.starts + SHINGLE_WORDS)
+        self.shingles = arrays.hash_spans(self._hashes, self.starts, self.starts + SHINGLE_WORDS)
 
     def words_of(self, row: int) -> np.ndarray:
         return self._hashes[self.words.bounds[row] : self.words.bounds[row + 1]]
@@ -103,8 +103,9 @@ class _Shingled:
     def characters_of(self, row: int) -> tuple[np.ndarray, np.ndarray]:
         """At which character each word of a text starts and ends."""
         first, own = self.bounds[row], slice(*self.words.bounds[row : row + 2])
-        before = arrays.bounds_of(self.data[first : self.bounds[row + 1]] & 0xC0 != 0x80)
-        return before[self.words.starts[own] - first], before[self.words.ends[own] - first]
+        continuing = np.flatnonzero(self.data[first : self.bounds[row + 1]] & 0xC0 == 0x80)
+        starts, ends = self.words.starts[own] - first, self.words.ends[own] - first
+        return starts - np.searchsorted(continuing, starts), ends - np.searchsorted(continuing, ends)
 
 
 class _TemplateIndex:

@@ -116,6 +116,13 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _line_features(lines: pa.Array, doc_bounds: np.ndarray) -> np.ndarray:
     """Each line's mix of bytes, shape and repetition, none of which depends on its language."""
+    features, hashes = map(np.concatenate, zip(*map(_own_features, arrays.slices(lines))))
+    repeated = pd.Index(hashes + arrays.owners(doc_bounds).astype(np.uint64)).duplicated()
+    return np.column_stack([features, repeated])
+
+
+def _own_features(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features that need no other line, and each line's hash."""
     data, bounds = arrays.text_bytes(lines)
     words, hashes = arrays.spaced_words(data, bounds), arrays.SpanHashes(data)
     n_bytes, n_words = np.maximum(np.diff(bounds), 1), np.maximum(np.diff(words.bounds), 1)
@@ -124,26 +131,23 @@ def _line_features(lines: pa.Array, doc_bounds: np.ndarray) -> np.ndarray:
     mix = np.bincount(kinds, minlength=len(lines) * n_kinds).reshape(-1, n_kinds) / n_bytes[:, None]
 
     word_keys = hashes(words.starts, words.ends) + arrays.owners(words.bounds).astype(np.uint64)
-    line_keys = hashes(bounds[:-1], bounds[1:]) + arrays.owners(doc_bounds).astype(np.uint64)
     is_last = np.isin(np.arange(len(word_keys)), words.bounds - 1)
     ends_sentence = np.isin(data[words.ends - 1], _SENTENCE_ENDS)
 
     def count(word_flags: np.ndarray) -> np.ndarray:
         return arrays.reduce_rows(np.add, word_flags, words.bounds)
 
-    return np.column_stack(
-        [
-            np.sqrt(mix),
-            np.log(n_words),
-            np.log(n_bytes / n_words),
-            count(words.ends - words.starts <= 3) / n_words,
-            count(ends_sentence) / n_words,
-            count(ends_sentence & is_last),
-            count(np.diff(word_keys, prepend=np.uint64(0)) == 0) / n_words,
-            count(pd.Index(word_keys).duplicated()) / n_words,
-            pd.Index(line_keys).duplicated(),
-        ]
-    )
+    features = [
+        np.sqrt(mix),
+        np.log(n_words),
+        np.log(n_bytes / n_words),
+        count(words.ends - words.starts <= 3) / n_words,
+        count(ends_sentence) / n_words,
+        count(ends_sentence & is_last),
+        count(np.diff(word_keys, prepend=np.uint64(0)) == 0) / n_words,
+        count(pd.Index(word_keys).duplicated()) / n_words,
+    ]
+    return np.column_stack(features), hashes(bounds[:-1], bounds[1:])
 
 
 def _neighbourhood(bounds: np.ndarray) -> np.ndarray:

@@ -125,12 +125,11 @@ class _Block:
         The others are already decided. They only pass through the shards, in equal shares.
         """
         starts = self._estimated_repeats(answers, n_shards)
-        text, words = arrays.single_spaced(self._texts)
-        spans = map(slice, words.starts[starts].tolist(), words.ends[starts + self._window - 1].tolist())
-        digests = np.fromiter((xxhash.xxh3_128_digest(text[span]) for span in spans), "V16", len(starts))
         found = np.zeros(len(starts), _OCCURRENCE)
-        found["digest"], found["start"] = digests.view("<u8").reshape(-1, 2), starts
-        found["doc_id"] = self._rows["doc_id"].to_numpy()[np.searchsorted(words.bounds, starts, "right") - 1]
+        for part in arrays.stretches(starts):
+            found["digest"][part] = self._digests(starts[part])
+        found["start"] = starts
+        found["doc_id"] = self._rows["doc_id"].to_numpy()[np.searchsorted(self._words.bounds, starts, "right") - 1]
         order, is_first = _by_digest(found, starts)
         firsts, later = found[order[is_first]], np.sort(found["start"][order[~is_first]])
         return self._to_shards(
@@ -147,8 +146,10 @@ class _Block:
         covered = np.cumsum(depth[:-1]) > 0
         doc_ends = np.repeat(self._bounds[1:], np.diff(words.bounds))
         sizes = covered * (np.minimum(np.append(words.starts, len(self._data))[1:], doc_ends) - words.starts)
-        kept = np.delete(self._data, arrays.ranges(words.starts, sizes))
-        texts = arrays.texts_of(kept, self._bounds - arrays.bounds_of(sizes)[words.bounds])
+        stays = np.ones(len(self._data), bool)
+        for part in arrays.stretches(words.starts):
+            stays[arrays.ranges(words.starts[part], sizes[part])] = False
+        texts = arrays.texts_of(self._data[stays], self._bounds - arrays.bounds_of(sizes)[words.bounds])
         given = self._rows["text"]
         return pa.table(
             {
@@ -159,12 +160,20 @@ class _Block:
             }
         )
 
+    def _digests(self, starts: np.ndarray) -> np.ndarray:
+        """Both halves of the digest of each window's words, whatever white space lies between them."""
+        covered = slice(starts[0], starts[-1] + self._window)
+        joined, places = arrays.join_words(self._data, self._words.starts[covered], self._words.ends[covered])
+        text, firsts = joined.tobytes(), starts - starts[0]
+        spans = map(slice, places[firsts].tolist(), places[firsts + self._window].tolist())
+        digests = np.fromiter((xxhash.xxh3_128_digest(text[span]) for span in spans), "V16", len(starts))
+        return digests.view("<u8").reshape(-1, 2)
+
     def _window_hashes(self) -> tuple[np.ndarray, np.ndarray]:
         """Every window's first word and a cheap hash, whose collisions only add candidates."""
-        parts = map(arrays.text_bytes, arrays.slices(self._texts))
-        of_words = [arrays.SpanHashes(data)(*arrays.spaced_words(data, bounds)[:2]) for data, bounds in parts]
+        of_words = arrays.hash_spans(self._data, self._words.starts, self._words.ends)
         starts = arrays.window_starts(self._words.bounds, self._window)
-        return starts, arrays.SpanHashes(np.concatenate(of_words))(starts, starts + self._window)
+        return starts, arrays.hash_spans(of_words, starts, starts + self._window)
 
     def _estimated_repeats(self, answers: pa.Table, n_shards: int) -> np.ndarray:
         """The shards answer with one bit per key that they were sent, in the same order."""

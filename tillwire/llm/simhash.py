@@ -28,6 +28,9 @@ HASH_SEED = 42
 MAX_DISTANCE = 15
 
 _KEYED_LINKS = 3
+# Four bits are counted at once, each in 16 bits of one sum, which so few shingles cannot overflow.
+_LANES = np.uint64(0x0001_0001_0001_0001)
+_SHINGLES_PER_PART = 1 << 15
 
 
 class Pigeonring:
@@ -119,17 +122,22 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     text, words = single_spaced(pc.ascii_lower(texts))
     n_words = np.diff(words.bounds)
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
-    first = ranges(words.bounds[:-1], n_shingles)
-    last = np.minimum(first + shingle_words, np.repeat(words.bounds[1:], n_shingles)) - 1
-    shingles = [text[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist())]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(first))
-
-    fingerprints = np.zeros(len(texts), np.uint64)
-    bounds = bounds_of(n_shingles)
-    for bit in np.arange(64, dtype=np.uint64):
-        votes = reduce_rows(np.add, hashes >> bit & np.uint64(1), bounds)
-        fingerprints |= (2 * votes > n_shingles).astype(np.uint64) << bit
-    return pa.array(fingerprints.view(np.int64))
+    bounds, votes = bounds_of(n_shingles), np.zeros((len(texts), 64), np.int32)
+    for start in range(0, bounds[-1], _SHINGLES_PER_PART):
+        part = np.clip(bounds, start, start + _SHINGLES_PER_PART)
+        first = ranges(words.bounds[:-1] + part[:-1] - bounds[:-1], np.diff(part))
+        last = np.minimum(first + shingle_words, np.repeat(words.bounds[1:], np.diff(part))) - 1
+        shingles = [text[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist())]
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(first))
+        votes += _bit_counts(hashes, part - start)
+    majorities = votes > n_shingles[:, None] // 2
+    return pa.array(np.packbits(majorities, bitorder="little").view("<i8"))
+
+
+def _bit_counts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many of each row's hashes have each of the 64 bits set."""
+    sums = np.column_stack([reduce_rows(np.add, hashes >> shift & _LANES, bounds) for shift in range(16)])
+    return np.hstack([(sums >> lane).astype(np.uint16) for lane in range(0, 64, 16)])
 
 
 def _link_tiles(ring: Pigeonring, batches: Iterator[Tiles]) -> Iterator[pa.RecordBatch]:
