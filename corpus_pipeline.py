@@ -3,14 +3,15 @@
 Toxic documents and documents in no known language go, one document of each group of near
 duplicates stays, passages that occurred earlier are cut out, and the rest is tokenized and
 packed. Every stage is written as Parquet before the next one reads it, so a lost executor
-repeats part of one stage at most.
+repeats part of one stage at most. A stage can also run alone, so each one limits the session's
+Arrow batches itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwire.llm import jobs, language, repeats, simhash, toxicity
-from tillwire.llm.corpus import read_corpus_table
+from tillwire.llm.corpus import read_corpus_table, use_small_batches
 from tillwire.sources.tables import Inputs, spread
 from tillwire.sources.workspace import Workspace
 
@@ -24,6 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: Inputs) -> DataFram
 
     Null and empty texts stay, and so does everything if the labels lack one of the classes.
     """
+    use_small_batches(spark)
     model = toxicity.train_toxicity_model(docs, jobs.training_labels(spark, sf_dir))
     scored = toxicity.score_toxicity(spread(docs), model)
     return scored.where(F.col("toxicity.score") < MAX_TOXICITY).select(*COLUMNS)
@@ -34,6 +36,7 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: Inputs) -> D
 
     A missing ``lang`` is filled in. If no document has one, only those without letters go.
     """
+    use_small_batches(spark)
     docs = spread(docs.select(*COLUMNS))
     model = language.train_language_model(docs)
     if not model:
@@ -47,6 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: Inputs) -
 
     Null and blank texts form one group. Rows without an id go.
     """
+    use_small_batches(spark)
     docs = docs.select(*COLUMNS)
     firsts = simhash.simhash_components(spread(docs)).where(F.col("doc_id") == F.col("component_id"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*COLUMNS[1:]))
@@ -58,6 +62,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: Inputs)
 
     Texts without such a passage, null included, stay as they are. Rows without an id go.
     """
+    use_small_batches(spark)
     cleaned = repeats.remove_repeats(docs.select(*COLUMNS))
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -67,6 +72,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: Inputs)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: Inputs) -> DataFrame:
     """Place every row's tokens in sequences of 2048. A null or empty text is one end token."""
+    use_small_batches(spark)
     return jobs.packing_layout(spread(docs))
 
 

@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, frame, in_id_order, numbered, split_words, words
 from tests.support import table_rows
 from tillwire.llm import jobs, repeats
+from tillwire.llm.corpus import BATCH_SETTING
 from tillwire.llm.repeats import estimate_counts, remove_repeats
 
 
@@ -44,6 +45,11 @@ def test_removal_equals_a_walk_through_the_corpus(spark, planted, settings):
     assert outcome(remove_repeats(frame(spark, planted), *settings)) == plain_removal(planted, settings[0])
 
 
+def test_blocks_and_shards_may_arrive_in_many_batches(spark, planted, conf):
+    conf(BATCH_SETTING, 2000)
+    assert outcome(remove_repeats(frame(spark, planted))) == plain_removal(planted, 20)
+
+
 def test_a_saturated_sketch_changes_nothing(spark, planted, monkeypatch):
     monkeypatch.setattr(repeats, "_ROW_HASHES", np.zeros(1, np.uint32))
     assert outcome(remove_repeats(frame(spark, planted))) == plain_removal(planted, 20)

@@ -14,6 +14,8 @@ from tillwire.sources.tables import Inputs, table_path
 
 MAX_EXAMPLES_PER_CLASS = 2000
 MAX_EXAMPLE_BYTES_PER_CLASS = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
 
 TextFunction = Callable[[pa.Array], pa.Array]
 
@@ -22,6 +24,16 @@ def read_corpus_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame
     return spark.read.parquet(table_path(data, name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python ``BATCH_BYTES`` at a time from now on, unless the session has its own limit.
+
+    Spark's default lets a batch of texts reach 64 MB, which a task holds twice outside the JVM's
+    heap and once more in Python. No result changes, and a longer text still travels whole.
+    """
+    if not spark.conf.get(BATCH_SETTING, None):
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def tokenizer_path(name: str) -> str:
     """A bare file name stands for that file in the folder that ``TOKENIZER_DIR`` names."""
     if os.path.dirname(name):
