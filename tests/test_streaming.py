@@ -98,3 +98,11 @@ def test_staleness_starts_over_for_new_models(spark, tmp_path):
         write_tables(tmp_path / "in", saved_models=[(model_id, 1, "TEA", day(fit_end))])
         (row,) = sales.stream_stale_models(spark, data, tmp_path / "out").collect()
         assert (row.model_id, row.new_rows) == (model_id, 9 - fit_end)
+
+
+def test_counts_are_stored_in_one_file_per_partition(spark, tmp_path):
+    run_ids = range(3 * runs.RUNS_PER_PARTITION)
+    data = write_tables(tmp_path / "in", scored_examples=numbered((run, 1, [0.0, 0.0, 1.0]) for run in run_ids))
+    counts = runs.stream_confusion_counts(spark, data, tmp_path / "out").collect()
+    assert sorted(counts) == [(run, 1, 2, 1) for run in run_ids]
+    assert len(list((tmp_path / "out" / "counts").rglob("*.parquet"))) == 3

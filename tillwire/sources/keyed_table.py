@@ -83,7 +83,13 @@ class KeyedTable:
         return f"{self.path}.pending"
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(self._place).hint("rebalance", *self._place).drop("_writer")
+        """Take each partition's rows to its writers, so that not every task writes into every folder.
+
+        The hint takes the place of the plain shuffle and also splits large partitions, but only
+        under adaptive execution, which is off in the batches of a stream with state.
+        """
+        placed = rows.withColumns(self._place).repartition(*self._place)
+        return placed.hint("rebalance", *self._place).drop("_writer")
 
     def _combined(self, versions: DataFrame, combined: Column) -> DataFrame:
         """The shuffle that takes the rows to their writers also brings each key's together."""
