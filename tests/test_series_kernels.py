@@ -84,6 +84,35 @@ def test_orders_are_refused_only_where_the_days_cannot_identify_them(orders, few
         fit(*simulate(fewest_days - 1), 0, 1, orders)
 
 
+def fit_side_by_side(series):
+    settings = dict(orders=FULL_SEARCH, search=True, period=7, intercept=True)
+    return arma.fit_together(series_model.model_fitting(*each, **settings) for each in series)
+
+
+@pytest.mark.parametrize("at_once", [3, 100])
+def test_a_model_does_not_depend_on_the_series_fitted_beside_it(monkeypatch, at_once):
+    monkeypatch.setattr(arma, "_SERIES_AT_ONCE", at_once)
+    lengths = [9, 30, 90, 91, 92, 93, 94, 95, 200, 201]
+    series = [(*simulate(n, beta=0.1, ar=[0.6], sma=[-0.5], seed=n), 0, n % 2) for n in lengths]
+    series.append((np.ones(90), np.zeros(90), 1, 0))
+    for each, model in zip(series, fit_side_by_side(series), strict=True):
+        alone = fit(*each, FULL_SEARCH, search=True)
+        assert model["candidates"] == [pytest.approx(candidate) for candidate in alone["candidates"]]
+        assert model["carry"] == pytest.approx(alone["carry"])
+
+
+def test_many_series_share_the_steps_of_their_descents(monkeypatch):
+    solve, calls = np.linalg.solve, []
+    monkeypatch.setattr(np.linalg, "solve", lambda *system: calls.append(1) or solve(*system))
+    models = fit_side_by_side([(*simulate(100, ar=[0.6], seed=seed), 0, 0) for seed in range(200)])
+    assert len(calls) < sum(len(model["candidates"]) for model in models) / 2
+
+
+def test_a_singular_system_spoils_no_other():
+    steps, singular = arma._solve(np.array([np.eye(2), np.ones((2, 2)), 2 * np.eye(2)]), np.ones((3, 2)))
+    assert (steps.tolist(), singular.tolist()) == ([[1, 1], [0, 0], [0.5, 0.5]], [False, True, False])
+
+
 def test_eight_weeks_fit_a_large_model():
     model = fit(*simulate(56, beta=0.2), 1, 1, Orders(2, 2, 2, 1))
     assert (len(model["sar"]), model["beta"]) == (2, pytest.approx(0.2, abs=0.05))

@@ -1,14 +1,18 @@
-"""Least-squares fits of one differenced series: a regression with seasonal ARMA errors.
+"""Least-squares fits of differenced series: each a regression with seasonal ARMA errors.
 
 The loss is the conditional sum of squares (Box and Jenkins), with everything before the first
 day taken as 0, so all orders are scored on the same days. Each lag polynomial is parametrised by
 its partial autocorrelations, and bounding those keeps a model stationary and invertible.
+
+One series' arrays are so small that calling numpy costs more than the arithmetic. So the fits of
+many series take their steps together, each with the arithmetic that it would have alone.
 """
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Generator, Iterable, Sequence
+from functools import cache
+from typing import Any, NamedTuple
 
 import numpy as np
 
@@ -18,6 +22,12 @@ VARIANCE_FLOOR = 1e-20
 # Damping over one turn of the FFT. Any more would amplify rounding errors by more than it gains.
 _WRAP_AROUND = 1e-9
 
+_MAX_STEPS = 100
+_SERIES_AT_ONCE = 2048
+
+# Few enough that their spectra stay in the processor's cache.
+_FITS_PER_TRANSFORM = 8
+
 
 class Orders(NamedTuple):
     """The numbers of AR, MA, seasonal AR and seasonal MA coefficients."""
@@ -41,6 +51,25 @@ class Fit(NamedTuple):
         return 2 * (len(self.params) + 1) - 2 * self.loglik
 
 
+class Attempt(NamedTuple):
+    """A fit to be made from the parameters ``start``."""
+
+    regression: "Regression"
+    orders: Orders
+    start: np.ndarray
+    tolerance: float = 1e-4
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        """What attempts must have in common for their arrays to be stacked."""
+        return len(self.start), self.regression.n_effects, self.regression.size, self.regression.period
+
+
+# One series' work. It yields attempts and is sent their fits: None where the series is too short
+# or the fit breaks down.
+Fitting = Generator[list[Attempt], list[Fit | None], Any]
+
+
 def make_fit(orders: Orders, params: np.ndarray, squares: float, n: int) -> Fit:
     sigma2 = squares / n
     loglik = -n / 2 * (math.log(2 * math.pi * max(sigma2, VARIANCE_FLOOR)) + 1)
@@ -58,42 +87,109 @@ def unpack(orders: Orders, params: np.ndarray) -> tuple[np.ndarray, list[np.ndar
 
 
 def durbin_levinson(partials: np.ndarray) -> np.ndarray:
-    """Row 0 holds the ``c`` of ``1 - sum(c[i] B^i)``, row j its derivative by the j-th partial."""
-    table = np.zeros((len(partials) + 1, len(partials)))
-    for j, partial in enumerate(partials):
+    """Row 0 holds the ``c`` of ``1 - sum(c[i] B^i)``, row j its derivative by the j-th partial.
+
+    A stack of polynomials gives a stack of tables.
+    """
+    *stack, order = partials.shape
+    table = np.zeros((*stack, order + 1, order))
+    for j in range(order):
         if j:
-            mirrored = table[:, j - 1 :: -1].copy()
-            table[:, :j] -= partial * mirrored
-            table[j + 1, :j] = -mirrored[0]
-        table[0, j], table[j + 1, j] = partial, 1.0
+            mirrored = table[..., j - 1 :: -1].copy()
+            table[..., :j] -= partials[..., j, None, None] * mirrored
+            table[..., j + 1, :j] = -mirrored[..., 0, :]
+        table[..., 0, j], table[..., j + 1, j] = partials[..., j], 1.0
     return table
 
 
-def descend(
-    gram_at: Callable[[np.ndarray], np.ndarray], params: np.ndarray, n_effects: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Levenberg-Marquardt within the bounds. Returns the last parameters and their Gram matrix.
+def _solve(matrices: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The solutions of a stack of systems, and which are singular. Those get zeros."""
+    try:
+        return np.linalg.solve(matrices, sides[..., None])[..., 0], np.zeros(len(sides), bool)
+    except np.linalg.LinAlgError:
+        if len(sides) == 1:
+            return np.zeros_like(sides), np.ones(1, bool)
+        return tuple(map(np.concatenate, zip(*map(_solve, matrices[:, None], sides[:, None]))))
+
 
-    ``gram_at`` gives the inner products of the residuals (index 0) and their derivatives.
+class _Descents:
+    """Levenberg-Marquardt within the bounds, for any number of problems of one shape.
+
+    ``grams_at`` gives, for each problem at its parameters, the inner products of the residuals
+    (index 0) and their derivatives. A problem can join between any two steps.
     """
-    limits = np.where(np.arange(len(params)) < n_effects, np.inf, BOUND)
-    gram, damping = gram_at(params), 1e-3
-    for _ in range(100):
-        pinned = (np.abs(params) >= limits) & (params * gram[0, 1:] < 0)
-        downhill = np.where(pinned, 0.0, -gram[0, 1:])
-        ridge = gram.diagonal()[1:] * np.where(pinned, 1e30, damping) + 1e-30
-        step = np.linalg.solve(gram[1:, 1:] + np.diag(ridge), downhill)
-        if step @ downhill <= tolerance * gram[0, 0] + VARIANCE_FLOOR:
-            break
+
+    def __init__(self, grams_at: Callable[[list, np.ndarray], np.ndarray], n_params: int, n_effects: int):
+        self._grams_at, self._limits = grams_at, np.where(np.arange(n_params) < n_effects, np.inf, BOUND)
+        self.problems, self._joining, self._state = [], [], []
+
+    def add(self, problem: Any, start: np.ndarray, tolerance: float) -> None:
+        self.problems.append(problem)
+        self._joining.append((start, tolerance))
+
+    def _admit(self) -> None:
+        starts, tolerance = map(np.array, zip(*self._joining))
+        count, width = starts.shape
+        grams, ones = np.zeros((count, width + 1, width + 1)), np.ones(count)
+        new = [starts, grams, starts, ones, 1e-3 * ones, np.zeros(count), tolerance]
+        self._state = list(map(np.concatenate, zip(self._state, new))) or new
+        self._joining = []
+
+    def advance(self) -> list[tuple[Any, np.ndarray, np.ndarray | None]]:
+        """Take one step. Returns the problems that ended, with parameters and Gram matrix, None if singular."""
+        if self._joining:
+            self._admit()
+        params, gram, trial, expected, damping, steps, tolerance = self._state
+        trial_gram, limits, new = self._grams_at(self.problems, trial), self._limits, steps == 0
+        gain = (gram[:, 0, 0] - trial_gram[:, 0, 0]) / expected
+        taken = new | (gain > 0)
+        params, gram = np.where(taken[:, None], trial, params), np.where(taken[:, None, None], trial_gram, gram)
+        damping = np.where(new, damping, np.where(gain > 0.25, damping / 5, np.maximum(damping * 5, 0.02)))
+
+        pinned = (np.abs(params) >= limits) & (params * gram[:, 0, 1:] < 0)
+        downhill = np.where(pinned, 0.0, -gram[:, 0, 1:])
+        curvature = gram[:, 1:, 1:].copy()
+        diagonal = np.einsum("kii->ki", curvature)
+        diagonal += diagonal * np.where(pinned, 1e30, damping[:, None]) + 1e-30
+        step, singular = _solve(curvature, downhill)
+        expected, exhausted = np.vecdot(step, downhill), steps == _MAX_STEPS
         trial = np.minimum(np.maximum(params + step, -limits), limits)
-        trial_gram = gram_at(trial)
-        gain = (gram[0, 0] - trial_gram[0, 0]) / (step @ downhill)
-        if gain > 0:
-            params, gram = trial, trial_gram
-        damping = damping / 5 if gain > 0.25 else max(damping * 5, 0.02)
+        self._state = [params, gram, trial, expected, damping, steps + 1, tolerance]
+
+        done = singular | exhausted | (expected <= tolerance * gram[:, 0, 0] + VARIANCE_FLOOR)
+        ended = [
+            (self.problems[i], params[i].copy(), None if singular[i] and not exhausted[i] else gram[i])
+            for i in done.nonzero()[0].tolist()
+        ]
+        if ended:
+            going = ~done
+            self.problems = list(itertools.compress(self.problems, going.tolist()))
+            self._state = [part[going] for part in self._state] if self.problems else []
+        return ended
+
+
+def descend(
+    gram_at: Callable[[np.ndarray], np.ndarray], params: np.ndarray, n_effects: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise one sum of squares. Returns the last parameters and their Gram matrix."""
+    descent = _Descents(lambda _, trials: gram_at(trials[0])[None], len(params), n_effects)
+    descent.add(None, params, tolerance)
+    while descent.problems:
+        ended = descent.advance()
+    ((_, params, gram),) = ended
+    if gram is None:
+        raise np.linalg.LinAlgError("Singular matrix")
     return params, gram
 
 
+@cache
+def _lags(size: int, order: int, seasonal_order: int, period: int) -> np.ndarray:
+    """The damped spectra of the plain and then the seasonal backshifts, real and imaginary parts in turn."""
+    backshift = _WRAP_AROUND ** (1 / size) * np.exp(-2j * np.pi * np.fft.rfftfreq(size))
+    lags = np.append(np.arange(1, order + 1), period * np.arange(1, seasonal_order + 1))
+    return (backshift ** lags[:, None]).view(float)
+
+
 class Regression:
     """One differenced series with its regressors, ready to be fitted at any orders.
 
@@ -104,35 +200,13 @@ class Regression:
     def __init__(self, target: np.ndarray, regressors: list[np.ndarray], period: int):
         self.columns = np.vstack([target, *regressors])
         self.n, self.n_effects, self.period = len(target), len(regressors), period
-        size = min(base << int(1.15 * self.n / base).bit_length() for base in (128, 160, 192))
-        decay = _WRAP_AROUND ** (1 / size)
-        self._undamp = decay ** -np.arange(self.n)
-        self._spectra = np.fft.rfft(self.columns / self._undamp, size)
-        self._backshift = decay * np.exp(-2j * np.pi * np.fft.rfftfreq(size))
-        self._powers: dict[tuple[int, int], np.ndarray] = {}
-
-    def _lags(self, order: int, stride: int) -> np.ndarray:
-        if (order, stride) not in self._powers:
-            lags = stride * np.arange(1, order + 1)
-            self._powers[order, stride] = (self._backshift ** lags[:, None]).view(float)
-        return self._powers[order, stride]
+        self.size = min(base << int(1.15 * self.n / base).bit_length() for base in (128, 160, 192))
+        decay = _WRAP_AROUND ** (1 / self.size)
+        self.undamp = decay ** -np.arange(self.n)
+        self.spectra = np.fft.rfft(self.columns / self.undamp, self.size)
 
     def gram(self, orders: Orders, params: np.ndarray) -> np.ndarray:
-        effects, partials = unpack(orders, params)
-        filtered, sensitivities = self._spectra, []
-        for index, block in enumerate(partials):
-            if len(block):
-                seasonal, moving_average = divmod(index, 2)
-                lags = self._lags(len(block), self.period if seasonal else 1)
-                terms = (durbin_levinson(block) @ lags).view(complex)
-                polynomial = 1 - terms[0]
-                inverse = np.reciprocal(polynomial)
-                filtered = filtered * (inverse if moving_average else polynomial)
-                sensitivities.append(terms[1:] * (inverse if moving_average else -inverse))
-        shocks = filtered[0] - effects @ filtered[1:]
-        rows = [shocks[None], -filtered[1:], *(shocks * each for each in sensitivities)]
-        days = np.fft.irfft(np.concatenate(rows))[:, : self.n] * self._undamp
-        return days @ days.T
+        return _grams([self], [orders], params[None])[0]
 
     def supports(self, orders: Orders) -> bool:
         """Whether every lag links two of the days, and a degree of freedom is left for the errors."""
@@ -146,18 +220,118 @@ class Regression:
         residuals = target - effects @ regressors
         return make_fit(Orders(0, 0, 0, 0), effects, residuals @ residuals, self.n)
 
-    def fit(self, orders: Orders, start: np.ndarray, tolerance: float = 1e-4) -> Fit | None:
-        """The fit reached from ``start``; None if the series is too short or the fit breaks down."""
-        if not self.supports(orders):
-            return None
-        try:
-            params, gram = descend(lambda at: self.gram(orders, at), start, self.n_effects, tolerance)
-        except np.linalg.LinAlgError:
-            return None
-        return make_fit(orders, params, gram[0, 0], self.n) if np.isfinite(gram[0, 0]) else None
 
+def _lag_weights(orders: np.ndarray, partials: np.ndarray, plain: int, seasonal: int) -> tuple[np.ndarray, ...]:
+    """Per model, the weights on ``_lags`` of its four polynomials, and of their derivatives by its partials.
 
-def fit_orders(regression: Regression, orders: Orders) -> Fit | None:
+    Zeros fill up the shorter polynomials. The AR derivatives are negated, as they act on the residuals.
+    """
+    used = np.arange(max(plain, seasonal)) < orders[..., None]
+    padded = np.zeros(used.shape)
+    padded[used] = partials.ravel()
+    tables = durbin_levinson(padded)
+    tables[:, ::2, 1:] *= -1
+    weights = np.zeros((*tables.shape[:3], plain + seasonal))
+    weights[:, :2, :, :plain] = tables[:, :2, :, :plain]
+    weights[:, 2:, :, plain:] = tables[:, 2:, :, :seasonal]
+    return weights[:, :, 0], weights[:, :, 1:][used].reshape(*partials.shape, plain + seasonal)
+
+
+def _residual_spectra(
+    columns: np.ndarray, effects: np.ndarray, orders: np.ndarray, terms: np.ndarray, slopes: np.ndarray
+) -> np.ndarray:
+    """Per model, the spectra of its residuals and of their derivatives. The given spectra are overwritten."""
+    polynomials = np.subtract(1, terms, out=terms)
+    inverses = np.reciprocal(polynomials)
+    for index in range(4):
+        columns *= (inverses if index % 2 else polynomials)[:, index, None]
+    regressors = columns[:, 1:]
+    columns[:, :1] -= effects * regressors if effects.shape[-1] == 1 else effects @ regressors
+    np.negative(regressors.view(float), out=regressors.view(float))
+    slopes *= inverses.reshape(orders.size, -1).repeat(orders.ravel(), axis=0).reshape(slopes.shape)
+    return np.concatenate([columns, np.multiply(columns[:, :1], slopes, out=slopes)], axis=1)
+
+
+def _grams(regressions: Sequence[Regression], orders: Sequence[Orders], params: np.ndarray) -> np.ndarray:
+    """The Gram matrices of models whose attempts have the same ``shape``."""
+    (count, width), alike, orders = params.shape, regressions[0], np.array(orders)
+    effects, partials = params[:, None, : alike.n_effects], params[:, alike.n_effects :]
+    p, q, sp, sq = orders.max(axis=0).tolist()
+    lags = _lags(alike.size, max(p, q), max(sp, sq), alike.period)
+    weights = _lag_weights(orders, partials, max(p, q), max(sp, sq))
+    grams = np.empty((count, width + 1, width + 1))
+    for first in range(0, count, _FITS_PER_TRANSFORM):
+        some = slice(first, first + _FITS_PER_TRANSFORM)
+        columns = np.array([regression.spectra for regression in regressions[some]])
+        terms, slopes = [(each[some] @ lags).view(complex) for each in weights]
+        spectra = _residual_spectra(columns, effects[some], orders[some], terms, slopes)
+        for regression, damped, gram in zip(regressions[some], np.fft.irfft(spectra), grams[some]):
+            days = damped[:, : regression.n] * regression.undamp
+            np.dot(days, days.T, out=gram)
+    return grams
+
+
+def _grams_of_attempts(problems: list[tuple[Attempt, int, int]], params: np.ndarray) -> np.ndarray:
+    attempts = [problem[0] for problem in problems]
+    return _grams([each.regression for each in attempts], [each.orders for each in attempts], params)
+
+
+def fit_together(fittings: Iterable[Fitting]) -> list:
+    """What each of the fittings returns. Only a bounded number of them is under way at a time.
+
+    Attempts wait in groups of one shape, and the largest groups step first, so that rare shapes
+    and slow descents find company.
+    """
+    waiting, results = enumerate(fittings), {}
+    running: dict[int, tuple[Fitting, list, set]] = {}
+    groups: dict[tuple, _Descents] = {}
+
+    def resume(number: int, fitting: Fitting, fits: list | None) -> None:
+        pending = set()
+        while not pending:
+            try:
+                attempts = fitting.send(fits)
+            except StopIteration as end:
+                results[number] = end.value
+                return
+            fits = [None] * len(attempts)
+            for place, attempt in enumerate(attempts):
+                if attempt.regression.supports(attempt.orders):
+                    if (shape := attempt.shape) not in groups:
+                        groups[shape] = _Descents(_grams_of_attempts, *shape[:2])
+                    groups[shape].add((attempt, number, place), attempt.start, attempt.tolerance)
+                    pending.add(place)
+        running[number] = fitting, fits, pending
+
+    def record(problem: tuple[Attempt, int, int], params: np.ndarray, gram: np.ndarray | None) -> None:
+        attempt, number, place = problem
+        fitting, fits, pending = running[number]
+        if gram is not None and math.isfinite(gram[0, 0]):
+            fits[place] = make_fit(attempt.orders, params, gram[0, 0], attempt.regression.n)
+        pending.remove(place)
+        if not pending:
+            del running[number]
+            resume(number, fitting, fits)
+
+    while True:
+        while len(running) < _SERIES_AT_ONCE and (upcoming := next(waiting, None)):
+            resume(*upcoming, None)
+        if not running:
+            return [results[number] for number in range(len(results))]
+        most = max(len(group.problems) for group in groups.values())
+        for shape, group in list(groups.items()):
+            while 2 * len(group.problems) >= most:
+                for ended in group.advance():
+                    record(*ended)
+            if not group.problems:
+                del groups[shape]
+
+
+def fit_alone(fitting: Fitting) -> Any:
+    return fit_together([fitting])[0]
+
+
+def fit_orders(regression: Regression, orders: Orders) -> Fitting:
     """The best fit at given orders from several starts, because the loss can have several minima.
 
     A sparse series has the most, and flat spots too, so it gets a whole grid of starts.
@@ -167,27 +341,28 @@ def fit_orders(regression: Regression, orders: Orders) -> Fit | None:
         corners += itertools.product((-0.9, 0.0, 0.9), repeat=2)
     effects = regression.least_squares().params
     starts = [np.r_[effects, np.repeat([ar, ma, ar, ma], orders)] for ar, ma in corners]
-    fits = [regression.fit(orders, start, tolerance=1e-8) for start in starts]
+    fits = yield [Attempt(regression, orders, start, tolerance=1e-8) for start in starts]
     return min(filter(None, fits), key=lambda fit: fit.sigma2, default=None)
 
 
-def _neighbours(orders: Orders, limits: Orders) -> Iterator[Orders]:
+@cache
+def _neighbours(orders: Orders, limits: Orders) -> list[Orders]:
     moves = ((1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (1, 1, 0, 0), (0, 0, 1, 1))
-    for move in moves:
-        for sign in (1, -1):
-            moved = Orders(*(order + sign * change for order, change in zip(orders, move)))
-            if all(0 <= order <= limit for order, limit in zip(moved, limits)):
-                yield moved
+    moved = (
+        Orders(*(order + sign * change for order, change in zip(orders, move))) for move in moves for sign in (1, -1)
+    )
+    return [each for each in moved if all(0 <= order <= limit for order, limit in zip(each, limits))]
 
 
 def _warm_start(fit: Fit, orders: Orders) -> np.ndarray:
     """A neighbour's parameters. A new partial autocorrelation of 0 leaves the model as it is."""
-    effects, partials = unpack(fit.orders, fit.params)
-    resized = (np.append(block, 0.0)[:order] for block, order in zip(partials, orders))
-    return np.concatenate([effects, *resized])
+    start, partials = unpack(fit.orders, fit.params.tolist())
+    for block, order in zip(partials, orders):
+        start += [*block, 0.0][:order]
+    return np.array(start)
 
 
-def search_orders(regression: Regression, limits: Orders) -> tuple[Fit, dict[Orders, Fit | None]]:
+def search_orders(regression: Regression, limits: Orders) -> Fitting:
     """Step to the neighbour with the lowest AIC until none is lower (Hyndman and Khandakar 2008).
 
     Returns the winner and every candidate tried.
@@ -195,6 +370,7 @@ def search_orders(regression: Regression, limits: Orders) -> tuple[Fit, dict[Ord
     best = regression.least_squares()
     tried: dict[Orders, Fit | None] = {best.orders: best}
     while untried := [each for each in _neighbours(best.orders, limits) if each not in tried]:
-        tried.update({each: regression.fit(each, _warm_start(best, each)) for each in untried})
-        best = min(filter(None, tried.values()), key=lambda fit: fit.aic)
+        fits = yield [Attempt(regression, each, _warm_start(best, each)) for each in untried]
+        tried.update(zip(untried, fits))
+        best = min(filter(None, (best, *fits)), key=lambda fit: fit.aic)
     return best, tried

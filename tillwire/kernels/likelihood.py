@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tillwire.kernels.arma import Orders, Regression, descend, make_fit, search_orders
+from tillwire.kernels.arma import Orders, Regression, descend, fit_alone, make_fit, search_orders
 from tillwire.kernels.series_model import (
     coefficients,
     differenced_regression,
@@ -51,7 +51,7 @@ def summarise_model(
 ) -> dict:
     """Choose orders by the stepwise search, then maximise the exact likelihood from its winner."""
     regression, effect_names = differenced_regression(y, x, d, sd, period)
-    chosen, _ = search_orders(regression, limits)
+    chosen, _ = fit_alone(search_orders(regression, limits))
     orders, n, n_effects = chosen.orders, regression.n, regression.n_effects
 
     def penalised_residuals(params: np.ndarray) -> np.ndarray:

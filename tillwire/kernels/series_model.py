@@ -9,9 +9,11 @@ import numpy as np
 from tillwire.kernels.arma import (
     BOUND,
     Fit,
+    Fitting,
     Orders,
     Regression,
     durbin_levinson,
+    fit_alone,
     fit_orders,
     search_orders,
     unpack,
@@ -165,7 +167,7 @@ def estimates(
     return [*table, _estimate("sigma2", 0, False, sigma2, sigma2 * math.sqrt(2 / regression.n))]
 
 
-def fit_model(
+def model_fitting(
     y: np.ndarray,
     x: np.ndarray,
     d: int,
@@ -176,15 +178,15 @@ def fit_model(
     period: int,
     intercept: bool,
     with_estimates: bool = False,
-) -> dict:
+) -> Fitting:
     """Fit exactly ``orders`` or, with ``search``, the best orders up to them.
 
-    ``notes`` names whatever the series could not identify.
+    Returns the model's row, whose ``notes`` name whatever the series could not identify.
     """
     regression, effect_names = differenced_regression(y, x, d, sd, period, intercept)
     if search:
-        fit, tried = search_orders(regression, orders)
-    elif fit := fit_orders(regression, orders):
+        fit, tried = yield from search_orders(regression, orders)
+    elif fit := (yield from fit_orders(regression, orders)):
         tried = {orders: fit}
     else:
         raise ValueError(f"{len(y)} days do not support {orders}")
@@ -210,3 +212,8 @@ def fit_model(
         "estimates": table,
         "candidates": [{**key._asdict(), "aic": each and each.aic} for key, each in tried.items()],
     }
+
+
+def fit_model(*series: np.ndarray | int, **settings: object) -> dict:
+    """The row that ``model_fitting`` gives for a single series."""
+    return fit_alone(model_fitting(*series, **settings))

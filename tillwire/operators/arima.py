@@ -1,7 +1,7 @@
 """Seasonal ARIMA models of log sales on promotions, for every series at once.
 
 A model is a row of a table. Spark scales each series, chooses its differencing and computes
-its forecasts; only the estimation of coefficients runs in Python, one series at a time.
+its forecasts; only the estimation of coefficients runs in Python, on batches of series.
 """
 
 from dataclasses import dataclass, replace
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwire.functions.statistics import NORMAL_95
 from tillwire.kernels import likelihood, series_model
-from tillwire.kernels.arma import Orders
+from tillwire.kernels.arma import Orders, fit_together
 from tillwire.operators.frames import with_computed_once
 from tillwire.operators.per_series import apply_kernel, packed
 from tillwire.operators.scaling import scaler_aggregates
@@ -141,14 +141,14 @@ def fit(split: DataFrame, keys: Keys, spec: ModelSpec) -> DataFrame:
     ``series.all_totals``.
     """
     kernel = partial(
-        series_model.fit_model,
+        series_model.model_fitting,
         orders=spec.orders,
         search=spec.search,
         period=spec.period,
         intercept=spec.intercept,
         with_estimates=spec.with_estimates,
     )
-    models = apply_kernel(_series_to_fit(split, keys, spec), kernel, _SCALED_SERIES, _MODEL)
+    models = apply_kernel(_series_to_fit(split, keys, spec), kernel, _SCALED_SERIES, _MODEL, fit_together)
     if not spec.differences:
         untested = "array_append(notes, 'season not tested: the days cannot identify its strength')"
         models = models.withColumn("notes", F.expr(f"IF(strength IS NULL, {untested}, notes)"))

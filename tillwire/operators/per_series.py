@@ -1,6 +1,6 @@
 """Running a numeric kernel on rows that each hold one series as arrays."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Generator, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,24 @@ def _value(cell: pa.Scalar) -> object:
     return cell.as_py()
 
 
+def _failure(error: Exception) -> dict:
+    if isinstance(error, MemoryError):
+        raise error
+    return {"message": str(error) or type(error).__name__}
+
+
 def apply_kernel(
-    series: DataFrame, kernel: Callable[..., dict], arguments: Sequence[str], returns: str
+    series: DataFrame,
+    kernel: Callable[..., dict | Generator],
+    arguments: Sequence[str],
+    returns: str,
+    together: Callable[[Iterable[Generator]], list[dict]] | None = None,
 ) -> DataFrame:
     """Replace ``days`` by the columns that ``kernel`` returns for the SQL ``arguments``.
 
     Many series travel in one Arrow batch, and their partitioning is kept. Where the kernel fails
     on a series, those columns are null and ``message`` says why; the other series go on.
+    A kernel that is a generator needs ``together``, which runs those of a batch to their ends.
     """
     schema = DataType.fromDDL(f"{returns}, message string")
     arrow_type = to_arrow_type(schema)
@@ -35,15 +46,20 @@ def apply_kernel(
     def attempt(*cells: pa.Scalar) -> dict:
         try:
             return kernel(*map(_value, cells))
-        except MemoryError:
-            raise
         except Exception as error:
-            return {"message": str(error) or type(error).__name__}
+            return _failure(error)
+
+    def attempt_in_steps(*cells: pa.Scalar) -> Generator:
+        try:
+            return (yield from kernel(*map(_value, cells)))
+        except Exception as error:
+            return _failure(error)
 
     @F.arrow_udf(schema)
     def series_kernel(*columns: pa.Array) -> pa.Array:
         with np.errstate(all="ignore"):
-            return pa.array(list(map(attempt, *columns)), arrow_type)
+            rows = together(map(attempt_in_steps, *columns)) if together else list(map(attempt, *columns))
+        return pa.array(rows, arrow_type)
 
     # Neither a generator's output nor a call that is marked nondeterministic is ever copied or
     # moved by Spark, so the arguments are computed once and each series is fitted once.
