@@ -5,6 +5,7 @@ aggregation before the shuffle. From then on a series has at most one row per ca
 however many store rows it had, which is what bounds every window and group over a series.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,6 +15,7 @@ from tillwire.functions.dates import period_days, period_start
 from tillwire.functions.numeric import count_sum, exact_sum
 from tillwire.operators.frames import as_lookup
 from tillwire.session import task_count
+from tillwire.sources.storage import input_bytes
 
 Keys = Sequence[str]
 
@@ -22,6 +24,9 @@ STORE_FAMILY = ("store_nbr", "family")
 HOLDOUT = 14
 WEEK = 7
 
+# Store rows compress so well that summing or sorting them takes some thirty times their size on disk.
+STORED_BYTES_PER_TASK = 4 << 20
+
 
 def in_date_order(keys: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.asc_nulls_last("date"))
@@ -37,6 +42,22 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def _per_store(keys: Keys) -> bool:
+    """Whether the series are finer than families, and so have about as many days as there are rows."""
+    return not set(keys) <= set(FAMILY)
+
+
+def _series_tasks(rows: DataFrame, keys: Keys) -> int:
+    """The number of tasks for these series. Those of stores get more as their files grow."""
+    by_size = math.ceil(input_bytes(rows) / STORED_BYTES_PER_TASK) if _per_store(keys) else 0
+    return max(task_count(rows.sparkSession), by_size)
+
+
+def by_series(days: DataFrame, keys: Keys) -> DataFrame:
+    """Bring each series' days together. Later windows, aggregates and joins on the keys reuse this."""
+    return days.repartition(_series_tasks(days, keys), *keys)
+
+
 def _totals() -> list[Column]:
     return [exact_sum("sales").alias("sales"), count_sum("onpromotion").alias("onpromo")]
 
@@ -55,8 +76,7 @@ def all_totals(history: DataFrame, keys: Keys, freq: str = "D") -> DataFrame:
     """
     periods = history.groupBy(*keys, period_start("date", freq).alias("date"))
     totals = periods.agg(*_totals(), F.count("*").alias("n_rows"))
-    spread = totals.repartition(task_count(history.sparkSession), *keys)
-    return spread.sortWithinPartitions(*keys, F.asc_nulls_last("date"))
+    return by_series(totals, keys).sortWithinPartitions(*keys, F.asc_nulls_last("date"))
 
 
 def period_totals(history: DataFrame, keys: Keys, frequencies: Sequence[str]) -> DataFrame:

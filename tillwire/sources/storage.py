@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwire.session import is_local
 
 _COMPLETE = "_COMPLETE"
+_MAX_FILES_SIZED = 256
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
 
@@ -37,6 +39,14 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files that ``df`` reads. For very many files it is an estimate."""
+    files = sorted(df.inputFiles())
+    located = (_locate(df.sparkSession, unquote(file)) for file in files[:: len(files) // _MAX_FILES_SIZED + 1])
+    sizes = [file_system.getFileStatus(location).getLen() for file_system, location in located]
+    return sum(sizes) * len(files) // max(len(sizes), 1)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, overwrite)) as stream:
