@@ -1,6 +1,7 @@
 """A longer history of store rows makes more tasks, not larger ones."""
 
 import math
+import re
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,16 @@ def fill_tasks(monkeypatch, data: str) -> None:
     monkeypatch.setattr(series, "STORED_BYTES_PER_TASK", math.ceil(size / TASKS))
 
 
+def assert_bounded_tasks(plan: str) -> None:
+    """Nothing is held by the tasks that scan the history, and both shuffles after it follow its size."""
+    upwards = plan[: re.search(r"FileScan parquet \[[^\]]*\bsales#", plan).start()].splitlines()[::-1]
+    shuffles = [line for line in upwards if "Exchange hashpartitioning" in line][:2]
+    assert not any("Aggregate" in line for line in upwards[: upwards.index(shuffles[0])])
+    assert ["date#" in line for line in shuffles] == [True, False]
+    for line in shuffles:
+        assert "REPARTITION_BY_NUM" in line and int(re.search(r", (\d+)\), REPARTITION", line)[1]) >= TASKS
+
+
 def test_input_size_is_that_of_the_files_read(spark, stores):
     path = Path(stores, "sales_history.parquet")
     assert input_bytes(spark.read.parquet(str(path)).where("id > 3")) == path.stat().st_size
@@ -41,3 +52,15 @@ def test_a_larger_history_is_fitted_by_more_tasks_with_the_same_forecasts(spark,
     fill_tasks(monkeypatch, stores)
     assert_same_rows(forecast("many"), expected)
     assert len(list((tmp_path / "many" / "models").glob("*.parquet"))) == TASKS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "choose_differencing",
+    ],
+)
+def test_store_rows_are_summed_and_sorted_in_tasks_of_bounded_size(spark, stores, monkeypatch, capsys, name):
+    fill_tasks(monkeypatch, stores)
+    JOBS[name](spark, stores).explain()
+    assert_bounded_tasks(capsys.readouterr().out)

@@ -1,7 +1,7 @@
 """From store rows to daily series, split into training, hold-out and future days.
 
-A series is named by its ``keys``. Store rows are first summed per series and date, with partial
-aggregation before the shuffle. From then on a series has at most one row per calendar day,
+A series is named by its ``keys``. Store rows are first summed per series and date, by tasks that
+each hold only some of its dates. From then on a series has at most one row per calendar day,
 however many store rows it had, which is what bounds every window and group over a series.
 """
 
@@ -62,6 +62,17 @@ def _totals() -> list[Column]:
     return [exact_sum("sales").alias("sales"), count_sum("onpromotion").alias("onpromo")]
 
 
+def _totals_by_date(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Sum the rows per series and date.
+
+    A family's rows shrink when summed before the shuffle. A store's would only pile up in the
+    scanning task, so they are shuffled first, and by date too, which spreads a very large series.
+    """
+    if _per_store(keys) and not rows.isStreaming:
+        rows = rows.repartition(_series_tasks(rows, keys), *keys, "date")
+    return rows.groupBy(*keys, "date").agg(*_totals(), F.count("*").alias("n_rows"))
+
+
 def daily_totals(history: DataFrame, keys: Keys) -> DataFrame:
     """``sales``, ``onpromo`` and ``n_rows`` per series and date. Also works on a stream."""
     dated = with_values(history, *keys, "date")
@@ -74,8 +85,7 @@ def all_totals(history: DataFrame, keys: Keys, freq: str = "D") -> DataFrame:
     The series are spread over all cores, however few bytes they take, and every later window,
     aggregate, fit and join on the keys reuses this partitioning.
     """
-    periods = history.groupBy(*keys, period_start("date", freq).alias("date"))
-    totals = periods.agg(*_totals(), F.count("*").alias("n_rows"))
+    totals = _totals_by_date(history.withColumn("date", period_start("date", freq)), keys)
     return by_series(totals, keys).sortWithinPartitions(*keys, F.asc_nulls_last("date"))
 
 
