@@ -75,8 +75,7 @@ def _totals_by_date(rows: DataFrame, keys: Keys) -> DataFrame:
 
 def daily_totals(history: DataFrame, keys: Keys) -> DataFrame:
     """``sales``, ``onpromo`` and ``n_rows`` per series and date. Also works on a stream."""
-    dated = with_values(history, *keys, "date")
-    return dated.groupBy(*keys, "date").agg(*_totals(), F.count("*").alias("n_rows"))
+    return _totals_by_date(with_values(history, *keys, "date"), keys)
 
 
 def all_totals(history: DataFrame, keys: Keys, freq: str = "D") -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwire.functions import names
-from tillwire.functions.numeric import denoised, exact_sum, nan_to_null
+from tillwire.functions.numeric import denoised, nan_to_null
 from tillwire.operators import scaling, series
 from tillwire.operators.series import FAMILY, HOLDOUT, STORE_FAMILY
 from tillwire.sources.tables import Inputs, read_table
@@ -38,7 +38,8 @@ def fill_calendar(spark: SparkSession, data: Inputs) -> DataFrame:
     ``filled``.
     """
     days = series.daily_totals(read_table(spark, data, "sales_history"), STORE_FAMILY)
-    return series.fill_calendar(days, STORE_FAMILY).withColumn("sales", denoised("sales"))
+    filled = series.fill_calendar(series.by_series(days, STORE_FAMILY), STORE_FAMILY)
+    return filled.withColumn("sales", denoised("sales"))
 
 
 def zero_day_report(spark: SparkSession, data: Inputs, *, holdout: int = HOLDOUT) -> DataFrame:
@@ -118,8 +119,7 @@ def forecast_coverage(spark: SparkSession, data: Inputs, *, holdout: int = HOLDO
     selling = F.expr("date IS NOT NULL AND sales != 0")
     t = F.when(selling, F.count_if(selling).over(series.in_date_order(STORE_FAMILY)))
     past = (
-        history.groupBy(*STORE_FAMILY, "date")
-        .agg(exact_sum("sales").alias("sales"))
+        series.all_totals(history, STORE_FAMILY)
         .withColumn("t", t)
         .groupBy(*STORE_FAMILY)
         .agg(F.expr("count(t) AS n_days"), F.expr("min(IF(sales <= -1, t, NULL)) AS first_bad"))
