@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, day, numbered, write_tables
 from tillwire.cli import JOBS
-from tillwire.operators import series
+from tillwire.operators import arima, series
 from tillwire.sources.storage import input_bytes
 
 TASKS = 7
@@ -28,6 +28,16 @@ def fill_tasks(monkeypatch, data: str) -> None:
     monkeypatch.setattr(series, "STORED_BYTES_PER_TASK", math.ceil(size / TASKS))
 
 
+def explain_what_is_fitted(monkeypatch, operator) -> None:
+    fit = operator.fit
+
+    def explain_and_fit(split, *arguments):
+        split.explain()
+        return fit(split, *arguments)
+
+    monkeypatch.setattr(operator, "fit", explain_and_fit)
+
+
 def assert_bounded_tasks(plan: str) -> None:
     """Nothing is held by the tasks that scan the history, and both shuffles after it follow its size."""
     upwards = plan[: re.search(r"FileScan parquet \[[^\]]*\bsales#", plan).start()].splitlines()[::-1]
@@ -66,3 +76,10 @@ def test_store_rows_are_summed_and_sorted_in_tasks_of_bounded_size(spark, stores
     fill_tasks(monkeypatch, stores)
     JOBS[name](spark, stores).explain()
     assert_bounded_tasks(capsys.readouterr().out)
+
+
+def test_fixed_order_models_are_fitted_in_tasks_of_bounded_size(spark, stores, monkeypatch, capsys):
+    fill_tasks(monkeypatch, stores)
+    explain_what_is_fitted(monkeypatch, arima)
+    JOBS["fit_fixed_order_models"](spark, stores)
+    assert_bounded_tasks(capsys.readouterr().out)
