@@ -70,6 +70,8 @@ def test_a_larger_history_is_fitted_by_more_tasks_with_the_same_forecasts(spark,
         "choose_differencing",
         "fill_calendar",
         "forecast_coverage",
+        "holdout_split",
+        "compare_store_and_family_models",
     ],
 )
 def test_store_rows_are_summed_and_sorted_in_tasks_of_bounded_size(spark, stores, monkeypatch, capsys, name):

@@ -151,6 +151,8 @@ def split_history(
 ) -> DataFrame:
     """The usual way from store rows to a split."""
     days = daily_totals(history, keys)
+    if _per_store(keys):
+        days = by_series(days, keys)
     return split_holdout(days if keep_zero_days else drop_zero_days(days), keys, holdout)
 
 
