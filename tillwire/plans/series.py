@@ -94,7 +94,7 @@ def standardize_series(spark: SparkSession, data: Inputs, *, holdout: int = HOLD
     future = series.dated_steps(read_table(spark, data, "sales_horizon"), STORE_FAMILY)
     day = (*STORE_FAMILY, "date", "onpromo")
     days = past.selectExpr(*day, "sales", "false AS future").union(future.selectExpr(*day, "NULL", "true"))
-    numbered = series.split_holdout(days.repartition(*STORE_FAMILY), [*STORE_FAMILY, "future"], holdout)
+    numbered = series.split_holdout(series.by_series(days, STORE_FAMILY), [*STORE_FAMILY, "future"], holdout)
     part = "CASE WHEN future THEN 'horizon' WHEN t <= n_train THEN 'train' ELSE 'holdout' END AS split"
     scaled = scaling.standardize(numbered.selectExpr(*day, "sales", part), STORE_FAMILY)
     return scaled.select(*STORE_FAMILY, "split", "date", denoised("y_scaled"), denoised("x_scaled"))
