@@ -74,6 +74,7 @@ def test_a_larger_history_is_fitted_by_more_tasks_with_the_same_forecasts(spark,
         "compare_store_and_family_models",
         "weekly_model_summary",
         "standardize_series",
+        "track_saved_model_errors",
     ],
 )
 def test_store_rows_are_summed_and_sorted_in_tasks_of_bounded_size(spark, stores, monkeypatch, capsys, name):
