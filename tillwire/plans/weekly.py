@@ -135,7 +135,7 @@ def compare_zero_day_handling(
     keys = [*STORE_FAMILY, "variant"]
     variants = (
         series.daily_totals(read_table(spark, data, "sales_history"), STORE_FAMILY)
-        .repartition(*STORE_FAMILY)
+        .transform(series.by_series, STORE_FAMILY)
         .selectExpr("*", "explode(array('dropped', 'kept')) AS variant")
         .where("variant = 'kept' OR sales != 0")
     )
