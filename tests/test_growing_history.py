@@ -76,6 +76,7 @@ def test_a_larger_history_is_fitted_by_more_tasks_with_the_same_forecasts(spark,
         "standardize_series",
         "track_saved_model_errors",
         "compare_zero_day_handling",
+        "dickey_fuller_by_store",
     ],
 )
 def test_store_rows_are_summed_and_sorted_in_tasks_of_bounded_size(spark, stores, monkeypatch, capsys, name):
