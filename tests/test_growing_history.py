@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, day, numbered, write_tables
 from tillwire.cli import JOBS
-from tillwire.operators import arima, series
+from tillwire.operators import arima, series, weekly_model
 from tillwire.sources.storage import input_bytes
 
 TASKS = 7
@@ -90,3 +90,10 @@ def test_fixed_order_models_are_fitted_in_tasks_of_bounded_size(spark, stores, m
     explain_what_is_fitted(monkeypatch, arima)
     JOBS["fit_fixed_order_models"](spark, stores)
     assert_bounded_tasks(capsys.readouterr().out)
+
+
+def test_the_model_store_is_refreshed_in_tasks_of_bounded_size(spark, stores, monkeypatch, capsys):
+    fill_tasks(monkeypatch, stores)
+    explain_what_is_fitted(monkeypatch, weekly_model)
+    JOBS["refresh_model_store"](spark, stores)
+    assert_bounded_tasks(capsys.readouterr().out)
