@@ -11,7 +11,6 @@ many series take their steps together, each with the arithmetic that it would ha
 import itertools
 import math
 from collections.abc import Callable, Generator, Iterable, Sequence
-from functools import cache
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -70,6 +69,18 @@ class Attempt(NamedTuple):
 Fitting = Generator[list[Attempt], list[Fit | None], Any]
 
 
+def _remembered(function: Callable) -> Callable:
+    """Like ``functools.cache``, which is pickled by name and so needs this package on every worker."""
+    results = {}
+
+    def recall(*arguments: Any) -> Any:
+        if arguments not in results:
+            results[arguments] = function(*arguments)
+        return results[arguments]
+
+    return recall
+
+
 def make_fit(orders: Orders, params: np.ndarray, squares: float, n: int) -> Fit:
     sigma2 = squares / n
     loglik = -n / 2 * (math.log(2 * math.pi * max(sigma2, VARIANCE_FLOOR)) + 1)
@@ -182,7 +193,7 @@ def descend(
     return params, gram
 
 
-@cache
+@_remembered
 def _lags(size: int, order: int, seasonal_order: int, period: int) -> np.ndarray:
     """The damped spectra of the plain and then the seasonal backshifts, real and imaginary parts in turn."""
     backshift = _WRAP_AROUND ** (1 / size) * np.exp(-2j * np.pi * np.fft.rfftfreq(size))
@@ -345,7 +356,7 @@ def fit_orders(regression: Regression, orders: Orders) -> Fitting:
     return min(filter(None, fits), key=lambda fit: fit.sigma2, default=None)
 
 
-@cache
+@_remembered
 def _neighbours(orders: Orders, limits: Orders) -> list[Orders]:
     moves = ((1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (1, 1, 0, 0), (0, 0, 1, 1))
     moved = (
