@@ -7,11 +7,14 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, day, numbered, write_tables
+from tillwire import session
 from tillwire.cli import JOBS
 from tillwire.operators import arima, series, weekly_model
 from tillwire.sources.storage import input_bytes
+from tillwire.sources.tables import read_table
 
 TASKS = 7
+SPLITS = 19
 
 
 @pytest.fixture
@@ -22,6 +25,13 @@ def stores(tmp_path) -> str:
     return write_tables(tmp_path / "in 100%", **tables)
 
 
+@pytest.fixture
+def default_splits(spark, conf) -> None:
+    """The session has no split size of its own, and one set during the test does not outlast it."""
+    conf(session.SPLIT_SETTING, session.SPLIT_BYTES)
+    spark.conf.unset(session.SPLIT_SETTING)
+
+
 def fill_tasks(monkeypatch, data: str) -> None:
     """Make the history count as large enough for ``TASKS`` tasks."""
     size = Path(data, "sales_history.parquet").stat().st_size
@@ -48,6 +58,16 @@ def assert_bounded_tasks(plan: str) -> None:
         assert "REPARTITION_BY_NUM" in line and int(re.search(r", (\d+)\), REPARTITION", line)[1]) >= TASKS
 
 
+def rows_and_stage_sizes(spark, name: str, data: str) -> tuple[list, set[int]]:
+    """A job's result, and the numbers of tasks in its stages."""
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    rows = JOBS[name](spark, data).collect()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return rows, {stage.numTasks for stage in stages if stage}
+
+
 def test_input_size_is_that_of_the_files_read(spark, stores):
     path = Path(stores, "sales_history.parquet")
     assert input_bytes(spark.read.parquet(str(path)).where("id > 3")) == path.stat().st_size
@@ -97,3 +117,43 @@ def test_the_model_store_is_refreshed_in_tasks_of_bounded_size(spark, stores, mo
     explain_what_is_fitted(monkeypatch, weekly_model)
     JOBS["refresh_model_store"](spark, stores)
     assert_bounded_tasks(capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    ("keys", "partitions", "own_limit", "expected"),
+    [
+        (series.STORE_FAMILY, 201, None, str(16 << 20)),
+        (series.STORE_FAMILY, 201, "64m", "64m"),
+        (series.STORE_FAMILY, 200, None, None),
+        (series.FAMILY, 201, None, None),
+    ],
+)
+def test_splits_shrink_only_for_a_wide_shuffle_of_store_rows_and_a_limit_of_the_session_holds(
+    spark, stores, default_splits, conf, keys, partitions, own_limit, expected
+):
+    conf(session.SHUFFLE_PARTITIONS, partitions)
+    if own_limit:
+        conf(session.SPLIT_SETTING, own_limit)
+    series.daily_totals(read_table(spark, stores, "sales_history"), keys)
+    assert spark.conf.get(session.SPLIT_SETTING, None) == expected
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fit_fixed_order_models",
+    ],
+)
+def test_a_wide_shuffle_is_fed_by_small_splits_with_the_same_result(spark, tmp_path, default_splits, monkeypatch, name):
+    history = [(day(t), store, "TEA", 1.0 + t * t * store % 11, t % 3) for store in range(1, 9) for t in range(80)]
+    saved = [(store, store, "TEA", day(20 * store), 0, 1, 0.1, [0.5], [], [], []) for store in range(1, 5)]
+    data = write_tables(tmp_path, sales_history=numbered(history), saved_models=saved)
+    size = Path(data, "sales_history.parquet").stat().st_size
+    fill_tasks(monkeypatch, data)
+    monkeypatch.setattr(session, "SPLIT_BYTES", math.ceil(size / SPLITS))
+    expected, narrow = rows_and_stage_sizes(spark, name, data)
+    monkeypatch.setattr(session, "UNBUFFERED_PARTITIONS", TASKS - 1)
+    rows, wide = rows_and_stage_sizes(spark, name, data)
+    assert SPLITS in wide - narrow
+    assert expected
+    assert_same_rows(rows, expected)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwire.functions.dates import period_days, period_start
 from tillwire.functions.numeric import count_sum, exact_sum
 from tillwire.operators.frames import as_lookup
-from tillwire.session import task_count
+from tillwire.session import fit_splits_to_shuffle, task_count
 from tillwire.sources.storage import input_bytes
 
 Keys = Sequence[str]
@@ -69,7 +69,9 @@ def _totals_by_date(rows: DataFrame, keys: Keys) -> DataFrame:
     scanning task, so they are shuffled first, and by date too, which spreads a very large series.
     """
     if _per_store(keys) and not rows.isStreaming:
-        rows = rows.repartition(_series_tasks(rows, keys), *keys, "date")
+        tasks = _series_tasks(rows, keys)
+        fit_splits_to_shuffle(rows.sparkSession, tasks)
+        rows = rows.repartition(tasks, *keys, "date")
     return rows.groupBy(*keys, "date").agg(*_totals(), F.count("*").alias("n_rows"))
 
 

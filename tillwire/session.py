@@ -5,6 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SPLIT_BYTES = 16 << 20
+UNBUFFERED_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+UNBUFFERED_PARTITIONS = 200
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -37,3 +41,15 @@ def task_count(spark: SparkSession) -> int:
     if is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS, None):
         return cores
     return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def fit_splits_to_shuffle(spark: SparkSession, partitions: int) -> None:
+    """Keep small the tasks that scan files straight into a shuffle of so many ``partitions``.
+
+    A narrow shuffle writes rows as they come. A wide one first holds all rows of a task's split,
+    which for Spark's default of 128 MB of Parquet can be gigabytes. In that case files are read
+    ``SPLIT_BYTES`` at a time from now on, unless the session has its own limit. No result changes.
+    """
+    buffered = partitions > int(spark.conf.get(UNBUFFERED_SETTING, str(UNBUFFERED_PARTITIONS)))
+    if buffered and not spark.conf.get(SPLIT_SETTING, None):
+        spark.conf.set(SPLIT_SETTING, SPLIT_BYTES)
