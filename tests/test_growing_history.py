@@ -145,6 +145,7 @@ def test_splits_shrink_only_for_a_wide_shuffle_of_store_rows_and_a_limit_of_the_
         "weekly_model_summary",
         "track_saved_model_errors",
         "dickey_fuller_by_store",
+        "refresh_model_store",
     ],
 )
 def test_a_wide_shuffle_is_fed_by_small_splits_with_the_same_result(spark, tmp_path, default_splits, monkeypatch, name):
