Shuffle the history once in forecast_from_saved_models

Symptom: forecast_from_saved_models shuffled 246 MB, written and read, for 0.04 GB of input (6 million history rows).
Evidence: The history was shuffled by series and date (117 MB) and again by series (120 MB), though a store seldom has two rows for a day: 5,993,564 rows became 5,874,744 selling days.
Fix: Shuffle the rows once, by series, and sum each day in the sort that follows anyway. A count of the keys finds the tasks that would be crowded, as by a very large series, and only their rows are still summed first.
Effect: at 1 GB of input CPU 788 -> 615 s, shuffle 2.67 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 3120 -> 2328 s, shuffle 17.00 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 2.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 285 -> 204 MB; with hot keys, at 1 GB of input CPU 709 -> 705 s, shuffle 2.20 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.70 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -4,7 +4,7 @@ import json
 import zlib
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 NOISE = 1e-9
@@ -28,7 +28,12 @@ def denoised(name: str) -> Column:
     return F.expr(f"IF(abs(`{name}`) < {NOISE}, 0D, `{name}`) AS `{name}`")
 
 
-def exact_sum(name: str) -> Column:
+def _sum(value: str, over: WindowSpec | None) -> Column:
+    total = F.expr(f"sum({value})")
+    return total.over(over) if over else total
+
+
+def exact_sum(name: str, over: WindowSpec | None = None) -> Column:
     """Sum a measure so that row order cannot change the total. Null and NaN add 0.
 
     Whole millionths add up without rounding, so a sale and its returns cancel to exactly 0, and
@@ -37,12 +42,12 @@ def exact_sum(name: str) -> Column:
     """
     value = f"nanvl(CAST(`{name}` AS DOUBLE), 0D)"
     millionths = f"IF(abs({value}) < 1e9, rint({value} * 1e6), 0D)"
-    return F.expr(f"coalesce(sum({millionths}) / 1e6 + sum({value} - {millionths} / 1e6), 0D)")
+    return F.coalesce(_sum(millionths, over) / 1e6 + _sum(f"{value} - {millionths} / 1e6", over), F.lit(0.0))
 
 
-def count_sum(name: str) -> Column:
+def count_sum(name: str, over: WindowSpec | None = None) -> Column:
     """Sum a whole-number measure as a double, which cannot overflow. Null adds 0."""
-    return F.expr(f"coalesce(sum(CAST(`{name}` AS DOUBLE)), 0D)")
+    return F.coalesce(_sum(f"CAST(`{name}` AS DOUBLE)", over), F.lit(0.0))
 
 
 def constant(value: list | dict, data_type: str) -> Column:

@@ -3,6 +3,7 @@
 A series is named by its ``keys``. Store rows are first summed per series and date, by tasks that
 each hold only some of its dates. From then on a series has at most one row per calendar day,
 however many store rows it had, which is what bounds every window and group over a series.
+``gather_rows`` saves that first shuffle for the rows that are few enough to do without it.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwire.functions.dates import period_days, period_start
-from tillwire.functions.numeric import count_sum, exact_sum
+from tillwire.functions.numeric import count_sum, exact_sum, nan_to_null
 from tillwire.operators.frames import as_lookup
 from tillwire.session import fit_splits_to_shuffle, task_count
 from tillwire.sources.storage import input_bytes
@@ -27,6 +28,9 @@ WEEK = 7
 # Store rows compress so well that summing or sorting them takes some thirty times their size on disk.
 STORED_BYTES_PER_TASK = 4 << 20
 
+# A task is crowded if it would get more store rows than this, per day that the average task gets.
+MAX_ROWS_PER_DAY = 1.2
+
 
 def in_date_order(keys: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.asc_nulls_last("date"))
@@ -58,8 +62,8 @@ def by_series(days: DataFrame, keys: Keys) -> DataFrame:
     return days.repartition(_series_tasks(days, keys), *keys)
 
 
-def _totals() -> list[Column]:
-    return [exact_sum("sales").alias("sales"), count_sum("onpromotion").alias("onpromo")]
+def _totals(over: WindowSpec | None = None) -> list[Column]:
+    return [exact_sum("sales", over).alias("sales"), count_sum("onpromotion", over).alias("onpromo")]
 
 
 def _totals_by_date(rows: DataFrame, keys: Keys) -> DataFrame:
@@ -80,6 +84,51 @@ def daily_totals(history: DataFrame, keys: Keys) -> DataFrame:
     return _totals_by_date(with_values(history, *keys, "date"), keys)
 
 
+def _in_crowded_task(rows: DataFrame, keys: Keys, tasks: int) -> Column:
+    """Whether ``by_series`` would send a row to a crowded task. Counts the rows' keys right away."""
+    task = F.pmod(F.hash(*keys), F.lit(tasks)).alias("task")
+    n_days = F.approx_count_distinct(F.xxhash64(*keys, "date")).alias("n_days")
+    loads = rows.groupBy(task).agg(F.count("*").alias("n_rows"), n_days).collect()
+    limit = MAX_ROWS_PER_DAY * sum(load.n_days for load in loads) / tasks
+    return task.isin([load.task for load in loads if load.n_rows > limit])
+
+
+def gather_rows(history: DataFrame, keys: Keys) -> DataFrame:
+    """Bring each series' store rows together for ``gathered_totals``, most of them in one shuffle.
+
+    A store seldom has two rows for a day, so summing first would only shuffle everything twice.
+    Just the rows of crowded tasks, such as the task of a very large series, are summed first.
+    """
+    rows = with_values(history, *keys, "date")
+    tasks = _series_tasks(rows, keys)
+    fit_splits_to_shuffle(rows.sparkSession, tasks)
+    crowded = _in_crowded_task(rows, keys, tasks)
+    summed = daily_totals(rows.where(crowded), keys).withColumnRenamed("onpromo", "onpromotion")
+    unsummed = rows.where(~crowded).withColumns({"sales": nan_to_null("sales"), "n_rows": F.lit(1)})
+    columns = ("date", "n_rows", "onpromotion", "sales", *keys)
+    return by_series(summed.select(*columns).union(unsummed.select(*columns)), keys)
+
+
+def gathered_totals(rows: DataFrame, keys: Keys) -> DataFrame:
+    """The ``daily_totals`` of gathered rows.
+
+    An aggregate would hold every day once more, so a window sums them. Later windows share its sort,
+    which comes first so that it does not hold the terms of the sums.
+    """
+    ordered = in_date_order(keys)
+    same_day = ordered.rangeBetween(Window.currentRow, Window.currentRow)
+    sales, onpromo = _totals(same_day)
+    # A NaN here is no missing value but a day that is already summed, from infinities of both signs.
+    sales = F.when(F.isnan("sales"), F.col("sales")).otherwise(sales).alias("sales")
+    n_rows = F.sum("n_rows").over(same_day).alias("n_rows")
+    return (
+        rows.sortWithinPartitions(*keys, F.asc_nulls_last("date"))
+        .select(*keys, "date", sales, onpromo, n_rows, F.lag("date").over(ordered).alias("_previous"))
+        .where("date IS DISTINCT FROM _previous")
+        .drop("_previous")
+    )
+
+
 def all_totals(history: DataFrame, keys: Keys, freq: str = "D") -> DataFrame:
     """Totals per series and period that leave no row out, not even those without a key or date.
 
@@ -149,12 +198,18 @@ def split_holdout(days: DataFrame, keys: Keys, holdout: int = HOLDOUT) -> DataFr
 
 
 def split_history(
-    history: DataFrame, keys: Keys, holdout: int = HOLDOUT, keep_zero_days: bool = False
+    history: DataFrame, keys: Keys, holdout: int = HOLDOUT, keep_zero_days: bool = False, gather: bool = False
 ) -> DataFrame:
-    """The usual way from store rows to a split."""
-    days = daily_totals(history, keys)
-    if _per_store(keys):
-        days = by_series(days, keys)
+    """The usual way from store rows to a split.
+
+    ``gather`` suits the series of single stores: a pass over the keys saves them one of two shuffles.
+    """
+    if gather:
+        days = gathered_totals(gather_rows(history, keys), keys)
+    elif _per_store(keys):
+        days = by_series(daily_totals(history, keys), keys)
+    else:
+        days = daily_totals(history, keys)
     return split_holdout(days if keep_zero_days else drop_zero_days(days), keys, holdout)
 
 

@@ -43,7 +43,7 @@ def forecast_from_saved_models(
     Nothing is refitted. The forecast is null where an unstable model overflows, and a series
     whose model row is malformed is left out; ``export_model_forecasts`` names those.
     """
-    split = series.split_history(read_table(spark, data, "sales_history"), STORE_FAMILY, holdout=0)
+    split = series.split_history(read_table(spark, data, "sales_history"), STORE_FAMILY, holdout=0, gather=True)
     models = arima.resume_from_history(_newest_saved(spark, data), split, STORE_FAMILY, min_days)
     steps = series.dated_steps(read_table(spark, data, "sales_horizon"), STORE_FAMILY)
     return (
