@@ -7,18 +7,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, numbered, write_tables
+from tests.support import assert_same_rows, day, numbered, run_sql, write_tables
 from tillwire import session
 from tillwire.cli import JOBS
 from tillwire.operators import series
 from tillwire.operators.series import STORE_FAMILY
+from tillwire.plans import weekly_sql
 from tillwire.sources.tables import read_table
 
 TASKS = 6
 STORES = 900
 
 # The shuffles of each job, with those of its other tables.
-SHUFFLES = {"forecast_from_saved_models": 4}
+SHUFFLES = {"forecast_from_saved_models": 4, "compare_zero_day_handling": 1}
 
 
 def plain_rows(copies: int = 1) -> list[tuple]:
@@ -108,3 +109,19 @@ def test_results_do_not_depend_on_which_rows_are_summed_first(spark, awkward, mo
     expected = result(0)
     assert expected
     assert_same_rows(result(math.inf), expected)
+
+
+def test_both_zero_day_variants_are_summed_and_modelled_in_one_sort(spark, tmp_path, monkeypatch, capsys):
+    data = write_history(tmp_path, monkeypatch, plain_rows())
+    assert plan_of(JOBS["compare_zero_day_handling"](spark, data), capsys).count("Sort [") == 1
+
+
+def test_zero_days_are_told_by_their_totals_and_not_by_their_rows(spark, tmp_path, monkeypatch):
+    rows = [(day(t), 1, "TEA", 1.0 + t * t % 11, t % 3) for t in range(40)]
+    promoted_without_sales = [(day(t), 1, "TEA", amount, 5) for t, amount in ((9, 0.0), (17, None), (30, math.nan))]
+    returned = [(day(33), 1, "TEA", -1.0, 0)]
+    nothing = [(day(40), 1, "TEA", 0.0, 0), (day(41), 1, "TEA", None, None), (day(0), 2, "TEA", 0.0, 0)]
+    data = write_tables(tmp_path, sales_history=numbered(rows + promoted_without_sales + returned + nothing))
+    monkeypatch.setattr(series, "MAX_ROWS_PER_DAY", math.inf)
+    _, expected = run_sql(data, weekly_sql.COMPARE_ZERO_DAY_HANDLING)
+    assert_same_rows(JOBS["compare_zero_day_handling"](spark, data).collect(), expected)

Shuffle the history once in compare_zero_day_handling

Symptom: compare_zero_day_handling shuffled 239 MB, written and read, for 0.04 GB of input (6 million history rows).
Evidence: The history was shuffled by series and date (117 MB) and again by series (122 MB), and summing in between only took 5,993,564 rows to 5,969,870 days.
Fix: Gather the rows by series in one shuffle, summing first only those of crowded tasks. The two variants part after the shuffle and before their days are summed, so a task still holds a single sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 850 -> 684 s, shuffle 2.59 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.33 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 3730 -> 2570 s, shuffle 16.49 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.98 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 699 -> 741 s, shuffle 2.14 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.69 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -133,10 +133,12 @@ def compare_zero_day_handling(
     either cannot be modelled.
     """
     keys = [*STORE_FAMILY, "variant"]
+    # The variants part before their days are summed, so that one sort serves the sums and the models.
     variants = (
-        series.daily_totals(read_table(spark, data, "sales_history"), STORE_FAMILY)
-        .transform(series.by_series, STORE_FAMILY)
+        series.gather_rows(read_table(spark, data, "sales_history"), STORE_FAMILY)
         .selectExpr("*", "explode(array('dropped', 'kept')) AS variant")
+        .where("variant = 'kept' OR sales != 0 OR onpromotion != 0")
+        .transform(series.gathered_totals, keys)
         .where("variant = 'kept' OR sales != 0")
     )
     split = series.split_holdout(variants, keys, holdout)
