@@ -19,7 +19,7 @@ TASKS = 6
 STORES = 900
 
 # The shuffles of each job, with those of its other tables.
-SHUFFLES = {"forecast_from_saved_models": 4, "compare_zero_day_handling": 1}
+SHUFFLES = {"forecast_from_saved_models": 4, "compare_zero_day_handling": 1, "rolling_backtest": 1}
 
 
 def plain_rows(copies: int = 1) -> list[tuple]:

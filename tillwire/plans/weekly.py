Shuffle the history once in rolling_backtest

Symptom: rolling_backtest shuffled 237 MB, written and read, for 0.04 GB of input (6 million history rows).
Evidence: The history was shuffled by series and date (117 MB) and again by series (120 MB), and the stage in between only took 5,993,564 rows to 5,874,744 selling days.
Fix: Gather the rows by series in one shuffle and sum each day in the sort that the folds need anyway. Only the rows of crowded tasks are still summed first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 733 -> 556 s, shuffle 2.57 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.33 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 3098 -> 2094 s, shuffle 16.32 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.98 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 285 -> 206 MB; with hot keys, at 1 GB of input CPU 624 -> 525 s, shuffle 2.12 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.69 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 144 -> 144 MB.

@@ -14,10 +14,10 @@ from tillwire.sources.workspace import Workspace
 
 
 def _split(
-    spark: SparkSession, data: Inputs, keys: Keys, holdout: int, keep_zero_days: bool = False
+    spark: SparkSession, data: Inputs, keys: Keys, holdout: int, keep_zero_days: bool = False, gather: bool = False
 ) -> DataFrame:
     history = read_table(spark, data, "sales_history")
-    return series.split_history(history, keys, holdout, keep_zero_days)
+    return series.split_history(history, keys, holdout, keep_zero_days, gather)
 
 
 def _sales_tables(spark: SparkSession, data: Inputs) -> tuple[DataFrame, DataFrame]:
@@ -119,7 +119,7 @@ def rolling_backtest(
     Fold f holds out the f-th last block of ``fold_days`` selling days and trains on all before it, as
     long as those are at least ``min_days``.
     """
-    split = _split(spark, data, STORE_FAMILY, holdout=0)
+    split = _split(spark, data, STORE_FAMILY, holdout=0, gather=True)
     errors = weekly_model.rolling_errors(split, STORE_FAMILY, fold_days, min_days)
     return errors.select(*STORE_FAMILY, "fold", "fit_end", denoised("beta"), "rmse", "mae")
 
